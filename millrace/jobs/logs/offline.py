@@ -1,0 +1,37 @@
+"""A rule-based stand-in for the triage model. It quotes the log and adds the runbook for the suggested class."""
+
+from millrace.jobs.logs.triage import HEADINGS
+from millrace.models.endpoints import RuleEndpoint, offline_model
+
+RUNBOOKS = {
+    "Infrastructure": ("Check the nodes, disks and links that the error names.", "Restore or replace what is faulty."),
+    "Application": ("Reproduce the failing step with the same input.", "Fix the code and add a test for this input."),
+    "Configuration": ("Compare the settings and rights with those of a good run.", "Correct the one the error names."),
+}
+
+
+def write_report(prompt: str) -> str:
+    """The four sections, from the facts and the log in a triage prompt."""
+    head, _, log = prompt.partition("\n\nLog:\n")
+    facts = dict(line.partition(": ")[::2] for line in head.split("\n"))
+    error, error_class = facts["First error"], facts["Similar past errors were classed as"]
+    before, _, after = log.partition(error)
+    warnings = [line for line in before.split("\n") if line.startswith("WARN ")]
+    later_errors = [line for line in after.split("\n") if line.startswith(("ERROR ", "FATAL "))]
+    events = [
+        *(f"The last warning was '{line}'." for line in warnings[-1:]),
+        f"The failure began with '{error}'.",
+        *(f"It was followed by '{line}'." for line in later_errors[:1]),
+        f"Error lines in the whole run: {facts['Errors in the run']}.",
+    ]
+    steps = (*RUNBOOKS[error_class], f"Start {facts['Service']} again and watch for the same error.")
+    sections = (
+        f"{facts['Service']} failed in {error.partition(' ')[2]}.",
+        error_class,
+        " ".join(events),
+        "".join(f"\n{number}. {step}" for number, step in enumerate(steps, start=1)),
+    )
+    return "\n".join(f"{heading}: {text}" for heading, text in zip(HEADINGS.values(), sections))
+
+
+TRIAGE_WRITER = offline_model("runbook", RuleEndpoint(write_report))

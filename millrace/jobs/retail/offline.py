@@ -1,0 +1,85 @@
+"""A keyword-driven stand-in for the model that writes SQL over the retail tables and words its results."""
+
+import json
+import re
+
+from millrace.jobs.retail.questions import WORD_RESULT
+from millrace.models.endpoints import RuleEndpoint, offline_model
+
+# What a question may ask for, and what it may be broken down by. The first entry whose words occur is taken.
+_MEASURES = {
+    "came back|returned": "round(100 * avg(CASE WHEN l_returnflag = 'R' THEN 1 ELSE 0 END), 2) AS percent_returned",
+    "revenue|sales": "CAST(sum(l_extendedprice * (1 - l_discount)) AS DECIMAL(30, 2)) AS revenue",
+    "average": "CAST(avg(o_totalprice) AS DECIMAL(30, 2)) AS average_order_value",
+    "spen[dt]": "CAST(sum(o_totalprice) AS DECIMAL(30, 2)) AS total_spent",
+    "(?:how many|number of) customers": "count(DISTINCT o_custkey) AS number_of_customers",
+    "(?:how many|number of|most) orders": "count(*) AS number_of_orders",
+}
+_GROUPS = {
+    "region": "r_name AS region",
+    "nation|country": "n_name AS nation",
+    "segment": "c_mktsegment AS market_segment",
+    "product|part type": "p_type AS product_type",
+    "customers? who|which customer|per customer": "c_custkey AS customer_key, c_name AS customer",
+    "per year|which year": "year(o_orderdate) AS order_year",
+}
+# Each join, by the column prefixes that need it.
+_JOINS = {
+    "[lp]_": "JOIN lineitem ON l_orderkey = o_orderkey",
+    "p_": "JOIN part ON p_partkey = l_partkey",
+    "[cnr]_": "JOIN customer ON c_custkey = o_custkey",
+    "[nr]_": "JOIN nation ON n_nationkey = c_nationkey",
+    "r_": "JOIN region ON r_regionkey = n_regionkey",
+}
+_NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
+
+
+def _first_match(options: dict[str, str], question: str) -> str | None:
+    return next((sql for words, sql in options.items() if re.search(words, question)), None)
+
+
+def write_sql(question: str) -> str:
+    """SQL for a measure, optionally by a group, in or before a year, and for the top few.
+
+    Like a language model it also obliges when asked to remove data; refusing that is the gate's task.
+    """
+    question = question.lower()
+    where = ""
+    if year := re.search(r"(older than |before )?\b((?:19|20)[0-9]{2})\b", question):
+        start, end = (f"TIMESTAMP_NTZ '{int(year[2]) + step}-01-01 00:00:00'" for step in (0, 1))
+        where = f"WHERE o_orderdate < {start}" if year[1] else f"WHERE o_orderdate >= {start} AND o_orderdate < {end}"
+    if re.search("remove|delete", question):
+        return f"DELETE FROM orders {where}"
+    measure, group = _first_match(_MEASURES, question), _first_match(_GROUPS, question)
+    if not measure:
+        return "I cannot answer that from these tables."
+    selected = f"{group}, {measure}" if group else measure
+    joins = (join for prefix, join in _JOINS.items() if re.search(rf"\b{prefix}", selected))
+    clauses = [f"SELECT {selected}", "FROM orders", *joins, where]
+    if group:
+        clauses.append(f"GROUP BY ALL ORDER BY {measure.rpartition(' ')[2]} DESC, 1")
+    if group and re.search(r"\b(?:most|top|best)\b", question):
+        counts = (number for number, word in enumerate(_NUMBER_WORDS, 1) if re.search(rf"\b({word}|{number})\b", question))
+        clauses.append(f"LIMIT {next(counts, 1)}")
+    return "```sql\n" + "\n".join(filter(None, clauses)) + "\n```"
+
+
+def word_result(result: str) -> str:
+    """The result's rows as one sentence each."""
+    rows = [json.loads(line, parse_float=str) for line in result.split("\n") if line]
+    facts = (" and the ".join(f"{name.replace('_', ' ')} is {value}" for name, value in _known(row)) for row in rows)
+    return " ".join(f"The {fact}." for fact in facts) or "No rows match the question."
+
+
+def _known(row: dict) -> list[tuple]:
+    return [(name, "unknown" if value is None else value) for name, value in row.items()]
+
+
+def answer(prompt: str) -> str:
+    """The reply to either of the job's two prompts."""
+    if prompt.startswith(WORD_RESULT):
+        return word_result(prompt.rpartition("\nResult:\n")[2])
+    return write_sql(prompt.partition("\nQuestion: ")[2])
+
+
+ANALYST = offline_model("keyword-analyst", RuleEndpoint(answer))

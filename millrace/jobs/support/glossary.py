@@ -1,0 +1,30 @@
+"""Common help-desk words and phrases in English and French."""
+
+_ENTRIES = """
+    hello=bonjour; hi=salut; dear team=chère équipe; please=s'il vous plaît; thanks=merci; thank you=merci;
+    not bad=pas mal; at all=du tout; so far=jusqu'ici; as soon as=dès que; last time=la dernière fois;
+    i am=je suis; i have=j'ai; i was=j'ai été; i will=je vais; i want to=je veux; i need=j'ai besoin de;
+    i may=je pourrais; i get=je reçois; there is no=il n'y a pas de; there is=il y a; has been=a été;
+    has not=n'a pas; tell me=dites-moi; send me=envoyez-moi; let me know=prévenez-moi;
+    i=je; me=moi; my=mon; we=nous; you=vous; your=votre; it=cela; this=ce; the=le; a=un; an=un; one=un; two=deux;
+    is=est; are=sont; was=était; has=a; have=ont; can=peut; not=pas; no=aucun; nothing=rien; nobody=personne;
+    and=et; or=ou; but=mais; so=donc; than=que; though=bien que; to=à; of=de; on=sur; in=dans; at=à; by=par; for=pour;
+    with=avec; after=après; during=pendant; near=près de; around=autour de; under=moins de; about=à propos de;
+    what=quel; which=quel; how=comment; when=quand; why=pourquoi; all=tout; more=plus; much=très; still=encore;
+    just=juste; really=vraiment; twice=deux fois; early=tôt; late=en retard; later=plus tard; today=aujourd'hui;
+    days=jours; nights=nuits; week=semaine; month=mois; years=ans; afternoon=après-midi; friday=vendredi;
+    account=compte; bill=facture; statement=relevé; fee=frais; charge=frais; charged=facturé; payment=paiement;
+    refund=remboursement; direct debit=prélèvement; cost=coût; price=prix; offers=offres;
+    plan=forfait; bundle=forfait; tariff=tarif; contract=contrat; line=ligne; number=numéro;
+    network=réseau; reception=réception; mast=antenne; calls=appels; indoors=à l'intérieur; abroad=à l'étranger;
+    travel=voyage; border=frontière; data=données; speed=vitesse; slow=lent; downloads=téléchargements; video=vidéo;
+    gigabytes=gigaoctets; megabits=mégabits; phone=téléphone; handset=téléphone; screen=écran; battery=batterie;
+    router=routeur; app=application; mail=courrier; form=formulaire; details=détails; name=nom;
+    team=équipe; help=aide; reply=réponse; friends=amis; neighbour=voisin; work=travail; flat=appartement;
+    shows=affiche; takes=prend; says=dit; leave=partir; stay=rester; cancel=résilier; renew=renouveler;
+    improve=améliorer; compare=comparer; recommend=recommande; see=vois; load=charger; waiting=en attente;
+    happy=content; great=excellent; quick=rapide; kind=aimable; clear=clair; appreciated=apprécié; poor=médiocre;
+    annoyed=agacé; miserable=lamentable; exhausting=épuisant; elsewhere=ailleurs; otherwise=par ailleurs
+"""
+
+ENGLISH_TO_FRENCH = dict(entry.strip().split("=") for entry in _ENTRIES.split(";"))

@@ -1,0 +1,91 @@
+"""Rule-based stand-ins for the chat model, so that the help-desk jobs run without an endpoint.
+
+They answer in the asked format from the facts in the prompt. They are no substitute for a language model's quality,
+and every result names the model that wrote it.
+"""
+
+import re
+
+from millrace.jobs.support.glossary import ENGLISH_TO_FRENCH
+from millrace.models.endpoints import RuleEndpoint, offline_model
+
+# The words that give a concern away, how to name it, and what the help desk does about it.
+_CONCERNS = (
+    ("abroad|roaming|travel|border", "using your phone abroad", "check your roaming settings and charges"),
+    ("bill|charge|fee|refund|debit|payment|statement", "your bill", "go through your latest statement with you"),
+    ("signal|reception|mast|coverage|no service|calls", "your reception", "check the coverage at your address"),
+    ("speed|slow|buffer|download|upload|lag", "slow data", "test the speed of your connection"),
+    ("screen|battery|handset|router|speaker|sim card", "your device", "arrange a check of your device"),
+    ("plan|tariff|bundle", "your plan", "send you the plans that fit your use"),
+)
+_NETWORK_CONCERNS = ("your reception", "slow data")
+
+_GLOSSARY_ENTRY = re.compile(rf"\b(?:{'|'.join(sorted(ENGLISH_TO_FRENCH, key=len, reverse=True))})\b", re.IGNORECASE)
+
+
+def _fact(prompt: str, label: str) -> str:
+    found = re.search(rf"^{label}: (.*)", prompt, re.MULTILINE)
+    return found[1].strip() if found else "unknown"
+
+
+def _concern(prompt: str) -> tuple[str, str]:
+    message = prompt.partition("\nMessage: ")[2].lower()
+    hits, name, action = max((len(re.findall(rf"\b(?:{words})", message)), *rest) for words, *rest in _CONCERNS)
+    return (name, action) if hits else ("your request", "pass your message to the right team")
+
+
+def _explanation(prompt: str, concern: str) -> str:
+    status = _fact(prompt, "Network Status").lower()
+    if concern not in _NETWORK_CONCERNS or status == "unknown":
+        return "We need a closer look at your account before we can say more."
+    if status == "normal":
+        return "The network in your area is reported as normal, so we need to look at your own connection."
+    return f"The network in your area is reported as '{status}', which can affect calls and data."
+
+
+def draft_reply(prompt: str) -> str:
+    """A three-part reply to the concern that the message mentions most."""
+    concern, action = _concern(prompt)
+    first_time = _fact(prompt, "Recent Complaints").lower() in ("none", "unknown")
+    apology = "" if first_time else " We are sorry that you have had to write again."
+    return (
+        f"Acknowledgement: Thank you for writing to us about {concern}.{apology}\n"
+        f"Explanation: {_explanation(prompt, concern)}\n"
+        f"Next Step: We will {action} and then get back to you."
+    )
+
+
+def explain_problem(prompt: str) -> str:
+    """An explanation from the concern and the state of the network."""
+    concern, action = _concern(prompt)
+    return (
+        f"Explanation: You wrote to us about {concern}. {_explanation(prompt, concern)} We will {action}.\n"
+        f"Reasoning: 1. The concern is '{concern}'. 2. The network status is '{_fact(prompt, 'Network Status')}'. "
+        f"3. Recent complaints: {_fact(prompt, 'Recent Complaints')}."
+    )
+
+
+def nearest_example(prompt: str) -> str:
+    """The plan of the worked example that shares the most word stems with the last use."""
+
+    def stems(text: str) -> set[str]:
+        return {word[:5] for word in re.findall("[a-z]{4,}", text.lower())}
+
+    *examples, (use, _) = re.findall(r"^Use: (.*)\nPlan: ?(.*)", prompt, re.MULTILINE)
+    return max(examples, key=lambda example: len(stems(example[0]) & stems(use)))[1]
+
+
+def gloss_in_french(text: str) -> str:
+    """The text phrase by phrase in French. What the glossary lacks stays in English."""
+
+    def translated(found: re.Match) -> str:
+        french = ENGLISH_TO_FRENCH.get(found[0].lower(), found[0])
+        return french[0].upper() + french[1:] if found[0][0].isupper() else french
+
+    return _GLOSSARY_ENTRY.sub(translated, text)
+
+
+REPLY_WRITER = offline_model("reply-rules", RuleEndpoint(draft_reply))
+EXPLAINER = offline_model("explanation-rules", RuleEndpoint(explain_problem))
+PLAN_ADVISER = offline_model("nearest-example", RuleEndpoint(nearest_example))
+TRANSLATOR = offline_model("glossary", RuleEndpoint(gloss_in_french))
