@@ -2,28 +2,27 @@
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.structs import computed_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The ``fields`` of a JSON object as a struct; null unless the text is exactly one complete object.
+def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the ``fields`` of a JSON object as a struct, which is null unless the text is exactly one complete object.
 
     A value of the wrong type nulls that field alone. ``from_json`` stops at the first closing brace and ignores what
-    follows, so the text is parsed as the first item of a list whose second item has to be reached as well.
+    follows, so the text is parsed as the first item of a list whose second item has to be reached as well. Each text
+    is parsed once, however many fields and filters use it.
     """
-    mark = F.xxhash64(text)
-    listed = F.concat(F.lit("["), text, F.lit(',{"__end":'), mark.cast("string"), F.lit("}]"))
+    mark = F.xxhash64("_json")
+    listed = F.concat(F.lit("["), "_json", F.lit(',{"__end":'), mark.cast("string"), F.lit("}]"))
     items = F.from_json(listed, f"array<struct<{fields}, __end bigint>>", _STANDARD_JSON)
-    checked = F.transform(F.array(items), lambda parsed: F.when(F.get(parsed, 1)["__end"] == mark, F.get(parsed, 0)))
-    return F.get(checked, 0)
-
-
-def is_object(text: Column) -> Column:
-    """True if the text is exactly one complete JSON object. Never null."""
-    return parse_object(text, "__unused string").isNotNull()
+    checked = F.when(F.get("_items", 1)["__end"] == mark, F.get("_items", 0))
+    parsed = rows.withColumn("_json", text).withColumn("_items", items)
+    return parsed.select("*", computed_once(**{name: checked})).drop("_json", "_items")
 
 
 def to_object(*fields: Column | str) -> Column:

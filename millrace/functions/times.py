@@ -22,8 +22,8 @@ def in_utc(instant: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
-    """The time cut to the hour."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    """The time cut to the hour. Like any time window, it drops the rows whose time is null."""
+    return F.window(time, "1 hour")["start"]
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

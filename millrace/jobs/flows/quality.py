@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.cells import to_address, to_compact_time
+from millrace.functions.structs import computed_once
 from millrace.jobs.flows.layout import FIELDS, NUMBER_FIELDS, Field, cells_of, typed
 from millrace.operators.quarantine import Sorted, store_sorted
 from millrace.sources.lines import cell_count
@@ -59,6 +60,6 @@ def load_validated(lines: DataFrame, output_folder: str) -> Sorted:
         .when(to_address(F.col("ip_string1")).isNull() | to_address(F.col("ip_string2")).isNull(), "bad_address")
         .when(~numbers_are_legal.eqNullSafe(True), "bad_number")
     )
-    judged = typed(cells_of(lines), "file_path", "line_no", "line").withColumn("reason", reason)
+    judged = typed(cells_of(lines), "file_path", "line_no", "line").select("*", computed_once(reason=reason))
     records = judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     return store_sorted(records, F.isnull("reason"), output_folder)

@@ -107,17 +107,18 @@ def read_preview(table: VersionedTable) -> DataFrame:
 
 
 def distinct_payers(messages: DataFrame) -> DataFrame:
-    """Per day, the number of messages and estimates of the different payers that day and up to that day.
+    """Per topic and day, the number of messages and estimates of the different payers that day and up to that day.
 
     The running figure unites one small sketch per day, so its window holds days and not payers.
     """
     days = (
         decode(messages, "name string")
-        .groupBy(F.col("sent_at").cast("date").alias("sent_date"))
+        .groupBy("topic", F.col("sent_at").cast("date").alias("sent_date"))
         .agg(F.count("*").alias("num_records"), distinct_sketch("name").alias("sketch"))
     )
-    to_date = Window.orderBy("sent_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = Window.partitionBy("topic").orderBy("sent_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(
+        "topic",
         "sent_date",
         "num_records",
         F.hll_sketch_estimate("sketch").alias("payers"),

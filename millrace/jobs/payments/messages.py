@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.json_text import parse_object, to_object, utf8_text
-from millrace.functions.structs import computed_once
+from millrace.functions.json_text import to_object, utf8_text, with_object
 from millrace.operators.quarantine import Sorted, store_sorted
 from millrace.sources.topics import Topic
 from millrace.tables.base import fits
@@ -28,16 +27,12 @@ def publish(payments: DataFrame, topic: Topic) -> int:
     return topic.publish(payments.select(to_object(*FIELDS).cast("binary").alias("msg_value")))
 
 
-def _parsed(fields: str) -> Column:
-    return parse_object(utf8_text("msg_value"), fields)
-
-
 def decode(messages: DataFrame, fields: str = MESSAGE_FIELDS) -> DataFrame:
     """Add the ``fields`` of each message's value, and whether it ``is_readable`` as a JSON object at all.
 
     No message is dropped. A field of the wrong type is null, and an unreadable value gives nulls throughout.
     """
-    parsed = messages.select("*", computed_once(_payment=_parsed(fields)))
+    parsed = with_object(messages, "_payment", utf8_text("msg_value"), fields)
     values = (f"_payment.{name}" for name in StructType.fromDDL(fields).names)
     return parsed.selectExpr(*messages.columns, *values, "_payment IS NOT NULL AS is_readable")
 
@@ -62,4 +57,4 @@ def sort_messages(messages: DataFrame, output_folder: str) -> Sorted:
 
 def _is_bad_number(name: str) -> Column:
     """The field did not decode although the message gives it a value. Only such rare messages are parsed again."""
-    return F.isnull(name) & _parsed(f"{name} string")[name].isNotNull()
+    return F.isnull(name) & F.from_json(utf8_text("msg_value"), f"{name} string")[name].isNotNull()

@@ -125,7 +125,7 @@ def daily_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the different payers per day and to date."""
-    return dashboard.distinct_payers(payment_topic(spark, data_dir).read())
+    return dashboard.distinct_payers(payment_topic(spark, data_dir).read()).drop("topic")
 
 
 def ingested_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import joined_in_order
-from millrace.functions.json_text import parse_object
-from millrace.functions.structs import computed_once
+from millrace.functions.json_text import with_object
 from millrace.operators.ordered import BLOCK_WIDTH, block_of
 
 END_OF_STREAM = "[DONE]"
@@ -18,16 +17,15 @@ def assemble_replies(responses: DataFrame, width: int = BLOCK_WIDTH) -> DataFram
 
     Chunks are joined within blocks of ``width`` first, so even an endless stream reaches its last task as a few texts.
     """
-    choice = F.get("_chunk.choices", 0)
+    choice = F.get("chunk.choices", 0)
     chunks = (
-        responses.where("call_kind = 'stream'")
-        .select("call_id", "seq_no", "body", computed_once(_chunk=parse_object(F.col("body"), _CHUNK_FIELDS)))
+        with_object(responses.where("call_kind = 'stream'"), "chunk", F.col("body"), _CHUNK_FIELDS)
         .select(
             "call_id",
             F.col("seq_no").alias("first_no"),
             F.col("seq_no").alias("last_no"),
             F.lit(1).alias("chunks"),
-            F.isnotnull("_chunk").cast("int").alias("readable"),
+            F.isnotnull("chunk").cast("int").alias("readable"),
             choice["delta"]["content"].alias("reply_text"),
             choice["finish_reason"].alias("finish_reason"),
             F.when(F.col("body") == END_OF_STREAM, F.col("seq_no")).alias("end_no"),

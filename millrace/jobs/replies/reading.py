@@ -13,7 +13,7 @@ from millrace.functions.structs import computed_once
 from millrace.jobs.logs.triage import report_in
 from millrace.jobs.support.labelling import TOPIC
 from millrace.jobs.support.risk import rating_in
-from millrace.models.responses import successful_body, transport_failure, with_first_choice
+from millrace.models.responses import transport_failure, with_first_choice, with_response
 
 # What the user is told when the question service gives no answer.
 TIMEOUT_TEXT = "Query timed out after 60 seconds"
@@ -65,7 +65,7 @@ def screened_statements(responses: DataFrame) -> DataFrame:
 
 def agent_answers(responses: DataFrame) -> DataFrame:
     """The answer and its SQL from each response of the question service, or a fallback text for the user."""
-    outputs = F.get("_response.outputs", 0)["outputs"]
+    outputs = F.get("response.outputs", 0)["outputs"]
     answer, sql = (F.get(outputs, place)["results"]["message"]["text"] for place in (0, 1))
     status = F.coalesce(transport_failure(), F.when(answer.isNull(), "unreadable"), F.lit("ok"))
     fallback = (
@@ -73,7 +73,7 @@ def agent_answers(responses: DataFrame) -> DataFrame:
         .when(status == "http_error", F.concat(F.lit(HTTP_ERROR_TEXT), F.col("http_status").cast("string")))
         .otherwise(UNREADABLE_TEXT)
     )
-    parsed = _of_kind(responses, "agent").select("*", computed_once(_response=successful_body(_AGENT_FIELDS)))
+    parsed = with_response(_of_kind(responses, "agent"), _AGENT_FIELDS)
     return parsed.select(
         "call_id",
         status.alias("status"),

@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import escaped, parse_object
+from millrace.functions.json_text import escaped, with_object
 from millrace.functions.prompts import Prompt, fact_lines
-from millrace.functions.structs import computed_once
 from millrace.functions.text import is_blank
 from millrace.jobs.support.labelling import TEXT
 
@@ -105,7 +104,7 @@ def fill_requests(rows: DataFrame, prompt: str, templates: Mapping[str, str]) ->
     named = F.create_map(*(F.lit(text) for template in templates.items() for text in template))
     body = F.when(F.col(prompt) != "", F.replace("_template", F.lit(PROMPT_MARK), escaped(F.col(prompt))))
     filled = rows.select("*", F.explode(named).alias("template_name", "_template")).withColumn("_body", body)
-    parsed = filled.select("*", computed_once(_parsed=parse_object(F.col("_body"), "messages array<struct<content string>>")))
+    parsed = with_object(filled, "_parsed", F.col("_body"), "messages array<struct<content string>>")
     status = F.when(F.isnull("_body"), "no_prompt").when(F.isnull("_parsed"), "invalid_json").otherwise("ok")
     return parsed.select(
         *rows.columns,

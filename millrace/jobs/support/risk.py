@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.labels import exact_label, labelled_value, without_emphasis
 from millrace.functions.prompts import Prompt, fact_lines, fill
-from millrace.functions.text import is_blank, mask_numbers, or_unknown, shortened, trimmed_or_null
+from millrace.functions.text import mask_numbers, or_unknown, shortened, trimmed
 from millrace.models.chat import ChatClient
 from millrace.models.classifier import Classifier, is_held_out
 
@@ -62,25 +62,20 @@ def assess_risk(actions: DataFrame) -> DataFrame:
 
     The ``reason`` quotes the one fact that, taken alone, speaks most for that level.
     """
-    terms = {f"_terms_{place}": _fact_terms(label, column) for place, (label, column) in enumerate(_FACTS.items())}
+    terms = {f"terms_{place}": _fact_terms(label, column) for place, (label, column) in enumerate(_FACTS.items())}
     facts = actions.withColumns(terms | {"held_out": is_held_out("action_id")})
-    classifier = Classifier.train(facts.where("NOT held_out"), F.concat(*terms), "risk_label", RISK_LEVELS, _HASH_BUCKETS)
-    rated = classifier.classify(facts, F.concat(*terms), "risk")
+    all_terms = F.concat(*terms)
+    classifier = Classifier.train(facts.where("NOT held_out"), all_terms, "risk_label", RISK_LEVELS, _HASH_BUCKETS)
+    rated = classifier.classify(facts, all_terms, "risk")
 
-    stated = (
-        F.struct(F.col(name).alias("terms"), _quotation(label, column).alias("quotation"))
-        for name, (label, column) in zip(terms, _FACTS.items())
-    )
-    single_facts = rated.select("action_id", "held_out", "risk", F.inline(F.array(*stated)))
-    support = F.element_at("chances", F.array_position(F.lit(list(RISK_LEVELS)), F.col("risk")).cast("int"))
-    strongest = F.max(F.when(F.isnotnull("quotation"), F.struct(support, "quotation")))["quotation"]
-    reason = F.concat(F.lit("The strongest sign of "), F.lower("risk"), F.lit(" risk is "), strongest, F.lit("."))
-    # A request's facts never leave its task, so they are reduced to one row before the shuffle.
-    return (
-        classifier.with_chances(single_facts, F.col("terms"), "chances")
-        .groupBy("action_id", "held_out", "risk")
-        .agg(F.coalesce(reason, F.lit("No details were given, so the most common level applies.")).alias("reason"))
-    )
+    level = F.array_position(F.lit(list(RISK_LEVELS)), F.col("risk")).cast("int")
+    signs = []
+    for name, (label, column) in zip(terms, _FACTS.items()):
+        rated = classifier.with_chances(rated, F.col(name), f"chances_of_{name}")
+        support = F.when(F.size(name) > 0, F.element_at(f"chances_of_{name}", level))
+        signs.append(F.struct(support.alias("support"), F.lit(label).alias("label"), F.col(column).alias("text")))
+    strongest = rated.withColumn("sign", F.greatest(*signs))
+    return strongest.select("action_id", "held_out", "risk", _reason().alias("reason"))
 
 
 def _fact_terms(label: str, column: str) -> Column:
@@ -88,9 +83,10 @@ def _fact_terms(label: str, column: str) -> Column:
     text = F.lower(F.coalesce(column, F.lit("")))
     general = F.regexp_replace(text, ":[0-9]+", "") if label == "Time of Activity" else mask_numbers(text)
     sentences = F.regexp_extract_all(general, F.lit(r"[^.\s](?:[^.\n]*[^.\s])?"), 0)
-    return F.transform(sentences, lambda sentence: F.concat(F.lit(f"{label}="), sentence))
+    return F.transform(sentences, lambda sentence: F.hash(F.lit(label), sentence))
 
 
-def _quotation(label: str, column: str) -> Column:
-    one_line = F.regexp_replace(trimmed_or_null(column), r"[.!?]*\s+", " ")
-    return F.when(~is_blank(column), F.concat(F.lit(f'{label} "'), shortened(one_line, 60), F.lit('"')))
+def _reason() -> Column:
+    quotation = shortened(F.regexp_replace(trimmed("sign.text"), r"[.!?]*+\s+", " "), 60)
+    sentence = F.format_string('The strongest sign of %s risk is %s "%s".', F.lower("risk"), "sign.label", quotation)
+    return F.when(F.isnull("sign.support"), "No details were given, so the most common level applies.").otherwise(sentence)

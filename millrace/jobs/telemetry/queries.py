@@ -10,7 +10,7 @@ from millrace.jobs.telemetry import reports, upkeep
 from millrace.jobs.telemetry.readings import READING, TEXT_COLUMNS, load_typed, valid_readings
 from millrace.operators.inspection import profile, reconcile_counts
 from millrace.operators.periods import split_at_days
-from millrace.sources import folders
+from millrace.sources import folders, paths
 from millrace.streaming.batches import UNTIL_DRAINED
 from millrace.tables.warehouse import scratch_table
 from millrace.workspace import materialize, scratch_folder
@@ -36,6 +36,7 @@ def reconciled_landing(spark: SparkSession, data_dir: str, wave_days: Sequence[s
     The declared table keeps up by itself. The copy is never refreshed, which is the fault that the check exists to find.
     """
     folder = scratch_folder(spark, "landing")
+    paths.make_folder(spark, folder)
     columns = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
     checks, copy = [], None
     with folders.temporary_table(spark, "telemetry", folder, columns) as declared:

@@ -66,8 +66,9 @@ class ChatClient:
         for pending in self._pending_slices(requests):
             self.replies.append(self._call(pending).withColumn("run_id", F.lit(run_id)))
         outcomes = self.replies.read().where(F.isnotnull("answer") | (F.col("run_id") == run_id))
-        answered = requests.join(outcomes.select("request_id", "answer", "error"), "request_id", "left")
-        return answered.select(*rows.columns, "answer", "error")
+        sent = requests.join(outcomes.select("request_id", "answer", "error"), "request_id")
+        unsent = requests.where("request_id IS NULL")
+        return sent.unionByName(unsent, allowMissingColumns=True).select(*rows.columns, "answer", "error")
 
     def _pending_slices(self, requests: DataFrame) -> list[DataFrame]:
         answered = self.replies.read().where("answer IS NOT NULL").select("request_id")

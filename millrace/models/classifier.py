@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.structs import computed_once
 from millrace.sources import paths
 
 HASH_BUCKETS = 1 << 16
@@ -31,11 +32,14 @@ def is_held_out(number: str) -> Column:
 
 
 def text_terms(text: Column | str) -> Column:
-    """All words of a text, in lower case, and all pairs of neighbouring words."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    spaced = F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{M}]+", " "))
-    pairs = F.regexp_extract_all(spaced, F.lit("(?<![^ ])(?=([^ ]++ [^ ]++))"), 1)
-    return F.concat(F.split(spaced, " "), pairs)
+    """Hashes of all words of a text, in lower case, and of all pairs of neighbouring words."""
+
+    def with_pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        return F.concat(words, F.zip_with(words, following, lambda word, next_word: F.hash(word, next_word)))
+
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.transform(F.array(F.transform(words, lambda word: F.hash(word))), with_pairs)[0]
 
 
 def _with_features(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
@@ -54,14 +58,14 @@ class Classifier:
     def train(
         cls, rows: DataFrame, terms: Column, label: str, labels: Sequence[str], buckets: int = HASH_BUCKETS
     ) -> "Classifier":
-        """Learn from the rows whose ``label`` is one of ``labels``. ``terms`` is each row's array of texts."""
+        """Learn from the rows whose ``label`` is one of ``labels``. ``terms`` is an array of texts or hashes."""
         spark = rows.sparkSession
         position = F.array_position(F.lit(list(labels)), F.col(label)) - 1
         examples = rows.where(F.col(label).isin(*labels)).select(terms.alias("terms"), position.alias("label"))
         # One example without terms for every label keeps the labels in place where some, or all, never occur.
         placeholders = spark.range(len(labels), numPartitions=1).selectExpr("array() AS terms", "id AS label")
         # Every task sends one vector of counts per label, so there should be no more tasks than cores.
-        training = examples.unionByName(placeholders).coalesce(spark.sparkContext.defaultParallelism)
+        training = examples.coalesce(spark.sparkContext.defaultParallelism).unionByName(placeholders)
         learner = NaiveBayes(
             featuresCol="_features", probabilityCol="_chances", predictionCol="", rawPredictionCol="", smoothing=SMOOTHING
         )
@@ -70,7 +74,8 @@ class Classifier:
     def with_chances(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
         """Add the probability of each label, in order, as an array."""
         scored = self.model.transform(_with_features(rows, terms, self.model.numFeatures))
-        return scored.select(*rows.columns, vector_to_array(F.col("_chances")).alias(name))
+        chances = computed_once(**{name: vector_to_array(F.col("_chances"))})
+        return scored.select("*", chances).drop("_terms", "_features", "_chances")
 
     def classify(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
         """Add the likeliest label as ``name`` and its probability as ``confidence``. Works on streams too."""

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import parse_object
-from millrace.functions.structs import computed_once
+from millrace.functions.json_text import with_object
 
 _RESPONSE_FIELDS = """
     model string,
@@ -13,9 +12,9 @@ _RESPONSE_FIELDS = """
 """
 
 
-def successful_body(fields: str) -> Column:
-    """The ``fields`` of the body; null unless the status is 200 and the body is one complete JSON object."""
-    return F.when(F.col("http_status") == 200, parse_object(F.col("body"), fields))
+def with_response(responses: DataFrame, fields: str) -> DataFrame:
+    """Add the body's ``fields`` as ``response``; null unless the status is 200 and the body one whole JSON object."""
+    return with_object(responses, "response", F.when(F.col("http_status") == 200, F.col("body")), fields)
 
 
 def transport_failure() -> Column:
@@ -28,14 +27,14 @@ def with_first_choice(responses: DataFrame) -> DataFrame:
 
     The status is ``ok``, or says why there is no content: ``timeout``, ``http_error``, ``invalid_json``, ``no_content``.
     """
-    choice = F.get("_response.choices", 0)
+    choice = F.get("response.choices", 0)
     content = choice["message"]["content"]
-    body_status = F.when(F.isnull("_response"), "invalid_json").when(content.isNull(), "no_content").otherwise("ok")
-    return responses.select("*", computed_once(_response=successful_body(_RESPONSE_FIELDS))).select(
+    body_status = F.when(F.isnull("response"), "invalid_json").when(content.isNull(), "no_content").otherwise("ok")
+    return with_response(responses, _RESPONSE_FIELDS).select(
         *responses.columns,
         F.coalesce(transport_failure(), body_status).alias("status"),
         content.alias("content"),
         choice["finish_reason"].alias("finish_reason"),
-        F.col("_response.model").alias("model_name"),
-        "_response.usage.*",
+        F.col("response.model").alias("model_name"),
+        "response.usage.*",
     )

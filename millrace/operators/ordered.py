@@ -7,11 +7,11 @@ Keys must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.aggregates import total
 from millrace.operators.joins import join_summary
+from millrace.operators.reports import report_frame
 from millrace.workspace import materialize
 
 # How many consecutive positions share a block.
@@ -23,11 +23,11 @@ def block_of(position: str, width: int = BLOCK_WIDTH) -> Column:
     return F.expr(f"{position} div {width:d}")
 
 
-def _earlier_blocks(keys: Sequence[str]) -> Window:
+def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _block_so_far(keys: Sequence[str], position: str) -> Window:
+def _block_so_far(keys: Sequence[str], position: str) -> WindowSpec:
     return Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
 
 
@@ -82,23 +82,26 @@ def aggregate_stretches(
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each key's rows from 1 in any order. The blocks are the ranges of a distributed sort."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = _with_places(in_order)
-    shifts = _block_sizes(placed, keys).select(*keys, "_block", (_shift(keys) + 1).alias("_shift"))
+    """Number each key's rows from 1, by an order of any type. The blocks are the ranges of a distributed sort."""
+    placed = _with_places(rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order))
+    rows_before = F.zeroifnull(F.sum("_size").over(_earlier_blocks(keys)))
+    shifts = _block_sizes(placed, keys).select(*keys, "_block", (rows_before + 1 - F.col("_first")).alias("_shift"))
     return join_summary(placed, shifts, [*keys, "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
 def with_index(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 without gaps, in no particular order and without a sort. Also gives their count."""
     placed = _with_places(rows)
-    blocks = materialize(_block_sizes(placed, []).withColumn("_shift", _shift([])), "blocks")
-    indexed = placed.join(blocks, "_block").select(*rows.columns, F.expr("_place + _shift").alias(name))
-    return indexed, blocks.agg(total("_size")).first()[0]
+    shifts, count = [], 0
+    for block, size, first in sorted(_block_sizes(placed, []).collect()):
+        shifts.append((block, count - first))
+        count += size
+    shifted = placed.join(report_frame(rows.sparkSession, shifts, "_block int, _shift bigint"), "_block")
+    return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name)), count
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
-    """Each task's rows as a block with consecutive places. Written out, as a second run could place them otherwise."""
+    """One block per task, with consecutive places. Written out, because a second run could place rows otherwise."""
     places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return materialize(rows.withColumns(places), "placed")
 
@@ -107,10 +110,6 @@ def _block_sizes(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return placed.groupBy(*keys, "_block").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
 
 
-def _shift(keys: Sequence[str]) -> Column:
-    return F.coalesce(F.sum("_size").over(_earlier_blocks(keys)), F.lit(0)) - F.col("_first")
-
-
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "rank_no"
 ) -> DataFrame:

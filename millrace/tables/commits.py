@@ -9,6 +9,9 @@ SNAPSHOT_FIELDS = (
     "operation string, changed_records bigint, total_records bigint, column_count int, first_ancestor_id bigint"
 )
 
+# The day of rows without a time, and of all rows in a table that is not filed by day.
+UNDATED = "undated"
+
 
 @dataclass(frozen=True)
 class TableColumn:
@@ -33,7 +36,7 @@ class Segment:
 
     folder: str
     rows: int
-    day: str | None = None
+    day: str = UNDATED
 
 
 @dataclass(frozen=True)

@@ -12,16 +12,20 @@ from millrace.tables.versioned import VersionedTable
 from millrace.workspace import cached
 
 # A folder with up to this many rows is cheap to write again.
-SMALL_SEGMENT_ROWS = 5_000_000
+SMALL_SEGMENT_ROWS = 2_000_000
 
 
-def _by_day(segments: Iterable[Segment]) -> dict[str | None, list[Segment]]:
+def _by_day(segments: Iterable[Segment]) -> dict[str, list[Segment]]:
     days = defaultdict(list)
     for segment in segments:
         days[segment.day].append(segment)
     return days
 
 
+def _rows_per_day(table: VersionedTable, rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(table.day()).count().collect())
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, kept by merging loads into it.
@@ -55,11 +59,12 @@ class MergedTable:
             self.table.rewrite(head, [], changes, "merge", batch)
             return
         with cached(changes):
-            incoming = self.table.rows_per_day(changes)
-            stored = _by_day(head.segments)
+            incoming, stored = _rows_per_day(self.table, changes), _by_day(head.segments)
             folded = [segment for day, count in incoming.items() for segment in self._worth_folding(stored[day], count)]
-            merged = self.combine(self.table.read_segments(folded).unionByName(changes)) if folded else changes
-            self.table.rewrite(head, folded, merged, "merge", batch, changed_records=sum(incoming.values()))
+            meets_stored = self.table.day().isin([segment.day for segment in folded])
+            merged = self.combine(self.table.read_segments(folded).unionByName(changes.where(meets_stored)))
+            written = merged.unionByName(changes.where(~meets_stored))
+            self.table.rewrite(head, folded, written, "merge", batch, changed_records=sum(incoming.values()))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -87,7 +92,7 @@ def unseen_rows(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) ->
     segments = table.head().segments
     if not segments:
         return rows
-    days = table.rows_per_day(rows)
+    days = _rows_per_day(table, rows)
     stored = table.read_segments([segment for segment in segments if segment.day in days]).select(*keys)
     return rows.join(stored.join(rows.select(*keys), list(keys), "left_semi"), list(keys), "left_anti")
 

@@ -18,7 +18,7 @@ from millrace.functions.text import quoted
 from millrace.operators.reports import report_frame
 from millrace.sources.journal import Journal
 from millrace.tables.base import Batch, UnknownSnapshotError, within_length
-from millrace.tables.commits import SNAPSHOT_FIELDS, Commit, Segment, Snapshot, TableColumn
+from millrace.tables.commits import SNAPSHOT_FIELDS, UNDATED, Commit, Segment, Snapshot, TableColumn
 from millrace.workspace import store
 
 Audit = Callable[[DataFrame], None]
@@ -162,12 +162,11 @@ class VersionedTable:
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
         self._publish(replace(base, segments=segments, snapshot=snapshot, batches=batches))
 
-    def rows_per_day(self, rows: DataFrame) -> dict[str | None, int]:
-        """How many of ``rows`` would be filed under each ``Segment.day``."""
+    def day(self) -> Column:
+        """The ``Segment.day`` that a row is filed under."""
         head = self.head()
-        if not head.day_column:
-            return {None: rows.count()}
-        return dict(_as_stored(head, rows).groupBy(_day_of(head)).count().collect())
+        names = [column.name for column in head.columns if column.stored_as == head.day_column]
+        return _day_of(names[0]) if names else F.lit(UNDATED)
 
     def _snapshot_commit(self, snapshot_id: int) -> Commit:
         if self._journal.has(snapshot_id):
@@ -200,7 +199,7 @@ class VersionedTable:
         if not commit.day_column:
             count = store(stored, f"{self.folder}/{folder}").count()
             return [Segment(folder, count)] if count else []
-        by_day = stored.withColumn(_DAY, _day_of(commit)).hint("rebalance", _DAY)
+        by_day = stored.withColumn(_DAY, _day_of(commit.day_column)).hint("rebalance", _DAY)
         counts = store(by_day, f"{self.folder}/{folder}", partition_by=[_DAY]).groupBy(_DAY).count().collect()
         return [Segment(f"{folder}/{_DAY}={day}", count, day) for day, count in sorted(counts)]
 
@@ -210,8 +209,8 @@ class VersionedTable:
         self._head = commit
 
 
-def _day_of(commit: Commit) -> Column:
-    return F.coalesce(F.col(quoted(commit.day_column)).cast("date").cast("string"), F.lit("undated"))
+def _day_of(time: str) -> Column:
+    return F.coalesce(F.col(quoted(time)).cast("date").cast("string"), F.lit(UNDATED))
 
 
 def _require_columns(commit: Commit, names: Iterable[str]) -> None:

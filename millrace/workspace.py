@@ -28,7 +28,8 @@ def unique_name(label: str) -> str:
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Snappy Parquet in place of the folder's earlier output, and read them back."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None, compression="snappy")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, partitionBy=list(partition_by) or None, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
