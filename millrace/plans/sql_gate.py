@@ -1,5 +1,6 @@
 """Running SQL that a model wrote, on a fixed set of tables and on nothing else."""
 
+import json
 import re
 from collections.abc import Mapping
 
@@ -10,15 +11,16 @@ from millrace.functions.prompts import literal
 from millrace.functions.sql_text import COMMENT_OR_QUOTED
 from millrace.functions.text import quoted
 
-# How Spark prints, in a parsed plan, the parts of a query that can reach beyond its tables.
-_TABLE = re.compile(r"UnresolvedRelation \[(.*?)\], \[", re.DOTALL)
-_ESCAPES = {
-    "calls into the JVM": r"\b(?:try_reflect|reflect|java_method)`?\(",
-    "runs a script": r"ScriptTransformation",
-    "builds a name at run time": r"WithUnresolvedIdentifier",
-    "uses a table function": r"UnresolvedTableValuedFunction",
+# These act while Spark is still reading a statement, so they are refused on sight, even inside quotes.
+_REFUSED_TEXT = {
+    "reads a setting or an environment variable": r"\$\{",
+    "calls into the JVM": r"(?:reflect|java_method)`?\s*(?:\(|--|/\*)",
+    "builds a name at run time": r"identifier\s*(?:\(|--|/\*)",
 }
 
+# The leaves of a plan that read no data.
+_HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}
+
 
 class RefusedQueryError(ValueError):
     """The SQL is not one valid, read-only query on the allowed tables. Nothing was run."""
@@ -27,19 +29,16 @@ class RefusedQueryError(ValueError):
 class SqlGate:
     """Checks SQL against the tables it may read, and turns it into a DataFrame if it passes.
 
-    Spark's own parser is the judge. It explains the statement in a separate session, where the allowed tables are
-    empty and files cannot be addressed by path.
+    Spark's own analyser is the judge. The statement is rehearsed in a separate session, with a row of nulls in place
+    of each allowed table; if its plan then still reads anything, that is not an allowed table.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
         self.spark = spark
-        self.tables = {name.lower(): rows for name, rows in tables.items()}
+        self.tables = dict(tables)
         self._rehearsal = spark.newSession()
         self._rehearsal.conf.set("spark.sql.runSQLOnFiles", "false")
-        self._rehearsal.conf.set("spark.sql.debug.maxToStringFields", str(2**31 - 1))
-        for name, rows in self.tables.items():
-            nulls = [f"CAST(NULL AS {data_type}) AS {quoted(column)}" for column, data_type in rows.dtypes]
-            self._rehearsal.range(0).selectExpr(*nulls).limit(0).createTempView(name)
+        self._rehearsal.conf.set("spark.sql.caseSensitive", spark.conf.get("spark.sql.caseSensitive"))
 
     def describe(self) -> str:
         """The allowed tables and their columns, one table per line, for a model's prompt."""
@@ -50,40 +49,45 @@ class SqlGate:
 
     def check(self, sql: str) -> None:
         """Raise ``RefusedQueryError`` unless ``sql`` is one query that reads only the allowed tables."""
-        if "${" in sql:
-            raise RefusedQueryError("The query reads a setting or an environment variable.")
+        for what, pattern in _REFUSED_TEXT.items():
+            if re.search(pattern, sql, re.IGNORECASE):
+                raise RefusedQueryError(f"The query {what}.")
         try:
-            explained = self._rehearsal.sql(f"EXPLAIN EXTENDED {_enclosed(sql)}").first()[0]
+            rehearsed = self._rehearsal.sql(_bound(sql, {name: _null_row(rows) for name, rows in self.tables.items()}))
         except PySparkException as error:
-            raise RefusedQueryError(f"This is not a single read-only query: {first_line(error)}") from error
-        parsed, analysed, _ = explained.rpartition("\n== Analyzed Logical Plan ==\n")
-        if not analysed or not explained.startswith("== Parsed Logical Plan =="):
-            raise RefusedQueryError("The query does not fit the allowed tables.")
-        for name in _TABLE.findall(parsed):
-            # A plain name that is neither allowed nor in the catalog can only be one of the query's own WITH clauses.
-            is_foreign = not re.fullmatch(r"\w+", name) or self._rehearsal.catalog.tableExists(quoted(name))
-            if name.lower() not in self.tables and is_foreign:
-                raise RefusedQueryError(f"The table {name.replace(', ', '.')} is not among the allowed tables.")
-        for what, pattern in _ESCAPES.items():
-            if re.search(pattern, parsed, re.IGNORECASE):
-                raise RefusedQueryError(f"The query {what}.")
+            raise RefusedQueryError(f"This is not one query on the allowed tables: {first_line(error)}") from error
+        for kind, is_leaf in _plan_nodes(rehearsed):
+            if kind == "ScriptTransformation":
+                raise RefusedQueryError("The query runs a script.")
+            if kind == "View" or (is_leaf and kind not in _HARMLESS_LEAVES):
+                raise RefusedQueryError(f"The query reads something other than {', '.join(self.tables)}.")
 
     def query(self, sql: str) -> DataFrame:
         """The whole result of ``sql``, once it has passed the check."""
         self.check(sql)
-        bindings = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{name}}})" for name in self.tables)
-        frames = {f"table_{name}": rows for name, rows in self.tables.items()}
-        try:
-            return self.spark.sql(f"WITH {bindings} {literal(_enclosed(sql))}", **frames)
-        except PySparkException as error:
-            raise RefusedQueryError(f"The query does not fit the allowed tables: {first_line(error)}") from error
+        slots = {name: f"table_{place}" for place, name in enumerate(self.tables)}
+        statement = _bound(literal(sql), {name: f"SELECT * FROM {{{slot}}}" for name, slot in slots.items()})
+        return self.spark.sql(statement, **{slot: self.tables[name] for name, slot in slots.items()})
 
 
-def _enclosed(sql: str) -> str:
-    """The statement in parentheses, where Spark's grammar admits nothing but a query. Closing semicolons are dropped."""
+def _bound(sql: str, definitions: Mapping[str, str]) -> str:
+    """The statement after a WITH clause and in parentheses, where Spark's grammar admits nothing but a query."""
     code = re.sub(f"(?s){COMMENT_OR_QUOTED}", lambda part: (" " if part[0][0] in "-/" else "x") * len(part[0]), sql)
-    end = len(code.rstrip("; \t\r\n"))
-    return f"(\n{sql[:end]}\n)"
+    without_closing_semicolon = sql[: len(code.rstrip("; \t\r\n"))]
+    clauses = ", ".join(f"{quoted(name)} AS ({definition})" for name, definition in definitions.items())
+    return f"WITH {clauses} (\n{without_closing_semicolon}\n)"
+
+
+def _null_row(rows: DataFrame) -> str:
+    return "SELECT " + ", ".join(f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in rows.dtypes)
+
+
+def _plan_nodes(rows: DataFrame) -> list[tuple[str, bool]]:
+    """The kind of each operator in the analysed plan and its subqueries, and whether it is a leaf."""
+    objects = []
+    json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=objects.append)
+    operators = (node for node in objects if "num-children" in node and ".catalyst.expressions." not in node["class"])
+    return [(node["class"].rpartition(".")[2], not node["num-children"]) for node in operators]
 
 
 def first_line(error: Exception) -> str:

@@ -12,8 +12,15 @@ from millrace.functions.text import quoted
 from millrace.sources.folders import BYTES_PER_BATCH
 from millrace.workspace import materialize
 
-# Double quotes may enclose a cell, and a doubled quote inside stands for one.
-DIALECT = {"quote": '"', "escape": '"'}
+DIALECT = {
+    # Double quotes may enclose a cell, and a doubled quote inside stands for one.
+    "quote": '"',
+    "escape": '"',
+    # Left unset, the parser gives this role to the NUL character and drops those from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+    # A line with more cells than this fails the whole read, so leave room for lines that ran together.
+    "maxColumns": "1000000",
+}
 
 _ONE_RECORD_PER_LINE = DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 _EXPORT = DIALECT | {

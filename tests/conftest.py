@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from millrace.session import start_session
+from tests.awkward_tables import TABLES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,21 @@ def data_dir(request) -> str:
     if request.param == "odd" and not folder.exists():
         pytest.skip("There is no odd copy of the tables.")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """The smallest set of ordinary tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, small_dir) -> str:
+    """Hand-built tables of borderline rows."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), Path(small_dir), TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, small_dir) -> str:
+    """All tables, without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), Path(small_dir), {})

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.reports import report_frame
+
 
 def duck(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL on the tables of a data folder."""
@@ -48,9 +50,14 @@ def _close(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A DataFrame of a few rows."""
+    return report_frame(spark, rows, columns)
+
+
 def write_table(spark: SparkSession, data_dir: Path, name: str, rows: list[tuple], columns: str) -> str:
     """Add a table to a data folder, as several files."""
-    spark.createDataFrame(rows, columns).repartition(3).write.parquet(str(data_dir / f"{name}.parquet"))
+    frame(spark, rows, columns).repartition(3).write.parquet(str(data_dir / f"{name}.parquet"))
     return str(data_dir)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from millrace.cli.tables import ready_made_queries
 from millrace.jobs.flows import expected_sql as flows_sql
 from millrace.jobs.flows import queries as flows
 from millrace.jobs.invoices import expected_sql as invoices_sql
@@ -107,3 +108,20 @@ def test_fixed_columns(spark, data_dir, query):
     expected = duck(PARTIAL_RESULTS[query], data_dir)
     assert expected.num_rows
     assert_same(query(spark, data_dir).select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("query", WHOLE_RESULTS | PARTIAL_RESULTS, ids=name_of)
+def test_borderline_rows(spark, awkward_dir, query):
+    expected = duck((WHOLE_RESULTS | PARTIAL_RESULTS)[query], awkward_dir)
+    assert expected.num_rows
+    assert_same(query(spark, awkward_dir).select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("query", ready_made_queries().values(), ids=name_of)
+def test_empty_tables(spark, empty_dir, query):
+    result = query(spark, empty_dir)
+    if sql := (WHOLE_RESULTS | PARTIAL_RESULTS).get(query):
+        expected = duck(sql, empty_dir)
+        assert_same(result.select(*expected.column_names), expected)
+    else:
+        assert not result.collect()
