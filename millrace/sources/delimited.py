@@ -108,7 +108,8 @@ def read_inferred(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     """
     names = header_names(spark, path)
     if not names:
-        raise ValueError(f"No CSV file with a header was found at {path}.")
+        nothing = read_cells(spark, path, ["first"])
+        return nothing.select(), describe_cells(nothing).limit(0)
     cells = read_cells(spark, path, names)
     description = materialize(describe_cells(cells), "csv_columns")
     types = {column.column_name: column.inferred_type for column in description.collect()}

@@ -28,6 +28,8 @@ FLOW_LINES = [
     FLOW_HEADER,
 ]
 
+INDEX_LINES = ["", "a,b,c,d,e,f,g,h", "1,2147483648,1.5,n/a", ",,,,,,,", " ", "-1,2,3,4,,6,7,8,9"]
+
 MESSAGE_VALUES = [
     *(payment(amount=amount) for amount in (400_000, 400_001, 2**31 - 1, 2**31, -(2**31), "5", 5.0, None, True, [1])),
     *(payment(name=name) for name in ("🙂" * 100, "🙂" * 101, "x" * 100 + " ", "", " ", None, "é", "é")),
@@ -106,7 +108,8 @@ INVOICE = (
 )
 
 TABLES = {
-    "flow_lines": [("a.csv", number, line) for number, line in enumerate(FLOW_LINES, 1)] + [("b.csv", 1, FLOW_HEADER)],
+    "flow_lines": [("a.csv", number, line) for number, line in enumerate(FLOW_LINES, 1)] + [(".b/_ü [1].csv", 1, FLOW_HEADER)],
+    "index_lines": [("_x/b: 1%.csv", number, line) for number, line in enumerate(INDEX_LINES, 1)] + [("z.csv", 1, "h")],
     "telemetry": [(*reading, f"file{place % 2}", at(days=7 * (place % 3 - 1))) for place, reading in enumerate(READINGS)],
     "payment_messages": [
         *(("payments", place % 2, place * 50_000, at(30 - place // 4), value) for place, value in enumerate(MESSAGE_VALUES)),
