@@ -28,7 +28,12 @@ def convert_flow_files(spark: SparkSession, input_folder: str, output_folder: st
 
 
 def watch_flows(
-    spark: SparkSession, folder: str, parquet_output: str, checkpoint: str, every: str = EVERY_30_SECONDS, drain: bool = False
+    spark: SparkSession,
+    folder: str,
+    parquet_output: str,
+    checkpoint: str,
+    every: str = EVERY_30_SECONDS,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Convert flow CSV files as they land. With --drain, stop once all present files are loaded."""
     return convert.start_ingest(spark, folder, parquet_output, checkpoint, UNTIL_DRAINED if drain else every)

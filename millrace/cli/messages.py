@@ -48,7 +48,14 @@ def ingest_payments(
 
 
 def follow_payments(
-    spark: SparkSession, view: str, broker: str, topic: str, warehouse: str, table: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    view: str,
+    broker: str,
+    topic: str,
+    warehouse: str,
+    table: str,
+    checkpoint: str,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Keep a view of a topic current: archive, without-retries, payers, figures, windows or preview."""
     if view not in VIEWS:
@@ -67,10 +74,20 @@ def show_offsets(spark: SparkSession, broker: str, topic: str) -> DataFrame:
     return offsets.high_water_marks(open_topic(spark, broker, topic).read()).orderBy("partition_no")
 
 
-def run_route(spark: SparkSession, payments: str, broker: str, topic: str, warehouse: str, checkpoint: str) -> DataFrame:
+def run_route(
+    spark: SparkSession, payments: str, broker: str, topic: str, warehouse: str, checkpoint: str
+) -> DataFrame:
     """Publish payments, stream them into a table, migrate it and list the high-value rows."""
     records = spark.read.parquet(payments)
     return route.run_route(records, open_topic(spark, broker, topic), Warehouse(spark, warehouse), checkpoint)
 
 
-COMMANDS = (produce_payments, publish_payments, ingest_payments, follow_payments, consume_payments, show_offsets, run_route)
+COMMANDS = (
+    produce_payments,
+    publish_payments,
+    ingest_payments,
+    follow_payments,
+    consume_payments,
+    show_offsets,
+    run_route,
+)

@@ -1,4 +1,4 @@
-"""Commands that call a chat model.
+"""Commands that apply a model.
 
 ``--endpoint`` is a chat-completions address whose token the executors find in ``MILLRACE_MODEL_TOKEN``. ``--replies``
 is the folder of the table that keeps the answers; a command that is run again with it sends only what is missing.
@@ -13,6 +13,7 @@ from millrace.jobs.retail.questions import answer_questions
 from millrace.jobs.support import assistance, labelling, risk
 from millrace.models.chat import ChatClient
 from millrace.models.endpoints import ChatModel, HttpEndpoint
+from millrace.models.pretrained import PretrainedClassifier
 from millrace.tables.versioned import VersionedTable
 from millrace.workspace import scratch_folder
 
@@ -34,16 +35,35 @@ def _client(spark: SparkSession, endpoint: str, model: str, replies: str, calls:
     return ChatClient(ChatModel(HttpEndpoint(endpoint), model, calls), VersionedTable(spark, replies))
 
 
+def score_sentiment(spark: SparkSession, messages: str, pretrained: str | None = None) -> DataFrame:
+    """Rate support messages as positive or negative, from their hand labels or with the ONNX model in a folder."""
+    rows = spark.read.parquet(messages)
+    if pretrained:
+        return labelling.score_sentiment_pretrained(rows, PretrainedClassifier(pretrained))
+    return labelling.score_sentiment(rows)
+
+
 def chat(
-    spark: SparkSession, messages: str, endpoint: str, model: str, replies: str, system: str | None = None, calls: int = 64
+    spark: SparkSession,
+    messages: str,
+    endpoint: str,
+    model: str,
+    replies: str,
+    system: str | None = None,
+    calls: int = 64,
 ) -> DataFrame:
     """Send every support message at a Parquet path to a model, at most --calls at once."""
     client = _client(spark, endpoint, model, replies, calls)
     return assistance.answer_messages(spark.read.parquet(messages), client, system)
 
 
-def enrich(spark: SparkSession, task: str, rows: str, endpoint: str, model: str, replies: str, calls: int = 64) -> DataFrame:
-    """Apply a model to a table: translate, draft-reply, explain, recommend-plan, topic, tone, churn, fraud-risk, triage-logs."""
+def enrich(
+    spark: SparkSession, task: str, rows: str, endpoint: str, model: str, replies: str, calls: int = 64
+) -> DataFrame:
+    """Have a model work through the table at a Parquet path.
+
+    The tasks are translate, draft-reply, explain, recommend-plan, topic, tone, churn, fraud-risk and triage-logs.
+    """
     if task not in TASKS:
         raise SystemExit(f"--task must be one of {', '.join(TASKS)}")
     return TASKS[task](spark.read.parquet(rows), _client(spark, endpoint, model, replies, calls))
@@ -65,4 +85,4 @@ def ask_retail(
     return answer_questions(spark.read.parquet(questions), gate, client, scratch_folder(spark, "results"))
 
 
-COMMANDS = (chat, enrich, ask_invoices, ask_retail)
+COMMANDS = (score_sentiment, chat, enrich, ask_invoices, ask_retail)

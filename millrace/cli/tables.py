@@ -18,12 +18,22 @@ from millrace.tables.warehouse import Warehouse
 
 
 def migrate_payments(
-    spark: SparkSession, warehouse: str, source_table: str, working_table: str, audit_folder: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    source_table: str,
+    working_table: str,
+    audit_folder: str | None = None,
+    trial_rows: int | None = None,
 ) -> DataFrame:
-    """Copy a payments table and flag its high values; with --audit-folder, log and export every step."""
+    """Copy a payments table and flag its high values.
+
+    With --audit-folder, every step is logged and exported. With --trial-rows, the script is tried on that many rows.
+    """
     if source_table == working_table:
         raise SystemExit("--working-table must differ from --source-table, which is left unchanged")
     payments, working = open_table(spark, warehouse, source_table).read(), open_table(spark, warehouse, working_table)
+    if trial_rows is not None:
+        payments = payments.limit(trial_rows)
     if audit_folder:
         return high_value.migrate_with_audit(payments, working, audit_folder)
     return high_value.migrate(payments, working)

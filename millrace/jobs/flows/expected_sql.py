@@ -72,7 +72,8 @@ HOURLY_TRAFFIC = f"""
            first(port ORDER BY port_flows DESC, port) FILTER (port IS NOT NULL) AS top_port
     FROM (
         SELECT source_address, date_trunc('hour', flow_time) AS hour_start, destination, port_uint16_2 AS port,
-               data_length_bytes_uint16 AS size, count(*) OVER (PARTITION BY source_address, hour_start, port) AS port_flows
+               data_length_bytes_uint16 AS size,
+               count(*) OVER (PARTITION BY source_address, hour_start, port) AS port_flows
         FROM {RECORDS}
         WHERE source_address IS NOT NULL AND flow_time IS NOT NULL
     )

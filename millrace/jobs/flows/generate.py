@@ -32,7 +32,7 @@ def generate_flows(spark: SparkSession, count: int, seed: int) -> DataFrame:
 
 
 def write_flow_csv(spark: SparkSession, count: int, seed: int, csv_path: str) -> DataFrame:
-    """Write generated records as CSV files with all 27 names in the header, replacing earlier output; read them back."""
+    """Write generated records as CSV with all 27 names in the header, replacing earlier output; read them back."""
     generate_flows(spark, count, seed).write.csv(csv_path, mode="overwrite", header=True)
     return spark.read.csv(csv_path, schema=COLUMNS, header=True, mode="FAILFAST")
 

@@ -15,7 +15,8 @@ from millrace.workspace import materialize
 
 def _endpoints(records: DataFrame, *others: str) -> DataFrame:
     """The records with a sound ``source_address``. Their ``destination`` is null unless it is sound too."""
-    addresses = computed_once(source_address=to_address(F.col("ip_string1")), destination=to_address(F.col("ip_string2")))
+    source, destination = to_address(F.col("ip_string1")), to_address(F.col("ip_string2"))
+    addresses = computed_once(source_address=source, destination=destination)
     return records.select(addresses, *others).where("source_address IS NOT NULL")
 
 

@@ -4,7 +4,8 @@ from millrace.jobs.expected_sql import WHITE_SPACE, trimmed_or_null
 
 _INVOICE_LINES = """(
     SELECT object_key, modified_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT *, string_split(try(decode(body)), chr(10)) AS lines FROM stored_objects WHERE bucket_name = 'invoices')
+    FROM (SELECT *, string_split(try(decode(body)), chr(10)) AS lines FROM stored_objects)
+    WHERE bucket_name = 'invoices'
 )"""
 
 
@@ -16,7 +17,8 @@ def _price(cell: str) -> str:
 def _usable(table: str) -> str:
     return f"""(
         SELECT *, embedding::double[] AS vector FROM {table}
-        WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+        WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+          AND list_bool_or([x <> 0 FOR x IN embedding])
     )"""
 
 
@@ -50,10 +52,16 @@ SHIPPING_ANSWERS = f"""
     WHERE subject = 'invoices'
 """
 
+ASKED_INVOICE_ITEMS = f"""
+    SELECT question_id, invoice_number, source_key, items.* EXCLUDE (object_key)
+    FROM ({SHIPPING_ANSWERS}) JOIN ({INVOICE_ITEMS}) items ON object_key = source_key
+"""
+
 ALL_SIMILARITIES = f"""
     WITH asked AS MATERIALIZED {_usable("questions")}, held AS MATERIALIZED {_usable("stored_objects")}
     SELECT question_id,
-           (row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, bucket_name, object_key))::int AS rank_no,
+           (row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, bucket_name, object_key))::int
+               AS rank_no,
            bucket_name, object_key, similarity
     FROM (
         SELECT question_id, bucket_name, object_key, list_cosine_similarity(asked.vector, held.vector) AS similarity

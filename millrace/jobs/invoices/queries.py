@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.invoices import reading
-from millrace.jobs.invoices.answering import INVOICE_READER, answer_shipping_questions
+from millrace.jobs.invoices.answering import INVOICE_READER, answer_shipping_questions, retrieve_invoices
 from millrace.models.chat import ChatClient
 from millrace.models.endpoints import ChatModel
 from millrace.operators.nearest import nearest_documents
@@ -18,19 +18,29 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_objects")
 
 
+def _invoice_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "questions").where("subject = 'invoices'")
+
+
 def _as_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions").withColumnRenamed("question_id", "query_id")
 
 
 def invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of every stored invoice."""
-    return reading.invoice_items(_objects(spark, data_dir))
+    return reading.invoice_items(reading.invoice_texts(_objects(spark, data_dir)), "object_key")
+
+
+def asked_invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question that names an invoice, the table of items in that invoice's newest revision."""
+    retrieved = retrieve_invoices(_invoice_questions(spark, data_dir), _objects(spark, data_dir))
+    return reading.invoice_items(retrieved, "question_id", "invoice_number", "source_key")
 
 
 def shipping_answers(spark: SparkSession, data_dir: str, model: ChatModel = INVOICE_READER) -> DataFrame:
     """The answer to every question about an invoice, with its source."""
-    questions = read_table(spark, data_dir, "questions").where("subject = 'invoices'")
-    return answer_shipping_questions(questions, _objects(spark, data_dir), ChatClient.scratch(spark, model)).drop("error")
+    questions, client = _invoice_questions(spark, data_dir), ChatClient.scratch(spark, model)
+    return answer_shipping_questions(questions, _objects(spark, data_dir), client).drop("error")
 
 
 def nearest_objects(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

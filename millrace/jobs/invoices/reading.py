@@ -21,15 +21,15 @@ def invoice_texts(objects: DataFrame) -> DataFrame:
     return invoices.select("object_key", "modified_at", computed_once(text=utf8_text("body"))).where("text IS NOT NULL")
 
 
-def invoice_items(objects: DataFrame) -> DataFrame:
-    """One row per item of every invoice, numbered in text order. A misread price is null; nothing is recomputed."""
+def invoice_items(invoices: DataFrame, *kept: str) -> DataFrame:
+    """One row per item in each ``text``, numbered in order. A misread price is null; nothing is recomputed."""
     item_lines = F.regexp_extract_all("text", F.lit(_ITEM_LINE), 0)
-    lines = invoice_texts(objects).select("object_key", F.posexplode(item_lines).alias("place", "line"))
+    lines = invoices.select(*kept, F.posexplode(item_lines).alias("place", "line"))
     item, description, quantity, unit, unit_price, rebate, line_total = (
         trimmed_or_null(F.col("cells")[place]) for place in range(7)
     )
     return lines.withColumn("cells", F.split("line", r"\|")).select(
-        "object_key",
+        *kept,
         (F.col("place") + 1).alias("item_no"),
         item.alias("item"),
         description.alias("description"),

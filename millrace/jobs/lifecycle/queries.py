@@ -30,7 +30,7 @@ def _loaded_weekly(spark: SparkSession, data_dir: str) -> VersionedTable:
 def created_and_appended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after two loads, each of which creates it if it is missing and sets over-long rows aside."""
     warehouse = Warehouse.scratch(spark)
-    target = GuardedTable(warehouse.table("sales.payments"), warehouse.table("sales.payments_quarantine"), TABLE_COLUMNS)
+    target = GuardedTable(warehouse.table("sales.payments"), warehouse.table("sales.quarantine"), TABLE_COLUMNS)
     for load in payment_loads(spark, data_dir, SECOND_WEEK):
         target.create_if_missing(load.schema)
         target.append(load)
@@ -48,7 +48,7 @@ def with_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_renamed_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after ``name`` became ``payer`` and a new column took the old name, which the old values do not follow."""
+    """The table after ``name`` became ``payer`` and a new column took the old name, but not the old values."""
     early, late = payment_loads(spark, data_dir, SECOND_WEEK)
     table = scratch_table(spark, "payments")
     table.replace(early.select("id", "name", "amount"))

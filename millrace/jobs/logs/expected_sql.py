@@ -1,6 +1,8 @@
 """The log queries' results in DuckDB SQL."""
 
-_LINES = "(SELECT DISTINCT *, regexp_matches(line, '^(ERROR|FATAL) ') AS is_error FROM service_logs WHERE line IS NOT NULL)"
+_LINES = """(
+    SELECT DISTINCT *, regexp_matches(line, '^(ERROR|FATAL) ') AS is_error FROM service_logs WHERE line IS NOT NULL
+)"""
 
 ENTRIES = f"""
     SELECT run_id, min(line_no) AS first_line_no, arg_min(logged_at, line_no) AS logged_at, max(level) AS level,
@@ -43,7 +45,8 @@ INCIDENTS = f"""
     SELECT service, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS error_lines,
            count(*) FILTER (starts_with(line, 'FATAL ')) AS fatal_lines
     FROM (
-        SELECT *, count(*) FILTER (pause > INTERVAL 300 SECONDS) OVER (PARTITION BY service ORDER BY logged_at) AS incident
+        SELECT *, count(*) FILTER (pause > INTERVAL 300 SECONDS)
+                  OVER (PARTITION BY service ORDER BY logged_at) AS incident
         FROM (
             SELECT *, logged_at - lag(logged_at) OVER (PARTITION BY service ORDER BY logged_at) AS pause
             FROM {_LINES}

@@ -10,8 +10,8 @@ from millrace.sources import objects, paths
 
 def _bucket_and_key() -> list[Column]:
     """A file directly below the root belongs to no bucket and gets an empty bucket name."""
-    parts = r"(?s)\A(?:([^/]*)/)?(.*)"
-    return [F.regexp_extract("key", parts, 1).alias("bucket_name"), F.regexp_extract("key", parts, 2).alias("object_key")]
+    bucket, key = (F.regexp_extract("key", r"(?s)\A(?:([^/]*)/)?(.*)", group) for group in (1, 2))
+    return [bucket.alias("bucket_name"), key.alias("object_key")]
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -54,8 +54,8 @@ MIGRATED_PAYMENTS = "SELECT id, name, address, amount, CASE WHEN amount > 400000
 
 MIGRATION_AUDIT = """
     SELECT step_no, action,
-           'id,name,address,amount' || CASE WHEN step_no >= 5 THEN ',highval' WHEN step_no >= 3 THEN ',selcol' ELSE '' END
-               AS column_names,
+           'id,name,address,amount'
+               || CASE WHEN step_no >= 5 THEN ',highval' WHEN step_no >= 3 THEN ',selcol' ELSE '' END AS column_names,
            table_rows, CASE WHEN step_no >= 7 THEN high ELSE 0 END AS flagged_rows,
            CASE action WHEN 'preview' THEN least(table_rows, 10) WHEN 'filter' THEN high END AS exported_rows
     FROM (SELECT count(*) AS table_rows, count(*) FILTER (amount > 400000) AS high FROM payments),
@@ -111,7 +111,8 @@ CONSUMER_RUNS = f"""
 """
 
 DAILY_LANDINGS = f"""
-    SELECT strftime(max(sent_at), '%Y-%m-%d-%H-%M') AS landing_label, strftime(max(sent_at), '%Y%m%d_%H%M%S') AS run_stamp,
+    SELECT strftime(max(sent_at), '%Y-%m-%d-%H-%M') AS landing_label,
+           strftime(max(sent_at), '%Y%m%d_%H%M%S') AS run_stamp,
            count(*) AS row_count, coalesce(sum(amount), 0)::bigint AS total_amount
     FROM {DECODED}
     GROUP BY sent_at::date
@@ -140,7 +141,8 @@ PAYER_TOTALS = f"""
 
 HEADLINE_FIGURES = f"""
     SELECT count(*) AS num_records, count(amount) AS with_amount, coalesce(sum(amount), 0)::bigint AS total_amount,
-           avg(amount) AS avg_amount, max(amount) AS max_amount, count(*) FILTER (amount > 400000) AS high_value_records,
+           avg(amount) AS avg_amount, max(amount) AS max_amount,
+           count(*) FILTER (amount > 400000) AS high_value_records,
            max(sent_at) AS newest_sent_at
     FROM {DECODED}
 """

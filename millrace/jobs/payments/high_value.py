@@ -23,7 +23,7 @@ def client_report(payments: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) ->
 
 
 def flagging_script(payments: DataFrame) -> list[Step]:
-    """The migration that copies the payments to a working table and flags them there, with a check after each change."""
+    """The migration that copies the payments to a working table and flags them there, checking each change."""
     return [
         Step(migration.replace_with(payments.select(*FIELDS)), "Copy the payments to the working table"),
         Step(migration.preview(), "Check the copy", export=True),

@@ -32,7 +32,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the topic's payments to ``table``, one snapshot per batch, creating it if it is missing.
 
-    A message whose text is too long for the table goes to ``quarantine`` with its offset instead of stopping the stream.
+    A message that is too long for the table goes to ``quarantine`` with its offset instead of stopping the stream.
     """
     payments = decode(topic.stream()).select(*POSITION, *FIELDS)
     target = GuardedTable(table, quarantine, TABLE_COLUMNS)

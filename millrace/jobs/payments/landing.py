@@ -45,9 +45,11 @@ class Consumer:
 
         progress = [(plan["run_no"], part.partition_no, part.skipped, offsets[part.partition_no]) for part in found]
         columns = "run_no int, partition_no bigint, skipped_messages bigint, stored_offset bigint"
-        new = landed.groupBy("partition_no").agg(F.count("*").alias("new_messages"), total("amount").alias("new_amount"))
-        report = report_frame(self.topic.spark, progress, columns).join(new, "partition_no", "left").fillna(0)
-        return report.select("run_no", "partition_no", "new_messages", "new_amount", "skipped_messages", "stored_offset")
+        measured = landed.groupBy("partition_no").agg(
+            F.count("*").alias("new_messages"), total("amount").alias("new_amount")
+        )
+        report = report_frame(self.topic.spark, progress, columns).join(measured, "partition_no", "left").fillna(0)
+        return report.select("run_no", *measured.columns, "skipped_messages", "stored_offset")
 
     def read(self) -> DataFrame:
         """All landings as one table."""

@@ -14,7 +14,8 @@ _REPLIES = f"""(
 CHAT_ANSWERS = f"""
     SELECT call_id,
            CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http_error'
-                WHEN response IS NULL THEN 'invalid_json' WHEN content IS NULL THEN 'no_content' ELSE 'ok' END AS status,
+                WHEN response IS NULL THEN 'invalid_json'
+                WHEN content IS NULL THEN 'no_content' ELSE 'ok' END AS status,
            content AS answer, CASE WHEN status = 'ok' THEN response ->> '$.model' END AS model_name,
            CASE WHEN status = 'ok' THEN response ->> '$.choices[0].finish_reason' END AS finish_reason
     FROM {_REPLIES}
@@ -24,8 +25,8 @@ CHAT_ANSWERS = f"""
 STREAMED_REPLIES = f"""
     SELECT call_id, count(*) AS chunks, coalesce(string_agg(piece, '' ORDER BY seq_no), '') AS reply_text,
            last(reason ORDER BY seq_no) FILTER (reason IS NOT NULL) AS finish_reason,
-           bool_and(seq_no = place AND CASE WHEN is_last THEN coalesce(body = '[DONE]', false) ELSE chunk IS NOT NULL END)
-               AS is_complete
+           bool_and(seq_no = place AND CASE WHEN is_last THEN coalesce(body = '[DONE]', false)
+                                            ELSE chunk IS NOT NULL END) AS is_complete
     FROM (
         SELECT *, chunk ->> '$.choices[0].delta.content' AS piece, chunk ->> '$.choices[0].finish_reason' AS reason,
                row_number() OVER (PARTITION BY call_id ORDER BY seq_no) - 1 AS place,
@@ -39,10 +40,11 @@ NORMALISED_TOPICS = f"""
     SELECT call_id, arg_min(label, length(lead_in)) FILTER (lead_in <> '') AS topic,
            (count(*) FILTER (lead_in <> ''))::int AS labels_mentioned
     FROM (
-        SELECT call_id, label, regexp_extract(' ' || content || ' ', '(?is)^(.*?[^a-z])' || label || '[^a-z]', 1) AS lead_in
+        SELECT call_id, label,
+               regexp_extract(' ' || content || ' ', '(?is)^(.*?[^a-z])' || label || '[^a-z]', 1) AS lead_in
         FROM {_REPLIES},
-             unnest(['Billing Issue', 'Network Coverage', 'Data Speed', 'Roaming', 'Device Issue', 'Plan Change', 'Other'])
-                 topics(label)
+             unnest(['Billing Issue', 'Network Coverage', 'Data Speed', 'Roaming', 'Device Issue',
+                     'Plan Change', 'Other']) topics(label)
         WHERE call_kind = 'topic'
     )
     GROUP BY call_id
@@ -55,7 +57,8 @@ RISK_RATINGS = f"""
            {trimmed_or_null("[line[8:] FOR line IN lines IF line ILIKE 'reason:%'][1]")} AS reason,
            risk IS NOT NULL AND reason IS NOT NULL AS well_formed
     FROM (
-        SELECT call_id, [trim(line, {WHITE_SPACE}) FOR line IN string_split(replace(content, '*', ''), chr(10))] AS lines
+        SELECT call_id,
+               [trim(line, {WHITE_SPACE}) FOR line IN string_split(replace(content, '*', ''), chr(10))] AS lines
         FROM {_REPLIES}
         WHERE call_kind = 'risk'
     )
@@ -75,7 +78,8 @@ TRIAGE_SECTIONS = rf"""
     FROM (
         SELECT call_id, string_split(regexp_replace(
             replace(content, '*', ''),
-            '(?im)^[0-9.# ]*((Summary of Incident|Error Classification|Root Cause Analysis \(RCA\)|Actionable Remediation):)',
+            '(?im)^[0-9.# ]*((Summary of Incident|Error Classification|'
+                || 'Root Cause Analysis \(RCA\)|Actionable Remediation):)',
             '*\1', 'g'), '*') AS parts
         FROM {_REPLIES}
         WHERE call_kind = 'triage'
@@ -92,8 +96,8 @@ SCREENED_STATEMENTS = rf"""
     ),
     scanned AS (
         SELECT call_id, {trimmed_or_null("array_to_string(kept, chr(10))")} AS statement,
-               regexp_replace(statement, '(?s)--[^\n]*|/\*.*?(\*/|$)|''(\\.?|[^''\\])*(''|$)|"(\\.?|[^"\\])*("|$)', ' ', 'g')
-                   AS code,
+               regexp_replace(statement, '(?s)--[^\n]*|/\*.*?(\*/|$)|''(\\.?|[^''\\])*(''|$)|"(\\.?|[^"\\])*("|$)',
+                              ' ', 'g') AS code,
                [upper(word) FOR word IN regexp_extract_all(code, '\w+')] AS words
         FROM split
     )
@@ -131,7 +135,7 @@ USAGE_REPORT = f"""
 """
 
 CHAT_HISTORIES = """
-    WITH turns AS (SELECT DISTINCT * FROM conversations WHERE turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL)
+    WITH turns AS (SELECT DISTINCT * FROM conversations WHERE COLUMNS(*) IS NOT NULL)
     SELECT conv_id, turn, query_text, coalesce(len(history), 0)::int AS history_turns,
            coalesce(array_to_string(history, chr(10)), '') AS chat_history
     FROM (

@@ -19,7 +19,10 @@ _PIECE = (*_BLOCK, "shard")
 
 
 def user_turns_with_history(
-    conversations: DataFrame, keep: int = 6, turns_per_block: int = TURNS_PER_BLOCK, rows_per_shard: int = ROWS_PER_SHARD
+    conversations: DataFrame,
+    keep: int = 6,
+    turns_per_block: int = TURNS_PER_BLOCK,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """One row per user turn, with the last ``keep`` rows of strictly earlier turns as ``role: text`` lines.
 
@@ -31,8 +34,8 @@ def user_turns_with_history(
     cut_blocks = materialize(_cut_blocks(complete, keep, rows_per_shard), "cut_conversations")
     rows = complete.distinct()
     shard = F.coalesce(F.pmod(F.xxhash64(*_ROW), F.col("shards")), F.lit(0))
-    own = rows.join(cut_blocks, list(_BLOCK), "left").select(*_BLOCK, shard.alias("shard"), *_ROW, F.lit(True).alias("own"))
-    pieces = own.unionByName(_lent_rows(rows, cut_blocks, keep))
+    own = rows.join(cut_blocks, list(_BLOCK), "left").withColumns({"shard": shard, "own": F.lit(True)})
+    pieces = own.select(*_PIECE, *_ROW, "own").unionByName(_lent_rows(rows, cut_blocks, keep))
 
     before = Window.partitionBy(*_PIECE).orderBy(*_ROW).rowsBetween(-keep, -1)
     same_turn = Window.partitionBy(*_PIECE, "turn").orderBy("role", "text").rowsBetween(Window.unboundedPreceding, 0)
@@ -59,7 +62,7 @@ def _cut_blocks(rows: DataFrame, keep: int, rows_per_shard: int) -> DataFrame:
 
 def _lent_rows(rows: DataFrame, cut_blocks: DataFrame, keep: int) -> DataFrame:
     """For every shard of a cut block: the last rows of each turn in the block, and the last rows of earlier blocks."""
-    loans = cut_blocks.select("conv_id", F.explode("lenders").alias("block"), F.col("block").alias("borrower"), "shards")
+    loans = cut_blocks.selectExpr("conv_id", "explode(lenders) AS block", "block AS borrower", "shards")
     newest_first = [F.desc(name) for name in _ROW]
     turn_ends = top_rows(rows.join(loans, list(_BLOCK), "left_semi"), [*_BLOCK, "turn"], newest_first, keep)
     from_block_end = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(*newest_first))

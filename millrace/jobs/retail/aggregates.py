@@ -78,7 +78,8 @@ class CustomerTotals:
         """The totals, with whether the newest refresh ``inserted``, ``updated`` or ``kept`` each row."""
         newest = self._merged.table.head().batches["refresh"]
         action = F.when(F.col("first_refresh") == newest, "inserted").when(F.col("last_refresh") == newest, "updated")
-        return self._merged.read().withColumn("refresh_action", action.otherwise("kept")).drop("first_refresh", "last_refresh")
+        totals = self._merged.read().withColumn("refresh_action", action.otherwise("kept"))
+        return totals.drop("first_refresh", "last_refresh")
 
     @staticmethod
     def _per_customer(totals: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ _TOTAL_PRICE = "coalesce(sum(o_totalprice) FILTER (isfinite(o_totalprice)), 0) A
 REVENUE_BY_REGION = """
     SELECT r_name AS region_name, p_type AS part_type, year(o_orderdate)::int AS order_year, count(*) AS line_count,
            count(DISTINCT o_orderkey) AS order_count,
-           coalesce(sum(l_extendedprice * (1 - l_discount)) FILTER (isfinite(l_extendedprice) AND isfinite(l_discount)), 0)
-               AS revenue
+           coalesce(sum(l_extendedprice * (1 - l_discount))
+                    FILTER (isfinite(l_extendedprice) AND isfinite(l_discount)), 0) AS revenue
     FROM lineitem
     JOIN orders ON o_orderkey = l_orderkey
     JOIN part ON p_partkey = l_partkey

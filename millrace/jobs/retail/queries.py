@@ -94,7 +94,7 @@ def database_customers(
     Without a JDBC ``address`` an embedded Derby database is used, which only one process can open. That suits local
     mode; a cluster needs the address of a database server.
     """
-    address = address or f"jdbc:derby:memory:{unique_name('crm')};create=true"
+    address = address or f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true"
     connections = Connections(spark, [Connection("crm", "database", address, credentials)])
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name", "c_nationkey", "c_mktsegment")
     connections.load_database_table("crm.customer", customers)

@@ -1,11 +1,11 @@
 """Answering business questions: a model writes SQL, Spark checks and runs it, and the model words the result."""
 
 import hashlib
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ WORD_RESULT = "Answer the question in plain words from the query's result, which
 # A result with more rows than this is stored whole and referred to, instead of being put into a prompt.
 MAX_WORDED_ROWS = 50
 
+# Every different statement becomes a Spark query of its own, so a run with more than this many is refused outright.
+MAX_STATEMENTS = 10_000
 CONCURRENT_QUERIES = 8
 
 
@@ -47,7 +49,7 @@ def answer_questions(questions: DataFrame, gate: SqlGate, client: ChatClient, re
     statements = written.withColumn("statement", sql_text.statement_in(F.col("answer"))).drop("answer")
     screened = materialize(sql_text.with_verdict(statements).withColumnRenamed("error", "writing_error"), "statements")
 
-    accepted = [sql for (sql,) in screened.where("verdict = 'ok'").select("statement").distinct().collect()]
+    accepted = screened.where("verdict = 'ok'").select("statement").distinct()
     ran = screened.join(_run_all(gate, accepted, results_folder), "statement", "left")
     word_prompt = Prompt(f"{WORD_RESULT}\nQuestion: {{question}}\nResult:\n{{result}}")
     worded = client.ask(ran, word_prompt, only=F.isnotnull("result"), temperature=0)
@@ -71,9 +73,12 @@ def answer_questions(questions: DataFrame, gate: SqlGate, client: ChatClient, re
     )
 
 
-def _run_all(gate: SqlGate, statements: Sequence[str], results_folder: str) -> DataFrame:
+def _run_all(gate: SqlGate, statements: DataFrame, results_folder: str) -> DataFrame:
+    if (count := statements.count()) > MAX_STATEMENTS:
+        raise ValueError(f"The questions need {count} different queries. Ask them in runs of {MAX_STATEMENTS}.")
+    run = inheritable_thread_target(gate.spark)(partial(_run_one, gate, results_folder))
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
-        outcomes = list(pool.map(partial(_run_one, gate, results_folder), statements))
+        outcomes = list(pool.map(run, (sql for (sql,) in statements.collect())))
     columns = "statement string, outcome string, result_rows bigint, result string, query_error string"
     return report_frame(gate.spark, outcomes, columns)
 

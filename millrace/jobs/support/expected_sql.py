@@ -30,7 +30,8 @@ FILLED_TEXTS = f"""
                'Network Status: ' || {_known("network_status")},
                'Recent Complaints: ' || {_known("recent_complaints")},
                'Message: ' || customer_message) END AS filled_text
-    FROM support_messages, unnest(['zero_shot', 'few_shot', 'system', 'contextual', 'role', 'step_by_step']) styles(style)
+    FROM support_messages,
+         unnest(['zero_shot', 'few_shot', 'system', 'contextual', 'role', 'step_by_step']) styles(style)
     WHERE {filled("customer_message")}
 """
 

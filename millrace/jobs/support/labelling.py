@@ -10,6 +10,7 @@ from millrace.functions.prompts import Prompt, literal
 from millrace.functions.text import is_blank
 from millrace.models.chat import ChatClient, call_status
 from millrace.models.classifier import Classifier, is_held_out, text_terms
+from millrace.models.pretrained import PretrainedClassifier
 from millrace.operators.joins import join_summary
 
 TEXT = "customer_message"
@@ -75,6 +76,14 @@ def score_sentiment(messages: DataFrame) -> DataFrame:
     )
 
 
+def score_sentiment_pretrained(messages: DataFrame, model: PretrainedClassifier) -> DataFrame:
+    """Like ``score_sentiment``, without hand labels. A message that the model fails on has an ``error``."""
+    scored = model.classify(messages.select("message_id", TEXT).distinct(), F.when(~is_blank(TEXT), F.col(TEXT)))
+    status = F.when(is_blank(TEXT), "blank").when(F.isnull("error"), "ok").otherwise("failed")
+    confidence = F.round("confidence", 2)
+    return scored.select("message_id", status.alias("status"), "label", confidence.alias("confidence"), "error")
+
+
 def rate_churn(messages: DataFrame) -> DataFrame:
     """The churn risk behind every message that has text. ``is_latest`` marks each customer's current rating."""
     written = messages.where(~is_blank(TEXT))

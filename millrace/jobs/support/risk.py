@@ -7,7 +7,7 @@ from millrace.functions.labels import exact_label, labelled_value, without_empha
 from millrace.functions.prompts import Prompt, fact_lines, fill
 from millrace.functions.text import mask_numbers, or_unknown, shortened, trimmed
 from millrace.models.chat import ChatClient
-from millrace.models.classifier import Classifier, is_held_out
+from millrace.models.classifier import Classifier, is_held_out, logistic_regression
 
 RISK_LEVELS = ("Low", "Medium", "High")
 
@@ -65,7 +65,8 @@ def assess_risk(actions: DataFrame) -> DataFrame:
     terms = {f"terms_{place}": _fact_terms(label, column) for place, (label, column) in enumerate(_FACTS.items())}
     facts = actions.withColumns(terms | {"held_out": is_held_out("action_id")})
     all_terms = F.concat(*terms)
-    classifier = Classifier.train(facts.where("NOT held_out"), all_terms, "risk_label", RISK_LEVELS, _HASH_BUCKETS)
+    examples = facts.where("NOT held_out")
+    classifier = Classifier.train(examples, all_terms, "risk_label", RISK_LEVELS, logistic_regression, _HASH_BUCKETS)
     rated = classifier.classify(facts, all_terms, "risk")
 
     level = F.array_position(F.lit(list(RISK_LEVELS)), F.col("risk")).cast("int")
@@ -89,4 +90,4 @@ def _fact_terms(label: str, column: str) -> Column:
 def _reason() -> Column:
     quotation = shortened(F.regexp_replace(trimmed("sign.text"), r"[.!?]*+\s+", " "), 60)
     sentence = F.format_string('The strongest sign of %s risk is %s "%s".', F.lower("risk"), "sign.label", quotation)
-    return F.when(F.isnull("sign.support"), "No details were given, so the most common level applies.").otherwise(sentence)
+    return F.when(F.isnull("sign.support"), "The request came with no details to go by.").otherwise(sentence)

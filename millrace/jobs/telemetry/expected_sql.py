@@ -32,7 +32,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
 )
 
 RECONCILED_LANDING = """
-    SELECT wave, access_path, CASE WHEN wave = 1 OR access_path = 'stale_copy' THEN early ELSE landed END AS num_records,
+    SELECT wave, access_path,
+           CASE WHEN wave = 1 OR access_path = 'stale_copy' THEN early ELSE landed END AS num_records,
            num_records = CASE WHEN wave = 1 THEN early ELSE landed END AS matches
     FROM (SELECT count(*) FILTER (landed_at < '2025-03-15') AS early, count(*) AS landed FROM telemetry),
          (VALUES (1), (2)) waves(wave),

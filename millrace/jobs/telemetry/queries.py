@@ -33,7 +33,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciled_landing(spark: SparkSession, data_dir: str, wave_days: Sequence[str] = ("2025-03-15",)) -> DataFrame:
     """Land the rows in waves, and after each compare the folder with a table declared over it and with an early copy.
 
-    The declared table keeps up by itself. The copy is never refreshed, which is the fault that the check exists to find.
+    The declared table keeps up by itself. The copy is never refreshed, the very fault that the check is there to find.
     """
     folder = scratch_folder(spark, "landing")
     paths.make_folder(spark, folder)

@@ -33,6 +33,7 @@ def load_typed(landed: DataFrame, output_folder: str) -> Sorted:
     typed = landed.select(computed_once(**_typed_columns()), "landed_at", F.struct(*landed.columns).alias("landed_row"))
     source_of = {"reading_at": "datetime"}
     failing = F.coalesce(*(F.when(F.isnull(name), source_of.get(name, name)) for name in READING))
-    judged = typed.withColumns({"failing_column": failing, "landed_row": F.when(failing.isNotNull(), F.col("landed_row"))})
+    rejected_row = F.when(failing.isNotNull(), F.col("landed_row"))
+    judged = typed.withColumns({"failing_column": failing, "landed_row": rejected_row})
     accepted, quarantined = store_sorted(judged, F.isnull("failing_column"), output_folder)
     return Sorted(accepted.select(*READING, "landed_at"), quarantined.select("landed_row.*", "failing_column"))

@@ -53,7 +53,7 @@ class ChatClient:
         return cls(model, scratch_table(spark, "replies"))
 
     def ask(self, rows: DataFrame, prompt: Prompt, only: Column | None = None, **settings: float) -> DataFrame:
-        """Add ``answer`` and ``error`` to each row. Rows for which ``only`` is not true are not sent and get neither."""
+        """Add ``answer`` and ``error`` to each row. Rows that do not meet ``only`` are not sent and get neither."""
         body = request_body(self.model.name, prompt.messages(rows.columns), **settings)
         return self.send(rows, body if only is None else F.when(only, body))
 
@@ -72,7 +72,8 @@ class ChatClient:
 
     def _pending_slices(self, requests: DataFrame) -> list[DataFrame]:
         answered = self.replies.read().where("answer IS NOT NULL").select("request_id")
-        pending = requests.select("request_id", "_request").dropna().distinct().join(answered, "request_id", "left_anti")
+        different = requests.select("request_id", "_request").dropna().distinct()
+        pending = different.join(answered, "request_id", "left_anti")
         slices = math.ceil(requests.count() / self.requests_per_commit)
         if slices <= 1:
             return [pending]

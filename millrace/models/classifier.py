@@ -1,14 +1,14 @@
 """Choosing one label from a closed set with a model that is trained on Spark from hand-labelled rows.
 
-This is the bulk alternative to one chat call per row. Naive Bayes over hashed terms trains in a single pass, has a
-fixed size whatever the vocabulary, gives the same model for any partitioning, and scores inside the JVM.
+This is the bulk alternative to one chat call per row. Terms are hashed, so a model has a fixed size whatever the
+vocabulary, and it scores inside the JVM.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +19,17 @@ from millrace.sources import paths
 
 HASH_BUCKETS = 1 << 16
 
-# Most buckets stay empty, so the usual add-one smoothing would drown out the smaller classes.
-SMOOTHING = 0.1
-
 # One row in this many is scored like the others but never learned from, so that accuracy can be measured on it.
 HELD_OUT_ONE_IN = 5
 
+Model = NaiveBayesModel | LogisticRegressionModel
+
+# Takes examples with ``terms`` and a numbered ``label``, and the number of hash buckets.
+Learner = Callable[[DataFrame, int], Model]
+
+_MODEL_KINDS = {kind.__name__: kind for kind in (NaiveBayesModel, LogisticRegressionModel)}
+_MODEL_COLUMNS = {"featuresCol": "_features", "probabilityCol": "_chances", "predictionCol": "", "rawPredictionCol": ""}
+
 
 def is_held_out(number: str) -> Column:
     """Whether the row with this id is kept out of training."""
@@ -39,9 +44,23 @@ def text_terms(text: Column | str) -> Column:
         return F.concat(words, F.zip_with(words, following, lambda word, next_word: F.hash(word, next_word)))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    # Passed as the only item of an array, the words are extracted once however often with_pairs uses them.
     return F.transform(F.array(F.transform(words, lambda word: F.hash(word))), with_pairs)[0]
 
 
+def naive_bayes(examples: DataFrame, buckets: int) -> Model:
+    """Learns in a single pass and gives the very same model for any partitioning. Suits texts."""
+    # Most buckets stay empty, so the usual add-one smoothing would drown out the smaller classes.
+    return NaiveBayes(smoothing=0.1, **_MODEL_COLUMNS).fit(_with_features(examples, F.col("terms"), buckets))
+
+
+def logistic_regression(examples: DataFrame, buckets: int) -> Model:
+    """Weighs terms against each other, which suits a few facts that add up. Its passes see equal examples only once."""
+    counted = _with_features(examples.groupBy("terms", "label").count(), F.col("terms"), buckets)
+    learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4, **_MODEL_COLUMNS)
+    return learner.fit(counted)
+
+
 def _with_features(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
     hashing = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
     return hashing.transform(rows.withColumn("_terms", terms))
@@ -52,11 +71,17 @@ class Classifier:
     """A trained model and the labels it chooses from."""
 
     labels: tuple[str, ...]
-    model: NaiveBayesModel
+    model: Model
 
     @classmethod
     def train(
-        cls, rows: DataFrame, terms: Column, label: str, labels: Sequence[str], buckets: int = HASH_BUCKETS
+        cls,
+        rows: DataFrame,
+        terms: Column,
+        label: str,
+        labels: Sequence[str],
+        learner: Learner = naive_bayes,
+        buckets: int = HASH_BUCKETS,
     ) -> "Classifier":
         """Learn from the rows whose ``label`` is one of ``labels``. ``terms`` is an array of texts or hashes."""
         spark = rows.sparkSession
@@ -64,12 +89,9 @@ class Classifier:
         examples = rows.where(F.col(label).isin(*labels)).select(terms.alias("terms"), position.alias("label"))
         # One example without terms for every label keeps the labels in place where some, or all, never occur.
         placeholders = spark.range(len(labels), numPartitions=1).selectExpr("array() AS terms", "id AS label")
-        # Every task sends one vector of counts per label, so there should be no more tasks than cores.
+        # Every task sends sums of the model's size, so there should be no more tasks than cores.
         training = examples.coalesce(spark.sparkContext.defaultParallelism).unionByName(placeholders)
-        learner = NaiveBayes(
-            featuresCol="_features", probabilityCol="_chances", predictionCol="", rawPredictionCol="", smoothing=SMOOTHING
-        )
-        return cls(tuple(labels), learner.fit(_with_features(training, F.col("terms"), buckets)))
+        return cls(tuple(labels), learner(training, buckets))
 
     def with_chances(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
         """Add the probability of each label, in order, as an array."""
@@ -87,10 +109,11 @@ class Classifier:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier in a new folder."""
         self.model.save(f"{folder}/model")
-        paths.write_new_file(spark, f"{folder}/labels.json", json.dumps(self.labels).encode())
+        description = {"labels": self.labels, "kind": type(self.model).__name__}
+        paths.write_new_file(spark, f"{folder}/classifier.json", json.dumps(description).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         """A classifier that ``save`` stored."""
-        labels = json.loads(paths.read_file(spark, f"{folder}/labels.json"))
-        return cls(tuple(labels), NaiveBayesModel.load(f"{folder}/model"))
+        description = json.loads(paths.read_file(spark, f"{folder}/classifier.json"))
+        return cls(tuple(description["labels"]), _MODEL_KINDS[description["kind"]].load(f"{folder}/model"))

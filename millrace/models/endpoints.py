@@ -63,7 +63,7 @@ class RuleEndpoint:
 class EchoEndpoint:
     """An offline stand-in for rehearsing error handling.
 
-    It answers ``Re:`` and the user's text, refuses over-long texts, and fails once on each text that holds ``flaky_on``.
+    It answers ``Re:`` and the user's text, refuses over-long texts, and fails once on any that holds ``flaky_on``.
     """
 
     max_characters: int = 2000

@@ -25,7 +25,7 @@ def transport_failure() -> Column:
 def with_first_choice(responses: DataFrame) -> DataFrame:
     """Add the first choice's ``content`` and ``finish_reason``, the ``model_name``, the token counts and a ``status``.
 
-    The status is ``ok``, or says why there is no content: ``timeout``, ``http_error``, ``invalid_json``, ``no_content``.
+    The status is ``ok``, or says what went wrong: ``timeout``, ``http_error``, ``invalid_json`` or ``no_content``.
     """
     choice = F.get("response.choices", 0)
     content = choice["message"]["content"]

@@ -8,7 +8,7 @@ No step gathers a node's neighbours, so hubs do no harm.
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.tasks import map_records
@@ -50,7 +50,7 @@ def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> Data
     return labels
 
 
-def _hash(node: str, salt: int):
+def _hash(node: str, salt: int) -> Column:
     return F.xxhash64(F.lit(salt), node)
 
 

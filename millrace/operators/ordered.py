@@ -63,7 +63,8 @@ def aggregate_stretches(
     blocked = rows.withColumns({"_block": block_of(position, width), "_opening": F.when(opens, F.col(position))})
     # Rows at the start of a block may continue an earlier stretch. They move to the block where it began.
     earlier = _earlier_blocks(keys)
-    began_in = F.coalesce(F.max(F.when(F.isnotnull("_first"), F.col("_block"))).over(earlier), F.min("_block").over(earlier))
+    last_opening_block = F.max(F.when(F.isnotnull("_first"), F.col("_block"))).over(earlier)
+    began_in = F.coalesce(last_opening_block, F.min("_block").over(earlier))
     handovers = (
         blocked.groupBy(*keys, "_block")
         .agg(F.min("_opening").alias("_first"))

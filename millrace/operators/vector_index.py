@@ -64,8 +64,8 @@ class VectorIndex:
         centres = self.spark.read.parquet(f"{self.folder}/centres").toArrow().sort_by("cell")
         asked = usable_vectors(queries.select("query_id", "embedding"))
         visits = materialize(_with_cells(asked, centres, visited), "visits")
-        needed = [cell for (cell,) in visits.select("cell").distinct().collect()]
-        vectors = self.spark.read.parquet(f"{self.folder}/vectors").where(f"cell IN ({', '.join(map(str, [-1, *needed]))})")
+        needed = ", ".join(str(cell) for (cell,) in visits.select("cell").distinct().collect())
+        vectors = self.spark.read.parquet(f"{self.folder}/vectors").where(f"cell IN ({needed or 'NULL'})")
         keys = [name for name in vectors.columns if name not in ("embedding", "width", "cell")]
         return nearest_within_cells(visits, vectors, keys, count)
 
@@ -121,7 +121,8 @@ def _with_cells(vectors: DataFrame, centres: pa.Table, choose: Callable) -> Data
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for width, rows, scores in _scored(batches, cells.value):
             row_indexes, places = choose(scores, cells.value[width])
-            yield from rows.take(row_indexes).append_column("cell", cells.value[width]["cell"].take(places)).to_batches()
+            numbers = cells.value[width]["cell"].take(places)
+            yield from rows.take(row_indexes).append_column("cell", numbers).to_batches()
 
     return vectors.mapInArrow(assign, StructType(list(vectors.schema)).add("cell", "integer"))
 
@@ -131,7 +132,9 @@ def _broadcast(spark: SparkSession, centres: pa.Table):
     return spark.sparkContext.broadcast(dict(by_width(centres)))
 
 
-def _scored(batches: Iterator[pa.RecordBatch], cells: dict[int, pa.Table]) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
+def _scored(
+    batches: Iterator[pa.RecordBatch], cells: dict[int, pa.Table]
+) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
     """Blocks of vectors with their similarities to the centres, without the last digits that vary with the blocking."""
     directions = {width: unit_matrix(table) for width, table in cells.items()}
     for batch in batches:

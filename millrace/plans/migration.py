@@ -77,7 +77,7 @@ def run_audited(table: Table, steps: Sequence[Step], audit_folder: str, flag: tu
     """Run a script and return one row per step that describes the table after it.
 
     ``flag`` is a column and a value whose rows are counted once that column exists. The run writes
-    ``migration_<yyyyMMdd_HHmmss>.log``, also when a step fails, and a folder of that name with one subfolder per export.
+    ``migration_<yyyyMMdd_HHmmss>.log``, also when a step fails, and a folder of that name with a subfolder per export.
     """
     run = _new_run(table, audit_folder)
     log, audit, description = [], [], None

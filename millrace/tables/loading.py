@@ -15,7 +15,7 @@ class GuardedTable:
         self.columns = columns
 
     def create_if_missing(self, incoming: StructType) -> None:
-        """Create both tables. The quarantine takes all ``incoming`` columns, also those that the table does not keep."""
+        """Create both tables. The quarantine takes all ``incoming`` columns, also those that the table lacks."""
         self.table.create_if_missing(self.columns)
         self.quarantine.create_if_missing(incoming.toNullable().toDDL())
 

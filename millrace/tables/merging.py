@@ -11,8 +11,11 @@ from millrace.tables.commits import Segment
 from millrace.tables.versioned import VersionedTable
 from millrace.workspace import cached
 
-# A folder with up to this many rows is cheap to write again.
-SMALL_SEGMENT_ROWS = 2_000_000
+# A folder with up to this many rows costs so little to write again that every upsert does so.
+TINY_SEGMENT_ROWS = 100_000
+
+# A folder with more rows than this has files of a good size and is not compacted.
+SMALL_SEGMENT_ROWS = 5_000_000
 
 
 def _by_day(segments: Iterable[Segment]) -> dict[str, list[Segment]]:
@@ -41,7 +44,7 @@ class MergedTable:
     table: VersionedTable
     combine: Callable[[DataFrame], DataFrame]
     day_column: str | None = None
-    small_rows: int = SMALL_SEGMENT_ROWS
+    tiny_rows: int = TINY_SEGMENT_ROWS
 
     def created_for(self, rows: DataFrame) -> "MergedTable":
         """Create the table for rows like these if it is missing, so that it can be read before the first load."""
@@ -76,7 +79,7 @@ class MergedTable:
     def _worth_folding(self, segments: list[Segment], incoming_rows: int) -> list[Segment]:
         chosen, gathered = [], incoming_rows
         for segment in sorted(segments, key=lambda segment: segment.rows):
-            if not gathered or segment.rows > max(self.small_rows, 2 * gathered):
+            if not gathered or segment.rows > max(self.tiny_rows, 2 * gathered):
                 break
             chosen.append(segment)
             gathered += segment.rows

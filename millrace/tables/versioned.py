@@ -82,7 +82,7 @@ class VersionedTable:
         return history.withColumn("is_current_ancestor", is_ancestor)
 
     def create_if_missing(self, columns: str | StructType, day_column: str | None = None) -> None:
-        """With a ``day_column``, rows are filed by its day, so that upserts read and rewrite only the days they touch."""
+        """With a ``day_column``, rows are filed by its day, so that upserts can skip the days they do not touch."""
         if not self.exists():
             schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
             self._publish(Commit(columns=tuple(map(TableColumn.declare, schema)), day_column=day_column))

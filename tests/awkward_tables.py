@@ -62,13 +62,24 @@ READINGS = [
     ("",) * 6,
 ]
 
-LOG_LINES = ["  in the middle of a trace", "ERROR a: 12 of 345", None, "", "ERRORS", "error x", "FATAL a: 6 of 7", "INFO ERROR "]
+LOG_LINES = [
+    "  in the middle of a trace",
+    "ERROR a: 12 of 345",
+    None,
+    "",
+    "ERRORS",
+    "error x",
+    "FATAL a: 6 of 7",
+    "INFO ERROR ",
+]
 
 CONTENTS = {
     "chat": ["", " a\n"],
     "topic": ["another roaming OTHER", "Billing  Issue"],
     "risk": ["reason: x\r\n **RISK:** low ", "Risk: very high\nRisk: High\nReason:"],
-    "triage": ["## 2. Error classification: misconfiguration, application\nSummary of Incident:\n\nSummary of Incident: x"],
+    "triage": [
+        "## 2. Error classification: misconfiguration, application\nSummary of Incident:\n\nSummary of Incident: x"
+    ],
     "sql": ["```\nSELECT ';x'; -- y\n```\n```", "```sql\n```", "select 1 /* never closed ; drop", '"a" with x; y'],
     "agent": [],
 }
@@ -84,7 +95,14 @@ STREAMS = [
 
 
 def _model_replies() -> list[tuple]:
-    broken = [(None, None), (500, response("x")), (200, None), (200, response("x") + "x"), (200, response(None)), (200, "{}")]
+    broken = [
+        (None, None),
+        (500, response("x")),
+        (200, None),
+        (200, response("x") + "x"),
+        (200, response(None)),
+        (200, "{}"),
+    ]
     calls = [
         (kind, *outcome)
         for kind, contents in CONTENTS.items()
@@ -108,11 +126,18 @@ INVOICE = (
 )
 
 TABLES = {
-    "flow_lines": [("a.csv", number, line) for number, line in enumerate(FLOW_LINES, 1)] + [(".b/_ü [1].csv", 1, FLOW_HEADER)],
+    "flow_lines": [("a.csv", number, line) for number, line in enumerate(FLOW_LINES, 1)] + [
+        (".b/_ü [1].csv", 1, FLOW_HEADER)
+    ],
     "index_lines": [("_x/b: 1%.csv", number, line) for number, line in enumerate(INDEX_LINES, 1)] + [("z.csv", 1, "h")],
-    "telemetry": [(*reading, f"file{place % 2}", at(days=7 * (place % 3 - 1))) for place, reading in enumerate(READINGS)],
+    "telemetry": [
+        (*reading, f"file{place % 2}", at(days=7 * (place % 3 - 1))) for place, reading in enumerate(READINGS)
+    ],
     "payment_messages": [
-        *(("payments", place % 2, place * 50_000, at(30 - place // 4), value) for place, value in enumerate(MESSAGE_VALUES)),
+        *(
+            ("payments", place % 2, place * 50_000, at(30 - place // 4), value)
+            for place, value in enumerate(MESSAGE_VALUES)
+        ),
         ("payments", 7, 2**61, at(days=-3), payment(name="x" * 101)),
         ("payments_test", 0, 0, at(), payment()),
     ],
@@ -138,7 +163,9 @@ TABLES = {
         (conv_id, turn, role, text)
         for conv_id in (1, 2)
         for turn in (None, -1, 0, 5000, 2**40)
-        for role, text in (("user", "b"), ("user", ""), ("User", "é"), ("assistant", "a\nb"), (None, "x"), ("user", None))
+        for role, text in (
+            ("user", "b"), ("user", ""), ("User", "é"), ("assistant", "a\nb"), (None, "x"), ("user", None)
+        )
     ],
     "stored_objects": [
         ("invoices", "old", at(), INVOICE.format("Van").encode(), [1.0, 0.0]),
@@ -160,7 +187,10 @@ TABLES = {
         (message_id, None, at(), " ", None, "{device}", "", "$1", text, None, None, None)
         for message_id, text in enumerate([None, "", "\r\n", '<prompt> "$1" \\', "🙂" * 2000, "$" * 2001])
     ],
-    "account_actions": [(1, None, at(), None, None, None), (2, 1, at(), {"tenure": " 2 ", "sim_swap": "\t"}, "{x}", "High")],
+    "account_actions": [
+        (1, None, at(), None, None, None),
+        (2, 1, at(), {"tenure": " 2 ", "sim_swap": "\t"}, "{x}", "High"),
+    ],
     "region": [(0, "north")],
     "nation": [(0, "a", 0), (1, "a", 0), (2, None, 9)],
     "customer": [(1, "", 0, 0.0, None), (2, " x ", 1, 0.0, None), (3, None, 2, 0.0, ""), (4, "y", None, None, "")],
@@ -177,7 +207,9 @@ TABLES = {
     "lineitem": [
         (order, part, 1, 1, 1.0, price, discount, 0.0, "R", "F", at())
         for order in (1, 2, 3, 4, 99)
-        for part, price, discount in ((1, 4.0, 0.5), (1, 4.0, 0.5), (1, NAN, 0.0), (2, 1.0, None), (2, 1.0, INFINITY), (None, 1.0, 0.0))
+        for part, price, discount in (
+            (1, 4.0, 0.5), (1, 4.0, 0.5), (1, NAN, 0.0), (2, 1.0, None), (2, 1.0, INFINITY), (None, 1.0, 0.0)
+        )
     ],
 }
 

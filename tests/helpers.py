@@ -36,7 +36,9 @@ def bag(rows: pa.Table | DataFrame | list[tuple]) -> Counter:
 def assert_same(actual: pa.Table | DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in doubles_last]

@@ -31,7 +31,9 @@ def payment(**fields: object) -> bytes:
 
 def response(content: str | None, **fields: object) -> str:
     """The body of a chat response."""
-    return json.dumps({"model": "test", "choices": [{"message": {"content": content}, "finish_reason": "stop"}]} | fields)
+    return json.dumps(
+        {"model": "test", "choices": [{"message": {"content": content}, "finish_reason": "stop"}]} | fields
+    )
 
 
 def chunk(content: str | None, finish_reason: str | None = None) -> str:

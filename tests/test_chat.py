@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.prompts import Prompt
+from millrace.jobs.expected_sql import filled
 from millrace.jobs.logs.queries import triage_reports
 from millrace.jobs.logs.triage import ERROR_CLASSES
 from millrace.jobs.support import queries
@@ -110,7 +111,9 @@ def test_http_requests_carry_the_token_and_a_timeout(monkeypatch):
 
 def test_requests_hold_the_system_text_and_the_settings(spark):
     mirror = offline_model("mirror", lambda body: completion("m", body))
-    answered = ChatClient.scratch(spark, mirror).ask(texts(spark, ['a "b"\n']), Prompt("{text}", "Be brief."), max_tokens=9)
+    answered = ChatClient.scratch(spark, mirror).ask(
+        texts(spark, ['a "b"\n']), Prompt("{text}", "Be brief."), max_tokens=9
+    )
     assert json.loads(answered.first().answer) == {
         "model": "offline-mirror",
         "messages": [{"role": "system", "content": "Be brief."}, {"role": "user", "content": 'a "b"\n'}],
@@ -129,10 +132,14 @@ def test_wording_is_constant_per_style(spark, data_dir):
     prompts = queries.styled_prompts(spark, data_dir).collect()
     assert len({(row.style, *row.prompt.rpartition(row.filled_text)[::2]) for row in prompts}) == 6
     risk_prompts = queries.risk_prompts(spark, data_dir).collect()
-    (wording,) = {row.prompt.replace(row.context_block, "1", 1).replace(row.transaction_block, "2", 1) for row in risk_prompts}
+    (wording,) = {
+        row.prompt.replace(row.context_block, "1", 1).replace(row.transaction_block, "2", 1) for row in risk_prompts
+    }
     assert wording.index("1") < wording.index("2") < wording.index("Risk:") < wording.index("Reason:")
     with pytest.raises(KeyError, match="shoe_size"):
-        render_prompts(read_table(spark, data_dir, "support_messages"), {"own": Style("context", Prompt("{shoe_size}"))})
+        render_prompts(
+            read_table(spark, data_dir, "support_messages"), {"own": Style("context", Prompt("{shoe_size}"))}
+        )
 
 
 def test_labels_and_ratings_are_read_from_a_chat_models_answers(spark, data_dir):
@@ -140,7 +147,9 @@ def test_labels_and_ratings_are_read_from_a_chat_models_answers(spark, data_dir)
         return ChatClient.scratch(spark, offline_model("fixed", RuleEndpoint(lambda prompt: answer)))
 
     messages = frame(spark, [(1, "text"), (1, "text"), (2, " ")], "message_id bigint, customer_message string")
-    assert bag(TOPIC.ask(messages, client("It is **roaming**."))) == bag([(1, "ok", "Roaming", None), (2, "blank", None, None)])
+    assert bag(TOPIC.ask(messages, client("It is **roaming**."))) == bag(
+        [(1, "ok", "Roaming", None), (2, "blank", None, None)]
+    )
     ratings = ask_for_risk(read_table(spark, data_dir, "account_actions"), client("**Risk:** high\nReason: New SIM."))
     assert records(ratings.drop("action_id").distinct()) == [("High", "New SIM.", None)]
 
@@ -154,7 +163,7 @@ def test_labels_and_ratings_are_read_from_a_chat_models_answers(spark, data_dir)
     ],
 )
 def test_every_message_with_text_gets_every_part(spark, data_dir, query, parts):
-    has_text = r"SELECT DISTINCT message_id, regexp_matches(customer_message, '[^ \t\r\n]') IS true FROM support_messages"
+    has_text = f"SELECT DISTINCT message_id, {filled('customer_message')} FROM support_messages"
     complete = " AND ".join(["status = 'ok'", *(f"{part} IS NOT NULL" for part in parts)])
     assert bag(query(spark, data_dir).selectExpr("message_id", complete)) == bag(duck(has_text, data_dir))
 
@@ -171,7 +180,9 @@ def test_a_plan_follows_the_newest_described_use(spark):
         (4, 2, 1, None, None),
         (5, None, 1, None, "I travel."),
     ]
-    messages = frame(spark, rows, "message_id int, customer_id int, sent_at int, plan_name string, customer_message string")
+    messages = frame(
+        spark, rows, "message_id int, customer_id int, sent_at int, plan_name string, customer_message string"
+    )
     advice = recommend_plans(messages, ChatClient.scratch(spark, PLAN_ADVISER))
     assert bag(advice.select("customer_id", "described_use", "status", "recommended_plan")) == bag(
         [(1, "I stream music daily!", "ok", "Max 200"), (2, None, "no_use_described", None)]

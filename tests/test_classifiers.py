@@ -33,7 +33,9 @@ def held_out_accuracy(predicted: dict, labelled: list[tuple], labels) -> float:
 def test_message_labels(spark, data_dir, query, labelling, column, least_accuracy):
     rows = records(query(spark, data_dir).select("message_id", column))
     predicted = {message_id: label for message_id, label in rows if label}
-    written = records(duck(f"SELECT DISTINCT message_id, {labelling.hand_label} FROM support_messages WHERE {HAS_TEXT}", data_dir))
+    written = records(
+        duck(f"SELECT DISTINCT message_id, {labelling.hand_label} FROM support_messages WHERE {HAS_TEXT}", data_dir)
+    )
     assert len(dict(rows)) == len(rows)
     assert set(predicted) == set(dict(written))
     assert held_out_accuracy(predicted, [row for row in written if row[0] % 5 == 0], labelling.labels) >= least_accuracy
@@ -52,7 +54,9 @@ def test_each_customers_newest_rating_is_marked(spark, data_dir):
         SELECT last(message_id ORDER BY sent_at, message_id) FROM support_messages
         WHERE {HAS_TEXT} AND customer_id IS NOT NULL GROUP BY customer_id
     """
-    assert bag(queries.churn_risks(spark, data_dir).where("is_latest").select("message_id")) == bag(duck(newest, data_dir))
+    assert bag(
+        queries.churn_risks(spark, data_dir).where("is_latest").select("message_id")
+    ) == bag(duck(newest, data_dir))
 
 
 def test_fraud_ratings_are_accurate_cautious_and_explained(spark, data_dir):
@@ -68,14 +72,16 @@ def test_fraud_ratings_are_accurate_cautious_and_explained(spark, data_dir):
 
 def test_error_classes(spark, data_dir):
     predicted = {(row.run_id, row.line_no): row.error_class for row in error_classes(spark, data_dir).collect()}
-    errors = "SELECT DISTINCT run_id, line_no, cause_label FROM service_logs WHERE regexp_matches(line, '^(ERROR|FATAL) ')"
+    errors = "SELECT DISTINCT run_id, line_no, cause_label FROM service_logs WHERE line[:6] IN ('ERROR ', 'FATAL ')"
     labelled = [((run_id, line_no), label) for run_id, line_no, label in records(duck(errors, data_dir))]
     assert set(predicted) == set(dict(labelled))
     assert held_out_accuracy(predicted, [row for row in labelled if row[0][1] % 5 == 0], ERROR_CLASSES) >= 0.72
 
 
 def test_labels_keep_their_meaning_when_one_never_occurs_and_whole_texts_count(spark):
-    examples = frame(spark, [("red apple", "b"), ("green pear", "c"), ("red", "not a label")], "text string, label string")
+    examples = frame(
+        spark, [("red apple", "b"), ("green pear", "c"), ("red", "not a label")], "text string, label string"
+    )
     classifier = Classifier.train(examples, text_terms("text"), "label", ["a", "b", "c"])
     unseen = frame(spark, [("APPLE",), ("filler " * 50_000 + "green pear",)], "text string")
     assert records(classifier.classify(unseen, text_terms("text"), "got").select("got")) == [("b",), ("c",)]

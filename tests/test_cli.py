@@ -46,10 +46,12 @@ def test_payments_from_producer_to_flagged_table(run, spark, tmp_path):
         run(f"ingest-payments {topic} {table} --checkpoint @checkpoint --drain")
     assert run(f"show-snapshots {table}").count("append") == 2
     run(f"read-table {table} --snapshot-id 2 --save @first")
-    run("migrate-payments --warehouse @warehouse --source-table sales.ingest --working-table sales.flagged --save @flagged")
+    run("migrate-payments --warehouse @warehouse --source-table sales.ingest --working-table flagged --save @flagged")
     assert spark.read.parquet(str(tmp_path / "first")).count() == 100
     assert spark.read.parquet(str(tmp_path / "flagged")).where("(highval <=> 'Y') = (amount > 400000)").count() == 200
-    printed = run(f"follow-payments --view preview {topic} --warehouse @warehouse --table p --checkpoint @other --drain")
+    printed = run(
+        f"follow-payments --view preview {topic} --warehouse @warehouse --table p --checkpoint @other --drain"
+    )
     assert "amount: integer" in printed and "..." in printed
 
 

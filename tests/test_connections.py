@@ -12,7 +12,9 @@ from tests.helpers import bag, frame, plan_of, records, write_files
 
 def test_ranges_never_change_what_a_database_table_gives(spark):
     rows = [(-5, ""), (None, " padded "), (3, None), (3, "é" * 40_000), (2**40, "x")]
-    connections = Connections(spark, [Connection("db", "database", f"jdbc:derby:memory:{unique_name('t')};create=true")])
+    connections = Connections(
+        spark, [Connection("db", "database", f"jdbc:derby:memory:{unique_name('t')};create=true")]
+    )
     connections.load_database_table("db.things", frame(spark, rows, "k bigint, v string"))
     assert bag(connections.read("db.things")) == bag(rows)
     for ranges, bounds in ((None, None), (1, None), (3, (0, 30)), (4, (100, 200))):
@@ -39,7 +41,9 @@ def test_credentials_come_from_the_environment(monkeypatch):
     connection = Connection("crm", "database", "jdbc:postgresql://db.example/crm", credentials="CRM")
     assert connection.database_options()["password"] == "made-up"
     assert "made-up" not in repr(connection)
-    assert object_store_settings("raw", "https://s3.example")["spark.hadoop.fs.s3a.bucket.raw.endpoint"] == "https://s3.example"
+    assert object_store_settings("raw", "https://s3.example")[
+        "spark.hadoop.fs.s3a.bucket.raw.endpoint"
+    ] == "https://s3.example"
 
 
 def test_a_served_aggregate_never_goes_back_to_its_source(spark, tmp_path):

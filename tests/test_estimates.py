@@ -44,7 +44,9 @@ def test_a_heavy_source_is_found_among_very_many_light_ones(spark):
     source = F.when(F.col("id") % 100 == 0, "1.1.1.1").when(F.col("id") % 2 == 1, "2.2.2.2").otherwise(address)
     rows = spark.range(100_000).select(source.alias("ip_string1"), address.alias("ip_string2"))
     assert sorted(records(traffic.heavy_sources(rows))) == [
-        (name, count, pytest.approx(count, rel=0.05), 100_000) for name, count in (("1.1.1.1", 1000), ("2.2.2.2", 50_000))
+        (name, count, pytest.approx(count, rel=0.05), 100_000) for name, count in (
+            ("1.1.1.1", 1000), ("2.2.2.2", 50_000)
+        )
     ]
 
 
@@ -93,7 +95,9 @@ def test_the_index_finds_nearly_all_nearest_documents_with_their_true_similarity
 def test_generated_flows_are_sound_and_evenly_drawn(spark, data_dir):
     generated = flows.generated_load(spark, data_dir).toArrow()
     assert generated.num_rows == duck("SELECT line_no FROM flow_lines", data_dir).num_rows
-    shares = np.array([[int(value) / field.limit for value in generated[field.name].to_pylist()] for field in NUMBER_FIELDS])
+    shares = np.array(
+        [[int(value) / field.limit for value in generated[field.name].to_pylist()] for field in NUMBER_FIELDS]
+    )
     assert shares.min() >= 0 and shares.max() <= 1
     assert np.abs(shares.mean(axis=1) - 0.5).max() < 0.05
     assert np.abs(np.corrcoef(shares) - np.eye(len(shares))).max() < 0.1

@@ -68,6 +68,7 @@ WHOLE_RESULTS = {
     logs.first_error_contexts: logs_sql.FIRST_ERROR_CONTEXTS,
     logs.streamed_incidents: logs_sql.INCIDENTS,
     invoices.invoice_items: invoices_sql.INVOICE_ITEMS,
+    invoices.asked_invoice_items: invoices_sql.ASKED_INVOICE_ITEMS,
     invoices.shipping_answers: invoices_sql.SHIPPING_ANSWERS,
     invoices.nearest_objects: invoices_sql.NEAREST_OBJECTS,
     replies.chat_answers: replies_sql.CHAT_ANSWERS,

@@ -51,7 +51,12 @@ def test_flow_cells_bind_by_position(spark, tmp_path):
     for _ in range(2):
         converted = convert.csv_to_parquet(spark, source, str(tmp_path / "out"))
     assert bag(converted.select("id_uint16", "id_string", "data_string3", "timestamp_uint64")) == bag(
-        [(1, "007", 'a "b", c\\', Decimal(2**64 - 1)), (2, " x ", None, None), (3, None, None, None), (None, "h2", "h19", None)]
+        [
+            (1, "007", 'a "b", c\\', Decimal(2**64 - 1)),
+            (2, " x ", None, None),
+            (3, None, None, None),
+            (None, "h2", "h19", None),
+        ]
     )
     footers = [pq.read_metadata(path) for path in (tmp_path / "out").glob("*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"SNAPPY"}
@@ -67,7 +72,9 @@ def test_an_output_may_not_overlap_the_input(spark, tmp_path):
 
 def test_each_file_gets_its_own_output(spark, tmp_path):
     sizes = {"p1/a.csv": 2, "p2/a.csv": 3, "über 100%+/day=1/[b].csv": 1, "p2/none=%.csv": 0, "007": 1}
-    source = write_files(tmp_path / "in put", {name: flow_file(size) for name, size in sizes.items()} | {"_SUCCESS": ""})
+    source = write_files(
+        tmp_path / "in put", {name: flow_file(size) for name, size in sizes.items()} | {"_SUCCESS": ""}
+    )
     for _ in range(2):
         report = convert.convert_each_file(spark, source, str(tmp_path / "out"))
     assert bag(report) == bag([(name, size, size, 1 if size else None) for name, size in sizes.items()])
@@ -86,7 +93,12 @@ def test_a_restarted_file_stream_takes_only_new_files(spark, tmp_path):
 
 def test_extraction_goes_on_past_broken_archives(spark, tmp_path):
     sound = {"old.lz4/a b.lz4": lz4("one\n") + lz4(b"\xfftwo"), "_hidden.lz4": lz4("")}
-    broken = {"cut.lz4": lz4("x" * 99) + lz4("y")[:-1], "tail.lz4": lz4("x") + b"!", "plain.lz4": b"a,b", "empty.lz4": b""}
+    broken = {
+        "cut.lz4": lz4("x" * 99) + lz4("y")[:-1],
+        "tail.lz4": lz4("x") + b"!",
+        "plain.lz4": b"a,b",
+        "empty.lz4": b"",
+    }
     inputs = sound | broken | {"other.LZ4": lz4("x"), "other.lz4.tmp": lz4("x")}
     folder = write_files(tmp_path, inputs)
     outputs = {"old.lz4/a b.csv": b"one\n\xfftwo", "_hidden.csv": b""}
@@ -148,7 +160,9 @@ def test_upload_reports_unreadable_files_and_overwrites(spark, tmp_path):
     write_files(tmp_path / "store", {"up/2025/a/_DONE": "left by a run that stopped"})
     report = buckets.upload_tree(spark, source, str(tmp_path / "store"), "up/2025/")
     assert read_files(tmp_path / "store") == {f"up/2025/{name}": body for name, body in AWKWARD_TREE.items()}
-    assert records(report.where("status != 'copied'").drop("error")) == [("a/lost", "up/2025/a/lost", "failed", None, None)]
+    assert records(report.where("status != 'copied'").drop("error")) == [
+        ("a/lost", "up/2025/a/lost", "failed", None, None)
+    ]
 
 
 def test_a_store_that_is_not_mounted_lists_the_same(tmp_path):

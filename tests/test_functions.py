@@ -22,7 +22,9 @@ def check(spark, function, cases: dict, data_type: str = "string") -> None:
 
 def test_integers_are_plain_runs_of_digits(spark):
     unreadable = dict.fromkeys([" 80", "80 ", "80\n", "12.5", "1e2", "0x1f", "-", "", None, "٣", "2147483648", "1,000"])
-    check(spark, lambda cell: cells.to_integer(cell, "int"), {"+7": 7, "-007": -7, "2147483647": 2**31 - 1} | unreadable)
+    check(
+        spark, lambda cell: cells.to_integer(cell, "int"), {"+7": 7, "-007": -7, "2147483647": 2**31 - 1} | unreadable
+    )
     wide = {str(2**64 - 1): Decimal(2**64 - 1), "0" * 50 + "1": Decimal(1), "1" + "0" * 20: None, "1.0": None}
     check(spark, lambda cell: cells.to_integer(cell, "decimal(20,0)"), wide)
 
@@ -30,7 +32,9 @@ def test_integers_are_plain_runs_of_digits(spark):
 def test_decimals(spark):
     unreadable = dict.fromkeys(["+1", "1.", ".5", "1,5", " 1", "NaN", "1e3", "1234567890", "1\n"])
     check(spark, cells.to_plain_decimal, {"-1.50": -1.5, "123456789": 123456789.0} | unreadable)
-    check(spark, cells.to_double, {"3": 3.0, "-.5": -0.5, "1e3": 1000.0} | dict.fromkeys(["NaN", "inf", "1d", "n/a", "."]))
+    check(
+        spark, cells.to_double, {"3": 3.0, "-.5": -0.5, "1e3": 1000.0} | dict.fromkeys(["NaN", "inf", "1d", "n/a", "."])
+    )
 
 
 def test_times_must_be_real_and_exactly_spelled(spark):
@@ -70,15 +74,39 @@ def test_bytes_that_are_not_utf8_give_no_text(spark):
 
 def test_only_one_complete_json_object_is_read(spark):
     # Deliberately damaged texts, made up for this test.
-    incomplete = ['{"n": 1} x', '{"n": 1}}', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1},{"__end": 0}]', '{"n": 1']
-    no_object = ['[{"n": 1}]', "null", "7", '"n"', "", " ", None, "{'n': 1}", '{"n": NaN}', '{"s": "a\nb"}', '{"n": 1,}']
+    incomplete = [
+        '{"n": 1} x',
+        '{"n": 1}}',
+        '{"n": 1}{"n": 2}',
+        '{"n": 1},{"n": 2}',
+        '{"n": 1},{"__end": 0}]',
+        '{"n": 1',
+    ]
+    no_object = [
+        '[{"n": 1}]',
+        "null",
+        "7",
+        '"n"',
+        "",
+        " ",
+        None,
+        "{'n': 1}",
+        '{"n": NaN}',
+        '{"s": "a\nb"}',
+        '{"n": 1,}',
+    ]
     cases = dict.fromkeys(incomplete + no_object) | {
         ' {"n": 1, "s": "a"}\n': (1, "a"),
         "{}": (None, None),
         '{"N": 1, "other": {"n": 2}}': (None, None),
-        **{f'{{"n": {wrong}, "s": "a"}}': (None, "a") for wrong in ('"1"', "1.0", "1e2", "2147483648", '{"n": 1}', "[1]")},
+        **{
+            f'{{"n": {wrong}, "s": "a"}}': (None, "a")
+            for wrong in ('"1"', "1.0", "1e2", "2147483648", '{"n": 1}', "[1]")
+        },
     }
-    rows = with_object(frame(spark, [(case,) for case in cases], "text string"), "got", F.col("text"), "n int, s string")
+    rows = with_object(
+        frame(spark, [(case,) for case in cases], "text string"), "got", F.col("text"), "n int, s string"
+    )
     assert {case: got and (got["n"], got["s"]) for case, got in records(rows)} == cases
 
 

@@ -50,7 +50,9 @@ def test_ranks_continue_across_ranges(spark, events):
     order = [F.desc("value"), "position"]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = ordered.with_rank(events, ["key"], order, "place")
-    assert bag(ranked) == bag(events.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order))))
+    assert bag(ranked) == bag(
+        events.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    )
 
 
 def test_index_has_no_gaps(events):
@@ -98,8 +100,14 @@ def test_least_squares_with_dependent_and_constant_features(spark):
 
 def cosine_ranking(queries: list[tuple], documents: list[tuple], count: int) -> dict[tuple, tuple]:
     def usable(rows):
-        complete = ((key, np.array(vector, "float32").astype(float)) for key, vector in rows if vector and None not in vector)
-        return [(key, vector / np.linalg.norm(vector)) for key, vector in complete if np.isfinite(vector).all() and vector.any()]
+        complete = (
+            (key, np.array(vector, "float32").astype(float)) for key, vector in rows if vector and None not in vector
+        )
+        return [
+            (key, vector / np.linalg.norm(vector))
+            for key, vector in complete
+            if np.isfinite(vector).all() and vector.any()
+        ]
 
     ranking, stored = {}, usable(documents)
     for query_id, asked in usable(queries):

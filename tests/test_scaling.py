@@ -50,7 +50,9 @@ def test_text_is_parsed_once_however_it_is_filtered(spark, small_dir):
 
 
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_dir):
-    results = generate_flows(spark, 10, 1), support.risk_prompts(spark, small_dir), invoices.invoice_items(spark, small_dir)
+    results = generate_flows(spark, 10, 1), support.risk_prompts(
+        spark, small_dir
+    ), invoices.invoice_items(spark, small_dir)
     for result in results:
         assert not re.search("Exchange|Python|Arrow", plan_of(result))
 
@@ -83,8 +85,12 @@ def test_histories_do_not_depend_on_how_conversations_are_cut(spark, tmp_path, t
         for conv_id, (count, turns) in shapes.items()
         for _ in range(count)
     ]
-    data_dir = write_table(spark, tmp_path, "conversations", rows, "conv_id bigint, turn bigint, role string, text string")
-    histories = user_turns_with_history(read_table(spark, data_dir, "conversations"), 6, turns_per_block, rows_per_shard)
+    data_dir = write_table(
+        spark, tmp_path, "conversations", rows, "conv_id bigint, turn bigint, role string, text string"
+    )
+    histories = user_turns_with_history(
+        read_table(spark, data_dir, "conversations"), 6, turns_per_block, rows_per_shard
+    )
     assert_same(histories, duck(replies_sql.CHAT_HISTORIES, data_dir))
 
 

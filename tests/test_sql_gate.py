@@ -115,7 +115,9 @@ def test_each_question_has_its_own_outcome(spark, gate, tmp_path):
     answers = {row.question: row for row in answer_questions(questions, gate, client, str(tmp_path)).collect()}
     assert {question: (row.status, row.result_rows) for question, row in answers.items()} == outcomes
     for row in answers.values():
-        assert (row.answer is not None, row.error is not None) == (row.status == "ok", row.status in ("failed", "refused"))
+        assert (row.answer is not None, row.error is not None) == (
+            row.status == "ok", row.status in ("failed", "refused")
+        )
     assert spark.read.parquet(json.loads(answers["SELECT id FROM orders"].result)["stored_in"]).count() == 100
 
 
@@ -129,11 +131,15 @@ def test_retail_answers_agree_with_duckdb(spark, data_dir):
             expected = records(duck(row.sql_text.replace("TIMESTAMP_NTZ", "TIMESTAMP"), data_dir))
             results = [tuple(json.loads(line).values()) for line in row.result.splitlines()]
             assert [values[:-1] for values in results] == [values[:-1] for values in expected]
-            assert [values[-1] for values in results] == pytest.approx([float(values[-1]) for values in expected], abs=0.011)
+            assert [values[-1] for values in results] == pytest.approx(
+                [float(values[-1]) for values in expected], abs=0.011
+            )
 
 
 def test_the_offline_analyst_reads_measure_group_year_and_count():
     sql = offline.write_sql("Name the five customers who spent most in 1999.")
-    assert all(part in sql for part in ("sum(o_totalprice)", "JOIN customer", ">= TIMESTAMP_NTZ '1999", "'2000", "LIMIT 5"))
+    assert all(
+        part in sql for part in ("sum(o_totalprice)", "JOIN customer", ">= TIMESTAMP_NTZ '1999", "'2000", "LIMIT 5")
+    )
     assert "lineitem" not in sql
     assert "SELECT" not in offline.write_sql("Will it rain?")

@@ -120,7 +120,9 @@ def test_routing_agrees_with_the_model_outside_the_stream(spark, tmp_path):
     classifier = TOPIC.train(all_messages)
     classifier.save(spark, str(tmp_path / "model"))
     ordeal.run(lambda *rest: start_routing(ordeal.stream(), str(tmp_path / "model"), *rest))
-    expected = TOPIC.apply(all_messages.distinct(), classifier).selectExpr("message_id", "sent_at", "topic IS NOT NULL", "topic")
+    expected = TOPIC.apply(all_messages.distinct(), classifier).selectExpr(
+        "message_id", "sent_at", "topic IS NOT NULL", "topic"
+    )
     assert bag(ordeal.table.read()) == bag(expected)
 
 
@@ -172,7 +174,9 @@ def test_a_consumer_stopped_before_storing_its_offsets_doubles_nothing(spark, tm
         StoppingConsumer(topic, *places).run()
     messages.publish(payments(spark, 2), topic)
     assert records(Consumer(topic, *places).run()) == [(2, 0, 2, 1, 3, 4)]
-    assert bag(Consumer(topic, *places).read().select("offset_no", "run_no")) == bag([(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)])
+    assert bag(Consumer(topic, *places).read().select("offset_no", "run_no")) == bag(
+        [(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)]
+    )
 
 
 def test_broker_options_and_columns(spark, monkeypatch):
@@ -184,6 +188,12 @@ def test_broker_options_and_columns(spark, monkeypatch):
     assert "made" not in repr(topic)
     assert topic.read_options()["startingOffsets"] == "earliest"
     bounded = topic.read_options({2: (5, 9)})
-    assert [bounded[key] for key in ("assign", "startingOffsets", "endingOffsets")] == ['{"t":[2]}', '{"t":{"2":5}}', '{"t":{"2":10}}']
-    connector_rows = frame(spark, [], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    assert [bounded[key] for key in ("assign", "startingOffsets", "endingOffsets")] == [
+        '{"t":[2]}',
+        '{"t":{"2":5}}',
+        '{"t":{"2":10}}',
+    ]
+    connector_rows = frame(
+        spark, [], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     assert from_kafka(connector_rows).dtypes == frame(spark, [], MESSAGE_COLUMNS).dtypes

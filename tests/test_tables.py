@@ -129,8 +129,12 @@ def test_every_snapshot_of_a_random_history_stays_readable(spark, table):
 
 def test_snapshots_form_a_chain_in_time(spark, data_dir):
     chains = (
-        snapshot_list(spark, data_dir).select("commit_no", "snapshot_id", "parent_commit_no", "parent_id", "committed_at"),
-        replacement_history(spark, data_dir).select("commit_no", "snapshot", "parent_commit_no", "parent", "made_current_at"),
+        snapshot_list(spark, data_dir).select(
+            "commit_no", "snapshot_id", "parent_commit_no", "parent_id", "committed_at"
+        ),
+        replacement_history(spark, data_dir).select(
+            "commit_no", "snapshot", "parent_commit_no", "parent", "made_current_at"
+        ),
     )
     for chain in chains:
         numbers, ids, parent_numbers, parent_ids, times = zip(*sorted(records(chain)))
@@ -153,7 +157,7 @@ def test_over_long_rows_are_set_aside_whole(spark, tmp_path):
 
 
 def test_small_upserts_leave_a_large_table_in_place(spark, table):
-    merged = MergedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), small_rows=0)
+    merged = MergedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), tiny_rows=0)
     merged.upsert(spark.range(1000).withColumn("n", F.lit(1)))
     (large,) = table.head().segments
     for key in range(8):
@@ -195,7 +199,10 @@ def test_the_flag_is_set_strictly_above_the_threshold_and_a_rerun_is_audited_apa
 
 
 def test_a_failed_step_is_logged(spark, table, tmp_path):
-    steps = [migration.Step(migration.replace_with(spark.range(1)), "copy"), migration.Step(migration.add_column("id", "int"), "add")]
+    steps = [
+        migration.Step(migration.replace_with(spark.range(1)), "copy"),
+        migration.Step(migration.add_column("id", "int"), "add"),
+    ]
     with pytest.raises(ValueError):
         migration.run_audited(table, steps, str(tmp_path / "audit"), ("flag", "Y"))
     (log,) = (tmp_path / "audit").glob("*.log")
