@@ -45,4 +45,4 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         location = f"{scratch_folder(spark, 'package')}/{_ARCHIVE_NAME}"
         paths.write_new_file(spark, location, content.getvalue())
-        spark.sparkContext.addPyFile(paths.qualify(spark, location))
+        spark.sparkContext.addPyFile(paths.as_uri(spark, location))
