@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 INTEGER = r"\A[+-]?[0-9]++\z"
 NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 PLAIN_DECIMAL = r"\A-?[0-9]{1,9}+(?:\.[0-9]++)?\z"
-SPACED_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-COMPACT_TIME = r"\A([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
+SPACED_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+COMPACT_TIME = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 IPV4_ADDRESS = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 

@@ -34,9 +34,10 @@ def retrieve_invoices(questions: DataFrame, objects: DataFrame) -> DataFrame:
         invoice_texts(objects)
         .withColumn("stated_number", F.explode(numbers))
         .withColumn("invoice_number", trimmed("stated_number"))
-        .join(asked, "invoice_number", "left_semi")
         .groupBy("invoice_number")
         .agg(newest["object_key"].alias("source_key"), newest["text"].alias("text"))
+        # Spark moves this filter ahead of the grouping whenever the questions are few enough to broadcast.
+        .join(asked, "invoice_number", "left_semi")
     )
     return join_summary(asked, sources, ["invoice_number"], "left")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import joined_in_order
 from millrace.functions.text import mask_numbers
+from millrace.operators.joins import join_before_grouping
 from millrace.operators.ordered import aggregate_stretches, top_rows, with_rank
 from millrace.workspace import materialize
 
@@ -70,8 +71,8 @@ def first_error_context(logs: DataFrame, lines_around: int = 20) -> DataFrame:
     )
     offset = F.col("line_no") - F.col("first_error_line_no")
     lines = (
-        logs.where("line IS NOT NULL")
-        .join(failed_runs.select("run_id", "first_error_line_no"), "run_id")
+        join_before_grouping(logs, failed_runs.select("run_id", "first_error_line_no"), ["run_id"])
+        .where("line IS NOT NULL")
         .select("run_id", "line_no", "line", F.sign(offset).cast("int").alias("side"), F.abs(offset).alias("distance"))
         .distinct()
     )

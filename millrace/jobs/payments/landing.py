@@ -58,7 +58,7 @@ class Consumer:
     def _look(self, stored: dict[int, int], until: dict[int, int]) -> list:
         """One row per partition: how many messages were consumed before, and the offsets of the others."""
         marks = [(partition, stored.get(partition), until.get(partition)) for partition in stored | until]
-        known = report_frame(self.topic.spark, marks, "partition_no bigint, stored bigint, until bigint")
+        known = F.broadcast(report_frame(self.topic.spark, marks, "partition_no bigint, stored bigint, until bigint"))
         visible = self.topic.read().join(known, "partition_no", "left").where("until IS NULL OR offset_no <= until")
         is_new = F.expr("stored IS NULL OR offset_no > stored")
         per_partition = visible.groupBy("partition_no").agg(

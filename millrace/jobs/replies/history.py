@@ -4,9 +4,10 @@ An ordinary conversation is one window. A huge one is cut into blocks of turns,
 such piece is lent copies of the few rows outside it that its histories can reach, so one window serves all sizes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import join_before_grouping
 from millrace.operators.ordered import block_of, top_rows
 from millrace.workspace import materialize
 
@@ -32,10 +33,10 @@ def user_turns_with_history(
         raise ValueError("A history must keep at least one row.")
     complete = conversations.select("conv_id", *_ROW).dropna().withColumn("block", block_of("turn", turns_per_block))
     cut_blocks = materialize(_cut_blocks(complete, keep, rows_per_shard), "cut_conversations")
-    rows = complete.distinct()
-    shard = F.coalesce(F.pmod(F.xxhash64(*_ROW), F.col("shards")), F.lit(0))
-    own = rows.join(cut_blocks, list(_BLOCK), "left").withColumns({"shard": shard, "own": F.lit(True)})
-    pieces = own.select(*_PIECE, *_ROW, "own").unionByName(_lent_rows(rows, cut_blocks, keep))
+    pieces = complete.distinct().withColumns({"shard": F.lit(0), "own": F.lit(True)})
+    if not cut_blocks.isEmpty():
+        sharded = pieces.join(cut_blocks, list(_BLOCK), "left").withColumn("shard", F.zeroifnull(_home_shard()))
+        pieces = sharded.select(*pieces.columns).unionByName(_lent_rows(complete, cut_blocks, keep))
 
     before = Window.partitionBy(*_PIECE).orderBy(*_ROW).rowsBetween(-keep, -1)
     same_turn = Window.partitionBy(*_PIECE, "turn").orderBy("role", "text").rowsBetween(Window.unboundedPreceding, 0)
@@ -53,6 +54,10 @@ def user_turns_with_history(
     )
 
 
+def _home_shard() -> Column:
+    return F.pmod(F.xxhash64(*_ROW), F.col("shards"))
+
+
 def _cut_blocks(rows: DataFrame, keep: int, rows_per_shard: int) -> DataFrame:
     """The blocks that are sharded or follow others, each with its number of ``shards`` and its ``lenders``."""
     reach = Window.partitionBy("conv_id").orderBy("block").rowsBetween(-keep, 0)
@@ -64,9 +69,10 @@ def _lent_rows(rows: DataFrame, cut_blocks: DataFrame, keep: int) -> DataFrame:
     """For every shard of a cut block: the last rows of each turn in the block, and the last rows of earlier blocks."""
     loans = cut_blocks.selectExpr("conv_id", "explode(lenders) AS block", "block AS borrower", "shards")
     newest_first = [F.desc(name) for name in _ROW]
-    turn_ends = top_rows(rows.join(loans, list(_BLOCK), "left_semi"), [*_BLOCK, "turn"], newest_first, keep)
+    lenders = materialize(loans.select(*_BLOCK).distinct(), "lenders")
+    turn_ends = top_rows(join_before_grouping(rows, lenders, _BLOCK).distinct(), [*_BLOCK, "turn"], newest_first, keep)
     from_block_end = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(*newest_first))
-    is_home = F.expr("block = borrower") & (F.col("shard") == F.pmod(F.xxhash64(*_ROW), F.col("shards")))
+    is_home = F.expr("block = borrower") & (F.col("shard") == _home_shard())
     return (
         turn_ends.withColumn("rank_no", from_block_end)
         .join(loans, list(_BLOCK))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.workspace import materialize
 
@@ -15,3 +16,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     are plain shuffles, which adaptive execution can split on a hot key; it cannot when one side ends in an aggregate.
     """
     return rows.join(materialize(summary, "summary"), list(keys), how)
+
+
+def join_before_grouping(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a stored table, for rows that go on to be grouped or ranked by the same keys.
+
+    Adaptive execution does not split a hot key if the next step would reuse the join's partitioning. Here the keys of
+    the result are computed from both sides, which hides that partitioning and leaves the join free to be split.
+    """
+    twins = {key: f"_{key}_twin" for key in keys}
+    joined = rows.join(stored.withColumnsRenamed(twins), [F.col(key) == F.col(twin) for key, twin in twins.items()])
+    return joined.withColumns({key: F.greatest(key, twin) for key, twin in twins.items()}).drop(*twins.values())

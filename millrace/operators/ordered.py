@@ -97,7 +97,8 @@ def with_index(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     for block, size, first in sorted(_block_sizes(placed, []).collect()):
         shifts.append((block, count - first))
         count += size
-    shifted = placed.join(report_frame(rows.sparkSession, shifts, "_block int, _shift bigint"), "_block")
+    one_per_task = report_frame(rows.sparkSession, shifts, "_block int, _shift bigint")
+    shifted = placed.join(F.broadcast(one_per_task), "_block")
     return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name)), count
 
 

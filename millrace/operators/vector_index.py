@@ -84,8 +84,8 @@ def _first_centres(vectors: DataFrame, keys: Sequence[str]) -> pa.Table:
         raise ValueError("The embeddings come in too many different lengths to be indexed together.")
     most = MAX_CENTRE_VALUES // values_per_set
     wanted = counts.withColumn("wanted", F.least(F.ceil(2 * F.sqrt("count")), F.lit(most)))
-    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53).join(wanted, "width")
-    shortlist = drawn.where("lot < (2 * wanted + 32) / count")
+    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53)
+    shortlist = drawn.join(F.broadcast(wanted), "width").where("lot < (2 * wanted + 32) / count")
     chosen = top_rows(shortlist, ["width"], ["lot", *keys], most).where("rank_no <= wanted")
     return _numbered(chosen.select("width", "rank_no", "embedding"), ["width", "rank_no"])
 

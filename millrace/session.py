@@ -1,15 +1,12 @@
 """Starting a Spark session and making this package importable on its executors."""
 
-import io
 import threading
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from millrace.sources import paths
-from millrace.workspace import scratch_folder
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,10 +36,10 @@ def ship_package(spark: SparkSession) -> None:
         if not package.is_dir():
             # Imported from an archive given to --py-files, which the executors already have.
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves added files to the executors from this process, and clears its folder when the application ends.
+        location = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE_NAME)
+        location.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(location, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{scratch_folder(spark, 'package')}/{_ARCHIVE_NAME}"
-        paths.write_new_file(spark, location, content.getvalue())
-        spark.sparkContext.addPyFile(paths.as_uri(spark, location))
+        spark.sparkContext.addPyFile(str(location))

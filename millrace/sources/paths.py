@@ -16,12 +16,6 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """Like ``qualify``, with spaces and other special characters escaped."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)

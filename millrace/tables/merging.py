@@ -48,26 +48,23 @@ class MergedTable:
 
     def created_for(self, rows: DataFrame) -> "MergedTable":
         """Create the table for rows like these if it is missing, so that it can be read before the first load."""
-        self.table.create_if_missing(self.combine(rows).schema, self.day_column)
+        if not self.table.exists():
+            self.table.create_if_missing(self.combine(rows).schema, self.day_column)
         return self
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``rows`` in as one commit, creating the table if it is missing."""
         if self.table.has_batch(batch):
             return
-        changes = self.combine(rows)
-        self.table.create_if_missing(changes.schema, self.day_column)
-        head = self.table.head()
+        head = self.created_for(rows).table.head()
         if not head.segments:
-            self.table.rewrite(head, [], changes, "merge", batch)
+            self.table.rewrite(head, [], self.combine(rows), "merge", batch)
             return
-        with cached(changes):
-            incoming, stored = _rows_per_day(self.table, changes), _by_day(head.segments)
+        with cached(rows):
+            incoming, stored = _rows_per_day(self.table, rows), _by_day(head.segments)
             folded = [segment for day, count in incoming.items() for segment in self._worth_folding(stored[day], count)]
-            meets_stored = self.table.day().isin([segment.day for segment in folded])
-            merged = self.combine(self.table.read_segments(folded).unionByName(changes.where(meets_stored)))
-            written = merged.unionByName(changes.where(~meets_stored))
-            self.table.rewrite(head, folded, written, "merge", batch, changed_records=sum(incoming.values()))
+            merged = self.combine(self.table.read_segments(folded).unionByName(rows))
+            self.table.rewrite(head, folded, merged, "merge", batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -79,7 +76,7 @@ class MergedTable:
     def _worth_folding(self, segments: list[Segment], incoming_rows: int) -> list[Segment]:
         chosen, gathered = [], incoming_rows
         for segment in sorted(segments, key=lambda segment: segment.rows):
-            if not gathered or segment.rows > max(self.tiny_rows, 2 * gathered):
+            if segment.rows > max(self.tiny_rows, 2 * gathered):
                 break
             chosen.append(segment)
             gathered += segment.rows

@@ -42,7 +42,9 @@ def test_times_must_be_real_and_exactly_spelled(spark):
     unreal = ["2025-02-30 00:00:00", "2025-03-09 24:00:00", "2025-03-09 23:59:60", "2025-3-9 02:30:00", "2025-03-09"]
     check(spark, cells.to_spaced_time, {"2025-03-09 02:30:00": in_daylight_saving_gap} | dict.fromkeys(unreal))
     compact = {"20250309023000": in_daylight_saving_gap, "20240229000000": datetime(2024, 2, 29)}
-    check(spark, cells.to_compact_time, compact | dict.fromkeys(["20250229000000", "2025", "202503090230001"]))
+    check(
+        spark, cells.to_compact_time, compact | dict.fromkeys(["20250229000000", "00000101000000", "202503090230001"])
+    )
 
 
 def test_time_labels_ignore_the_session_zone_and_cut_off(spark):

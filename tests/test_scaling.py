@@ -18,10 +18,11 @@ from millrace.jobs.replies.chunks import assemble_replies
 from millrace.jobs.replies.history import user_turns_with_history
 from millrace.jobs.support import queries as support
 from millrace.jobs.telemetry import queries as telemetry
-from millrace.operators.joins import join_summary
+from millrace.operators.joins import join_before_grouping, join_summary
 from millrace.sources.folders import read_table
 from millrace.tables.base import fits
 from millrace.tables.warehouse import scratch_table
+from millrace.workspace import materialize
 from tests.helpers import assert_same, duck, plan_of, settings, write_table
 
 
@@ -65,6 +66,7 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     rows = spark.range(60_000, numPartitions=6).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -73,6 +75,10 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+        stored = materialize(rows.select("key").distinct(), "keys")
+        regrouped = join_before_grouping(rows, stored, ["key"]).groupBy("key", "id").count()
+        assert len(regrouped.collect()) == 60_000
+        assert "skew=true" in plan_of(regrouped)
 
 
 @pytest.mark.parametrize(("turns_per_block", "rows_per_shard"), [(1, 1000), (3, 4), (1000, 10)])
