@@ -39,3 +39,8 @@ def shortened(text: Column | str, width: int) -> Column:
 def mask_numbers(text: Column | str) -> Column:
     """The text with each run of digits replaced by one ``#``."""
     return F.regexp_replace(text, "[0-9]+", "#")
+
+
+def words(text: Column | str) -> Column:
+    """The text's runs of letters, in lower case and in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)

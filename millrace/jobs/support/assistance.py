@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.labels import first_label, section, without_emphasis
 from millrace.functions.prompts import Prompt, literal
-from millrace.functions.text import is_blank, trimmed
+from millrace.functions.text import is_blank, trimmed, words
 from millrace.jobs.support.labelling import TEXT
 from millrace.jobs.support.prompts import STYLES, with_context
 from millrace.models.chat import ChatClient, call_status
@@ -50,10 +50,16 @@ def answer_messages(messages: DataFrame, client: ChatClient, system: str | None
 
 
 def translate_messages(messages: DataFrame, client: ChatClient) -> DataFrame:
-    """Each message in French. No limit is set on the answer, since that would cut long messages short."""
+    """Each message in French. No limit is set on the answer, since that would cut long messages short.
+
+    ``unchanged_share`` is the share of the message's different words that the translation still has. A high one marks
+    a text that the model did not really translate.
+    """
     distinct = messages.select("message_id", TEXT).distinct()
     answered = client.ask(distinct, STYLES["system"].prompt, only=~is_blank(TEXT), temperature=0)
-    return _reported(answered, client, TEXT, F.col("answer").alias("translation"))
+    before, after = (F.array_distinct(words(column)) for column in (TEXT, "answer"))
+    unchanged = F.try_divide(F.array_size(F.array_intersect(before, after)), F.array_size(before))
+    return _reported(answered, client, TEXT, F.col("answer").alias("translation"), unchanged.alias("unchanged_share"))
 
 
 def draft_replies(messages: DataFrame, client: ChatClient) -> DataFrame:

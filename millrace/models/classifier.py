@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.structs import computed_once
+from millrace.functions.text import words
 from millrace.sources import paths
 
 HASH_BUCKETS = 1 << 16
@@ -39,13 +40,13 @@ def is_held_out(number: str) -> Column:
 def text_terms(text: Column | str) -> Column:
     """Hashes of all words of a text, in lower case, and of all pairs of neighbouring words."""
 
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.zip_with(words, following, lambda word, next_word: F.hash(word, next_word)))
+    def with_pairs(singles: Column) -> Column:
+        following = F.slice(singles, 2, F.size(singles))
+        return F.concat(singles, F.zip_with(singles, following, lambda word, next_word: F.hash(word, next_word)))
 
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    hashes = F.transform(words(F.coalesce(text, F.lit(""))), lambda word: F.hash(word))
     # Passed as the only item of an array, the words are extracted once however often with_pairs uses them.
-    return F.transform(F.array(F.transform(words, lambda word: F.hash(word))), with_pairs)[0]
+    return F.transform(F.array(hashes), with_pairs)[0]
 
 
 def naive_bayes(examples: DataFrame, buckets: int) -> Model:

@@ -17,10 +17,13 @@ from millrace.functions.text import is_blank
 from millrace.operators.joins import join_summary
 from millrace.operators.tasks import map_records
 from millrace.sources import paths
-from millrace.sources.objects import copy_objects, list_objects, listed_content, spread
+from millrace.sources.objects import copy_objects, list_objects, spread
 from millrace.sources.stores import Store
 from millrace.workspace import materialize
 
+# Spark reads some thousands of staged blocks at a time, so they have to be small.
+BLOCK_BYTES = 8 << 10
+
 _HEADER = re.compile(r"[ \t\r\n]*+[^\n]+\n?")
 
 
@@ -72,7 +75,7 @@ def _unpack(root: str, archives: Iterator[dict]) -> Iterator[tuple]:
     for archive in archives:
         header = None
         try:
-            for text in _whole_lines(listed_content(store, archive, "lz4")):
+            for text in _whole_lines(store.read(archive["key"], "lz4", BLOCK_BYTES)):
                 if not header and (header := _HEADER.match(text)):
                     text = text[header.end() :]
                 yield archive["key"], text, None
@@ -82,10 +85,11 @@ def _unpack(root: str, archives: Iterator[dict]) -> Iterator[tuple]:
 
 def _whole_lines(chunks: Iterable[bytes]) -> Iterator[str]:
     """UTF-8 chunks as blocks of text that end where a line ends."""
-    rest = ""
+    unfinished = []
     for text in codecs.iterdecode(chunks, "utf-8"):
-        block, line_end, rest = (rest + text).rpartition("\n")
+        lines, line_end, rest = text.rpartition("\n")
         if line_end:
-            yield block + line_end
-    if rest:
-        yield rest
+            yield "".join([*unfinished, lines, line_end])
+            unfinished.clear()
+        unfinished.append(rest)
+    yield "".join(unfinished)

@@ -67,10 +67,13 @@ class Store:
                 elif item.is_file():
                     yield Entry(key, False, item.stat().st_size, item.stat().st_mtime_ns // 1000)
 
-    def read(self, key: str, compression: str | None = None) -> Iterator[bytes]:
+    def read(self, key: str, compression: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
         """A file's content in chunks, decompressed only if a codec is named."""
+        if compression and self.files.get_file_info(self.path(key)).size == 0:
+            # Decoders accept no bytes at all, but even an archive of nothing has a frame.
+            raise OSError("The archive is empty.")
         with self.files.open_input_stream(self.path(key), compression=compression) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
+            while chunk := stream.read(chunk_bytes):
                 yield chunk
 
     def write(self, key: str, chunks: Iterable[bytes]) -> None:

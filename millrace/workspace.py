@@ -41,6 +41,9 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -15,7 +15,8 @@ from millrace.jobs.flows.layout import NAMES
 from millrace.jobs.markets.closes import inspect_csv, transfer_closes
 from millrace.jobs.objects import buckets
 from millrace.sources import archives, delimited, folders
-from millrace.sources.stores import CHUNK_BYTES, Store
+from millrace.sources.objects import list_objects
+from millrace.sources.stores import Store
 from millrace.sources.transfer import transfer
 from millrace.streaming.batches import UNTIL_DRAINED
 from tests.helpers import bag, frame, read_files, records, write_files
@@ -112,8 +113,8 @@ def test_extraction_goes_on_past_broken_archives(spark, tmp_path):
 
 
 def test_a_broken_archive_gives_no_rows_even_from_its_sound_beginning(spark, tmp_path):
-    line = flow_line(data_string1="é" * 500)
-    count = 2 * CHUNK_BYTES // len(line)
+    long_cell, count = "é" * archives.BLOCK_BYTES, 50
+    line = flow_line(data_string1=long_cell)
     large = "\r\n".join(["", " ", FLOW_HEADER, *[line] * count]).encode()
     folder = write_files(
         tmp_path / "in",
@@ -127,7 +128,7 @@ def test_a_broken_archive_gives_no_rows_even_from_its_sound_beginning(spark, tmp
     )
     loaded = convert.archives_to_parquet(spark, folder, str(tmp_path / "out"), str(tmp_path / "broken"))
     assert bag(loaded.groupBy("archive_path", "data_string1", "flag_uint16").count()) == bag(
-        [("straddling.lz4", "é" * 500, 1, count), ("lone_return.lz4", "a\rb", 1, 1)]
+        [("straddling.lz4", long_cell, 1, count), ("lone_return.lz4", "a\rb", 1, 1)]
     )
     assert sorted(pq.read_table(tmp_path / "broken")["archive_path"].to_pylist()) == ["cut.lz4", "not_text.lz4"]
 
@@ -145,6 +146,12 @@ def test_inventory_leaves_nothing_out(spark, tmp_path):
         buckets.inventory(spark, f"{root}/missing")
 
 
+@pytest.mark.parametrize("descend_for", [0, 7])
+def test_a_listing_in_several_passes_finds_the_same_files(spark, tmp_path, descend_for):
+    listed = list_objects(spark, write_files(tmp_path, AWKWARD_TREE), descend_for)
+    assert sorted(key for key, *_ in records(listed)) == sorted(AWKWARD_TREE)
+
+
 def test_objects_are_read_unchanged(spark, tmp_path):
     texts = records(buckets.read_texts(spark, write_files(tmp_path, AWKWARD_TREE)))
     readable = {name: body.decode() for name, body in AWKWARD_TREE.items() if name != "b/_DONE"}
