@@ -26,7 +26,7 @@ _NEWEST_LAST = ("sent_at", *POSITION)
 
 def headline_figures(messages: DataFrame) -> DataFrame:
     """The dashboard's one row of figures, over a batch or a stream of messages."""
-    return decode(messages).agg(
+    return decode(messages, "amount int").agg(
         F.count("*").alias("num_records"),
         F.count("amount").alias("with_amount"),
         total("amount").alias("total_amount"),
@@ -71,7 +71,7 @@ def start_window_figures(
     Each batch is added to the stored windows. A message days late still corrects its window, which a watermark would
     not allow, and the stream keeps no state.
     """
-    figures = decode(topic.stream()).select(
+    figures = decode(topic.stream(), "amount int").select(
         F.window("sent_at", WINDOW_LENGTH)["start"].alias("window_start"),
         F.lit(1).alias("num_records"),
         F.col("amount").alias("total_amount"),
@@ -84,21 +84,27 @@ def start_window_figures(
 def start_preview(
     topic: Topic, table: VersionedTable, checkpoint: str, every: str | None = PREVIEW_EVERY
 ) -> StreamingQuery:
-    """Print the decoded schema and the newest rows of each batch, and keep the newest of all batches in ``table``."""
+    """Print the decoded schema and the newest rows of each batch, and keep the newest of all batches in ``table``.
+
+    Only the messages that are shown are decoded.
+    """
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.orderBy(*_NEWEST_LAST, ascending=False).limit(PREVIEW_ROWS)
 
-    def show_and_keep(rows: DataFrame, batch: Batch) -> None:
-        with cached(newest(rows)) as shown:
+    def for_display(messages: DataFrame) -> DataFrame:
+        name, address = (shortened(column, PREVIEW_WIDTH).alias(column) for column in ("name", "address"))
+        return decode(messages).select(*_NEWEST_LAST, "id", name, address, "amount")
+
+    def show_and_keep(messages: DataFrame, batch: Batch) -> None:
+        with cached(for_display(newest(messages))) as shown:
             shown.show(PREVIEW_ROWS, truncate=False)
             table.replace(newest(table.read().unionByName(shown)), batch)
 
-    name, address = (shortened(column, PREVIEW_WIDTH).alias(column) for column in ("name", "address"))
-    payments = decode(topic.stream()).select(*_NEWEST_LAST, "id", name, address, "amount")
-    payments.printSchema()
-    table.create_if_missing(payments.schema)
-    return start_stream(payments, show_and_keep, checkpoint, every)
+    displayed = for_display(topic.stream())
+    displayed.printSchema()
+    table.create_if_missing(displayed.schema)
+    return start_stream(topic.stream(), show_and_keep, checkpoint, every)
 
 
 def read_preview(table: VersionedTable) -> DataFrame:

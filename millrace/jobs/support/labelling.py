@@ -9,7 +9,7 @@ from millrace.functions.labels import first_label
 from millrace.functions.prompts import Prompt, literal
 from millrace.functions.text import is_blank
 from millrace.models.chat import ChatClient, call_status
-from millrace.models.classifier import Classifier, is_held_out, text_terms
+from millrace.models.classifier import Classifier, Learner, is_held_out, logistic_regression, naive_bayes, text_terms
 from millrace.models.pretrained import PretrainedClassifier
 from millrace.operators.joins import join_summary
 
@@ -24,12 +24,13 @@ class Labelling:
     question: str
     labels: tuple[str, ...]
     hand_label: str
+    learner: Learner = naive_bayes
 
     def train(self, messages: DataFrame) -> Classifier:
         """Learn from the text of the hand-labelled messages that are not held out, each counted once."""
         teaches = ~is_held_out("message_id") & ~is_blank(TEXT) & F.col(self.hand_label).isin(*self.labels)
         examples = messages.where(teaches).select("message_id", TEXT, self.hand_label).distinct()
-        return Classifier.train(examples, text_terms(TEXT), self.hand_label, self.labels)
+        return Classifier.train(examples, text_terms(TEXT), self.hand_label, self.labels, self.learner)
 
     def apply(self, messages: DataFrame, classifier: Classifier) -> DataFrame:
         """Add ``status``, ``held_out``, the label and its ``confidence``. A blank message gets no label."""
@@ -64,7 +65,9 @@ TOPIC = Labelling(
     "topic_label",
 )
 TONE = Labelling("tone", "What is the customer's tone?", ("Positive", "Neutral", "Negative"), "sentiment_label")
-SENTIMENT = Labelling("label", "Is the customer pleased or not?", ("Positive", "Negative"), "sentiment_label")
+SENTIMENT = Labelling(
+    "label", "Is the customer pleased or not?", ("Positive", "Negative"), "sentiment_label", logistic_regression
+)
 CHURN = Labelling("churn_risk", "How likely is the customer to leave?", ("Low", "Medium", "High"), "churn_label")
 
 

@@ -50,16 +50,17 @@ def text_terms(text: Column | str) -> Column:
 
 
 def naive_bayes(examples: DataFrame, buckets: int) -> Model:
-    """Learns in a single pass and gives the very same model for any partitioning. Suits texts."""
+    """Learns in a single pass and gives the very same model for any partitioning, but is too sure of itself."""
     # Most buckets stay empty, so the usual add-one smoothing would drown out the smaller classes.
     return NaiveBayes(smoothing=0.1, **_MODEL_COLUMNS).fit(_with_features(examples, F.col("terms"), buckets))
 
 
 def logistic_regression(examples: DataFrame, buckets: int) -> Model:
-    """Weighs terms against each other, which suits a few facts that add up. Its passes see equal examples only once."""
+    """Takes several passes, but weighs terms against each other and gives probabilities that can be trusted."""
     counted = _with_features(examples.groupBy("terms", "label").count(), F.col("terms"), buckets)
-    learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4, **_MODEL_COLUMNS)
-    return learner.fit(counted)
+    # Terms are 0 or 1 already. Standardising them would let the rarest ones escape the penalty.
+    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4, **_MODEL_COLUMNS)
+    return learner.setWeightCol("count").fit(counted)
 
 
 def _with_features(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:

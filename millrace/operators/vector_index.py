@@ -1,7 +1,7 @@
 """A stored index for approximate nearest-document search.
 
-Documents are filed into cells around centres found by spherical k-means, and a query is compared only with the
-documents in the cells nearest to it. The share of documents that it sees falls as the collection grows.
+Documents are filed into cells around k-means centres, and a query is compared only with the documents in the cells
+nearest to it. The share of documents that it sees falls as the collection grows.
 """
 
 import math
@@ -14,18 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.nearest import by_width, nearest_within_cells, score_blocks, unit_matrix, usable_vectors
-from millrace.operators.ordered import top_rows
+from millrace.operators.centres import Centres, find_centres, scored_blocks
+from millrace.operators.nearest import by_width, nearest_within_cells, unit_matrix, usable_vectors
+from millrace.operators.reports import report_frame
 from millrace.session import ship_package
 from millrace.workspace import materialize, store
 
-# The centres are broadcast, so their vectors may have at most this many values in all (16 MB).
-MAX_CENTRE_VALUES = 2_000_000
-
-REFINEMENTS = 2
-
-# Vectors are summed as whole multiples of this step, so that the sums do not depend on the order of the rows.
-_STEP = 2.0**-20
+# Given a width and some vectors' similarities to its centres: the indexes of the vectors and centres to pair up.
+CellChoice = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -38,13 +34,11 @@ class VectorIndex:
     def build(self, documents: DataFrame, keys: Sequence[str]) -> "VectorIndex":
         """Index all documents with a usable ``embedding``. The same documents always give the same index."""
         vectors = usable_vectors(documents.select(*keys, "embedding"))
-        centres = _first_centres(vectors, keys)
-        for _ in range(REFINEMENTS):
-            centres = _refined(vectors, centres)
-        filed = _with_cells(vectors, centres, lambda scores, cells: (np.arange(len(scores)), scores.argmax(axis=1)))
+        centres = find_centres(vectors, keys)
+        filed = _with_cells(vectors, centres, lambda width, scores: (np.arange(len(scores)), scores.argmax(axis=1)))
         stored = store(filed.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{self.folder}/vectors")
         sizes = stored.groupBy("cell").agg(F.count("*").alias("documents"))
-        store(self.spark.createDataFrame(centres).join(sizes, "cell"), f"{self.folder}/centres")
+        store(_cell_frame(self.spark, centres).join(sizes, "cell", "left").fillna(0), f"{self.folder}/centres")
         return self
 
     def search(self, queries: DataFrame, count: int, effort: float = 2.5) -> DataFrame:
@@ -53,92 +47,46 @@ class VectorIndex:
         A query visits ``effort`` times the square root of the number of cells, and more until it has seen ``count``
         documents.
         """
-
-        def visited(scores: np.ndarray, cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            order = np.argsort(-scores, axis=1, kind="stable")
-            sizes = cells["documents"].to_numpy()[order]
-            too_few_before = sizes.cumsum(axis=1) - sizes < count
-            rows, ranks = np.nonzero(too_few_before | (np.arange(cells.num_rows) < effort * math.sqrt(cells.num_rows)))
+        cells = dict(by_width(self.spark.read.parquet(f"{self.folder}/centres").toArrow().sort_by("cell")))
+        centres = {width: unit_matrix(rows) for width, rows in cells.items()}
+        sizes = {width: rows["documents"].to_numpy() for width, rows in cells.items()}
+
+        def nearest_cells(width: int, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(np.where(sizes[width] > 0, -scores, np.inf), axis=1, kind="stable")
+            seen_before = sizes[width][order].cumsum(axis=1) - sizes[width][order]
+            within_effort = np.arange(scores.shape[1]) < effort * math.sqrt(scores.shape[1])
+            rows, ranks = np.nonzero(within_effort | (seen_before < count))
             return rows, order[rows, ranks]
 
-        centres = self.spark.read.parquet(f"{self.folder}/centres").toArrow().sort_by("cell")
         asked = usable_vectors(queries.select("query_id", "embedding"))
-        visits = materialize(_with_cells(asked, centres, visited), "visits")
+        visits = materialize(_with_cells(asked, centres, nearest_cells), "visits")
         needed = ", ".join(str(cell) for (cell,) in visits.select("cell").distinct().collect())
         vectors = self.spark.read.parquet(f"{self.folder}/vectors").where(f"cell IN ({needed or 'NULL'})")
         keys = [name for name in vectors.columns if name not in ("embedding", "width", "cell")]
         return nearest_within_cells(visits, vectors, keys, count)
 
 
-def _numbered(centres: DataFrame, order: Sequence[str]) -> pa.Table:
-    """Fetch the centres, whose number ``_first_centres`` has bounded, and give each its ``cell``."""
-    table = centres.toArrow().sort_by([(name, "ascending") for name in order]).select(["width", "embedding"])
-    return table.append_column("cell", pa.array(np.arange(table.num_rows, dtype=np.int32)))
-
-
-def _first_centres(vectors: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """For each width, the documents with the least hashes: twice the square root of their number, within the budget."""
-    counts = materialize(vectors.groupBy("width").count(), "widths")
-    values_per_set = counts.agg(F.sum("width")).first()[0] or 1
-    if values_per_set > MAX_CENTRE_VALUES:
-        raise ValueError("The embeddings come in too many different lengths to be indexed together.")
-    most = MAX_CENTRE_VALUES // values_per_set
-    wanted = counts.withColumn("wanted", F.least(F.ceil(2 * F.sqrt("count")), F.lit(most)))
-    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53)
-    shortlist = drawn.join(F.broadcast(wanted), "width").where("lot < (2 * wanted + 32) / count")
-    chosen = top_rows(shortlist, ["width"], ["lot", *keys], most).where("rank_no <= wanted")
-    return _numbered(chosen.select("width", "rank_no", "embedding"), ["width", "rank_no"])
-
-
-def _refined(vectors: DataFrame, centres: pa.Table) -> pa.Table:
-    """Move each centre to the mean direction of its documents. Each task sends one sum per cell."""
-    cells = _broadcast(vectors.sparkSession, centres)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {width: np.zeros((table.num_rows, width), dtype=np.int64) for width, table in cells.value.items()}
-        for width, rows, scores in _scored(batches, cells.value):
-            np.add.at(sums[width], scores.argmax(axis=1), np.rint(unit_matrix(rows) / _STEP).astype(np.int64))
-        for width, matrix in sums.items():
-            places, positions = np.nonzero(matrix)
-            numbers = cells.value[width]["cell"].to_numpy()[places]
-            yield pa.record_batch({"cell": numbers, "position": positions, "value": matrix[places, positions]})
-
-    parts = vectors.select("width", "embedding").mapInArrow(partial_sums, "cell int, position bigint, value bigint")
-    totals = parts.groupBy("cell", "position").agg(F.sum("value").alias("value")).where("value != 0").toArrow()
-    starts = np.concatenate([[0], centres["width"].to_numpy().cumsum()]).astype(np.int32)
-    values = np.zeros(starts[-1])
-    values[starts[totals["cell"].to_numpy()] + totals["position"].to_numpy()] = totals["value"].to_numpy()
-    # A centre that attracted nothing, or whose documents cancel out, stays where it was.
-    unmoved = np.repeat(~np.isin(centres["cell"].to_numpy(), totals["cell"].to_numpy()), centres["width"].to_numpy())
-    values[unmoved] = pa.compute.list_flatten(centres["embedding"]).to_numpy()[unmoved]
-    return centres.set_column(1, "embedding", pa.ListArray.from_arrays(starts, values))
-
-
-def _with_cells(vectors: DataFrame, centres: pa.Table, choose: Callable) -> DataFrame:
-    """One row per vector and chosen ``cell``. ``choose`` maps scores and centres to row and centre indexes."""
-    cells = _broadcast(vectors.sparkSession, centres)
+def _cell_number(width: int, centre: int | np.ndarray) -> int | np.ndarray:
+    return (width << 32) + centre
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for width, rows, scores in _scored(batches, cells.value):
-            row_indexes, places = choose(scores, cells.value[width])
-            numbers = cells.value[width]["cell"].take(places)
-            yield from rows.take(row_indexes).append_column("cell", numbers).to_batches()
 
-    return vectors.mapInArrow(assign, StructType(list(vectors.schema)).add("cell", "integer"))
+def _cell_frame(spark: SparkSession, centres: Centres) -> DataFrame:
+    cells = [
+        (_cell_number(width, place), width, direction)
+        for width, matrix in centres.items()
+        for place, direction in enumerate(matrix)
+    ]
+    return report_frame(spark, cells, "cell bigint, width int, embedding array<double>")
 
 
-def _broadcast(spark: SparkSession, centres: pa.Table):
-    ship_package(spark)
-    return spark.sparkContext.broadcast(dict(by_width(centres)))
+def _with_cells(vectors: DataFrame, centres: Centres, choose: CellChoice) -> DataFrame:
+    """One row per vector and chosen ``cell``."""
+    ship_package(vectors.sparkSession)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, rows, scores in scored_blocks(batches, shared.value):
+            row_indexes, places = choose(width, scores)
+            yield from rows.take(row_indexes).append_column("cell", pa.array(_cell_number(width, places))).to_batches()
 
-def _scored(
-    batches: Iterator[pa.RecordBatch], cells: dict[int, pa.Table]
-) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
-    """Blocks of vectors with their similarities to the centres, without the last digits that vary with the blocking."""
-    directions = {width: unit_matrix(table) for width, table in cells.items()}
-    for batch in batches:
-        for width, rows in by_width(pa.table(batch)):
-            if width in cells:
-                for start, scores in score_blocks(unit_matrix(rows), directions[width]):
-                    yield width, rows.slice(start, len(scores)), scores.astype(np.float32)
+    return vectors.mapInArrow(assign, StructType(list(vectors.schema)).add("cell", "long"))

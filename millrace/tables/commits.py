@@ -1,9 +1,13 @@
 """What a versioned table writes down with each commit."""
 
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql.types import StructField, VarcharType
 
+from millrace.tables.base import Batch
+
 SNAPSHOT_FIELDS = (
     "commit_no int, snapshot_id bigint, parent_id bigint, parent_commit_no int, committed_at timestamp_ntz, "
     "operation string, changed_records bigint, total_records bigint, column_count int, first_ancestor_id bigint"
@@ -79,3 +83,32 @@ class Commit:
     def column(self, name: str) -> TableColumn | None:
         """The column of that name, ignoring case as Spark does."""
         return next((column for column in self.columns if column.name.lower() == name.lower()), None)
+
+    def with_rows_changed(
+        self,
+        removed: Collection[Segment],
+        added: Collection[Segment],
+        operation: str,
+        batch: Batch | None,
+        changed_records: int | None,
+    ) -> "Commit":
+        """The table with other segments, under a snapshot whose id is the next commit's number."""
+        gone = set(removed)
+        segments = (*(segment for segment in self.segments if segment not in gone), *added)
+        previous = self.snapshot
+        parent = None if operation == "replace" else previous
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+        snapshot = Snapshot(
+            commit_no=previous.commit_no + 1 if previous else 1,
+            snapshot_id=self.number + 1,
+            parent_id=parent and parent.snapshot_id,
+            parent_commit_no=parent and parent.commit_no,
+            committed_at=max(now, previous.committed_at) if previous else now,
+            operation=operation,
+            changed_records=sum(segment.rows for segment in added) if changed_records is None else changed_records,
+            total_records=sum(segment.rows for segment in segments),
+            column_count=len(self.columns),
+            first_ancestor_id=parent.first_ancestor_id if parent else self.number + 1,
+        )
+        batches = self.batches | ({batch.writer: batch.number} if batch else {})
+        return replace(self, segments=segments, snapshot=snapshot, batches=batches)

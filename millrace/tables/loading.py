@@ -20,7 +20,8 @@ class GuardedTable:
         self.quarantine.create_if_missing(incoming.toNullable().toDDL())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """One commit to each table. After a stop between the two, the same batch completes the second."""
+        """One commit per table that gets rows. After a stop between the two, the same batch completes the second."""
         fitting = fits(self.columns)
         self.table.append(rows.where(fitting).select(*StructType.fromDDL(self.columns).names), batch)
-        self.quarantine.append(rows.where(~fitting).hint("rebalance"), batch)
+        if not (too_long := rows.where(~fitting)).isEmpty():
+            self.quarantine.append(too_long.hint("rebalance"), batch)

@@ -5,10 +5,9 @@ use. Nothing is changed in place or deleted, so a failed write leaves the last c
 as they were. A table takes one writer at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, replace
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from millrace.functions.text import quoted
 from millrace.operators.reports import report_frame
 from millrace.sources.journal import Journal
 from millrace.tables.base import Batch, UnknownSnapshotError, within_length
-from millrace.tables.commits import SNAPSHOT_FIELDS, UNDATED, Commit, Segment, Snapshot, TableColumn
+from millrace.tables.commits import SNAPSHOT_FIELDS, UNDATED, Commit, Segment, TableColumn
 from millrace.workspace import store
 
 Audit = Callable[[DataFrame], None]
@@ -93,7 +92,7 @@ class VersionedTable:
             raise ValueError(f"The table already has a column {name}.")
         declared = StructType.fromDDL(f"{quoted(name)} {data_type}")[0]
         added = TableColumn.declare(declared, stored_as=f"{name}__{uuid.uuid4().hex[:8]}")
-        self._publish(replace(head, columns=(*head.columns, added)))
+        self._publish(dataclasses.replace(head, columns=(*head.columns, added)))
 
     def rename_column(self, name: str, new_name: str) -> None:
         head = self.head()
@@ -101,8 +100,9 @@ class VersionedTable:
         old = head.column(name)
         if head.column(new_name) not in (None, old):
             raise ValueError(f"The table already has a column {new_name}.")
-        columns = tuple(replace(column, name=new_name) if column == old else column for column in head.columns)
-        self._publish(replace(head, columns=columns))
+        renamed = dataclasses.replace(old, name=new_name)
+        columns = tuple(renamed if column == old else column for column in head.columns)
+        self._publish(dataclasses.replace(head, columns=columns))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.has_batch(batch):
@@ -112,7 +112,9 @@ class VersionedTable:
         """``audit`` gets the written rows before they are committed, and keeps them back by raising an error."""
         if not self.has_batch(batch):
             head = self.head() if self.exists() else Commit()
-            redeclared = replace(head, columns=tuple(map(TableColumn.declare, rows.schema)), day_column=None)
+            redeclared = dataclasses.replace(
+                head, columns=tuple(map(TableColumn.declare, rows.schema)), day_column=None
+            )
             self.rewrite(redeclared, head.segments, rows, "replace", batch, audit=audit)
 
     def update(self, assignments: Mapping[str, str], where: str) -> None:
@@ -142,25 +144,7 @@ class VersionedTable:
         added = self._write(base, rows)
         if audit:
             audit(self._scan(base, added))
-        removed = set(removed)
-        segments = (*(segment for segment in base.segments if segment not in removed), *added)
-        previous = base.snapshot
-        parent = None if operation == "replace" else previous
-        now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
-        snapshot = Snapshot(
-            commit_no=previous.commit_no + 1 if previous else 1,
-            snapshot_id=base.number + 1,
-            parent_id=parent and parent.snapshot_id,
-            parent_commit_no=parent and parent.commit_no,
-            committed_at=max(now, previous.committed_at) if previous else now,
-            operation=operation,
-            changed_records=sum(segment.rows for segment in added) if changed_records is None else changed_records,
-            total_records=sum(segment.rows for segment in segments),
-            column_count=len(base.columns),
-            first_ancestor_id=parent.first_ancestor_id if parent else base.number + 1,
-        )
-        batches = base.batches | ({batch.writer: batch.number} if batch else {})
-        self._publish(replace(base, segments=segments, snapshot=snapshot, batches=batches))
+        self._publish(base.with_rows_changed(removed, added, operation, batch, changed_records))
 
     def day(self) -> Column:
         """The ``Segment.day`` that a row is filed under."""
@@ -204,8 +188,8 @@ class VersionedTable:
         return [Segment(f"{folder}/{_DAY}={day}", count, day) for day, count in sorted(counts)]
 
     def _publish(self, commit: Commit) -> None:
-        commit = replace(commit, number=commit.number + 1)
-        self._journal.write(commit.number, asdict(commit))
+        commit = dataclasses.replace(commit, number=commit.number + 1)
+        self._journal.write(commit.number, dataclasses.asdict(commit))
         self._head = commit
 
 
@@ -219,17 +203,18 @@ def _require_columns(commit: Commit, names: Iterable[str]) -> None:
 
 
 def _as_stored(commit: Commit, rows: DataFrame) -> DataFrame:
-    """``rows`` under the table's stored names and types, with nulls for the columns they lack."""
+    """``rows`` under the table's stored names and types, with nulls for the columns they lack.
+
+    Types convert by the rules of an INSERT, so text is not taken for a number and an overflow is an error.
+    """
     _require_columns(commit, rows.columns)
-    given = {name.lower() for name in rows.columns}
-
-    def value_of(column: TableColumn) -> Column:
-        if column.name.lower() not in given:
-            return F.lit(None)
-        value = F.col(quoted(column.name))
-        if column.max_length is None:
-            return value
-        too_long = F.raise_error(F.lit(f"A value of {column.name} is longer than {column.max_length} characters."))
-        return F.when(within_length(column.name, column.max_length), value).otherwise(too_long)
-
-    return rows.select(*(value_of(column).cast(column.data_type).alias(column.stored_as) for column in commit.columns))
+    declared = StructType.fromDDL(", ".join(f"{quoted(column.name)} {column.data_type}" for column in commit.columns))
+    return rows.to(declared).select(*(_checked(column).alias(column.stored_as) for column in commit.columns))
+
+
+def _checked(column: TableColumn) -> Column:
+    value = F.col(quoted(column.name))
+    if column.max_length is None:
+        return value
+    too_long = F.raise_error(F.lit(f"A value of {column.name} is longer than {column.max_length} characters."))
+    return F.when(within_length(column.name, column.max_length), value).otherwise(too_long)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from millrace.jobs.logs.queries import error_classes
 from millrace.jobs.logs.triage import ERROR_CLASSES
 from millrace.jobs.support import queries
-from millrace.jobs.support.labelling import CHURN, SENTIMENT, TONE, TOPIC
+from millrace.jobs.support.labelling import CHURN, SENTIMENT, TONE, TOPIC, score_sentiment
 from millrace.jobs.support.risk import RISK_LEVELS
 from millrace.models.classifier import Classifier, text_terms
 from millrace.sources.folders import read_table
@@ -44,8 +44,10 @@ def test_message_labels(spark, data_dir, query, labelling, column, least_accurac
 def test_held_out_labels_and_partitioning_do_not_affect_the_model(spark, data_dir):
     messages = read_table(spark, data_dir, "support_messages")
     falsified = messages.withColumn("sentiment_label", F.expr("if(message_id % 5 = 0, 'Positive', sentiment_label)"))
-    scored = SENTIMENT.train_and_apply(messages)
-    assert bag(SENTIMENT.train_and_apply(falsified.union(falsified).repartition(5))) == bag(scored)
+    rearranged = falsified.union(falsified).repartition(5)
+    assert bag(TONE.train_and_apply(rearranged)) == bag(TONE.train_and_apply(messages))
+    scored = score_sentiment(messages)
+    assert bag(score_sentiment(rearranged)) == bag(scored)
     assert scored.where("confidence NOT BETWEEN 0.5 AND 1 OR (status = 'blank') != (confidence IS NULL)").isEmpty()
 
 

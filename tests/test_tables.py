@@ -54,6 +54,8 @@ def test_mistakes_are_errors_and_change_nothing(spark, table):
         ("no column", lambda: table.rename_column("nothing", "x")),
         ("no column", lambda: table.update({"nothing": "1"}, "true")),
         ("no column", lambda: table.append(frame(spark, [(1,)], "nothing int"))),
+        ("(?i)type", lambda: table.append(frame(spark, [("1",)], "id string"))),
+        ("(?i)overflow", lambda: table.append(frame(spark, [(2**31,)], "id bigint"))),
         ("longer than 2", lambda: table.append(frame(spark, [("ab ",)], "name string"))),
         ("longer than 2", lambda: table.update({"name": "'abc'"}, "true")),
     ]
