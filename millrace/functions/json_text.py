@@ -1,14 +1,20 @@
 """Reading and writing JSON, strictly."""
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from millrace.functions.structs import computed_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A text whose strings are all closed and hold neither control characters nor unknown escapes.
+_SOUND_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the ``fields`` of a JSON object as a struct, which is null unless the text is exactly one complete object.
@@ -20,11 +26,21 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFr
     mark = F.xxhash64("_json")
     listed = F.concat(F.lit("["), "_json", F.lit(',{"__end":'), mark.cast("string"), F.lit("}]"))
     items = F.from_json(listed, f"array<struct<{fields}, __end bigint>>", _STANDARD_JSON)
-    checked = F.when(F.get("_items", 1)["__end"] == mark, F.get("_items", 0))
+    found = F.get("_items", 0)
+    # A damaged string only nulls its field, and parsing goes on. So wherever a null may hide, the strings are checked.
+    is_undamaged = _has_no_nulls(found, StructType.fromDDL(fields)) | F.col("_json").rlike(_SOUND_STRINGS)
+    checked = F.when((F.get("_items", 1)["__end"] == mark) & is_undamaged, found)
     parsed = rows.withColumn("_json", text).withColumn("_items", items)
     return parsed.select("*", computed_once(**{name: checked})).drop("_json", "_items")
 
 
+def _has_no_nulls(struct: Column, schema: StructType) -> Column:
+    """True only for a flat struct whose fields all have values."""
+    if any(not isinstance(field.dataType, AtomicType) for field in schema):
+        return F.lit(False)
+    return reduce(and_, (struct[name].isNotNull() for name in schema.names))
+
+
 def to_object(*fields: Column | str) -> Column:
     """The fields as the text of a JSON object, in the given order, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

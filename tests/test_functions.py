@@ -100,6 +100,7 @@ def test_only_one_complete_json_object_is_read(spark):
     cases = dict.fromkeys(incomplete + no_object) | {
         ' {"n": 1, "s": "a"}\n': (1, "a"),
         "{}": (None, None),
+        '{"s": "' + "a\\n" * 100_000 + '", "t": [' + '"a",' * 100_000 + "1]}": (None, "a\n" * 100_000),
         '{"N": 1, "other": {"n": 2}}': (None, None),
         **{
             f'{{"n": {wrong}, "s": "a"}}': (None, "a")

@@ -228,3 +228,24 @@ def test_statements_sent_to_an_iceberg_catalog():
     ]
     rows.writeTo.return_value.option.assert_called_once_with("snapshot-property.batch.stream", 7)
     assert catalog_settings("lake", "s3a://bucket/tables")["spark.sql.catalog.lake.warehouse"] == "s3a://bucket/tables"
+
+
+def test_the_schema_statements_run_on_a_real_catalog(spark):
+    """Spark's JDBC catalog takes the same statements as Iceberg's, though it has no updates or snapshots."""
+    spark.conf.set("spark.sql.catalog.side", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set("spark.sql.catalog.side.url", "jdbc:derby:memory:side;create=true")
+    table = IcebergTable(spark, "side.APP.payments")
+    for number in (1, 2):
+        table.create_if_missing("id bigint")
+        table.append(frame(spark, [(number,)], "id int"))
+    table.add_column("selcol", "varchar(10)")
+    assert bag(table.read()) == bag([(1, None), (2, None)])
+
+
+def test_a_table_can_lie_on_any_hadoop_file_system(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./shared", tmp_path.as_uri())
+    table = VersionedTable(spark, "viewfs://lake/shared/numbers")
+    table.replace(spark.range(3))
+    table.update({"id": "9"}, "id = 0")
+    assert bag(VersionedTable(spark, table.folder).read()) == bag([(9,), (1,), (2,)])
+    assert table.snapshots().count() == 2
