@@ -7,7 +7,7 @@ from millrace.functions.labels import first_label, section, without_emphasis
 from millrace.functions.prompts import Prompt
 from millrace.jobs.logs.lines import error_lines, first_error_context
 from millrace.models.chat import ChatClient, call_status
-from millrace.models.classifier import Classifier, is_held_out, text_terms
+from millrace.models.classifier import Classifier, is_held_out, word_terms
 
 ERROR_CLASSES = ("Infrastructure", "Application", "Configuration")
 
@@ -38,12 +38,12 @@ TRIAGE_PROMPT = Prompt(
 def train_error_classifier(logs: DataFrame) -> Classifier:
     """Learn the error classes from the text of the hand-labelled error lines that are not held out."""
     examples = error_lines(logs.where(~is_held_out("line_no")), "line", "cause_label")
-    return Classifier.train(examples, text_terms("line"), "cause_label", ERROR_CLASSES)
+    return Classifier.train(examples, word_terms("line"), "cause_label", ERROR_CLASSES)
 
 
 def classify_errors(logs: DataFrame, classifier: Classifier) -> DataFrame:
     """The ``error_class`` of every error line."""
-    classified = classifier.classify(error_lines(logs, "line"), text_terms("line"), "error_class")
+    classified = classifier.classify(error_lines(logs, "line"), word_terms("line"), "error_class")
     return classified.select("run_id", "line_no", is_held_out("line_no").alias("held_out"), "error_class")
 
 
@@ -56,7 +56,7 @@ def report_in(reply: Column) -> dict[str, Column]:
 
 def triage_runs(logs: DataFrame, classifier: Classifier, client: ChatClient) -> DataFrame:
     """One report per failed run. The chat model sees the log around the first error and the classifier's opinion."""
-    incidents = classifier.classify(first_error_context(logs), text_terms("first_error"), "likely_class")
+    incidents = classifier.classify(first_error_context(logs), word_terms("first_error"), "likely_class")
     reports = client.ask(incidents, TRIAGE_PROMPT, temperature=0).withColumns(report_in(F.col("answer")))
     return reports.select(
         "run_id",

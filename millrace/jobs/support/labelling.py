@@ -1,5 +1,6 @@
 """Labelling support messages by topic, tone and churn risk, with a trained classifier or by asking a chat model."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,15 @@ from millrace.functions.labels import first_label
 from millrace.functions.prompts import Prompt, literal
 from millrace.functions.text import is_blank
 from millrace.models.chat import ChatClient, call_status
-from millrace.models.classifier import Classifier, Learner, is_held_out, logistic_regression, naive_bayes, text_terms
+from millrace.models.classifier import (
+    Classifier,
+    Learner,
+    is_held_out,
+    logistic_regression,
+    naive_bayes,
+    phrase_terms,
+    word_terms,
+)
 from millrace.models.pretrained import PretrainedClassifier
 from millrace.operators.joins import join_summary
 
@@ -24,18 +33,19 @@ class Labelling:
     question: str
     labels: tuple[str, ...]
     hand_label: str
+    terms: Callable[[str], Column] = word_terms
     learner: Learner = naive_bayes
 
     def train(self, messages: DataFrame) -> Classifier:
         """Learn from the text of the hand-labelled messages that are not held out, each counted once."""
         teaches = ~is_held_out("message_id") & ~is_blank(TEXT) & F.col(self.hand_label).isin(*self.labels)
         examples = messages.where(teaches).select("message_id", TEXT, self.hand_label).distinct()
-        return Classifier.train(examples, text_terms(TEXT), self.hand_label, self.labels, self.learner)
+        return Classifier.train(examples, self.terms(TEXT), self.hand_label, self.labels, self.learner)
 
     def apply(self, messages: DataFrame, classifier: Classifier) -> DataFrame:
         """Add ``status``, ``held_out``, the label and its ``confidence``. A blank message gets no label."""
         has_text = ~is_blank(TEXT)
-        return classifier.classify(messages, text_terms(TEXT), self.name).withColumns(
+        return classifier.classify(messages, self.terms(TEXT), self.name).withColumns(
             {
                 "status": F.when(has_text, "ok").otherwise("blank"),
                 "held_out": is_held_out("message_id"),
@@ -64,9 +74,16 @@ TOPIC = Labelling(
     ("Billing Issue", "Network Coverage", "Data Speed", "Roaming", "Device Issue", "Plan Change", "Other"),
     "topic_label",
 )
-TONE = Labelling("tone", "What is the customer's tone?", ("Positive", "Neutral", "Negative"), "sentiment_label")
+TONE = Labelling(
+    "tone", "What is the customer's tone?", ("Positive", "Neutral", "Negative"), "sentiment_label", phrase_terms
+)
 SENTIMENT = Labelling(
-    "label", "Is the customer pleased or not?", ("Positive", "Negative"), "sentiment_label", logistic_regression
+    "label",
+    "Is the customer pleased or not?",
+    ("Positive", "Negative"),
+    "sentiment_label",
+    phrase_terms,
+    logistic_regression,
 )
 CHURN = Labelling("churn_risk", "How likely is the customer to leave?", ("Low", "Medium", "High"), "churn_label")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.labels import exact_label, labelled_value, without_emphasis
 from millrace.functions.prompts import Prompt, fact_lines, fill
-from millrace.functions.text import mask_numbers, or_unknown, shortened, trimmed
+from millrace.functions.text import is_blank, mask_numbers, or_unknown, shortened, trimmed
 from millrace.models.chat import ChatClient
 from millrace.models.classifier import Classifier, is_held_out, logistic_regression
 
@@ -21,7 +21,7 @@ CONTEXT_LABELS = {
     "Time of Activity": "context.time_of_activity",
     "Past Fraud History": "context.past_fraud",
 }
-_FACTS = CONTEXT_LABELS | {"Request": "transaction_text"}
+REQUEST = "transaction_text"
 
 RISK_PROMPT = (
     "Judge whether this request on a phone account may be fraud. Use only the facts given, and when they look "
@@ -40,7 +40,7 @@ def render_risk_prompts(actions: DataFrame, template: str = RISK_PROMPT) -> Data
     blocks = actions.select(
         "action_id",
         fact_lines(CONTEXT_LABELS).alias("context_block"),
-        or_unknown("transaction_text").alias("transaction_block"),
+        or_unknown(REQUEST).alias("transaction_block"),
     )
     return blocks.withColumn("prompt", fill(template, blocks.columns))
 
@@ -60,34 +60,39 @@ def ask_for_risk(actions: DataFrame, client: ChatClient) -> DataFrame:
 def assess_risk(actions: DataFrame) -> DataFrame:
     """Each request's ``risk``, learned from the hand-rated ones that are not held out.
 
-    The ``reason`` quotes the one fact that, taken alone, speaks most for that level.
+    The ``reason`` quotes the fact that speaks most for that level.
     """
-    terms = {f"terms_{place}": _fact_terms(label, column) for place, (label, column) in enumerate(_FACTS.items())}
-    facts = actions.withColumns(terms | {"held_out": is_held_out("action_id")})
-    all_terms = F.concat(*terms)
-    examples = facts.where("NOT held_out")
-    classifier = Classifier.train(examples, all_terms, "risk_label", RISK_LEVELS, logistic_regression, _HASH_BUCKETS)
-    rated = classifier.classify(facts, all_terms, "risk")
-
-    level = F.array_position(F.lit(list(RISK_LEVELS)), F.col("risk")).cast("int")
-    signs = []
-    for name, (label, column) in zip(terms, _FACTS.items()):
-        rated = classifier.with_chances(rated, F.col(name), f"chances_of_{name}")
-        support = F.when(F.size(name) > 0, F.element_at(f"chances_of_{name}", level))
-        signs.append(F.struct(support.alias("support"), F.lit(label).alias("label"), F.col(column).alias("text")))
-    strongest = rated.withColumn("sign", F.greatest(*signs))
-    return strongest.select("action_id", "held_out", "risk", _reason().alias("reason"))
-
-
-def _fact_terms(label: str, column: str) -> Column:
-    """One term per sentence of a fact. Of a time only the hour is kept; other numbers are masked."""
-    text = F.lower(F.coalesce(column, F.lit("")))
+    requests = actions.withColumns(
+        {
+            "held_out": is_held_out("action_id"),
+            "context_terms": F.array(*(_term(label, F.col(column)) for label, column in CONTEXT_LABELS.items())),
+            # A line is a term, so that a note below a common request does not turn it into an unknown one.
+            "request_terms": F.transform(F.split(or_unknown(REQUEST), "\n"), lambda line: _term("Request", line)),
+        }
+    )
+    terms = F.concat("context_terms", "request_terms")
+    examples = requests.where("NOT held_out")
+    classifier = Classifier.train(examples, terms, "risk_label", RISK_LEVELS, logistic_regression, _HASH_BUCKETS)
+
+    weigh = classifier.weigher(F.col("risk"))
+    signs = [_sign(weigh(F.col("context_terms")[place]), *fact) for place, fact in enumerate(CONTEXT_LABELS.items())]
+    signs.append(_sign(F.array_max(F.transform("request_terms", weigh)), "Request", REQUEST))
+    rated = classifier.classify(requests, terms, "risk").withColumn("sign", F.greatest(*signs))
+    return rated.select("action_id", "held_out", "risk", _reason().alias("reason"))
+
+
+def _term(label: str, text: Column) -> Column:
+    """A fact regardless of case and padding. Of a time only the hour counts; other numbers are masked."""
     general = F.regexp_replace(text, ":[0-9]+", "") if label == "Time of Activity" else mask_numbers(text)
-    sentences = F.regexp_extract_all(general, F.lit(r"[^.\s](?:[^.\n]*[^.\s])?"), 0)
-    return F.transform(sentences, lambda sentence: F.hash(F.lit(label), sentence))
+    return F.hash(F.lit(label), F.trim(F.lower(general)))
+
+
+def _sign(weight: Column, label: str, column: str) -> Column:
+    fact = F.struct(weight.alias("weight"), F.lit(label).alias("label"), F.col(column).alias("text"))
+    return F.when(~is_blank(column), fact)
 
 
 def _reason() -> Column:
     quotation = shortened(F.regexp_replace(trimmed("sign.text"), r"[.!?]*+\s+", " "), 60)
     sentence = F.format_string('The strongest sign of %s risk is %s "%s".', F.lower("risk"), "sign.label", quotation)
-    return F.when(F.isnull("sign.support"), "The request came with no details to go by.").otherwise(sentence)
+    return F.when(F.isnull("sign"), "The request came with no details to go by.").otherwise(sentence)

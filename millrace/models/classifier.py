@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from millrace.functions.structs import computed_once
 from millrace.functions.text import words
 from millrace.sources import paths
+from millrace.workspace import materialize
 
 HASH_BUCKETS = 1 << 16
 
@@ -37,14 +38,19 @@ def is_held_out(number: str) -> Column:
     return F.col(number) % HELD_OUT_ONE_IN == 0
 
 
-def text_terms(text: Column | str) -> Column:
-    """Hashes of all words of a text, in lower case, and of all pairs of neighbouring words."""
+def word_terms(text: Column | str) -> Column:
+    """All words of a text, in lower case."""
+    return words(F.coalesce(text, F.lit("")))
+
+
+def phrase_terms(text: Column | str) -> Column:
+    """Hashes of all words and all pairs of neighbouring words. Twice the work, but it tells "not bad" from "bad"."""
 
     def with_pairs(singles: Column) -> Column:
         following = F.slice(singles, 2, F.size(singles))
         return F.concat(singles, F.zip_with(singles, following, lambda word, next_word: F.hash(word, next_word)))
 
-    hashes = F.transform(words(F.coalesce(text, F.lit(""))), lambda word: F.hash(word))
+    hashes = F.transform(word_terms(text), lambda word: F.hash(word))
     # Passed as the only item of an array, the words are extracted once however often with_pairs uses them.
     return F.transform(F.array(hashes), with_pairs)[0]
 
@@ -57,10 +63,11 @@ def naive_bayes(examples: DataFrame, buckets: int) -> Model:
 
 def logistic_regression(examples: DataFrame, buckets: int) -> Model:
     """Takes several passes, but weighs terms against each other and gives probabilities that can be trusted."""
-    counted = _with_features(examples.groupBy("terms", "label").count(), F.col("terms"), buckets)
+    different = _with_features(examples.groupBy("terms", "label").count(), F.col("terms"), buckets)
+    counted = materialize(different.select("_features", "label", "count"), "examples")
     # Terms are 0 or 1 already. Standardising them would let the rarest ones escape the penalty.
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4, **_MODEL_COLUMNS)
-    return learner.setWeightCol("count").fit(counted)
+    return learner.setFamily("multinomial").setWeightCol("count").fit(counted)
 
 
 def _with_features(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
@@ -95,18 +102,22 @@ class Classifier:
         training = examples.coalesce(spark.sparkContext.defaultParallelism).unionByName(placeholders)
         return cls(tuple(labels), learner(training, buckets))
 
-    def with_chances(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
-        """Add the probability of each label, in order, as an array."""
-        scored = self.model.transform(_with_features(rows, terms, self.model.numFeatures))
-        chances = computed_once(**{name: vector_to_array(F.col("_chances"))})
-        return scored.select("*", chances).drop("_terms", "_features", "_chances")
-
     def classify(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
         """Add the likeliest label as ``name`` and its probability as ``confidence``. Works on streams too."""
+        scored = self.model.transform(_with_features(rows, terms, self.model.numFeatures))
+        listed = scored.select("*", computed_once(_scores=vector_to_array(F.col("_chances"))))
         confidence = F.array_max("_scores")
         label = F.element_at(F.lit(list(self.labels)), F.array_position("_scores", confidence).cast("int"))
-        scored = self.with_chances(rows, terms, "_scores")
-        return scored.select(*rows.columns, label.alias(name), confidence.alias("confidence"))
+        return listed.select(*rows.columns, label.alias(name), confidence.alias("confidence"))
+
+    def weigher(self, label: Column) -> Callable[[Column], Column]:
+        """For a logistic regression: what one term, which must be a 32-bit hash, adds to the score of ``label``."""
+        by_bucket = enumerate(self.model.coefficientMatrix.toArray().T.tolist())
+        learned = {bucket: weights for bucket, weights in by_bucket if any(weights)}
+        table = F.from_json(F.lit(json.dumps(learned)), "map<string, array<double>>").cast("map<int, array<double>>")
+        place = F.array_position(F.lit(list(self.labels)), label).cast("int") - 1
+        # For an integer, HashingTF and the SQL function compute the same hash.
+        return lambda term: F.zeroifnull(table[F.pmod(F.hash(term), self.model.numFeatures)][place])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier in a new folder."""

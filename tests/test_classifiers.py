@@ -9,7 +9,7 @@ from millrace.jobs.logs.triage import ERROR_CLASSES
 from millrace.jobs.support import queries
 from millrace.jobs.support.labelling import CHURN, SENTIMENT, TONE, TOPIC, score_sentiment
 from millrace.jobs.support.risk import RISK_LEVELS
-from millrace.models.classifier import Classifier, text_terms
+from millrace.models.classifier import Classifier, logistic_regression, phrase_terms, word_terms
 from millrace.sources.folders import read_table
 from tests.helpers import bag, duck, frame, records
 
@@ -84,6 +84,24 @@ def test_labels_keep_their_meaning_when_one_never_occurs_and_whole_texts_count(s
     examples = frame(
         spark, [("red apple", "b"), ("green pear", "c"), ("red", "not a label")], "text string, label string"
     )
-    classifier = Classifier.train(examples, text_terms("text"), "label", ["a", "b", "c"])
+    classifier = Classifier.train(examples, word_terms("text"), "label", ["a", "b", "c"])
     unseen = frame(spark, [("APPLE",), ("filler " * 50_000 + "green pear",)], "text string")
-    assert records(classifier.classify(unseen, text_terms("text"), "got").select("got")) == [("b",), ("c",)]
+    assert records(classifier.classify(unseen, word_terms("text"), "got").select("got")) == [("b",), ("c",)]
+
+
+def test_term_weights_add_up_to_the_models_own_score(spark, tmp_path):
+    examples = frame(spark, [("not bad", "up"), ("bad", "down"), ("not good", "down")], "text string, label string")
+    terms = phrase_terms("text")
+    Classifier.train(examples, terms, "label", ["down", "up"], logistic_regression).save(spark, str(tmp_path))
+    classifier = Classifier.load(spark, str(tmp_path))
+    for_up, for_down = classifier.weigher(F.lit("up")), classifier.weigher(F.lit("down"))
+    lead = F.aggregate(terms, F.lit(0.0), lambda total, term: total + for_up(term) - for_down(term))
+    got, confidence, lead = classifier.classify(examples, terms, "got").select("got", "confidence", lead).first()
+    down, up = classifier.model.interceptVector
+    assert (got, confidence) == ("up", pytest.approx(1 / (1 + np.exp(down - up - lead))))
+
+
+def test_a_request_without_details_is_rated_without_inventing_a_reason(spark, awkward_dir):
+    reasons = {row.action_id: row.reason for row in queries.fraud_risks(spark, awkward_dir).collect()}
+    assert reasons[1] == "The request came with no details to go by."
+    assert reasons[2].endswith(('Customer Tenure "2".', 'Request "{x}".'))
