@@ -45,7 +45,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     for parameter in list(signature.parameters.values())[1:]:
         flag = "--" + parameter.name.replace("_", "-")
         value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        if value_type is bool:
+        if typing.get_origin(parameter.annotation) is typing.Literal:
+            parser.add_argument(flag, choices=typing.get_args(parameter.annotation), required=True)
+        elif value_type is bool:
             parser.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=value_type, required=True)

@@ -1,5 +1,7 @@
 """Commands on the payment topic. ``--broker`` is ``kafka://host:port`` or a folder of message files."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,17 +11,19 @@ from millrace.jobs.payments.generate import generate_payments
 from millrace.jobs.payments.landing import Consumer
 from millrace.jobs.payments.messages import publish
 from millrace.streaming.batches import EVERY_30_SECONDS, UNTIL_DRAINED
+from millrace.tables.versioned import VersionedTable
 from millrace.tables.warehouse import Warehouse
 
-# The tables that a stream can keep current, besides the ingest table.
+# The tables that a stream can keep current besides the ingest table: how to start each, and how to read it.
 VIEWS = {
-    "archive": ingest.start_archive,
-    "without-retries": ingest.start_without_retries,
-    "payers": ingest.start_payer_totals,
-    "figures": dashboard.start_headline_figures,
-    "windows": dashboard.start_window_figures,
-    "preview": dashboard.start_preview,
+    "archive": (ingest.start_archive, VersionedTable.read),
+    "without-retries": (ingest.start_without_retries, VersionedTable.read),
+    "payers": (ingest.start_payer_totals, ingest.read_payer_totals),
+    "figures": (dashboard.start_headline_figures, dashboard.read_headline_figures),
+    "windows": (dashboard.start_window_figures, dashboard.read_window_figures),
+    "preview": (dashboard.start_preview, dashboard.read_preview),
 }
+View = Literal[*VIEWS]
 
 
 def produce_payments(spark: SparkSession, broker: str, topic: str, records: int = 100, seed: int = 1) -> str:
@@ -49,7 +53,7 @@ def ingest_payments(
 
 def follow_payments(
     spark: SparkSession,
-    view: str,
+    view: View,
     broker: str,
     topic: str,
     warehouse: str,
@@ -57,11 +61,16 @@ def follow_payments(
     checkpoint: str,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep a view of a topic current: archive, without-retries, payers, figures, windows or preview."""
-    if view not in VIEWS:
-        raise SystemExit(f"--view must be one of {', '.join(VIEWS)}")
+    """Keep a view of a topic current. With --drain, stop when caught up."""
+    start, _ = VIEWS[view]
     pace = {"every": UNTIL_DRAINED} if drain else {}
-    return VIEWS[view](open_topic(spark, broker, topic), Warehouse(spark, warehouse).table(table), checkpoint, **pace)
+    return start(open_topic(spark, broker, topic), Warehouse(spark, warehouse).table(table), checkpoint, **pace)
+
+
+def read_view(spark: SparkSession, view: View, warehouse: str, table: str) -> DataFrame:
+    """Read a table that follow-payments keeps."""
+    _, read = VIEWS[view]
+    return read(Warehouse(spark, warehouse).table(table))
 
 
 def consume_payments(spark: SparkSession, broker: str, topic: str, landing_folder: str, state_folder: str) -> DataFrame:
@@ -87,6 +96,7 @@ COMMANDS = (
     publish_payments,
     ingest_payments,
     follow_payments,
+    read_view,
     consume_payments,
     show_offsets,
     run_route,

@@ -4,6 +4,8 @@
 is the folder of the table that keeps the answers; a command that is run again with it sends only what is missing.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.invoices.answering import answer_shipping_questions
@@ -29,6 +31,7 @@ TASKS = {
     "fraud-risk": risk.ask_for_risk,
     "triage-logs": lambda logs, client: triage.triage_runs(logs, triage.train_error_classifier(logs), client),
 }
+Task = Literal[*TASKS]
 
 
 def _client(spark: SparkSession, endpoint: str, model: str, replies: str, calls: int) -> ChatClient:
@@ -58,14 +61,9 @@ def chat(
 
 
 def enrich(
-    spark: SparkSession, task: str, rows: str, endpoint: str, model: str, replies: str, calls: int = 64
+    spark: SparkSession, task: Task, rows: str, endpoint: str, model: str, replies: str, calls: int = 64
 ) -> DataFrame:
-    """Have a model work through the table at a Parquet path.
-
-    The tasks are translate, draft-reply, explain, recommend-plan, topic, tone, churn, fraud-risk and triage-logs.
-    """
-    if task not in TASKS:
-        raise SystemExit(f"--task must be one of {', '.join(TASKS)}")
+    """Have a model do a task for every row of the table at a Parquet path."""
     return TASKS[task](spark.read.parquet(rows), _client(spark, endpoint, model, replies, calls))
 
 

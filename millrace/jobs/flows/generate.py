@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.draws import Draws, record_numbers
 from millrace.jobs.flows.layout import COLUMNS, FIELDS, UINT64, Field
+from millrace.sources import paths
 
 YEAR_START = "2021-01-01"
 SECONDS_IN_YEAR = 365 * 24 * 3600
@@ -33,6 +34,7 @@ def generate_flows(spark: SparkSession, count: int, seed: int) -> DataFrame:
 
 def write_flow_csv(spark: SparkSession, count: int, seed: int, csv_path: str) -> DataFrame:
     """Write generated records as CSV with all 27 names in the header, replacing earlier output; read them back."""
+    paths.require_replaceable(spark, csv_path)
     generate_flows(spark, count, seed).write.csv(csv_path, mode="overwrite", header=True)
     return spark.read.csv(csv_path, schema=COLUMNS, header=True, mode="FAILFAST")
 

@@ -49,9 +49,7 @@ def read_headline_figures(table: VersionedTable) -> DataFrame:
     return table.read() if table.exists() else headline_figures(report_frame(table.spark, [], MESSAGE_COLUMNS))
 
 
-def window_figures(table: VersionedTable) -> MergedTable:
-    """The table of figures per window, filed by day."""
-
+def _windows(table: VersionedTable) -> MergedTable:
     def per_window(figures: DataFrame) -> DataFrame:
         return figures.groupBy("window_start").agg(
             F.sum("num_records").alias("num_records"),
@@ -66,7 +64,7 @@ def window_figures(table: VersionedTable) -> MergedTable:
 def start_window_figures(
     topic: Topic, table: VersionedTable, checkpoint: str, every: str | None = EVERY_30_SECONDS
 ) -> StreamingQuery:
-    """Keep ``window_figures(table)`` current.
+    """Keep the figures per window current in ``table``.
 
     Each batch is added to the stored windows. A message days late still corrects its window, which a watermark would
     not allow, and the stream keeps no state.
@@ -78,7 +76,12 @@ def start_window_figures(
         F.col("amount").cast("bigint").alias("max_amount"),
         F.expr(IS_HIGH_VALUE).cast("int").alias("high_value_records"),
     )
-    return start_stream(figures, window_figures(table).created_for(figures).upsert, checkpoint, every)
+    return start_stream(figures, _windows(table).created_for(figures).upsert, checkpoint, every)
+
+
+def read_window_figures(table: VersionedTable) -> DataFrame:
+    """One row per window that holds a message."""
+    return _windows(table).read()
 
 
 def start_preview(

@@ -154,7 +154,7 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's time series, after streaming the whole topic."""
-    return dashboard.window_figures(_drained(spark, data_dir, dashboard.start_window_figures)).read()
+    return dashboard.read_window_figures(_drained(spark, data_dir, dashboard.start_window_figures))
 
 
 def newest_messages(spark: SparkSession, data_dir: str) -> DataFrame:

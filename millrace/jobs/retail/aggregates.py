@@ -51,6 +51,7 @@ def serve_cached(aggregate: DataFrame, name: str, folder: str) -> DataFrame:
     The cache is backed by the stored files, so even after executors are lost no read goes back to the source.
     """
     spark = aggregate.sparkSession
+    paths.require_replaceable(spark, folder)
     aggregate.write.saveAsTable(name, format="parquet", mode="overwrite", path=paths.qualify(spark, folder))
     spark.catalog.cacheTable(name)
     return spark.table(name)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.cells import to_double, to_integer
 from millrace.functions.text import quoted
-from millrace.sources.folders import BYTES_PER_BATCH
+from millrace.sources.folders import file_stream
 from millrace.workspace import materialize
 
 DIALECT = {
@@ -50,8 +50,7 @@ def read_cells(spark: SparkSession, path: str, names: Sequence[str]) -> DataFram
 
 def stream_cells(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Like ``read_cells``, as a stream of the files that land in ``folder``."""
-    reader = spark.readStream.options(**_ONE_RECORD_PER_LINE, maxBytesPerTrigger=BYTES_PER_BATCH)
-    return reader.schema(text_schema(names)).csv(folder)
+    return file_stream(spark, text_schema(names)).options(**_ONE_RECORD_PER_LINE).csv(folder)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.sources import paths
@@ -13,6 +14,16 @@ from millrace.workspace import unique_name
 BYTES_PER_BATCH = 64 << 30
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataStreamReader:
+    """A reader for landing files that takes them whatever their age.
+
+    By default Spark ignores a file that is a week older than the newest, as a file that is moved in late may well be.
+    """
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one Parquet file or as a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -40,7 +51,7 @@ def stream_folder(
     parent, separator, name = path.rstrip("/").rpartition("/")
     # Written as a pattern, the path may be a single file as well as a folder.
     pattern = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return file_stream(spark, schema, bytes_per_batch).parquet(pattern)
 
 
 def land(rows: DataFrame, folder: str) -> None:

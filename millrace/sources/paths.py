@@ -1,9 +1,13 @@
 """Small control files, reached through the file systems and credentials that Spark itself uses."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What a job leaves in its output folder: data files, partition folders, checksums and markers.
+_OUTPUT_NAME = re.compile(r"(?s)part-.+|\w+=.*|\..+\.crc|_SUCCESS|_temporary|_drafts|\.spark-staging-.+|__magic.*")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -58,3 +62,15 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     first, second = (qualify(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The output {target} overlaps the input {source}.")
+
+
+def require_replaceable(spark: SparkSession, target: str) -> None:
+    """Refuse a target that holds anything but a job's earlier output, so that a mistyped path cannot cost data."""
+    file_system, location = _resolve(spark, target)
+    if not file_system.exists(location):
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not _OUTPUT_NAME.fullmatch(name):
+            raise FileExistsError(f"{target} holds {name}, which is not earlier output, so it is not replaced.")

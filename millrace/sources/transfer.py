@@ -19,6 +19,7 @@ def transfer(
     which costs one more pass.
     """
     paths.require_apart(spark, source, target)
+    paths.require_replaceable(spark, target)
     if source_format != "csv":
         rows = spark.read.format(source_format).load(source)
     elif csv_types:

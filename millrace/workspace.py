@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources import paths
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder below ``spark.checkpoint.dir``, filed under the application's id."""
@@ -28,6 +30,7 @@ def unique_name(label: str) -> str:
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Snappy Parquet in place of the folder's earlier output, and read them back."""
+    paths.require_replaceable(rows.sparkSession, folder)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(folder, partitionBy=list(partition_by) or None, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

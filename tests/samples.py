@@ -3,6 +3,8 @@
 import json
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+
 from millrace.jobs.flows.layout import NAMES
 
 FLOW_HEADER = ",".join(f"h{position}" for position in range(20))
@@ -24,6 +26,11 @@ def flow_file(records: int) -> str:
     return "\n".join([FLOW_HEADER, *[flow_line()] * records, ""])
 
 
+def lz4(content: str | bytes) -> bytes:
+    """One LZ4 frame."""
+    return pa.compress(content.encode() if isinstance(content, str) else content, "lz4", asbytes=True)
+
+
 def payment(**fields: object) -> bytes:
     """A sound payment message, except for the given fields."""
     return json.dumps({"id": 1, "name": "Test Payer", "address": "1 Test Way", "amount": 10} | fields).encode()

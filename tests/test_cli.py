@@ -7,6 +7,8 @@ from millrace.cli.locations import open_table, open_topic
 from millrace.models.endpoints import EchoEndpoint
 from millrace.sources.topics import KafkaTopic
 from millrace.tables.iceberg import IcebergTable
+from tests.helpers import write_files
+from tests.samples import flow_file, lz4
 
 
 @pytest.fixture
@@ -55,11 +57,38 @@ def test_payments_from_producer_to_flagged_table(run, spark, tmp_path):
     assert "amount: integer" in printed and "..." in printed
 
 
+def test_archives_from_extraction_to_transfer(run, tmp_path):
+    write_files(tmp_path / "packed", {"probe/a.lz4": lz4(flow_file(3))})
+    assert "probe/a.csv" in run("extract-archives --folder @packed --output-folder @csv")
+    assert run("load-archives --folder @packed --parquet-output @out --broken-output @broken").count("probe/a.lz4") == 3
+    assert "probe/a.csv" in run("convert-flow-files --input-folder @csv --output-folder @each")
+    assert "bigint" in run("inspect-csv --path @csv")
+    assert "10.0.0.2" in run("transfer --source @csv --source-format csv --target @orc --target-format orc")
+    assert "h0,h1" in run("read-objects --root @csv")
+
+
+def test_the_route_and_the_commands_that_look_at_it(run, small_dir):
+    topic, warehouse = "--broker @broker --topic payments", "--warehouse @warehouse"
+    assert "400 messages sent" in run(f"publish-payments --payments {small_dir}/payments.parquet {topic}")
+    assert "Y|" in run(f"run-route --payments {small_dir}/payments.parquet {topic} {warehouse} --checkpoint @first")
+    assert "overwrite" in run(f"show-history {warehouse} --table payments.flagged")
+    assert "added" in run(f"show-changes {warehouse} --table payments.flagged --earlier-id 1 --later-id 4 --show 999")
+    assert "high_offset" in run(f"show-offsets {topic}")
+    assert "new_messages" in run(f"consume-payments {topic} --landing-folder @landing --state-folder @state")
+    run(f"compact-table {warehouse} --table payments.ingest")
+    run(f"follow-payments --view figures {topic} {warehouse} --table figures --checkpoint @second --drain")
+    assert " 800|" in run(f"read-view --view figures {warehouse} --table figures")
+
+
 def test_chat_keeps_its_replies(run, spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "HttpEndpoint", lambda url: EchoEndpoint())
     options = "--endpoint https://models.example --model m --replies @replies"
     assert "Re: " in run(f"chat --messages {small_dir}/support_messages.parquet {options}")
     assert "Billing Issue" in run(f"enrich --task topic --rows {small_dir}/support_messages.parquet {options}")
+    assert "NEGATIVE" in run(f"score-sentiment --messages {small_dir}/support_messages.parquet")
+    options += f" --questions {small_dir}/questions.parquet"
+    assert "source_key" in run(f"ask-invoices --documents {small_dir}/stored_objects.parquet {options}")
+    assert "refused" in run(f"ask-retail --data-dir {small_dir} {options}")
 
 
 def test_ready_made_queries_by_name(run, small_dir):

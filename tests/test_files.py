@@ -1,9 +1,10 @@
 """CSV files, archives and object stores. All file contents, the damaged ones included, are made up for the tests."""
 
 import hashlib
+import os
+import time
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
@@ -12,15 +13,17 @@ from pyarrow import fs
 
 from millrace.jobs.flows import convert
 from millrace.jobs.flows.layout import NAMES
+from millrace.jobs.flows.quality import load_validated
 from millrace.jobs.markets.closes import inspect_csv, transfer_closes
 from millrace.jobs.objects import buckets
+from millrace.jobs.telemetry.readings import load_typed
 from millrace.sources import archives, delimited, folders
 from millrace.sources.objects import list_objects
 from millrace.sources.stores import Store
 from millrace.sources.transfer import transfer
 from millrace.streaming.batches import UNTIL_DRAINED
 from tests.helpers import bag, frame, read_files, records, write_files
-from tests.samples import FLOW_HEADER, flow_file, flow_line
+from tests.samples import FLOW_HEADER, flow_file, flow_line, lz4
 
 AWKWARD_TREE = {
     "a/empty": b"",
@@ -33,10 +36,6 @@ AWKWARD_TREE = {
 }
 
 
-def lz4(content: str | bytes) -> bytes:
-    return pa.compress(content.encode() if isinstance(content, str) else content, "lz4", asbytes=True)
-
-
 def test_flow_cells_bind_by_position(spark, tmp_path):
     lines = [
         " \t",
@@ -92,6 +91,34 @@ def test_a_restarted_file_stream_takes_only_new_files(spark, tmp_path):
         assert convert.read_converted(spark, table).count() == expected
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_loaded(spark, tmp_path):
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    for name, age_in_days in (("new.csv", 0), ("old.csv", 400)):
+        watched = write_files(tmp_path / "in", {name: flow_file(1)})
+        os.utime(tmp_path / "in" / name, (time.time() - 86_400 * age_in_days,) * 2)
+        convert.start_ingest(spark, watched, table, checkpoint, UNTIL_DRAINED).awaitTermination()
+    assert convert.read_converted(spark, table).count() == 2
+
+
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": flow_file(1)})
+    documents = write_files(tmp_path / "documents", {"_SUCCESS": "", "thesis.txt": "precious"})
+    for target in (documents, f"{documents}/thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            convert.csv_to_parquet(spark, source, target)
+    assert read_files(tmp_path / "documents")["thesis.txt"] == b"precious"
+
+
+def test_accepted_and_quarantined_rows_add_up_also_after_a_rerun(spark, awkward_dir, tmp_path):
+    landed, lines = (folders.read_table(spark, awkward_dir, name) for name in ("telemetry", "flow_lines"))
+    for _ in range(2):
+        readings = load_typed(landed, str(tmp_path / "readings"))
+        flows = load_validated(lines, str(tmp_path / "flows"))
+    assert (bag(landed) - bag(readings.quarantined.drop("failing_column"))).total() == readings.accepted.count() == 8
+    assert bag(readings.quarantined.select("failing_column")) == {("machineid",): 4, ("datetime",): 1, ("volt",): 1}
+    assert (flows.accepted.count(), flows.quarantined.count()) == (4, 8)
+
+
 def test_extraction_goes_on_past_broken_archives(spark, tmp_path):
     sound = {"old.lz4/a b.lz4": lz4("one\n") + lz4(b"\xfftwo"), "_hidden.lz4": lz4("")}
     broken = {

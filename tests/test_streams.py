@@ -21,7 +21,9 @@ from millrace.jobs.telemetry import expected_sql as telemetry_sql
 from millrace.jobs.telemetry import upkeep
 from millrace.sources.folders import read_table, stream_folder
 from millrace.sources.topics import MESSAGE_COLUMNS, FileTopic, KafkaTopic, from_kafka
+from millrace.streaming import sinks
 from millrace.streaming.batches import UNTIL_DRAINED
+from millrace.tables.base import Batch
 from millrace.tables.versioned import VersionedTable
 from tests.helpers import assert_same, bag, duck, frame, records
 
@@ -76,11 +78,7 @@ PAYMENT_STREAMS = {
     "retries": (ingest.start_without_retries, VersionedTable.read, payments_sql.PAYMENTS_WITHOUT_RETRIES),
     "payers": (ingest.start_payer_totals, ingest.read_payer_totals, payments_sql.PAYER_TOTALS),
     "figures": (dashboard.start_headline_figures, dashboard.read_headline_figures, payments_sql.HEADLINE_FIGURES),
-    "windows": (
-        dashboard.start_window_figures,
-        lambda table: dashboard.window_figures(table).read(),
-        payments_sql.WINDOW_FIGURES,
-    ),
+    "windows": (dashboard.start_window_figures, dashboard.read_window_figures, payments_sql.WINDOW_FIGURES),
     "preview": (dashboard.start_preview, dashboard.read_preview, payments_sql.NEWEST_MESSAGES),
 }
 
@@ -145,6 +143,16 @@ def test_a_timed_stream_picks_up_a_new_column_and_a_new_checkpoint_starts_over(s
     assert table.read().count() == 4
 
 
+def test_a_long_stream_compacts_its_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AFTER_SEGMENTS", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    table.create_if_missing("id bigint")
+    for number in (0, 1, 2, 2, 3):
+        sinks.append_to(table)(spark.range(number, number + 1), Batch("stream", number))
+    assert bag(table.read()) == bag([(0,), (1,), (2,), (3,)])
+    assert [segment.rows for segment in table.head().segments] == [3, 1]
+
+
 def test_published_messages_read_back_exactly(spark, data_dir):
     published = records(published_messages(spark, data_dir))
     assert bag([row[3:] for row in published]) == bag(duck("SELECT id, name, address, amount FROM payments", data_dir))
