@@ -73,10 +73,16 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query, such as telemetry.reporting_gaps, on a folder of Parquet tables."""
     known = ready_made_queries()
     if name not in known:
-        raise SystemExit("--name must be one of:\n  " + "\n  ".join(known))
+        raise SystemExit(f"There is no query {name}. The command list-queries shows those there are.")
     return known[name](spark, data_dir)
 
 
+def list_queries(spark: SparkSession) -> str:
+    """List the ready-made queries and what each returns."""
+    summaries = {name: inspect.getdoc(function).partition("\n")[0] for name, function in ready_made_queries().items()}
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of all job packages, by ``package.function``."""
     found = {}
@@ -90,4 +96,14 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-COMMANDS = (migrate_payments, read_table, show_snapshots, show_history, show_changes, compact_table, profile, query)
+COMMANDS = (
+    migrate_payments,
+    read_table,
+    show_snapshots,
+    show_history,
+    show_changes,
+    compact_table,
+    profile,
+    query,
+    list_queries,
+)

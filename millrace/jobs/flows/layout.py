@@ -38,6 +38,7 @@ class Field(NamedTuple):
         return f"{self.name} BETWEEN 0 AND {self.limit}"
 
 
+# The fields of a flow record, in the order of its cells.
 FIELDS = (
     Field("timestamp"),
     Field("id_uint16", UINT16),

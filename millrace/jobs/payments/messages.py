@@ -9,6 +9,7 @@ from millrace.operators.quarantine import Sorted, store_sorted
 from millrace.sources.topics import Topic
 from millrace.tables.base import fits
 
+# A payment's fields: their names, their types in a message, and their types in a table with and without limits.
 FIELDS = ("id", "name", "address", "amount")
 MESSAGE_FIELDS = "id int, name string, address string, amount int"
 TABLE_COLUMNS = "id bigint, name varchar(100), address varchar(500), amount bigint"

@@ -68,6 +68,7 @@ class Labelling:
         return answered.select("message_id", call_status().alias("status"), label.alias(self.name), "error")
 
 
+# The help desk's closed sets of labels, spelled as in the hand-labelled columns.
 TOPIC = Labelling(
     "topic",
     "What is the message about?",

@@ -93,7 +93,8 @@ def test_chat_keeps_its_replies(run, spark, small_dir, tmp_path, monkeypatch):
 
 def test_ready_made_queries_by_name(run, small_dir):
     assert "gap_seconds" in run(f"query --name telemetry.reporting_gaps --data-dir {small_dir}")
-    with pytest.raises(SystemExit, match="logs.entries"):
+    assert "logs.entries" in run("list-queries")
+    with pytest.raises(SystemExit, match="no query nothing"):
         run(f"query --name nothing --data-dir {small_dir}")
 
 
