@@ -100,7 +100,9 @@ def start_preview(
         return decode(messages).select(*_NEWEST_LAST, "id", name, address, "amount")
 
     def show_and_keep(messages: DataFrame, batch: Batch) -> None:
-        with cached(for_display(newest(messages))) as shown:
+        # Cached before decoding: a projection between the sort and its limit would make Spark sort the whole batch.
+        with cached(newest(messages)) as latest:
+            shown = for_display(latest)
             shown.show(PREVIEW_ROWS, truncate=False)
             table.replace(newest(table.read().unionByName(shown)), batch)
 

@@ -1,8 +1,10 @@
 """Landing a topic's payments as Parquet files in batch runs."""
 
+import uuid
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.aggregates import total
@@ -13,7 +15,17 @@ from millrace.sources.journal import Journal
 from millrace.sources.topics import Topic
 from millrace.workspace import materialize, store
 
-LANDED_COLUMNS = f"partition_no bigint, offset_no bigint, {MESSAGE_FIELDS}, landing_label string, run_no int"
+LANDED_COLUMNS = f"partition_no bigint, offset_no bigint, {MESSAGE_FIELDS}, landing_label string, run_id string"
+
+
+class _Run(NamedTuple):
+    """What a run lands where: ranges are partition, first and last offset; offsets are partition and highest offset."""
+
+    run_no: int
+    folder: str
+    ranges: list[tuple[int, int, int]]
+    offsets: list[tuple[int, int]]
+    landed: bool = False
 
 
 class Consumer:
@@ -30,20 +42,20 @@ class Consumer:
 
     def run(self, until: dict[int, int] | None = None) -> DataFrame:
         """Land what is new, at most up to the offsets in ``until``, and report per partition on the landed files."""
-        last = self._journal.last_number()
-        previous = self._journal.read(last) if last else {"run_no": 0, "offsets": [], "landed": True}
-        if not previous["landed"]:
+        previous = self._last_run()
+        if previous and not previous.landed:
             self._land(previous)
-        stored = dict(previous["offsets"])
+        stored = dict(previous.offsets) if previous else {}
         found = self._look(stored, until or {})
         ranges = [(part.partition_no, part.first_new, part.highest) for part in found if part.first_new is not None]
         offsets = stored | {partition: highest for partition, _, highest in ranges}
-        label = f"{datetime.now(UTC):%Y-%m-%d-%H-%M}"
-        plan = {"run_no": previous["run_no"] + 1, "label": label, "ranges": ranges, "offsets": list(offsets.items())}
-        self._record(plan, landed=False)
-        landed = self._land(plan)
+        run_no = previous.run_no + 1 if previous else 1
+        folder = f"landing_label={datetime.now(UTC):%Y-%m-%d-%H-%M}/run_id={run_no}-{uuid.uuid4().hex}"
+        planned = _Run(run_no, folder, ranges, list(offsets.items()))
+        self._record(planned)
+        landed = self._land(planned)
 
-        progress = [(plan["run_no"], part.partition_no, part.skipped, offsets[part.partition_no]) for part in found]
+        progress = [(run_no, part.partition_no, part.skipped, offsets[part.partition_no]) for part in found]
         columns = "run_no int, partition_no bigint, skipped_messages bigint, stored_offset bigint"
         measured = landed.groupBy("partition_no").agg(
             F.count("*").alias("new_messages"), total("amount").alias("new_amount")
@@ -55,7 +67,7 @@ class Consumer:
         """All landings as one table."""
         return self.topic.spark.read.schema(LANDED_COLUMNS).parquet(self.landing_folder)
 
-    def _look(self, stored: dict[int, int], until: dict[int, int]) -> list:
+    def _look(self, stored: dict[int, int], until: dict[int, int]) -> list[Row]:
         """One row per partition: how many messages were consumed before, and the offsets of the others."""
         marks = [(partition, stored.get(partition), until.get(partition)) for partition in stored | until]
         known = F.broadcast(report_frame(self.topic.spark, marks, "partition_no bigint, stored bigint, until bigint"))
@@ -68,15 +80,18 @@ class Consumer:
         )
         return per_partition.collect()
 
-    def _land(self, plan: dict) -> DataFrame:
-        messages = self.topic.read({partition: (first, last) for partition, first, last in plan["ranges"]})
-        folder = f"{self.landing_folder}/landing_label={plan['label']}/run_no={plan['run_no']}"
-        landed = store(decode(messages).select(*POSITION, *FIELDS), folder)
-        self._record(plan, landed=True)
+    def _land(self, run: _Run) -> DataFrame:
+        messages = self.topic.read({partition: (first, last) for partition, first, last in run.ranges})
+        landed = store(decode(messages).select(*POSITION, *FIELDS), f"{self.landing_folder}/{run.folder}")
+        self._record(run._replace(landed=True))
         return landed
 
-    def _record(self, plan: dict, landed: bool) -> None:
-        self._journal.write(self._journal.last_number() + 1, plan | {"landed": landed})
+    def _last_run(self) -> _Run | None:
+        last = self._journal.last_number()
+        return _Run(**self._journal.read(last)) if last else None
+
+    def _record(self, run: _Run) -> None:
+        self._journal.write(self._journal.last_number() + 1, run._asdict())
 
 
 def backfill_days(messages: DataFrame, landing_folder: str) -> DataFrame:

@@ -59,9 +59,7 @@ def write_sql(question: str) -> str:
     if group:
         clauses.append(f"GROUP BY ALL ORDER BY {measure.rpartition(' ')[2]} DESC, 1")
     if group and re.search(r"\b(?:most|top|best)\b", question):
-        counts = (
-            number for number, word in enumerate(_NUMBER_WORDS, 1) if re.search(rf"\b({word}|{number})\b", question)
-        )
+        counts = (n for n, word in enumerate(_NUMBER_WORDS, 1) if re.search(rf"\b({word}|{n})\b", question))
         clauses.append(f"LIMIT {next(counts, 1)}")
     return "```sql\n" + "\n".join(filter(None, clauses)) + "\n```"
 

@@ -238,7 +238,7 @@ def test_transfer_keeps_every_line_and_leaves_the_source(spark, tmp_path):
         assert bag(transfer(spark, str(tmp_path / source), source, str(tmp_path / target), target)) == expected
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text() | st.text('",\\\r\n #\x00\ufeff'), min_size=30, max_size=60))
 @example(["a\r\nb", "\r", "\n", " x ", '"', '""', '\\"', "\\", "", None, "text", "#", "null", '"\x00'])
 def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):

@@ -113,7 +113,7 @@ def test_only_one_complete_json_object_is_read(spark):
     assert {case: got and (got["n"], got["s"]) for case, got in records(rows)} == cases
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.text(), min_size=30, max_size=60))
 def test_any_text_survives_json(spark, texts):
     rows = frame(spark, [(value,) for value in texts], "s string")

@@ -58,6 +58,11 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_dir):
         assert not re.search("Exchange|Python|Arrow", plan_of(result))
 
 
+def test_first_and_last_rows_need_no_full_sort(spark, small_dir):
+    plan = plan_of(payments.head_and_tail(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_a_hot_run_is_cut_down_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(logs.first_error_contexts(spark, small_dir)))
 

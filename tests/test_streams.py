@@ -170,10 +170,10 @@ def test_later_runs_continue_each_partitions_offsets(spark, tmp_path):
 
 def test_a_consumer_stopped_before_storing_its_offsets_doubles_nothing(spark, tmp_path):
     class StoppingConsumer(Consumer):
-        def _record(self, plan, landed):
-            if landed:
+        def _record(self, run):
+            if run.landed:
                 raise RuntimeError("stop staged by the test")
-            super()._record(plan, landed)
+            super()._record(run)
 
     topic = FileTopic(spark, str(tmp_path / "topic"), "t", partitions=1)
     places = str(tmp_path / "landing"), str(tmp_path / "state")
@@ -182,9 +182,16 @@ def test_a_consumer_stopped_before_storing_its_offsets_doubles_nothing(spark, tm
         StoppingConsumer(topic, *places).run()
     messages.publish(payments(spark, 2), topic)
     assert records(Consumer(topic, *places).run()) == [(2, 0, 2, 1, 3, 4)]
-    assert bag(Consumer(topic, *places).read().select("offset_no", "run_no")) == bag(
-        [(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)]
-    )
+    assert bag(Consumer(topic, *places).read().select("offset_no")) == {(offset,): 1 for offset in range(5)}
+
+
+def test_two_landings_in_one_minute_both_survive(spark, tmp_path):
+    for name in ("first", "second"):
+        topic = FileTopic(spark, str(tmp_path / "broker"), name)
+        messages.publish(payments(spark, 3), topic)
+        consumer = Consumer(topic, str(tmp_path / "landing"), str(tmp_path / name))
+        consumer.run()
+    assert consumer.read().count() == 6
 
 
 def test_broker_options_and_columns(spark, monkeypatch):
