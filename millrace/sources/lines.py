@@ -21,8 +21,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the cells of ``line`` as text columns, by position. Empty and missing cells are null."""
-    return lines.select("*", fields_of(F.from_csv("line", text_schema(names).simpleString(), DIALECT)))
+    """Add the cells of ``line`` as text columns, by position. Empty and missing cells are null.
+
+    The non-character U+FFFF is read as U+FFFD. ``from_csv`` would end the record there and garble the next row too.
+    """
+    line = F.replace("line", F.lit("\uffff"), F.lit("\ufffd"))
+    return lines.select("*", fields_of(F.from_csv(line, text_schema(names).toDDL(), DIALECT)))
 
 
 def cell_count(line: Column) -> Column:

@@ -154,6 +154,11 @@ def test_csv_cells(spark):
     assert records(parsed.withColumn("cells", cell_count(F.col("line")))) == expected
 
 
+def test_a_non_character_does_not_spill_into_the_next_line(spark):
+    lines = frame(spark, [("\uffffa\uffff,b",), ("c,d",)] * 2, "line string").coalesce(1)
+    assert records(with_cells(lines, ["x", "y"]).drop("line")) == [("\ufffda\ufffd", "b"), ("c", "d")] * 2
+
+
 def test_damaged_messages(spark):
     def by_hand(value: bytes) -> tuple:
         try:
