@@ -129,7 +129,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _sift(docs: DataFrame, items: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
-    """The ``suspect`` fingerprints, which pass the benchmark's Bloom filter, and one row that ``opens`` each document."""
+    """The ``suspect`` fingerprints, which pass the benchmark's Bloom filter, and a row that ``opens`` each text."""
     slot = F.shiftrightunsigned("fingerprint", 12) % SIEVE_SLOTS
     bits = F.expr("shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int((fingerprint >>> 6) & 63))")
     sieve = items.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))

@@ -48,7 +48,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
 
 
 def over_texts(spark: SparkSession, work: Callable[[pa.Array], Sequence], result_type: str) -> Column:
-    """A column of what ``work`` makes of the ``text`` column. It gets texts in bounded slices and gives one value each."""
+    """What ``work`` makes of the ``text`` column. It gets the texts in bounded slices and gives one value for each."""
     ship_package(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 

@@ -36,11 +36,11 @@ SLACK = 1e-6
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.93, cell_rows: int = 1024, block_rows: int = 2048
 ) -> DataFrame:
-    """Group the rows (``vec_id``, ``embedding``, ``label``) whose labels are equal and whose cosine reaches a threshold.
+    """Group the rows (``vec_id``, ``embedding``, ``label``) that have equal labels and at least ``min_cosine``.
 
-    Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id reachable) and ``kept``.
+    Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (least id reachable) and ``kept``.
 
-    Rows with a null label, or a vector that is null, empty, zero or holds a null or non-finite value, link with nothing.
+    A row links with nothing if its label is null, or its vector null, empty, zero or partly null or non-finite.
     Vectors of different widths never link. Repeated rows are copies and link with each other. A row with a null id
     links like any other but is never kept. Other columns are ignored, and an empty table gives no rows.
     """

@@ -31,7 +31,8 @@ def with_least_reachable(members: DataFrame, links: DataFrame, value: str, name:
     is null stands alone.
     """
     components = connected_components(materialize(distinct_links(links.where("node != root"), "node", "root"), "links"))
-    placed = join_summary(members, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    placed = join_summary(members, components, ["node"], "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min(value).alias(name), F.count("*").alias("members"))
     shared = least.where("members > 1").drop("members")
     return join_summary(placed, shared, ["component"], "left").select(

@@ -39,19 +39,25 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     def classify(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        """The likeliest language of each text and its posterior probability."""
+        """The likeliest language of each text, and its posterior probability times the share of familiar n-grams.
+
+        Without that share, a few hash collisions would make the model sure about a script that it has never seen.
+        """
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
         evidence = np.zeros((len(self.languages), len(texts)))
+        familiar, n_grams, seen = np.zeros(len(texts)), np.zeros(len(texts)), self.log_likelihoods[0] < 0
         for rows, row_starts, buckets in _sparse_rows(texts):
+            familiar[rows] += np.add.reduceat(seen.take(buckets), row_starts, dtype=np.int32)
+            n_grams[rows] += np.add.reduceat(buckets > 0, row_starts, dtype=np.int32)
             for sums, weights in zip(evidence, self.log_likelihoods):
                 sums[rows] += np.add.reduceat(weights.take(buckets), row_starts, dtype=np.float64)
         # Each character is seen once per n-gram length, which must not count as independent evidence.
         joint = evidence / len(MULTIPLIERS) + self.log_priors[:, None]
-        posteriors = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        scores = familiar / np.maximum(n_grams, 1) / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         return [
-            (self.languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
-            for text, best, posterior in zip(texts, joint.argmax(axis=0), posteriors.tolist())
+            (self.languages[best], score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
+            for text, best, score in zip(texts, joint.argmax(axis=0), scores.tolist())
         ]
 
 
@@ -130,9 +136,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows identified with at least ``min_score`` as one of ``languages``, by default as any that the model knows."""
+    """The rows identified with at least ``min_score`` as one of ``languages``, by default as any of the model's."""
     found = unique_name("language")
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     accepted = F.col(found)["lang_pred"].isin(wanted) & (F.col(found)["score"] >= min_score)

@@ -54,7 +54,7 @@ def mix_sources(
     seed: int = 0,
     max_patterns: int = 200_000,
 ) -> Mix:
-    """Draw ``scale`` times the corpus's size, shared among the sources by weight, using no row over ``max_repeats`` times.
+    """Draw ``scale`` times the corpus's size, shared among the sources by weight, no row over ``max_repeats`` times.
 
     ``weights`` maps sources to weights, or makes that mapping from the sources found, in code point order with null
     last. A source without a weight gets nothing. ``sources`` is a row's array of memberships, by default its ``source``
@@ -132,7 +132,7 @@ def _stretches(sized: DataFrame, totals: Mapping[str, int], shares: Mapping[str,
 
 
 def _draws_at(sized: DataFrame, offsets: Sequence[tuple[str, int]]) -> dict[tuple[str, int], int]:
-    """For each (pattern, offset), the draw below which the pattern's rows hold as nearly that many tokens as they can."""
+    """For each (pattern, offset), the draw below which the pattern's rows hold most nearly that many tokens."""
 
     def summed(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
         so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy(order))

@@ -18,6 +18,7 @@ CONTEXT_WEIGHT = 0.25
 
 MIN_SCORE = 0.4
 
+_DIGIT_GROUPS = r"[0-9](?:[\x20-]?[0-9]++)++"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -99,9 +100,7 @@ CORE_RECOGNISERS = (
     Recogniser(
         "ip", "[0-9]", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", _is_ipv4, 0.7, "ip address host client", "version section"
     ),
-    Recogniser(
-        "card", "[0-9]", r"[0-9](?:[\x20-]?[0-9]++)++", _is_card, 0.75, "card credit debit visa", "order tracking serial"
-    ),
+    Recogniser("card", "[0-9]", _DIGIT_GROUPS, _is_card, 0.75, "card credit debit visa", "order tracking serial"),
     Recogniser("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.7, "phone call tel mobile fax", "sum total"),
 )
 
@@ -115,7 +114,7 @@ RECOGNISERS = CORE_RECOGNISERS + (
         0.8,
         "iban account bank transfer",
     ),
-    Recogniser("short_card", "[0-9]", r"[0-9](?:[\x20-]?[0-9]++)++", _is_short_card, 0.3, "card credit amex", "imei"),
+    Recogniser("short_card", "[0-9]", _DIGIT_GROUPS, _is_short_card, 0.3, "card credit amex", "imei"),
     Recogniser("routing", "[0-9]", r"\b[0-9]{9}\b", _is_routing_number, 0.25, "routing aba bank"),
     Recogniser(
         "ssn", "-", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_social_security_number, 0.35, "ssn social security", "part"

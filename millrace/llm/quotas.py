@@ -14,7 +14,7 @@ COST_STEPS = 16
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_repeats: int
 ) -> dict[Source, float]:
-    """Share ``total`` by weight. No source gets more than ``max_repeats`` times its size; the others share the excess."""
+    """Share ``total`` by weight. No source gets over ``max_repeats`` times its size; the others share the excess."""
     weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     targets, left, weight_left = dict.fromkeys(sizes, 0.0), Fraction(total), sum(weighted.values())
     for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):

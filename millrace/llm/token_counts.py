@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 1 << 1
 
 
 def _encoded_chunks(texts: DataFrame, file: TokenizerFile, stride: int, overlap: int) -> DataFrame:
-    """Each chunk's tokens, and the stable boundaries in its ``head`` and ``tail``: tokens before, by place in the text."""
+    """Each chunk's tokens, and for its ``head`` and ``tail`` the tokens before each stable place of the text."""
 
     def cut(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:

@@ -41,7 +41,7 @@ COMPRESSION_LEVEL = 3
 # The dictionary is trained on the documents that need it: those of at most this many bytes.
 SHORT_TEXT_BYTES = 8192
 
-_PLACEMENT = {"shard": "int", "byte_offset": "bigint", "byte_length": "bigint", "n_tokens": "bigint", "before": "bigint"}
+_PLACEMENT = {"shard": "int"} | dict.fromkeys(["byte_offset", "byte_length", "n_tokens", "before"], "bigint")
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and write the documents to a new folder in ascending id order.
 
     A null or empty text is stored as the end id alone. Repeated rows are each stored; rows that share an id follow the
-    hash of their text, and null ids come last. An empty table gives a store without documents. The dictionary is trained
+    hash of their text, and null ids come last. An empty table gives an empty store. The dictionary is trained
     on at most ``sample_documents`` short texts. Each shard appears whole or not at all, and a repeated task writes the
     same bytes again.
     """
