@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the last stage kept, and the data folder. All but the last return the
-columns of the documents. ``run`` stores every stage's result in shared storage, so lost executors cost one stage at most.
+columns of the documents. ``run`` keeps every stage's result in shared storage, so a lost executor costs little.
 """
 
 from pyspark.sql import DataFrame, SparkSession
