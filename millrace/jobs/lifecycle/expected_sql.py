@@ -41,3 +41,7 @@ SNAPSHOT_CHANGES = f"""
     UNION ALL
     SELECT *, 'removed', count(*) FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL
 """
+
+COMPACTED_AND_EXPIRED = """
+    SELECT 3 AS commit_no, * FROM payments WHERE received_at < '2025-03-15' UNION ALL SELECT 4, * FROM payments
+"""

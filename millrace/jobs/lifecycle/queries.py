@@ -7,7 +7,8 @@ from millrace.jobs.payments.messages import FIELDS, IS_HIGH_VALUE, TABLE_COLUMNS
 from millrace.operators.periods import split_at_days
 from millrace.sources.folders import read_table
 from millrace.tables.loading import GuardedTable
-from millrace.tables.lookback import changes_between
+from millrace.tables.lookback import changes_between, read_all_snapshots
+from millrace.tables.maintenance import TARGET_FILE_BYTES, compact
 from millrace.tables.versioned import VersionedTable
 from millrace.tables.warehouse import Warehouse, scratch_table
 
@@ -93,3 +94,18 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(late.select(*FIELDS))
     table.update({"highval": "'Y'"}, IS_HIGH_VALUE)
     return changes_between(table, first, table.snapshot_id())
+
+
+def compacted_and_expired(
+    spark: SparkSession, data_dir: str, keep_snapshots: int = 2, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The snapshots that can still be read after two loads, a compaction, a third load and the expiry of old ones."""
+    *earlier, last = payment_loads(spark, data_dir, SECOND_WEEK, THIRD_WEEK)
+    table = scratch_table(spark, "payments")
+    table.create_if_missing(f"{UNLIMITED_COLUMNS}, received_at timestamp_ntz")
+    for load in earlier:
+        table.append(load)
+    compact(table, target_file_bytes)
+    table.append(last)
+    table.expire_snapshots(keep_snapshots)
+    return read_all_snapshots(table)

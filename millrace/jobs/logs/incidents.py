@@ -8,6 +8,7 @@ from millrace.jobs.logs.lines import is_error, is_fatal
 from millrace.streaming.batches import EVERY_30_SECONDS, start_stream
 from millrace.streaming.sinks import append_first_copies
 from millrace.tables.base import Batch
+from millrace.tables.commits import Layout
 from millrace.tables.merging import MergedTable
 from millrace.tables.versioned import VersionedTable
 
@@ -48,10 +49,10 @@ def join_incidents(incidents: DataFrame) -> DataFrame:
 
 def incident_table(table: VersionedTable) -> MergedTable:
     """The table with one row per incident."""
-    table.create_if_missing(
-        "service string, started_at timestamp_ntz, ended_at timestamp_ntz, error_lines bigint, fatal_lines bigint"
-    )
-    return MergedTable(table, join_incidents)
+    columns = "service string, started_at timestamp_ntz, ended_at timestamp_ntz, error_lines bigint, fatal_lines bigint"
+    by_service = Layout("service", buckets=16)
+    table.create_if_missing(columns, by_service)
+    return MergedTable(table, join_incidents, by_service)
 
 
 def start_incidents(
@@ -67,5 +68,5 @@ def start_incidents(
         incidents.upsert(_as_incidents(new_errors), batch)
 
     errors = logs.where(is_error()).select("run_id", "line_no", "service", "logged_at", is_fatal().alias("fatal"))
-    seen.create_if_missing(errors.schema, day_column="logged_at")
+    seen.create_if_missing(errors.schema, Layout("logged_at"))
     return start_stream(errors, append_first_copies(seen, ["run_id", "line_no"], count_new_lines), checkpoint, every)

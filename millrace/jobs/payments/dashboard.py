@@ -12,6 +12,7 @@ from millrace.operators.reports import report_frame
 from millrace.sources.topics import MESSAGE_COLUMNS, Topic
 from millrace.streaming.batches import EVERY_30_SECONDS, start_stream
 from millrace.tables.base import Batch
+from millrace.tables.commits import Layout
 from millrace.tables.merging import MergedTable
 from millrace.tables.versioned import VersionedTable
 from millrace.workspace import cached
@@ -58,7 +59,7 @@ def _windows(table: VersionedTable) -> MergedTable:
             total("high_value_records").alias("high_value_records"),
         )
 
-    return MergedTable(table, per_window, day_column="window_start")
+    return MergedTable(table, per_window, Layout("window_start"))
 
 
 def start_window_figures(

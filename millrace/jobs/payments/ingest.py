@@ -20,6 +20,7 @@ from millrace.streaming import sinks
 from millrace.streaming.batches import EVERY_30_SECONDS, start_stream
 from millrace.tables.base import Table
 from millrace.tables.loading import GuardedTable
+from millrace.tables.commits import Layout
 from millrace.tables.merging import MergedTable
 from millrace.tables.versioned import VersionedTable
 
@@ -65,7 +66,7 @@ def start_without_retries(
 
     The table is filed by the day of ``sent_at``, so a batch is compared only with the days that it has messages for.
     """
-    table.create_if_missing(f"sent_at timestamp_ntz, fingerprint binary, {UNLIMITED_COLUMNS}", day_column="sent_at")
+    table.create_if_missing(f"sent_at timestamp_ntz, fingerprint binary, {UNLIMITED_COLUMNS}", Layout("sent_at"))
     fingerprint = F.unhex(F.coalesce(F.sha2("msg_value", 256), F.lit("")))
     payments = decode(topic.stream()).select("sent_at", fingerprint.alias("fingerprint"), *FIELDS)
     return start_stream(payments, sinks.append_first_copies(table, ["sent_at", "fingerprint"]), checkpoint, every)
@@ -95,10 +96,11 @@ def start_payer_totals(
             F.struct("sent_at", *POSITION, "address").alias("newest"),
         )
     )
-    return start_stream(payments, MergedTable(table, _per_payer).created_for(payments).upsert, checkpoint, every)
+    payers = MergedTable(table, _per_payer, Layout("name", buckets=16))
+    return start_stream(payments, payers.created_for(payments).upsert, checkpoint, every)
 
 
 def read_payer_totals(table: VersionedTable) -> DataFrame:
     """Each payer's running totals, with the time and address of their newest message."""
     latest = {"last_sent_at": F.col("newest.sent_at"), "last_address": F.col("newest.address")}
-    return MergedTable(table, _per_payer).read().withColumns(latest).drop("newest")
+    return table.read().withColumns(latest).drop("newest")

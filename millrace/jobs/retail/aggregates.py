@@ -7,6 +7,7 @@ from millrace.functions.aggregates import total
 from millrace.functions.cells import finite
 from millrace.sources import paths
 from millrace.tables.base import Batch
+from millrace.tables.commits import Layout
 from millrace.tables.merging import MergedTable
 from millrace.tables.versioned import VersionedTable
 
@@ -60,8 +61,8 @@ def serve_cached(aggregate: DataFrame, name: str, folder: str) -> DataFrame:
 class CustomerTotals:
     """A stored table with each customer's orders, brought up to date by merging in only the new ones."""
 
-    def __init__(self, table: VersionedTable):
-        self._merged = MergedTable(table, self._per_customer)
+    def __init__(self, table: VersionedTable, buckets: int = 16):
+        self._merged = MergedTable(table, self._per_customer, Layout("customer_key", buckets))
 
     def refresh(self, new_orders: DataFrame, refresh_no: int) -> None:
         """Add orders under a rising number. Repeating a refresh changes nothing."""

@@ -7,6 +7,7 @@ from millrace.jobs.support.labelling import TEXT, TOPIC
 from millrace.models.classifier import Classifier
 from millrace.streaming.batches import EVERY_30_SECONDS, start_stream
 from millrace.streaming.sinks import append_first_copies
+from millrace.tables.commits import Layout
 from millrace.tables.versioned import VersionedTable
 
 ROUTED_COLUMNS = "message_id bigint, sent_at timestamp_ntz, routed boolean, queue string"
@@ -19,5 +20,5 @@ def start_routing(
     classifier = Classifier.load(messages.sparkSession, model_folder)
     labelled = TOPIC.apply(messages.select("message_id", "sent_at", TEXT), classifier)
     routed = labelled.selectExpr("message_id", "sent_at", "status = 'ok' AS routed", "topic AS queue")
-    table.create_if_missing(ROUTED_COLUMNS, day_column="sent_at")
+    table.create_if_missing(ROUTED_COLUMNS, Layout("sent_at"))
     return start_stream(routed, append_first_copies(table, ["message_id"]), checkpoint, every)

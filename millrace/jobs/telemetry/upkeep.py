@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.aggregates import total
 from millrace.jobs.telemetry.readings import MEASURES, TEXT_COLUMNS, valid_readings
 from millrace.streaming.batches import EVERY_30_SECONDS, start_stream
+from millrace.tables.commits import Layout
 from millrace.tables.merging import MergedTable
 from millrace.tables.versioned import VersionedTable
 
@@ -48,7 +49,7 @@ def corrected_readings(table: VersionedTable) -> MergedTable:
         best = readings.groupBy("machineid", "reading_at").agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
         return best.select("machineid", "reading_at", "winner.*")
 
-    return MergedTable(table, winners, day_column="reading_at")
+    return MergedTable(table, winners, Layout("reading_at"))
 
 
 def latest_readings(table: VersionedTable) -> MergedTable:
@@ -60,7 +61,7 @@ def latest_readings(table: VersionedTable) -> MergedTable:
         )
         return per_machine.select("machineid", "newest.*", "readings_seen")
 
-    return MergedTable(table, newest)
+    return MergedTable(table, newest, Layout("machineid", buckets=16))
 
 
 def start_latest_readings(

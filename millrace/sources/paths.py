@@ -57,10 +57,21 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has created in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def overlap(first: str, second: str) -> bool:
+    """Whether one of two qualified paths is, or lies inside, the other."""
+    first, second = (path.rstrip("/") + "/" for path in (first, second))
+    return first.startswith(second) or second.startswith(first)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies inside the source, since replacing it would change the input."""
-    first, second = (qualify(spark, path).rstrip("/") + "/" for path in (source, target))
-    if first.startswith(second) or second.startswith(first):
+    if overlap(qualify(spark, source), qualify(spark, target)):
         raise ValueError(f"The output {target} overlaps the input {source}.")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from millrace.streaming.batches import BatchWriter
 from millrace.tables.base import Batch, Table
 from millrace.tables.loading import GuardedTable
-from millrace.tables.merging import compact, unseen_rows
+from millrace.tables.maintenance import fold_small_segments
+from millrace.tables.merging import unseen_rows
 from millrace.tables.versioned import VersionedTable
 from millrace.workspace import cached
 
@@ -18,7 +19,7 @@ COMPACT_AFTER_SEGMENTS = 100
 def _keep_compact(*tables: Table) -> None:
     for table in tables:
         if isinstance(table, VersionedTable):
-            compact(table, COMPACT_AFTER_SEGMENTS)
+            fold_small_segments(table, COMPACT_AFTER_SEGMENTS)
 
 
 def append_to(table: Table) -> BatchWriter:

@@ -4,6 +4,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, VarcharType
 
 from millrace.tables.base import Batch
@@ -13,8 +15,24 @@ SNAPSHOT_FIELDS = (
     "operation string, changed_records bigint, total_records bigint, column_count int, first_ancestor_id bigint"
 )
 
-# The day of rows without a time, and of all rows in a table that is not filed by day.
-UNDATED = "undated"
+# The partition of rows without a time, and of all rows in a table that has no layout.
+UNPLACED = "none"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Files rows by the day of a time column or, with ``buckets``, by a hash of any column.
+
+    Upserts skip the partitions that they do not touch. Choose enough buckets for each to stay within a few files.
+    """
+
+    column: str
+    buckets: int | None = None
+
+    def partition_of(self, value: Column) -> Column:
+        """The name of the partition that holds a value of the column."""
+        place = value.cast("date") if self.buckets is None else F.pmod(F.xxhash64(value), F.lit(self.buckets))
+        return F.coalesce(place.cast("string"), F.lit(UNPLACED))
 
 
 @dataclass(frozen=True)
@@ -36,11 +54,11 @@ class TableColumn:
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of Parquet files from one write. In a table laid out by day, it holds the rows of one day."""
+    """A folder of Parquet files from one write. In a table with a layout, it holds rows of one partition."""
 
     folder: str
     rows: int
-    day: str = UNDATED
+    partition: str = UNPLACED
 
 
 @dataclass(frozen=True)
@@ -61,20 +79,25 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Commit:
-    """The whole table after a change. ``batches`` has each writer's highest batch number."""
+    """The whole table after a change.
+
+    ``batches`` has each writer's highest batch number. Snapshots with an id below ``oldest_kept_id`` have expired.
+    """
 
     number: int = 0
     columns: tuple[TableColumn, ...] = ()
-    day_column: str | None = None
+    layout: Layout | None = None
     segments: tuple[Segment, ...] = ()
     snapshot: Snapshot | None = None
     batches: dict[str, int] = field(default_factory=dict)
+    oldest_kept_id: int = 0
 
     @classmethod
     def from_record(cls, record: dict) -> "Commit":
         """The inverse of ``dataclasses.asdict``."""
         nested = {
             "columns": tuple(TableColumn(**column) for column in record["columns"]),
+            "layout": record["layout"] and Layout(**record["layout"]),
             "segments": tuple(Segment(**segment) for segment in record["segments"]),
             "snapshot": record["snapshot"] and Snapshot(**record["snapshot"]),
         }

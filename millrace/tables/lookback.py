@@ -20,6 +20,14 @@ def read_versions(table: Table, snapshot_ids: Sequence[int]) -> DataFrame:
     return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), versions)
 
 
+def read_all_snapshots(table: VersionedTable) -> DataFrame:
+    """The rows of every snapshot that has not expired, told apart by ``commit_no``."""
+    numbers, snapshot_ids = zip(*sorted(table.snapshots().select("commit_no", "snapshot_id").collect()))
+    versions = read_versions(table, snapshot_ids)
+    commit_no = F.element_at(F.lit(list(numbers)), F.col("version_no"))
+    return versions.withColumn("version_no", commit_no).withColumnRenamed("version_no", "commit_no")
+
+
 def changes_between(table: VersionedTable, earlier_id: int, later_id: int) -> DataFrame:
     """The rows added and removed from one snapshot to another. Files that both have are not read."""
     return row_changes(*table.read_differing(earlier_id, later_id))

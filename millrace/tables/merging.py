@@ -1,105 +1,62 @@
-"""Upserts, appends without repeats and compaction, at a cost that follows the new rows and not the table's size."""
+"""Upserts and appends without repeats, which read and rewrite only the partitions that the new rows fall into."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from millrace.tables.base import Batch
-from millrace.tables.commits import Segment
+from millrace.tables.commits import Layout, Segment
 from millrace.tables.versioned import VersionedTable
-from millrace.workspace import cached
 
-# A folder with up to this many rows costs so little to write again that every upsert does so.
-TINY_SEGMENT_ROWS = 100_000
 
-# A folder with more rows than this has files of a good size and is not compacted.
-SMALL_SEGMENT_ROWS = 5_000_000
-
-
-def _by_day(segments: Iterable[Segment]) -> dict[str, list[Segment]]:
-    days = defaultdict(list)
-    for segment in segments:
-        days[segment.day].append(segment)
-    return days
-
-
-def _rows_per_day(table: VersionedTable, rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy(table.day()).count().collect())
+def _touched_segments(table: VersionedTable, rows: DataFrame) -> list[Segment]:
+    segments = table.head().segments
+    if not segments:
+        return []
+    partitions = {partition for (partition,) in rows.select(table.partition()).distinct().collect()}
+    return [segment for segment in segments if segment.partition in partitions]
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, kept by merging loads into it.
+    """A table that stores one row per key after every commit, kept by merging loads into it.
 
     ``combine`` reduces any rows of the table's shape to one row per key, and must not care how they are grouped or
-    ordered: sums, maxima and "the newest wins" all qualify. The key must determine the day of ``day_column``.
-
-    A load is merged with the stored folders of the days it touches. Folders far larger than the load are left alone
-    until enough has gathered beside them, and ``read`` combines them meanwhile. So a small batch never rewrites a
-    large table, and a row is rewritten only a logarithmic number of times.
+    ordered: sums, maxima and "the newest wins" all qualify. The key must determine the ``layout``'s partition.
     """
 
     table: VersionedTable
     combine: Callable[[DataFrame], DataFrame]
-    day_column: str | None = None
-    tiny_rows: int = TINY_SEGMENT_ROWS
+    layout: Layout
 
     def created_for(self, rows: DataFrame) -> "MergedTable":
-        """Create the table for rows like these if it is missing, so that it can be read before the first load."""
+        """Create the table for rows like these if it is missing. A table that exists keeps its own layout."""
         if not self.table.exists():
-            self.table.create_if_missing(self.combine(rows).schema, self.day_column)
+            self.table.create_if_missing(self.combine(rows).schema, self.layout)
         return self
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge ``rows`` in as one commit, creating the table if it is missing."""
+        """Merge ``rows`` in as one commit. They are read twice, so they must not be drawn at random."""
         if self.table.has_batch(batch):
             return
         head = self.created_for(rows).table.head()
-        if not head.segments:
-            self.table.rewrite(head, [], self.combine(rows), "merge", batch)
-            return
-        with cached(rows):
-            incoming, stored = _rows_per_day(self.table, rows), _by_day(head.segments)
-            folded = [segment for day, count in incoming.items() for segment in self._worth_folding(stored[day], count)]
-            merged = self.combine(self.table.read_segments(folded).unionByName(rows))
-            self.table.rewrite(head, folded, merged, "merge", batch)
+        touched = _touched_segments(self.table, rows)
+        together = self.table.read_segments(touched).unionByName(rows) if touched else rows
+        self.table.rewrite(head, touched, self.combine(together), "merge", batch)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        days = _by_day(self.table.head().segments).values()
-        settled = self.table.read_segments([segments[0] for segments in days if len(segments) == 1])
-        layered = [segment for segments in days if len(segments) > 1 for segment in segments]
-        return settled.unionByName(self.combine(self.table.read_segments(layered))) if layered else settled
-
-    def _worth_folding(self, segments: list[Segment], incoming_rows: int) -> list[Segment]:
-        chosen, gathered = [], incoming_rows
-        for segment in sorted(segments, key=lambda segment: segment.rows):
-            if segment.rows > max(self.tiny_rows, 2 * gathered):
-                break
-            chosen.append(segment)
-            gathered += segment.rows
-        return chosen
+        """The current row of every key: a plain scan of the table."""
+        return self.table.read()
 
 
 def unseen_rows(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose non-null ``keys`` the table does not hold yet. ``rows`` should be cached.
 
-    Only the key columns of the days in ``rows`` are read. They are first narrowed to the keys in ``rows``, so that the
-    planner can broadcast a small batch instead of shuffling the stored days.
+    Only the key columns of the touched partitions are read. They are first narrowed to the keys in ``rows``, so that
+    the planner can broadcast a small batch instead of shuffling the stored rows.
     """
-    segments = table.head().segments
-    if not segments:
+    if not (touched := _touched_segments(table, rows)):
         return rows
-    days = _rows_per_day(table, rows)
-    stored = table.read_segments([segment for segment in segments if segment.day in days]).select(*keys)
+    stored = table.read_segments(touched).select(*keys)
     return rows.join(stored.join(rows.select(*keys), list(keys), "left_semi"), list(keys), "left_anti")
-
-
-def compact(table: VersionedTable, min_segments: int = 2, small_rows: int = SMALL_SEGMENT_ROWS) -> None:
-    """Rewrite the small folders of each day as one, where it has at least ``min_segments`` of them. No row changes."""
-    head = table.head()
-    days = _by_day(segment for segment in head.segments if segment.rows <= small_rows).values()
-    if crowded := [segment for segments in days if len(segments) >= min_segments for segment in segments]:
-        table.rewrite(head, crowded, table.read_segments(crowded).hint("rebalance"), "compact", changed_records=0)

@@ -1,8 +1,8 @@
 """Snapshots, schema changes and updates for plain Parquet, on clusters that have no table-format connector.
 
 Every change is an ordinary Spark write to a new folder, followed by one small record that lists the folders now in
-use. Nothing is changed in place or deleted, so a failed write leaves the last commit readable and old snapshots stay
-as they were. A table takes one writer at a time.
+use. Nothing is changed in place, so a failed write leaves the last commit readable, and old snapshots stay as they
+were until they are expired. A table takes one writer at a time.
 """
 
 import dataclasses
@@ -15,14 +15,15 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import quoted
 from millrace.operators.reports import report_frame
+from millrace.sources import paths
 from millrace.sources.journal import Journal
 from millrace.tables.base import Batch, UnknownSnapshotError, within_length
-from millrace.tables.commits import SNAPSHOT_FIELDS, UNDATED, Commit, Segment, TableColumn
+from millrace.tables.commits import SNAPSHOT_FIELDS, UNPLACED, Commit, Layout, Segment, TableColumn
 from millrace.workspace import store
 
 Audit = Callable[[DataFrame], None]
 
-_DAY = "__day"
+_PARTITION = "__part"
 
 
 class VersionedTable:
@@ -33,6 +34,7 @@ class VersionedTable:
         self.folder = folder.rstrip("/")
         self._journal = Journal(spark, f"{self.folder}/commits")
         self._head = Commit()
+        self._written_by_commit: dict[int, list[Segment]] = {}
 
     def exists(self) -> bool:
         """Whether the table was created."""
@@ -72,7 +74,8 @@ class VersionedTable:
 
     def snapshots(self) -> DataFrame:
         records = self._journal.records(f"number bigint, snapshot struct<{SNAPSHOT_FIELDS}>")
-        return records.where("snapshot.snapshot_id = number").select("snapshot.*")
+        kept = records.where(F.col("number") >= self.head().oldest_kept_id)
+        return kept.where("snapshot.snapshot_id = number").select("snapshot.*")
 
     def history(self) -> DataFrame:
         current = self.head().snapshot
@@ -80,11 +83,11 @@ class VersionedTable:
         history = self.snapshots().withColumnRenamed("committed_at", "made_current_at")
         return history.withColumn("is_current_ancestor", is_ancestor)
 
-    def create_if_missing(self, columns: str | StructType, day_column: str | None = None) -> None:
-        """With a ``day_column``, rows are filed by its day, so that upserts can skip the days they do not touch."""
+    def create_if_missing(self, columns: str | StructType, layout: Layout | None = None) -> None:
+        """With a ``layout``, each write is split into one folder per partition."""
         if not self.exists():
             schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-            self._publish(Commit(columns=tuple(map(TableColumn.declare, schema)), day_column=day_column))
+            self._publish(Commit(columns=tuple(map(TableColumn.declare, schema)), layout=layout))
 
     def add_column(self, name: str, data_type: str) -> None:
         head = self.head()
@@ -112,9 +115,7 @@ class VersionedTable:
         """``audit`` gets the written rows before they are committed, and keeps them back by raising an error."""
         if not self.has_batch(batch):
             head = self.head() if self.exists() else Commit()
-            redeclared = dataclasses.replace(
-                head, columns=tuple(map(TableColumn.declare, rows.schema)), day_column=None
-            )
+            redeclared = dataclasses.replace(head, columns=tuple(map(TableColumn.declare, rows.schema)), layout=None)
             self.rewrite(redeclared, head.segments, rows, "replace", batch, audit=audit)
 
     def update(self, assignments: Mapping[str, str], where: str) -> None:
@@ -139,20 +140,65 @@ class VersionedTable:
         batch: Batch | None = None,
         changed_records: int | None = None,
         audit: Audit | None = None,
+        files: int | None = None,
     ) -> None:
-        """Commit ``rows`` in place of some of ``base``'s segments. Fails if another commit has followed ``base``."""
-        added = self._write(base, rows)
+        """Commit ``rows`` in place of some of ``base``'s segments. Fails if another commit has followed ``base``.
+
+        ``files`` is about how many to write. By default that follows from the size of the rows.
+        """
+        added = self._write(base, rows, files)
         if audit:
             audit(self._scan(base, added))
         self._publish(base.with_rows_changed(removed, added, operation, batch, changed_records))
+        self._written_by_commit[self._head.number] = added
 
-    def day(self) -> Column:
-        """The ``Segment.day`` that a row is filed under."""
+    def partition(self) -> Column:
+        """The ``Segment.partition`` that a row is filed under."""
         head = self.head()
-        names = [column.name for column in head.columns if column.stored_as == head.day_column]
-        return _day_of(names[0]) if names else F.lit(UNDATED)
+        if not head.layout:
+            return F.lit(UNPLACED)
+        (column,) = (column for column in head.columns if column.stored_as == head.layout.column)
+        return head.layout.partition_of(F.col(quoted(column.name)).cast(column.data_type))
+
+    def files(self, segments: Collection[Segment] | None = None) -> DataFrame:
+        """``folder`` and ``bytes`` of each data file in these segments, by default of all that are stored."""
+        folders = ["data"] if segments is None else [segment.folder for segment in segments]
+        if not folders or not paths.exists(self.spark, f"{self.folder}/data"):
+            return report_frame(self.spark, [], "folder string, bytes bigint")
+        locations = [f"{self.folder}/{name}" for name in folders]
+        listed = self.spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+        return listed.select(_folder_of("path").alias("folder"), F.col("length").alias("bytes"))
+
+    def expire_snapshots(self, keep: int) -> None:
+        """Make all but the newest ``keep`` snapshots unreadable.
+
+        Of the folders that only expired snapshots used, this deletes those that this same object wrote. It never
+        deletes what an earlier run left; ``unused_folders`` lists those for the storage's own clean-up.
+        """
+        if keep < 1:
+            raise ValueError("The current snapshot cannot be expired.")
+        newest = self.snapshots().orderBy(F.desc("snapshot_id")).limit(keep)
+        if (oldest_kept := newest.agg(F.min("snapshot_id")).first()[0]) is None:
+            return
+        self._publish(dataclasses.replace(self.head(), oldest_kept_id=oldest_kept))
+        # A folder that has left the table never returns, so the oldest snapshot that stays decides.
+        still_used = set(self._snapshot_commit(oldest_kept).segments)
+        for number in [number for number in self._written_by_commit if number < oldest_kept]:
+            for segment in set(self._written_by_commit[number]) - still_used:
+                paths.remove_own_folder(self.spark, f"{self.folder}/{segment.folder}")
+                self._written_by_commit[number].remove(segment)
+
+    def unused_folders(self) -> DataFrame:
+        """``path``, ``files`` and ``bytes`` of the stored folders that only expired snapshots used."""
+        uses = self._journal.records("number bigint, segments array<struct<folder string>>")
+        last_uses = uses.select("number", F.inline("segments")).groupBy("folder").agg(F.max("number").alias("number"))
+        expired = self.files().join(last_uses.where(F.col("number") < self.head().oldest_kept_id), "folder")
+        path = F.concat(F.lit(f"{self.folder}/"), "folder").alias("path")
+        return expired.groupBy(path).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
 
     def _snapshot_commit(self, snapshot_id: int) -> Commit:
+        if 0 < snapshot_id < self.head().oldest_kept_id:
+            raise UnknownSnapshotError(f"The snapshots of {self.folder} up to {snapshot_id} have expired.")
         if self._journal.has(snapshot_id):
             commit = Commit.from_record(self._journal.read(snapshot_id))
             if commit.snapshot and commit.snapshot.snapshot_id == snapshot_id:
@@ -173,19 +219,20 @@ class VersionedTable:
         if not commit.segments:
             return {}
         matching = self._scan(commit, commit.segments, "_metadata.file_path AS __file").where(where)
-        folder = F.regexp_extract("__file", rf"/(data/\w+(?:/{_DAY}=[^/]+)?)/[^/]+\z", 1)
-        return dict(matching.groupBy("__file").count().groupBy(folder).agg(F.sum("count")).collect())
+        return dict(matching.groupBy("__file").count().groupBy(_folder_of("__file")).agg(F.sum("count")).collect())
 
-    def _write(self, commit: Commit, rows: DataFrame) -> list[Segment]:
+    def _write(self, commit: Commit, rows: DataFrame, files: int | None) -> list[Segment]:
         """Write a new folder, and count its rows in the written files."""
         folder = f"data/{uuid.uuid4().hex}"
         stored = _as_stored(commit, rows)
-        if not commit.day_column:
-            count = store(stored, f"{self.folder}/{folder}").count()
+        if not commit.layout:
+            count = store(stored.coalesce(files) if files else stored, f"{self.folder}/{folder}").count()
             return [Segment(folder, count)] if count else []
-        by_day = stored.withColumn(_DAY, _day_of(commit.day_column)).hint("rebalance", _DAY)
-        counts = store(by_day, f"{self.folder}/{folder}", partition_by=[_DAY]).groupBy(_DAY).count().collect()
-        return [Segment(f"{folder}/{_DAY}={day}", count, day) for day, count in sorted(counts)]
+        value = F.col(quoted(commit.layout.column))
+        placed = stored.withColumn(_PARTITION, commit.layout.partition_of(value))
+        placed = placed.repartitionByRange(files, _PARTITION, value) if files else placed.hint("rebalance", _PARTITION)
+        counts = store(placed, f"{self.folder}/{folder}", [_PARTITION]).groupBy(_PARTITION).count().collect()
+        return [Segment(f"{folder}/{_PARTITION}={name}", count, name) for name, count in sorted(counts)]
 
     def _publish(self, commit: Commit) -> None:
         commit = dataclasses.replace(commit, number=commit.number + 1)
@@ -193,8 +240,8 @@ class VersionedTable:
         self._head = commit
 
 
-def _day_of(time: str) -> Column:
-    return F.coalesce(F.col(quoted(time)).cast("date").cast("string"), F.lit(UNDATED))
+def _folder_of(file: str) -> Column:
+    return F.regexp_extract(file, rf"/(data/\w+(?:/{_PARTITION}=[^/]+)?)/[^/]+\z", 1)
 
 
 def _require_columns(commit: Commit, names: Iterable[str]) -> None:
