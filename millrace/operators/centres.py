@@ -1,85 +1,73 @@
-"""Spherical k-means over embeddings, with one set of centres per vector width.
+"""Grouping embeddings into cells around centres, in time that grows in proportion to their number.
 
-Unlike MLlib's k-means, it handles all widths in the same passes and gives the same centres for any partitioning.
+A locality-sensitive hash deals the vectors of each width into shards of bounded size, and every shard is clustered by
+spherical k-means in a task of its own. No centre is broadcast, so nothing limits their number, and the vectors of one
+width have no effect on those of another.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
-from millrace.operators.nearest import by_width, score_blocks, unit_matrix
-from millrace.operators.ordered import top_rows
+from millrace.operators.joins import join_summary
+from millrace.operators.nearest import unit_matrix
 from millrace.session import ship_package
-from millrace.workspace import materialize
 
-# For each width, a matrix with one direction of length 1 per row.
-Centres = dict[int, np.ndarray]
+REFINEMENTS = 3
 
-# The centres are broadcast, so they may have at most this many values in all (16 MB).
-MAX_CENTRE_VALUES = 2_000_000
 
-# Vectors are summed as whole multiples of this step, so that the sums do not depend on the order of the rows.
-_STEP = 2.0**-20
+def with_cells(vectors: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame:
+    """Add a ``cell`` to each of the ``usable_vectors``, and to one row of each cell its ``centre``.
 
-
-def find_centres(vectors: DataFrame, keys: Sequence[str], refinements: int = 2) -> Centres:
-    """Centres for ``usable_vectors``: twice the square root of their number, as far as the budget allows."""
-    ship_package(vectors.sparkSession)
-    centres = _seeds(vectors, keys)
-    for _ in range(refinements):
-        centres = _refined(vectors, centres)
-    return centres
-
-
-def scored_blocks(batches: Iterator[pa.RecordBatch], centres: Centres) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
-    """Blocks of vectors of one width, with their similarities to its centres.
-
-    The similarities are cut to single precision, because their last digits vary with the size of the block.
+    A cell is named ``shard/number``. The same vectors give the same cells under any partitioning.
     """
-    for batch in batches:
-        for width, rows in by_width(pa.table(batch)):
-            if width in centres:
-                for start, scores in score_blocks(unit_matrix(rows), centres[width]):
-                    yield width, rows.slice(start, len(scores)), scores.astype(np.float32)
-
-
-def _seeds(vectors: DataFrame, keys: Sequence[str]) -> Centres:
-    """The vectors whose keys have the least hashes."""
-    counts = materialize(vectors.groupBy("width").count(), "widths")
-    most = MAX_CENTRE_VALUES // (counts.agg(F.sum("width")).first()[0] or 1)
-    if not most:
-        raise ValueError("The embeddings come in too many different lengths to be indexed together.")
-    wanted = counts.withColumn("wanted", F.least(F.ceil(2 * F.sqrt("count")), F.lit(most)))
-    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53)
-    shortlist = drawn.join(F.broadcast(wanted), "width").where("lot < (2 * wanted + 32) / count")
-    chosen = top_rows(shortlist, ["width"], ["lot", *keys], most).where("rank_no <= wanted")
-    seeds = chosen.select("width", "rank_no", "embedding").toArrow().sort_by("rank_no")
-    return {width: unit_matrix(rows) for width, rows in by_width(seeds)}
-
-
-def _refined(vectors: DataFrame, centres: Centres) -> Centres:
-    """Move each centre to the mean direction of the vectors nearest to it. Each task sends one sum per centre."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {width: np.zeros(matrix.shape, dtype=np.int64) for width, matrix in shared.value.items()}
-        for width, rows, scores in scored_blocks(batches, shared.value):
-            np.add.at(sums[width], scores.argmax(axis=1), np.rint(unit_matrix(rows) / _STEP).astype(np.int64))
-        for width, matrix in sums.items():
-            slots = np.flatnonzero(matrix)
-            yield pa.record_batch({"width": np.full_like(slots, width), "slot": slots, "value": matrix.flat[slots]})
-
-    parts = vectors.select("width", "embedding").mapInArrow(partial_sums, "width bigint, slot bigint, value bigint")
-    moved = {width: np.zeros_like(matrix) for width, matrix in centres.items()}
-    for width, totals in by_width(parts.groupBy("width", "slot").agg(F.sum("value").alias("value")).toArrow()):
-        moved[width].flat[totals["slot"].to_numpy()] = totals["value"].to_numpy()
-    return {width: _directions(moved[width], centres[width]) for width in centres}
-
-
-def _directions(sums: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """A centre that attracted nothing, or whose vectors cancel out, stays where it was."""
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.divide(sums, lengths, out=before.copy(), where=lengths > 0)
+    ship_package(vectors.sparkSession)
+    shards_needed = F.ceil(F.count("*") / shard_rows)
+    bits = vectors.groupBy("width").agg(F.ceil(F.log2(shards_needed)).cast("int").alias("_bits"))
+    placed = join_summary(vectors, bits, ["width"]).withColumns({"_region": _region(), "_lot": F.xxhash64(*keys)})
+    splits = placed.groupBy("width", "_region").agg(shards_needed.alias("_shards"))
+    shard = F.concat_ws("-", "width", "_region", F.pmod("_lot", "_shards"))
+    sharded = join_summary(placed, splits, ["width", "_region"]).select(*vectors.columns, "_lot", shard.alias("_shard"))
+    schema = StructType(list(vectors.schema)).add("cell", "string").add("centre", ArrayType(FloatType()))
+    return sharded.groupBy("_shard").applyInArrow(_cluster, schema.toNullable())
+
+
+def shard_of(cell: str) -> Column:
+    """The shard that a cell was formed in."""
+    return F.substring_index(cell, "/", 1)
+
+
+def _region() -> Column:
+    """One bit for each of ``_bits`` pairs of coordinates: which is the greater. Similar vectors tend to agree."""
+
+    def coordinate(bit: Column, side: int) -> Column:
+        return F.col("embedding")[F.pmod(F.hash(bit, F.lit(side)), F.col("width"))]
+
+    signs = F.transform(F.array_repeat(F.lit(0), "_bits"), lambda _, bit: coordinate(bit, 0) > coordinate(bit, 1))
+    return F.aggregate(signs, F.lit(0).cast("bigint"), lambda region, sign: 2 * region + sign.cast("int"))
+
+
+def _cluster(shard: pa.Table) -> pa.Table:
+    """Twice the square root of the shard's size as centres, starting from the vectors with the least lots."""
+    shard = shard.sort_by("_lot")
+    points = unit_matrix(shard)
+    centres = points[: math.ceil(2 * math.sqrt(len(points)))].copy()
+    for _ in range(REFINEMENTS):
+        nearest = (points @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, points)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        # A centre whose vectors cancel out stays where it was.
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    bearers = {row: centres[number] for number, row in zip(*np.unique(nearest, return_index=True))}
+    name = shard["_shard"][0].as_py()
+    return (
+        shard.drop_columns(["_lot", "_shard"])
+        .append_column("cell", pa.array([f"{name}/{number}" for number in nearest]))
+        .append_column("centre", pa.array(map(bearers.get, range(len(shard)))).cast(pa.list_(pa.float32())))
+    )

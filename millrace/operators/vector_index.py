@@ -1,92 +1,97 @@
 """A stored index for approximate nearest-document search.
 
-Documents are filed into cells around k-means centres, and a query is compared only with the documents in the cells
-nearest to it. The share of documents that it sees falls as the collection grows.
+Documents are filed into cells around k-means centres. While the centres of a width are many, they are filed into cells
+in turn, level above level. A query starts among the few at the top and descends through the cells nearest to it, so
+building takes time in proportion to the documents, and a query takes time in proportion to their logarithm.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count as counting
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.centres import Centres, find_centres, scored_blocks
-from millrace.operators.nearest import by_width, nearest_within_cells, unit_matrix, usable_vectors
-from millrace.operators.reports import report_frame
-from millrace.session import ship_package
+from millrace.operators.centres import shard_of, with_cells
+from millrace.operators.nearest import nearest_within_cells, usable_vectors
+from millrace.sources.journal import Journal
 from millrace.workspace import materialize, store
 
-# Given a width and some vectors' similarities to its centres: the indexes of the vectors and centres to pair up.
-CellChoice = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# A level is spread over this many folders, so that a few queries open only a few of them.
+FOLDERS = 1024
+
+_CENTRE_COLUMNS = "child string, embedding array<float>, width int, cell string, folder int"
+
+
+def _folder() -> Column:
+    return F.pmod(F.hash(shard_of("cell")), F.lit(FOLDERS)).alias("folder")
+
+
+def _top_cell() -> Column:
+    return F.format_string("top-%d/0", "width")
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index in a folder: ``centres`` has the cells, and ``vectors`` has the documents sorted by cell."""
+    """An index in a folder. Level 0 holds the documents, and each higher level the centres of the cells below it.
+
+    A new build is written beside the last one and takes over only when it is complete.
+    """
 
     spark: SparkSession
     folder: str
 
-    def build(self, documents: DataFrame, keys: Sequence[str]) -> "VectorIndex":
+    def build(
+        self, documents: DataFrame, keys: Sequence[str], shard_rows: int = 16_384, top_centres: int = 1024
+    ) -> "VectorIndex":
         """Index all documents with a usable ``embedding``. The same documents always give the same index."""
-        vectors = usable_vectors(documents.select(*keys, "embedding"))
-        centres = find_centres(vectors, keys)
-        filed = _with_cells(vectors, centres, lambda width, scores: (np.arange(len(scores)), scores.argmax(axis=1)))
-        stored = store(filed.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{self.folder}/vectors")
-        sizes = stored.groupBy("cell").agg(F.count("*").alias("documents"))
-        store(_cell_frame(self.spark, centres).join(sizes, "cell", "left").fillna(0), f"{self.folder}/centres")
+        if min(shard_rows, top_centres) < 16:
+            raise ValueError("Shards and the top need room for 16 vectors, or the levels would not shrink.")
+        builds = self._builds()
+        build_no, vectors = builds.last_number() + 1, usable_vectors(documents.select(*keys, "embedding"))
+        bottom = filed = self._store(with_cells(vectors, keys, shard_rows), build_no, 0)
+        for level in counting(1):
+            centres = filed.where("centre IS NOT NULL").selectExpr("cell AS child", "centre AS embedding", "width")
+            crowded = centres.groupBy("width").count().where(F.col("count") > top_centres)
+            top = centres.join(crowded, "width", "left_anti").withColumn("cell", _top_cell())
+            if crowded.isEmpty():
+                self._store(top, build_no, level)
+                break
+            lower = with_cells(centres.join(crowded, "width", "left_semi"), ["child"], shard_rows)
+            filed = self._store(lower.unionByName(top, allowMissingColumns=True), build_no, level)
+        builds.write(build_no, {"top_level": level, "keys": keys, "schema": bottom.drop("centre").schema.jsonValue()})
         return self
 
-    def search(self, queries: DataFrame, count: int, effort: float = 2.5) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, probes: int = 16) -> DataFrame:
         """The best ``count`` documents that each query finds, with their true similarities.
 
-        A query visits ``effort`` times the square root of the number of cells, and more until it has seen ``count``
-        documents.
+        On every level a query enters its ``probes`` nearest cells, or ``count`` of them if that is more.
         """
-        cells = dict(by_width(self.spark.read.parquet(f"{self.folder}/centres").toArrow().sort_by("cell")))
-        centres = {width: unit_matrix(rows) for width, rows in cells.items()}
-        sizes = {width: rows["documents"].to_numpy() for width, rows in cells.items()}
-
-        def nearest_cells(width: int, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            order = np.argsort(np.where(sizes[width] > 0, -scores, np.inf), axis=1, kind="stable")
-            seen_before = sizes[width][order].cumsum(axis=1) - sizes[width][order]
-            within_effort = np.arange(scores.shape[1]) < effort * math.sqrt(scores.shape[1])
-            rows, ranks = np.nonzero(within_effort | (seen_before < count))
-            return rows, order[rows, ranks]
-
+        builds = self._builds()
+        build_no = builds.last_number()
+        built = builds.read(build_no)
         asked = usable_vectors(queries.select("query_id", "embedding"))
-        visits = materialize(_with_cells(asked, centres, nearest_cells), "visits")
-        needed = ", ".join(str(cell) for (cell,) in visits.select("cell").distinct().collect())
-        vectors = self.spark.read.parquet(f"{self.folder}/vectors").where(f"cell IN ({needed or 'NULL'})")
-        keys = [name for name in vectors.columns if name not in ("embedding", "width", "cell")]
-        return nearest_within_cells(visits, vectors, keys, count)
-
-
-def _cell_number(width: int, centre: int | np.ndarray) -> int | np.ndarray:
-    return (width << 32) + centre
-
-
-def _cell_frame(spark: SparkSession, centres: Centres) -> DataFrame:
-    cells = [
-        (_cell_number(width, place), width, direction)
-        for width, matrix in centres.items()
-        for place, direction in enumerate(matrix)
-    ]
-    return report_frame(spark, cells, "cell bigint, width int, embedding array<double>")
-
-
-def _with_cells(vectors: DataFrame, centres: Centres, choose: CellChoice) -> DataFrame:
-    """One row per vector and chosen ``cell``."""
-    ship_package(vectors.sparkSession)
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for width, rows, scores in scored_blocks(batches, shared.value):
-            row_indexes, places = choose(width, scores)
-            yield from rows.take(row_indexes).append_column("cell", pa.array(_cell_number(width, places))).to_batches()
-
-    return vectors.mapInArrow(assign, StructType(list(vectors.schema)).add("cell", "long"))
+        visits = at_top = asked.withColumn("cell", _top_cell())
+        for level in range(built["top_level"], 0, -1):
+            centres = self._visited(visits, build_no, level, _CENTRE_COLUMNS)
+            chosen = nearest_within_cells(visits, centres, ["child"], max(probes, count))
+            below = asked.join(chosen.selectExpr("query_id", "child AS cell"), "query_id")
+            visits = materialize(below.unionByName(at_top) if level > 1 else below, "visits")
+        documents = self._visited(visits, build_no, 0, StructType.fromJson(built["schema"]))
+        return nearest_within_cells(visits, documents, built["keys"], count)
+
+    def _builds(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/builds")
+
+    def _level_folder(self, build_no: int, level: int) -> str:
+        return f"{self.folder}/build_{build_no}/level_{level}"
+
+    def _store(self, rows: DataFrame, build_no: int, level: int) -> DataFrame:
+        arranged = rows.select("*", _folder()).hint("rebalance", "folder").sortWithinPartitions("folder", "cell")
+        return store(arranged, self._level_folder(build_no, level), partition_by=["folder"])
+
+    def _visited(self, visits: DataFrame, build_no: int, level: int, schema: StructType | str) -> DataFrame:
+        folders = [folder for (folder,) in visits.select(_folder()).distinct().collect()]
+        stored = self.spark.read.schema(schema).parquet(self._level_folder(build_no, level))
+        return stored.where(F.col("folder").isin(folders)).drop("folder")

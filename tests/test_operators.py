@@ -154,4 +154,21 @@ def test_the_index_is_repeatable_reusable_and_nearly_exact(spark, vectors, tmp_p
     assert np.mean([similarity >= expected[query_id, rank][1] - 1e-6 for query_id, rank, _, similarity in found]) > 0.9
     rebuilt = VectorIndex(spark, str(tmp_path / "b")).build(documents.repartition(5), ["key"])
     assert bag(rebuilt.search(queries, 5)) == bag(found)
-    assert rebuilt.search(queries, 5, effort=0).count() == len(expected)
+    assert rebuilt.search(queries, 5, probes=0).count() == len(expected)
+
+
+def test_a_deep_index_is_nearly_exact_and_one_long_vector_changes_nothing(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(40, 12))
+    points = (centres[draw.integers(40, size=3030)] + draw.normal(scale=0.3, size=(3030, 12))).tolist()
+    vectors = list(enumerate(points[:30])), [(f"doc{n}", vector) for n, vector in enumerate(points[30:])]
+    with_stray = [*vectors[0], (99, [1.0] * 300_000)], [*vectors[1], ("stray", [1.0] * 300_000)]
+    results = []
+    for name, (queries, documents) in (("plain", as_frames(spark, vectors)), ("stray", as_frames(spark, with_stray))):
+        index = VectorIndex(spark, str(tmp_path / name)).build(documents, ["key"], shard_rows=400, top_centres=60)
+        results.append(sorted(records(index.search(queries, 5))))
+    assert (tmp_path / "plain/build_1/level_2").exists()
+    assert results[1] == [*results[0], (99, 1, "stray", pytest.approx(1))]
+    expected = cosine_ranking(*vectors, 5)
+    assert len(results[0]) == len(expected)
+    assert np.mean([similarity >= expected[query, rank][1] - 1e-6 for query, rank, _, similarity in results[0]]) > 0.9
