@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.jobs.flows import convert
 from millrace.jobs.flows.generate import write_flow_csv
 from millrace.jobs.markets import closes
-from millrace.jobs.objects import buckets
+from millrace.jobs.objects import buckets, sync
 from millrace.sources import archives
+from millrace.sources.connections import Connection
+from millrace.sources.s3 import S3Service
 from millrace.sources.transfer import transfer as transfer_data_set
 from millrace.streaming.batches import EVERY_30_SECONDS, UNTIL_DRAINED
 
@@ -74,6 +76,26 @@ def upload_tree(spark: SparkSession, source: str, target: str, prefix: str = "")
     return buckets.upload_tree(spark, source, target, prefix)
 
 
+def sync_stores(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    source_endpoint: str | None = None,
+    target_endpoint: str | None = None,
+) -> DataFrame:
+    """Copy the objects that one store lacks, or holds with other bytes, from another.
+
+    A store is a folder or, with an endpoint, an s3:// path. The executors find its keys in SOURCE_ACCESS_KEY_ID and
+    SOURCE_SECRET_ACCESS_KEY, or likewise for TARGET.
+    """
+
+    def connection(name: str, location: str, endpoint: str | None) -> Connection:
+        return Connection(name, "store", location, service=S3Service(endpoint, name.upper()) if endpoint else None)
+
+    ends = connection("source", source, source_endpoint), connection("target", target, target_endpoint)
+    return sync.sync_stores(spark, *ends)
+
+
 COMMANDS = (
     generate_flows,
     convert_flows,
@@ -86,4 +108,5 @@ COMMANDS = (
     list_objects,
     read_objects,
     upload_tree,
+    sync_stores,
 )

@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_text import utf8_text
 from millrace.operators.joins import join_summary
-from millrace.sources import objects, paths
+from millrace.sources import objects
+from millrace.sources.stores import Location, locate, require_apart
 
 
-def _bucket_and_key() -> list[Column]:
-    """A file directly below the root belongs to no bucket and gets an empty bucket name."""
+def bucket_and_key() -> list[Column]:
+    """A ``key`` cut in two. A file directly below the root belongs to no bucket and gets an empty bucket name."""
     bucket, key = (F.regexp_extract("key", r"(?s)\A(?:([^/]*)/)?(.*)", group) for group in (1, 2))
     return [bucket.alias("bucket_name"), key.alias("object_key")]
 
 
-def inventory(spark: SparkSession, root: str) -> DataFrame:
+def inventory(spark: SparkSession, root: str | Location) -> DataFrame:
     """The key and size of every object below ``root``, with the number and total size of the objects in its bucket."""
-    listed = objects.list_objects(spark, root).where("size_bytes IS NOT NULL").select(*_bucket_and_key(), "size_bytes")
+    listed = objects.list_objects(spark, root).where("size_bytes IS NOT NULL").select(*bucket_and_key(), "size_bytes")
     totals = listed.groupBy("bucket_name").agg(
         F.count("*").alias("bucket_objects"), F.sum("size_bytes").alias("bucket_bytes")
     )
     return join_summary(listed, totals, ["bucket_name"])
 
 
-def read_texts(spark: SparkSession, root: str) -> DataFrame:
+def read_texts(spark: SparkSession, root: str | Location) -> DataFrame:
     """Every object's whole ``content``, unchanged. ``status`` is ``ok``, ``not_utf8`` or ``unreadable``."""
     decoded = objects.read_objects(spark, root).withColumn("content", utf8_text("body"))
     status = F.when(F.isnotnull("content"), "ok").when(F.isnull("error"), "not_utf8").otherwise("unreadable")
     length = F.length("content").cast("bigint")
-    return decoded.select(*_bucket_and_key(), status.alias("status"), "content", length.alias("char_count"))
+    return decoded.select(*bucket_and_key(), status.alias("status"), "content", length.alias("char_count"))
 
 
 def key_under(prefix: str, relative_path: Column) -> Column:
@@ -37,12 +38,12 @@ def key_under(prefix: str, relative_path: Column) -> Column:
     return F.concat(F.lit(f"{prefix}/"), relative_path) if prefix else relative_path
 
 
-def upload_tree(spark: SparkSession, source: str, target: str, prefix: str = "") -> DataFrame:
+def upload_tree(spark: SparkSession, source: str | Location, target: str | Location, prefix: str = "") -> DataFrame:
     """Copy all files below ``source`` into ``target`` under a prefix, keeping their relative paths; report on each.
 
     A file that fails is reported with its ``error`` and stops no other. A second run overwrites the first one's files.
     """
-    paths.require_apart(spark, source, f"{target.rstrip('/')}/{prefix.strip('/')}")
+    require_apart(locate(spark, source), locate(spark, target), prefix)
     files = objects.list_objects(spark, source).withColumn("target_key", key_under(prefix, F.col("key")))
     return objects.copy_objects(files, source, target).select(
         F.col("key").alias("source_path"),

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from millrace.functions.text import is_blank
 from millrace.operators.joins import join_summary
 from millrace.operators.tasks import map_records
-from millrace.sources import paths
 from millrace.sources.objects import copy_objects, list_objects, spread
-from millrace.sources.stores import Store
+from millrace.sources.stores import Location, locate
 from millrace.workspace import materialize
 
 # Spark reads some thousands of staged blocks at a time, so they have to be small.
@@ -61,7 +60,7 @@ def read_archived_csv(spark: SparkSession, folder: str) -> ArchivedLines:
     Damage may only show at an archive's end, so the text is staged in blocks, and all blocks of a broken archive are
     then left out.
     """
-    unpack = partial(_unpack, paths.qualify(spark, folder))
+    unpack = partial(_unpack, locate(spark, folder))
     schema = "archive_path string, text string, error string"
     blocks = materialize(map_records(spread(find_archives(spark, folder)), unpack, schema), "unpacked")
     broken = blocks.where("error IS NOT NULL").select("archive_path", "error")
@@ -70,8 +69,8 @@ def read_archived_csv(spark: SparkSession, folder: str) -> ArchivedLines:
     return ArchivedLines(sound.select("archive_path", line.alias("line")).where(~is_blank("line")), broken)
 
 
-def _unpack(root: str, archives: Iterator[dict]) -> Iterator[tuple]:
-    store = Store(root)
+def _unpack(location: Location, archives: Iterator[dict]) -> Iterator[tuple]:
+    store = location.open()
     for archive in archives:
         header = None
         try:

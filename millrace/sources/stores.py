@@ -3,30 +3,71 @@
 import hashlib
 import os
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import pairwise
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from millrace.sources import paths, s3
 
 CHUNK_BYTES = 4 << 20
 
-# Unfinished files are kept here, below the root, until they are complete.
+# Unfinished files are kept here, below the root or in their bucket, until they are complete.
 DRAFT_FOLDER = "_drafts"
 
-# Hadoop's names for stores that Arrow knows under another scheme.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 class Entry(NamedTuple):
-    """A file or folder. A file whose size cannot be read, such as a broken link, has no size."""
+    """A file or folder. A file whose size cannot be read, such as a broken link, has no size.
+
+    A folder may stand for a range of its keys only: those after ``after``, up to and including ``until``.
+    """
 
     key: str
     is_folder: bool
     size_bytes: int | None = None
     modified_micros: int | None = None
+    after: str | None = None
+    until: str | None = None
+
+
+class Location(NamedTuple):
+    """A qualified path and, if it lies in an S3-compatible store, that store. Small, and free of secrets."""
+
+    root: str
+    service: s3.S3Service | None = None
+
+    def open(self) -> "Store":
+        """Access to the files, for use in a task."""
+        return BucketStore(self.root, self.service) if self.service else Store(self.root)
+
+
+def locate(spark: SparkSession, place: "str | Location") -> Location:
+    """Where a path leads. An S3 path goes to the endpoint that the session's ``fs.s3a`` settings give its bucket."""
+    if isinstance(place, Location):
+        return place
+    if place.partition("://")[0] in s3.SCHEMES:
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+        def setting(name: str) -> str | None:
+            return settings.get(f"fs.s3a.bucket.{urlsplit(place).netloc}.{name}") or settings.get(f"fs.s3a.{name}")
+
+        if endpoint := setting("endpoint"):
+            address = endpoint if "://" in endpoint else f"https://{endpoint}"
+            return Location(place, s3.S3Service(address, region=setting("endpoint.region") or s3.S3Service.region))
+    return Location(paths.qualify(spark, place))
+
+
+def require_apart(source: Location, target: Location, prefix: str = "") -> None:
+    """Refuse to write under a prefix of ``target`` that overlaps ``source``."""
+    endpoints = {place.service and place.service.endpoint for place in (source, target)}
+    if len(endpoints) == 1 and paths.overlap(source.root, posixpath.join(target.root, prefix.strip("/"))):
+        raise ValueError(f"The output {target.root} overlaps the input {source.root}.")
 
 
 class Store:
@@ -34,11 +75,12 @@ class Store:
 
     def __init__(self, root: str):
         scheme, _, rest = root.partition(":")
+        self.files, self.root = self._connect(scheme, rest)
+
+    def _connect(self, scheme: str, rest: str) -> tuple[fs.FileSystem, str]:
         if scheme == "file":
-            self.files, self.root = fs.LocalFileSystem(), "/" + rest.strip("/")
-        else:
-            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-            self.files, self.root = fs.FileSystem.from_uri(uri)
+            return fs.LocalFileSystem(), "/" + rest.strip("/")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme in s3.SCHEMES else scheme}:{quote(rest, safe='/:@')}")
 
     def path(self, key: str) -> str:
         """Where a key lies in the underlying file system."""
@@ -46,14 +88,27 @@ class Store:
             raise PermissionError(f"The key {key!r} points outside the store.")
         return posixpath.join(self.root, key)
 
-    def children(self, folder: str) -> Iterator[Entry]:
-        """Everything directly inside a folder, hidden and empty files included."""
+    def children(self, folder: Entry, enough: int) -> Iterator[Entry]:
+        """Entries that together stand for all of a folder, hidden and empty files included.
+
+        A store that can list by key range stops after ``enough`` files, and gives the rest as ranges.
+        """
         if isinstance(self.files, fs.LocalFileSystem):
-            yield from self._mounted_children(folder)
+            yield from self._mounted_children(folder.key)
             return
-        for info in self.files.get_file_info(fs.FileSelector(self.path(folder))):
+        for info in self.files.get_file_info(fs.FileSelector(self.path(folder.key))):
             modified = info.mtime_ns and info.mtime_ns // 1000
-            yield Entry(posixpath.join(folder, info.base_name), not info.is_file, info.size, modified)
+            yield Entry(posixpath.join(folder.key, info.base_name), not info.is_file, info.size, modified)
+
+    def walk(self, folder: str) -> Iterator[Entry]:
+        """All files below a folder that is small enough for one task."""
+        waiting = [Entry(folder, True)]
+        while waiting:
+            for entry in self.children(waiting.pop(), sys.maxsize):
+                if entry.is_folder:
+                    waiting.append(entry)
+                else:
+                    yield entry
 
     def _mounted_children(self, folder: str) -> Iterator[Entry]:
         """Streams the folder instead of loading it, and does not follow links to folders, which could loop."""
@@ -78,19 +133,26 @@ class Store:
 
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
         """Store a file under ``key`` once it is complete, so a failed or repeated task leaves no partial file there."""
-        target, draft = self.path(key), self.path(f"{DRAFT_FOLDER}/{uuid.uuid4().hex}")
-        self.files.create_dir(posixpath.dirname(draft))
+        target = self.path(key)
+        draft = f"{self._draft_folder(target)}/{uuid.uuid4().hex}"
+        self._make_parent(draft)
         try:
             with self.files.open_output_stream(draft, compression=None) as stream:
                 for chunk in chunks:
                     stream.write(chunk)
-            self.files.create_dir(posixpath.dirname(target))
+            self._make_parent(target)
             self.files.move(draft, target)
         except BaseException:
             with suppress(OSError):
                 self.files.delete_file(draft)
             raise
 
+    def _draft_folder(self, target: str) -> str:
+        return self.path(DRAFT_FOLDER)
+
+    def _make_parent(self, path: str) -> None:
+        self.files.create_dir(posixpath.dirname(path))
+
     def measure(self, key: str) -> tuple[int, str]:
         """The size and SHA-256 of a file as it is stored."""
         size, digest = 0, hashlib.sha256()
@@ -98,3 +160,44 @@ class Store:
             size += len(chunk)
             digest.update(chunk)
         return size, digest.hexdigest()
+
+
+class BucketStore(Store):
+    """A prefix, a bucket or, with the root ``s3://``, all buckets of an S3-compatible store."""
+
+    def __init__(self, root: str, service: s3.S3Service):
+        self.service, self._known_buckets = service, set()
+        super().__init__(root)
+
+    def _connect(self, scheme: str, rest: str) -> tuple[fs.FileSystem, str]:
+        return self.service.file_system(), rest.strip("/")
+
+    def children(self, folder: Entry, enough: int) -> Iterator[Entry]:
+        bucket, _, prefix = f"{self.path(folder.key).rstrip('/')}/".partition("/")
+        if not bucket:
+            yield from super().children(folder, enough)
+            return
+        first, alphabet = None, set()
+        for seen, found in enumerate(self.service.objects(bucket, prefix, prefix + (folder.after or "")), start=1):
+            name = found.key.removeprefix(prefix)
+            if folder.until is not None and name > folder.until:
+                return
+            # An empty object whose key ends in a slash only marks a folder.
+            if found.size_bytes or not name.endswith("/"):
+                yield Entry(posixpath.join(folder.key, "") + name, False, found.size_bytes, found.modified_micros)
+            first = first or name
+            alphabet.update(name[len(os.path.commonprefix([first, name])) :])
+            if seen >= enough:
+                cuts = [name, *s3.range_cuts(first, name, folder.until, alphabet), folder.until]
+                yield from (folder._replace(after=after, until=until) for after, until in pairwise(cuts))
+                return
+
+    def _draft_folder(self, target: str) -> str:
+        return f"{self.root or target.partition('/')[0]}/{DRAFT_FOLDER}"
+
+    def _make_parent(self, path: str) -> None:
+        """Only the bucket has to exist."""
+        if (bucket := path.partition("/")[0]) not in self._known_buckets:
+            if self.files.get_file_info(bucket).type == fs.FileType.NotFound:
+                self.files.create_dir(bucket)
+            self._known_buckets.add(bucket)
