@@ -1,6 +1,6 @@
 """Converting flow files to Snappy Parquet. No conversion shuffles the records."""
 
-import re
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,15 +17,15 @@ from millrace.jobs.flows.layout import COLUMNS, NAMES, typed
 from millrace.operators.tasks import map_records
 from millrace.sources import archives, delimited, objects, paths
 from millrace.sources.lines import with_cells
-from millrace.sources.stores import Store
+from millrace.sources.stores import Location, locate
 from millrace.streaming.batches import EVERY_30_SECONDS, trigger_for
 from millrace.workspace import materialize, store
 
 # The names that Spark's readers take for bookkeeping and skip, such as _SUCCESS and .crc files.
 _HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))|\._COPYING_\z"
 
-# The characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+# An output is named by this many hexadecimal digits of its file's hash, since a path may be too long for a name.
+_NAME_DIGITS = 32
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
@@ -41,10 +41,11 @@ def convert_each_file(spark: SparkSession, input_folder: str, output_folder: str
     one table with a ``file_path`` column.
     """
     paths.require_apart(spark, input_folder, output_folder)
-    cells = delimited.read_cells(spark, input_folder, NAMES)
-    records = typed(cells, _path_below(paths.qualify(spark, input_folder)).alias("file_path"))
+    file_path = _path_below(paths.qualify(spark, input_folder)).alias("file_path")
+    records = typed(delimited.read_cells(spark, input_folder, NAMES, file_path), "file_path")
+    named = records.withColumn("output", F.concat(F.lit("f"), F.substring(F.sha2("file_path", 256), 1, _NAME_DIGITS)))
     measured = (
-        store(records, output_folder, partition_by=["file_path"])
+        store(named, output_folder, partition_by=["output"])
         .groupBy("file_path")
         .agg(
             F.count("*").alias("row_count"),
@@ -54,13 +55,13 @@ def convert_each_file(spark: SparkSession, input_folder: str, output_folder: str
     )
     files = objects.list_objects(spark, input_folder).where(~F.col("key").rlike(_HIDDEN)).selectExpr("key AS file_path")
     report = files.join(measured, "file_path", "left").fillna(0, ["row_count", "data_bytes"])
-    complete = partial(_add_empty_outputs, paths.qualify(spark, output_folder), _empty_parquet_file())
+    complete = partial(_add_empty_outputs, locate(spark, output_folder), _empty_parquet_file())
     return materialize(map_records(report, complete, report.schema.toNullable().toDDL()), "conversion_report")
 
 
 def output_name(file_path: str) -> str:
     """The subfolder in which ``convert_each_file`` puts the records of the file at this relative path."""
-    return "file_path=" + _ESCAPED_IN_FOLDER_NAMES.sub(lambda char: f"%{ord(char[0]):02X}", file_path)
+    return f"output=f{hashlib.sha256(file_path.encode()).hexdigest()[:_NAME_DIGITS]}"
 
 
 def _path_below(root: str) -> Column:
@@ -72,13 +73,14 @@ def _path_below(root: str) -> Column:
 
 def _empty_parquet_file() -> bytes:
     content = pa.BufferOutputStream()
-    pq.write_table(to_arrow_schema(StructType.fromDDL(COLUMNS)).empty_table(), content, compression="snappy")
+    schema = to_arrow_schema(StructType.fromDDL(f"file_path string, {COLUMNS}"))
+    pq.write_table(schema.empty_table(), content, compression="snappy")
     return content.getvalue().to_pybytes()
 
 
-def _add_empty_outputs(root: str, empty_file: bytes, reports: Iterator[dict]) -> Iterator[tuple]:
+def _add_empty_outputs(location: Location, empty_file: bytes, reports: Iterator[dict]) -> Iterator[tuple]:
     """Spark writes no folder for a file without records, but its output should be readable like the others."""
-    outputs = Store(root)
+    outputs = location.open()
     for report in reports:
         if not report["row_count"]:
             outputs.write(f"{output_name(report['file_path'])}/empty.snappy.parquet", [empty_file])

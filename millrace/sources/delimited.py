@@ -1,6 +1,6 @@
 """CSV files: reading by position, finding names and types, and exports that read back intact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,8 @@ _EXPORT = DIALECT | {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_ONLY_CONTROL_CHARACTERS = r"\A[ \t]*+[\x00-\x20]++\z"
+
 # The types that inference chooses from, narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
@@ -39,23 +41,34 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_cells(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, names: Sequence[str], *extra: Column) -> DataFrame:
     """The CSV files at or below ``path`` as text cells, bound to ``names`` by position.
 
     Each file's header and blank lines are skipped. Empty and missing cells are null and extra cells are dropped.
-    A record is one line, so large files are split among tasks.
+    A record is one line, so large files are split among tasks. ``extra`` columns may use a file's ``_metadata``.
     """
-    return spark.read.options(**_ONE_RECORD_PER_LINE).schema(text_schema(names)).csv(path)
+    return _cells(lambda schema: spark.read.schema(schema), path, names, extra)
 
 
 def stream_cells(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Like ``read_cells``, as a stream of the files that land in ``folder``."""
-    return file_stream(spark, text_schema(names)).options(**_ONE_RECORD_PER_LINE).csv(folder)
+    return _cells(lambda schema: file_stream(spark, schema), folder, names, ())
+
+
+def _cells(reader_for: Callable, path: str, names: Sequence[str], extra: Sequence[Column]) -> DataFrame:
+    """Spark's CSV reader takes a line of only control characters for blank, so a plain text scan adds those.
+
+    Such a line has no comma: it is its own first cell. It never counts as a file's header.
+    """
+    parsed = reader_for(text_schema(names)).options(**_ONE_RECORD_PER_LINE).csv(path).select("*", *extra)
+    lines, line = reader_for(text_schema(["line"])).text(path, recursiveFileLookup=True), F.col("line")
+    skipped = lines.where((line < "!") & line.rlike(_ONLY_CONTROL_CHARACTERS)).select(line.alias(names[0]), *extra)
+    return parsed.unionByName(skipped, allowMissingColumns=True)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of the first file, by path, that has one."""
-    for file in sorted(unquote(uri) for uri in read_cells(spark, path, ["first"]).inputFiles()):
+    for file in sorted({unquote(uri) for uri in read_cells(spark, path, ["first"]).inputFiles()}):
         literal_path = "".join(f"\\{char}" if char in "\\[]{}*?" else char for char in file)
         if names := spark.read.options(**_ONE_RECORD_PER_LINE).csv(literal_path).columns:
             return names

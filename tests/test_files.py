@@ -19,10 +19,10 @@ from millrace.jobs.objects import buckets
 from millrace.jobs.telemetry.readings import load_typed
 from millrace.sources import archives, delimited, folders
 from millrace.sources.objects import list_objects
-from millrace.sources.stores import Store
+from millrace.sources.stores import Entry, Store
 from millrace.sources.transfer import transfer
 from millrace.streaming.batches import UNTIL_DRAINED
-from tests.helpers import bag, frame, read_files, records, write_files
+from tests.helpers import bag, frame, plan_of, read_files, records, write_files
 from tests.samples import FLOW_HEADER, flow_file, flow_line, lz4
 
 AWKWARD_TREE = {
@@ -62,6 +62,17 @@ def test_flow_cells_bind_by_position(spark, tmp_path):
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"SNAPPY"}
 
 
+def test_a_line_of_only_control_characters_is_a_record(spark, tmp_path):
+    lines = ["\x00\x00", "\x0c", " \x1a\t", "x"]
+    source = write_files(tmp_path / "in", {"a.csv": "\n".join([FLOW_HEADER, " \t", *lines])})
+    assert "Exchange" not in plan_of(delimited.read_cells(spark, source, NAMES))
+    convert.csv_to_parquet(spark, source, str(tmp_path / "batch"))
+    streamed, checkpoint = str(tmp_path / "streamed"), str(tmp_path / "checkpoint")
+    convert.start_ingest(spark, source, streamed, checkpoint, UNTIL_DRAINED).awaitTermination()
+    for output in (str(tmp_path / "batch"), streamed):
+        assert bag(convert.read_converted(spark, output)) == bag([(line, *[None] * 26) for line in lines])
+
+
 def test_an_output_may_not_overlap_the_input(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.csv": flow_file(1)})
     for target in (source, str(tmp_path), f"{source}/out", f"file://{source}/"):
@@ -72,6 +83,7 @@ def test_an_output_may_not_overlap_the_input(spark, tmp_path):
 
 def test_each_file_gets_its_own_output(spark, tmp_path):
     sizes = {"p1/a.csv": 2, "p2/a.csv": 3, "über 100%+/day=1/[b].csv": 1, "p2/none=%.csv": 0, "007": 1}
+    sizes |= {"/".join(["a rather long folder name"] * 12) + "/a.csv": 2, "通信記録/東京都千代田区の中継局/二〇二五年三月の流量.csv": 1}
     source = write_files(
         tmp_path / "in put", {name: flow_file(size) for name, size in sizes.items()} | {"_SUCCESS": ""}
     )
@@ -80,7 +92,7 @@ def test_each_file_gets_its_own_output(spark, tmp_path):
     assert bag(report) == bag([(name, size, size, 1 if size else None) for name, size in sizes.items()])
     for name, size in sizes.items():
         output = pq.read_table(tmp_path / "out" / convert.output_name(name), partitioning=None)
-        assert (output.num_rows, tuple(output.column_names)) == (size, NAMES)
+        assert (output.num_rows, tuple(output.column_names)) == (size, ("file_path", *NAMES))
 
 
 def test_a_restarted_file_stream_takes_only_new_files(spark, tmp_path):
@@ -203,7 +215,8 @@ def test_a_store_that_is_not_mounted_lists_the_same(tmp_path):
     mounted, remote = (Store(f"file:{write_files(tmp_path, AWKWARD_TREE)}") for _ in range(2))
     remote.files, remote.root = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem()), tmp_path.name
     for folder in ("", "a", "b/メモ"):
-        assert {entry[:3] for entry in remote.children(folder)} == {entry[:3] for entry in mounted.children(folder)}
+        listings = ({entry[:3] for entry in store.children(Entry(folder, True), 10)} for store in (remote, mounted))
+        assert next(listings) == next(listings)
 
 
 def test_keys_cannot_leave_the_store(tmp_path):
