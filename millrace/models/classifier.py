@@ -58,16 +58,21 @@ def phrase_terms(text: Column | str) -> Column:
 def naive_bayes(examples: DataFrame, buckets: int) -> Model:
     """Learns in a single pass and gives the very same model for any partitioning, but is too sure of itself."""
     # Most buckets stay empty, so the usual add-one smoothing would drown out the smaller classes.
-    return NaiveBayes(smoothing=0.1, **_MODEL_COLUMNS).fit(_with_features(examples, F.col("terms"), buckets))
+    learner = NaiveBayes(smoothing=0.1, **_MODEL_COLUMNS)
+    return learner.fit(_one_task_per_core(_with_features(examples, F.col("terms"), buckets)))
 
 
 def logistic_regression(examples: DataFrame, buckets: int) -> Model:
     """Takes several passes, but weighs terms against each other and gives probabilities that can be trusted."""
-    different = _with_features(examples.groupBy("terms", "label").count(), F.col("terms"), buckets)
-    counted = materialize(different.select("_features", "label", "count"), "examples")
+    features = materialize(_with_features(examples, F.col("terms"), buckets).select("_features", "label"), "examples")
     # Terms are 0 or 1 already. Standardising them would let the rarest ones escape the penalty.
     learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4, **_MODEL_COLUMNS)
-    return learner.setFamily("multinomial").setWeightCol("count").fit(counted)
+    return learner.setFamily("multinomial").fit(_one_task_per_core(features))
+
+
+def _one_task_per_core(features: DataFrame) -> DataFrame:
+    """In every pass, each task sends sums of the model's size."""
+    return features.coalesce(features.sparkSession.sparkContext.defaultParallelism)
 
 
 def _with_features(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
@@ -98,9 +103,7 @@ class Classifier:
         examples = rows.where(F.col(label).isin(*labels)).select(terms.alias("terms"), position.alias("label"))
         # One example without terms for every label keeps the labels in place where some, or all, never occur.
         placeholders = spark.range(len(labels), numPartitions=1).selectExpr("array() AS terms", "id AS label")
-        # Every task sends sums of the model's size, so there should be no more tasks than cores.
-        training = examples.coalesce(spark.sparkContext.defaultParallelism).unionByName(placeholders)
-        return cls(tuple(labels), learner(training, buckets))
+        return cls(tuple(labels), learner(examples.unionByName(placeholders), buckets))
 
     def classify(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
         """Add the likeliest label as ``name`` and its probability as ``confidence``. Works on streams too."""
@@ -112,12 +115,11 @@ class Classifier:
 
     def weigher(self, label: Column) -> Callable[[Column], Column]:
         """For a logistic regression: what one term, which must be a 32-bit hash, adds to the score of ``label``."""
-        by_bucket = enumerate(self.model.coefficientMatrix.toArray().T.tolist())
-        learned = {bucket: weights for bucket, weights in by_bucket if any(weights)}
-        table = F.from_json(F.lit(json.dumps(learned)), "map<string, array<double>>").cast("map<int, array<double>>")
+        by_label = json.dumps(self.model.coefficientMatrix.toArray().tolist())
+        table = F.from_json(F.lit(by_label), "array<array<double>>")
         place = F.array_position(F.lit(list(self.labels)), label).cast("int") - 1
         # For an integer, HashingTF and the SQL function compute the same hash.
-        return lambda term: F.zeroifnull(table[F.pmod(F.hash(term), self.model.numFeatures)][place])
+        return lambda term: F.zeroifnull(table[place][F.pmod(F.hash(term), self.model.numFeatures)])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier in a new folder."""

@@ -3,9 +3,10 @@
 The executors need the packages ``onnxruntime`` and ``tokenizers``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ class PretrainedClassifier:
     folder: str
     labels: tuple[str, ...] = ("NEGATIVE", "POSITIVE")
     window_tokens: int = 512
+    batch_size: int = 32
 
     def classify(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``label`` and ``confidence``, or the ``error`` that a text caused. A null text gets none of them."""
@@ -40,19 +42,22 @@ class PretrainedClassifier:
         def outcome(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             model = _load(folder, self.window_tokens)
             for texts in batches:
-                outcomes = [self._outcome(model, text) for text in texts]
+                scored = iter(self._outcomes(model, texts.dropna().tolist()))
+                outcomes = [(None, None, None) if missing else next(scored) for missing in texts.isna()]
                 yield pd.DataFrame(outcomes, columns=["label", "confidence", "error"])
 
         return rows.withColumn("_outcome", outcome(text)).select(*rows.columns, "_outcome.*")
 
-    def _outcome(self, model: "_LoadedModel", text: str | None) -> tuple:
-        if text is None:
-            return None, None, None
+    def _outcomes(self, model: "_LoadedModel", texts: list[str]) -> list[tuple]:
+        """Where the model fails, the texts are halved until the one at fault stands alone."""
         try:
-            chances = model.chances(text)
+            chances = model.chances(texts, len(self.labels), self.batch_size)
         except Exception as error:
-            return None, None, f"{type(error).__name__}: {error}"
-        return self.labels[chances.argmax()], float(chances.max()), None
+            if len(texts) <= 1:
+                return [(None, None, f"{type(error).__name__}: {error}")]
+            middle = len(texts) // 2
+            return self._outcomes(model, texts[:middle]) + self._outcomes(model, texts[middle:])
+        return [(self.labels[row.argmax()], float(row.max()), None) for row in chances]
 
 
 class _LoadedModel:
@@ -70,19 +75,29 @@ class _LoadedModel:
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(b"".join(store.read("model.onnx")), options)
 
-    def chances(self, text: str) -> np.ndarray:
-        tokens = self._tokenizer.encode(text, add_special_tokens=False)
+    def chances(self, texts: list[str], labels: int, batch_size: int) -> np.ndarray:
+        """One row of probabilities per text. Windows of equal length run together, so none needs padding."""
+        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        windows = [(len(window), row, window) for row, tokens in enumerate(encoded) for window in self._windows(tokens)]
+        sums = np.zeros((len(texts), labels))
+        for length, alike in groupby(sorted(windows, key=lambda entry: entry[0]), key=lambda entry: entry[0]):
+            _, rows, same_length = zip(*alike)
+            for start in range(0, len(rows), batch_size):
+                batch = slice(start, start + batch_size)
+                np.add.at(sums, list(rows[batch]), length * self._window_chances(same_length[batch]))
+        return sums / sums.sum(axis=1, keepdims=True)
+
+    def _windows(self, tokens) -> list:
         # The tokens beyond the first window are kept, as further windows, in ``overflowing``.
         tokens.truncate(self._text_tokens)
         first = self._tokenizer.post_process(tokens)
-        windows = [first, *first.overflowing]
-        return np.average([self._window_chances(window) for window in windows], axis=0, weights=list(map(len, windows)))
+        return [first, *first.overflowing]
 
-    def _window_chances(self, window) -> np.ndarray:
+    def _window_chances(self, windows: Sequence) -> np.ndarray:
         names = (given.name for given in self._session.get_inputs())
-        feed = {name: np.array([getattr(window, _INPUTS[name])], dtype=np.int64) for name in names}
-        logits = self._session.run(None, feed)[0][0]
-        return np.exp(logits - np.logaddexp.reduce(logits))
+        feed = {name: np.array([getattr(window, _INPUTS[name]) for window in windows], np.int64) for name in names}
+        logits = self._session.run(None, feed)[0]
+        return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
 
 
 @cache

@@ -19,11 +19,15 @@ AUDIT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Action:
-    """Something to do with a table. ``apply`` either changes the table or returns rows from it."""
+    """Something to do with a table. ``apply`` either changes the table or returns rows from it.
+
+    An action that changes only the schema names the ``columns`` that it adds, removes or renames.
+    """
 
     name: str
     detail: str
     apply: Callable[[Table], DataFrame | None]
+    columns: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,13 @@ def replace_with(rows: DataFrame) -> Action:
 
 def add_column(name: str, data_type: str) -> Action:
     """Add a trailing column."""
-    return Action("add_column", f"{name} {data_type}", lambda table: table.add_column(name, data_type))
+    return Action("add_column", f"{name} {data_type}", lambda table: table.add_column(name, data_type), (name,))
 
 
 def rename_column(name: str, new_name: str) -> Action:
     """Rename a column."""
-    return Action("rename_column", f"{name} to {new_name}", lambda table: table.rename_column(name, new_name))
+    names = name, new_name
+    return Action("rename_column", " to ".join(names), lambda table: table.rename_column(*names), names)
 
 
 def update(assignments: Mapping[str, str], where: str) -> Action:
@@ -85,7 +90,9 @@ def run_audited(table: Table, steps: Sequence[Step], audit_folder: str, flag: tu
         for number, step in enumerate(steps, start=1):
             log.append(f"step {number}: {step.comment}\n  {step.action.name} {step.action.detail}")
             result = step.action.apply(table)
-            if result is None or description is None:
+            if description and step.action.columns and flag[0] not in step.action.columns:
+                description = ",".join(table.read().columns), *description[1:]
+            elif result is None or description is None:
                 description = _describe(table.read(), flag)
             exported = None
             if step.export:

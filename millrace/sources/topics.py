@@ -6,6 +6,7 @@ Both kinds present messages under ``MESSAGE_COLUMNS``, so no job depends on the
 import os
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from millrace.functions.json_text import compact_json
 from millrace.functions.times import in_utc
 from millrace.operators.ordered import with_index
 from millrace.sources import folders, paths
+from millrace.sources.journal import Journal
 
 MESSAGE_COLUMNS = "topic string, partition_no bigint, offset_no bigint, sent_at timestamp_ntz, msg_value binary"
 
@@ -62,10 +64,17 @@ class FileTopic:
         return messages.where(F.col("topic") == self.name)
 
     def publish(self, values: DataFrame) -> int:
-        """Deal the values out to the partitions in turn, continuing each partition's offsets, without a shuffle."""
+        """Deal the values out to the partitions in turn, continuing each partition's offsets, without a shuffle.
+
+        The next offsets are noted in a journal. The topic itself is searched for them only by the first publisher, and
+        after one that stopped halfway.
+        """
         paths.make_folder(self.spark, self.path)
-        highest = dict(self.read().groupBy("partition_no").agg(F.max("offset_no")).collect())
-        next_offsets = F.lit([highest.get(partition, -1) + 1 for partition in range(self.partitions)])
+        marks = Journal(self.spark, f"{self.path}/_offsets/{quote(self.name, safe='')}")
+        last = marks.last_number()
+        noted = last and marks.read(last)["next_offsets"]
+        starts = noted if noted and len(noted) == self.partitions else self._next_offsets()
+        next_offsets = F.lit(starts)
         indexed, count = with_index(values.select("msg_value"), "index")
         partition = F.col("index") % self.partitions
         messages = indexed.select(
@@ -75,9 +84,16 @@ class FileTopic:
             in_utc(F.current_timestamp()).alias("sent_at"),
             "msg_value",
         )
+        marks.write(last + 1, {"next_offsets": None})
         folders.land(messages, self.path)
+        ends = [start + len(range(number, count, self.partitions)) for number, start in enumerate(starts)]
+        marks.write(last + 2, {"next_offsets": ends})
         return count
 
+    def _next_offsets(self) -> list[int]:
+        highest = dict(self.read().groupBy("partition_no").agg(F.max("offset_no")).collect())
+        return [highest.get(partition, -1) + 1 for partition in range(self.partitions)]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
