@@ -9,12 +9,13 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.invoices.answering import answer_shipping_questions
-from millrace.jobs.logs import triage
+from millrace.jobs.invoices.open_questions import answer_open_questions
+from millrace.jobs.logs import followup, triage
 from millrace.jobs.retail.queries import retail_gate
 from millrace.jobs.retail.questions import answer_questions
-from millrace.jobs.support import assistance, labelling, risk
+from millrace.jobs.support import assistance, labelling, plan_advice, risk
 from millrace.models.chat import ChatClient
-from millrace.models.endpoints import ChatModel, HttpEndpoint
+from millrace.models.endpoints import ChatModel, HttpEndpoint, Streamed
 from millrace.models.pretrained import PretrainedClassifier
 from millrace.tables.versioned import VersionedTable
 from millrace.workspace import scratch_folder
@@ -24,12 +25,13 @@ TASKS = {
     "translate": assistance.translate_messages,
     "draft-reply": assistance.draft_replies,
     "explain": assistance.explain_problems,
-    "recommend-plan": assistance.recommend_plans,
+    "recommend-plan": plan_advice.ask_for_plans,
     "topic": labelling.TOPIC.ask,
     "tone": labelling.TONE.ask,
     "churn": labelling.CHURN.ask,
     "fraud-risk": risk.ask_for_risk,
     "triage-logs": lambda logs, client: triage.triage_runs(logs, triage.train_error_classifier(logs), client),
+    "follow-up-logs": followup.follow_up,
 }
 Task = Literal[*TASKS]
 
@@ -60,6 +62,23 @@ def chat(
     return assistance.answer_messages(spark.read.parquet(messages), client, system)
 
 
+def stream_chat(
+    spark: SparkSession, messages: str, endpoint: str, model: str, replies: str, calls: int = 64
+) -> DataFrame:
+    """Make a streamed call for every support message, keeping the text of cut and broken replies too."""
+    streaming = ChatModel(Streamed(HttpEndpoint(endpoint).events), model, calls)
+    client = ChatClient(streaming, VersionedTable(spark, replies))
+    return assistance.stream_answers(spark.read.parquet(messages), client)
+
+
+def call_template(
+    spark: SparkSession, messages: str, endpoint: str, template: str, answer_path: str, replies: str, calls: int = 64
+) -> DataFrame:
+    """Send every support message as the <prompt> of a JSON template, and keep the whole responses."""
+    client = _client(spark, endpoint, "template", replies, calls)
+    return assistance.call_with_template(spark.read.parquet(messages), client, template, answer_path)
+
+
 def enrich(
     spark: SparkSession, task: Task, rows: str, endpoint: str, model: str, replies: str, calls: int = 64
 ) -> DataFrame:
@@ -75,12 +94,27 @@ def ask_invoices(
     return answer_shipping_questions(spark.read.parquet(questions), spark.read.parquet(documents), client)
 
 
+def ask_documents(
+    spark: SparkSession,
+    questions: str,
+    documents: str,
+    endpoint: str,
+    model: str,
+    replies: str,
+    sources: int = 5,
+    calls: int = 64,
+) -> DataFrame:
+    """Answer open questions from the stored objects nearest to each, naming those sources."""
+    client = _client(spark, endpoint, model, replies, calls)
+    return answer_open_questions(spark.read.parquet(questions), spark.read.parquet(documents), client, sources)
+
+
 def ask_retail(
     spark: SparkSession, questions: str, data_dir: str, endpoint: str, model: str, replies: str, calls: int = 64
 ) -> DataFrame:
     """Answer business questions with checked SQL over the retail tables of a data folder."""
     gate, client = retail_gate(spark, data_dir), _client(spark, endpoint, model, replies, calls)
-    return answer_questions(spark.read.parquet(questions), gate, client, scratch_folder(spark, "results"))
+    return answer_questions(spark.read.parquet(questions), gate, scratch_folder(spark, "results"), client)
 
 
-COMMANDS = (score_sentiment, chat, enrich, ask_invoices, ask_retail)
+COMMANDS = (score_sentiment, chat, stream_chat, call_template, enrich, ask_invoices, ask_documents, ask_retail)

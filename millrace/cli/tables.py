@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import jobs
 from millrace.cli.locations import open_table
+from millrace.jobs.invoices.register import load_register
 from millrace.jobs.payments import high_value
 from millrace.operators import inspection
 from millrace.sources.folders import read_folder
-from millrace.tables import merging
+from millrace.tables import maintenance
 from millrace.tables.lookback import changes_between
 from millrace.tables.warehouse import Warehouse
 
@@ -39,6 +40,13 @@ def migrate_payments(
     return high_value.migrate(payments, working)
 
 
+def register_invoices(spark: SparkSession, documents: str, warehouse: str, table: str, quarantine: str) -> DataFrame:
+    """Load one current row per stored invoice into a table, and set aside the documents that cannot be placed."""
+    register = open_table(spark, warehouse, table)
+    load_register(spark.read.parquet(documents), register, open_table(spark, warehouse, quarantine))
+    return register.read()
+
+
 def read_table(spark: SparkSession, warehouse: str, table: str, snapshot_id: int | None = None) -> DataFrame:
     """Read a table as it is now, or as it was at a snapshot."""
     return open_table(spark, warehouse, table).read(snapshot_id)
@@ -61,7 +69,23 @@ def show_changes(spark: SparkSession, warehouse: str, table: str, earlier_id: in
 
 def compact_table(spark: SparkSession, warehouse: str, table: str) -> None:
     """Rewrite the small files of a table in a warehouse folder as few large ones."""
-    merging.compact(Warehouse(spark, warehouse).table(table))
+    maintenance.compact(Warehouse(spark, warehouse).table(table))
+
+
+def maintain_table(
+    spark: SparkSession,
+    warehouse: str,
+    table: str,
+    keep_snapshots: int,
+    target_file_bytes: int = maintenance.TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Compact a table and expire its old snapshots; report its files and bytes before and after."""
+    return maintenance.maintain(Warehouse(spark, warehouse).table(table), target_file_bytes, keep_snapshots).storage
+
+
+def show_unused(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """List the folders that only a table's expired snapshots used. They are safe to delete."""
+    return Warehouse(spark, warehouse).table(table).unused_folders()
 
 
 def profile(spark: SparkSession, path: str) -> DataFrame:
@@ -98,11 +122,14 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 COMMANDS = (
     migrate_payments,
+    register_invoices,
     read_table,
     show_snapshots,
     show_history,
     show_changes,
     compact_table,
+    maintain_table,
+    show_unused,
     profile,
     query,
     list_queries,

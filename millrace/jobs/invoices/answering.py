@@ -9,8 +9,8 @@ from millrace.functions.labels import labelled_line
 from millrace.functions.prompts import Prompt
 from millrace.functions.text import trimmed, trimmed_or_null
 from millrace.jobs.invoices.reading import invoice_texts
-from millrace.models.chat import ChatClient
-from millrace.models.endpoints import RuleEndpoint, offline_model
+from millrace.models.chat import ChatClient, call_status
+from millrace.models.stand_ins import RuleEndpoint, offline_model
 from millrace.operators.joins import join_summary
 
 NOT_STATED = "NOT STATED"
@@ -47,7 +47,8 @@ def answer_shipping_questions(questions: DataFrame, objects: DataFrame, client:
     retrieved = retrieve_invoices(questions.select("question_id", "question"), objects)
     answered = client.ask(retrieved, SHIPPING_PROMPT, only=F.isnotnull("source_key"), temperature=0, max_tokens=2048)
     answer = F.nullif(trimmed_or_null("answer"), F.lit(NOT_STATED))
-    return answered.select("question_id", "invoice_number", "source_key", answer.alias("answer"), "error")
+    outcome = answer.alias("answer"), call_status().alias("status"), "error"
+    return answered.select("question_id", "invoice_number", "source_key", *outcome)
 
 
 def quote_shipping_method(prompt: str) -> str:

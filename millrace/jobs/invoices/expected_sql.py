@@ -1,6 +1,6 @@
 """The document queries' results in DuckDB SQL."""
 
-from millrace.jobs.expected_sql import WHITE_SPACE, trimmed_or_null
+from millrace.jobs.expected_sql import WHITE_SPACE, filled, trimmed_or_null
 
 _INVOICE_LINES = """(
     SELECT object_key, modified_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
@@ -70,3 +70,45 @@ ALL_SIMILARITIES = f"""
 """
 
 NEAREST_OBJECTS = f"SELECT * FROM ({ALL_SIMILARITIES}) WHERE rank_no <= 5"
+
+OPEN_QUESTION_CONTEXTS = f"""
+    WITH sources AS (
+        SELECT question_id, rank_no, bucket_name || '/' || object_key AS source, try(decode(body)) AS content
+        FROM ({ALL_SIMILARITIES}) JOIN stored_objects USING (bucket_name, object_key) JOIN questions USING (question_id)
+        WHERE content IS NOT NULL AND {filled("question")}
+        QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY rank_no) <= 5
+    )
+    SELECT question_id,
+           CASE WHEN NOT {filled("question")} THEN 'blank'
+                WHEN count(source) = 0 THEN 'no_context' ELSE 'ok' END AS status,
+           string_agg(source, chr(10) ORDER BY rank_no) AS sources,
+           string_agg(content, chr(10) || chr(10) ORDER BY rank_no) AS context_text
+    FROM questions LEFT JOIN sources USING (question_id)
+    GROUP BY question_id, question
+"""
+
+
+def _field(label: str) -> str:
+    rest = trimmed_or_null(f"line[{len(label) + 2}:]")
+    return f"first({rest} ORDER BY line_no) FILTER (starts_with(lower(line), '{label}:'))"
+
+
+INVOICE_REGISTER = f"""
+    WITH documents AS (
+        SELECT object_key, modified_at, {_field("invoice number")} AS invoice_number, {_field("supplier")} AS supplier,
+               {_field("bill to")} AS bill_to, {_field("shipping method")} AS shipping_method,
+               {_field("date")} AS written_date, {_field("total")} AS written_total,
+               sum({_price(trimmed_or_null("cells[7]"))}) FILTER (len(cells) = 7) AS summed
+        FROM (SELECT *, string_split(line, '|') AS cells FROM {_INVOICE_LINES})
+        GROUP BY object_key, modified_at
+    )
+    SELECT invoice_number, object_key AS source_key, count(*) OVER (PARTITION BY invoice_number) AS document_count,
+           supplier, bill_to, shipping_method,
+           CASE WHEN written_date SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' THEN try(written_date::date) END
+               AS invoice_date,
+           {_price("written_total")} AS stated_total, coalesce(summed, 0)::decimal(24, 2) AS items_total,
+           coalesce(stated_total = items_total, false) AS totals_agree
+    FROM documents
+    WHERE invoice_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY modified_at DESC, object_key DESC) = 1
+"""

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.invoices import reading
 from millrace.jobs.invoices.answering import INVOICE_READER, answer_shipping_questions, retrieve_invoices
+from millrace.jobs.invoices.open_questions import OBJECT_KEY, answer_open_questions
+from millrace.jobs.invoices.register import load_register
 from millrace.models.chat import ChatClient
 from millrace.models.endpoints import ChatModel
+from millrace.models.stand_ins import DIGEST_MODEL
 from millrace.operators.nearest import nearest_documents
 from millrace.operators.vector_index import VectorIndex
 from millrace.sources.folders import read_table
+from millrace.tables.warehouse import keep_in_table, scratch_table
 from millrace.workspace import scratch_folder
 
-OBJECT_KEY = ("bucket_name", "object_key")
-
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_objects")
@@ -40,7 +42,21 @@ def asked_invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_answers(spark: SparkSession, data_dir: str, model: ChatModel = INVOICE_READER) -> DataFrame:
     """The answer to every question about an invoice, with its source."""
     questions, client = _invoice_questions(spark, data_dir), ChatClient.scratch(spark, model)
-    return answer_shipping_questions(questions, _objects(spark, data_dir), client).drop("error")
+    return answer_shipping_questions(questions, _objects(spark, data_dir), client).drop("status", "error")
+
+
+def invoice_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per invoice, with its stated total checked against its items."""
+    register = scratch_table(spark, "register")
+    load_register(_objects(spark, data_dir), register, scratch_table(spark, "quarantine"))
+    return register.read()
+
+
+def open_answers(spark: SparkSession, data_dir: str, count: int = 5, model: ChatModel = DIGEST_MODEL) -> DataFrame:
+    """Every question answered from the documents nearest to it, with those sources and the prompt."""
+    questions, client = read_table(spark, data_dir, "questions"), ChatClient.scratch(spark, model)
+    answers = answer_open_questions(questions, _objects(spark, data_dir), client, count)
+    return keep_in_table(answers, "answers").drop("error")
 
 
 def nearest_objects(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

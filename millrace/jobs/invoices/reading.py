@@ -35,11 +35,12 @@ def invoice_items(invoices: DataFrame, *kept: str) -> DataFrame:
         description.alias("description"),
         quantity.cast("int").alias("quantity"),
         unit.alias("unit"),
-        _price(unit_price).alias("unit_price"),
+        money(unit_price).alias("unit_price"),
         rebate.alias("rebate"),
-        _price(line_total).alias("line_total"),
+        money(line_total).alias("line_total"),
     )
 
 
-def _price(cell: Column) -> Column:
+def money(cell: Column) -> Column:
+    """An amount of up to twelve digits and two decimals, ignoring commas; null if the text is anything else."""
     return F.regexp_substr(F.replace(cell, F.lit(",")), F.lit(_PRICE)).cast("decimal(14,2)")

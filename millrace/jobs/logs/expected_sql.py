@@ -55,3 +55,26 @@ INCIDENTS = f"""
     )
     GROUP BY service, incident
 """
+
+FOLLOWUP_CHATS = f"""
+    WITH RECURSIVE contexts AS (
+        SELECT run_id, string_agg(occurrences || ' ' || pattern, chr(10) ORDER BY first_line_no) AS context
+        FROM (
+            SELECT run_id, regexp_replace(line, '[0-9]+', '#', 'g') AS pattern, count(*) AS occurrences,
+                   min(line_no) AS first_line_no
+            FROM {_LINES} WHERE is_error GROUP BY ALL
+        )
+        GROUP BY run_id
+    ),
+    turns(run_id, context, turn_no, query_text, prompt, history) AS (
+        SELECT run_id, context, 0, '', '', '' FROM contexts
+        UNION ALL
+        SELECT run_id, context, turn_no + 1,
+               ['What failed first?', 'Why did that happen?', 'How do I fix it?'][turn_no + 1] AS question,
+               concat_ws(chr(10), 'Context:', context, '', 'Chat_Conversations:', history, '', 'Query:', question)
+                   AS sent,
+               concat_ws(chr(10), nullif(history, ''), 'user: ' || question, 'assistant: ' || sha256(sent))
+        FROM turns WHERE turn_no < 3
+    )
+    SELECT run_id, turn_no, query_text, prompt, sha256(prompt) AS answer FROM turns WHERE turn_no > 0
+"""

@@ -55,6 +55,21 @@ def error_patterns(logs: DataFrame) -> DataFrame:
     return ranked.select("service", "pattern", "rank_no", *patterns.columns[2:])
 
 
+def run_patterns(logs: DataFrame) -> DataFrame:
+    """Each run's error lines by their text without its numbers: the ``occurrences``, and the ``first`` and ``last``."""
+    errors = error_lines(logs, "service", "logged_at", "line")
+    line = F.struct("line_no", "service", "logged_at", "line")
+    return errors.groupBy("run_id", mask_numbers("line").alias("pattern")).agg(
+        F.count("*").alias("occurrences"), F.min(line).alias("first"), F.max(line).alias("last")
+    )
+
+
+def pattern_list() -> Column:
+    """An aggregate of ``run_patterns``: a line with the count and text of each, in the order of first appearance."""
+    entries = F.collect_list(F.struct("first.line_no", F.concat_ws(" ", "occurrences", "pattern").alias("entry")))
+    return F.array_join(F.sort_array(entries)["entry"], "\n")
+
+
 def first_error_context(logs: DataFrame, lines_around: int = 20) -> DataFrame:
     """For each run with errors, its first error and the lines before and after it, as one bounded ``log_context``."""
     first = F.min(F.struct("line_no", "service", "logged_at"))
@@ -83,7 +98,6 @@ def first_error_context(logs: DataFrame, lines_around: int = 20) -> DataFrame:
         .agg(
             F.count("*").cast("int").alias("context_lines"),
             joined_in_order("line", "line_no", "\n").alias("log_context"),
-            F.min_by("line", "distance").alias("first_error"),
         )
     )
     return failed_runs.join(contexts, "run_id")

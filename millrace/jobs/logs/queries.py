@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs.logs import incidents, lines, triage
-from millrace.jobs.logs.offline import TRIAGE_WRITER
+from millrace.jobs.logs import followup, incidents, lines, triage
 from millrace.models.chat import ChatClient
 from millrace.models.endpoints import ChatModel
+from millrace.models.stand_ins import DIGEST_MODEL
 from millrace.sources.folders import read_table, stream_table
 from millrace.streaming.batches import UNTIL_DRAINED
 from millrace.tables.warehouse import keep_in_table, scratch_table
@@ -28,7 +28,7 @@ def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_error_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretch of log around each run's first error."""
-    return lines.first_error_context(_logs(spark, data_dir)).drop("first_error")
+    return lines.first_error_context(_logs(spark, data_dir))
 
 
 def error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +37,16 @@ def error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_in_table(triage.classify_errors(logs, triage.train_error_classifier(logs)), "error_classes")
 
 
-def triage_reports(spark: SparkSession, data_dir: str, model: ChatModel = TRIAGE_WRITER) -> DataFrame:
-    """A summary, an error class, a root cause and steps to fix it for every failed run."""
+def triage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary, an error class, a root cause and steps to fix it for every failed run, from all its errors."""
     logs = _logs(spark, data_dir)
-    return triage.triage_runs(logs, triage.train_error_classifier(logs), ChatClient.scratch(spark, model))
+    return triage.triage_by_runbook(logs, triage.train_error_classifier(logs))
+
+
+def followup_chats(spark: SparkSession, data_dir: str, model: ChatModel = DIGEST_MODEL) -> DataFrame:
+    """Three questions in turn about every failed run, each asked with its errors and the chat so far."""
+    turns = followup.follow_up(_logs(spark, data_dir), ChatClient.scratch(spark, model))
+    return keep_in_table(turns, "conversations").drop("status", "error")
 
 
 def streamed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.labels import first_label, section, without_emphasis
-from millrace.functions.prompts import Prompt
-from millrace.jobs.logs.lines import error_lines, first_error_context
+from millrace.functions.prompts import Prompt, fill
+from millrace.jobs.logs.lines import error_lines, pattern_list, run_patterns
 from millrace.models.chat import ChatClient, call_status
 from millrace.models.classifier import Classifier, is_held_out, word_terms
 
@@ -21,7 +21,7 @@ HEADINGS = {
 
 TRIAGE_PROMPT = Prompt(
     system=(
-        "You are the on-call engineer for a data platform. Work only from the log you are shown, and reply in four "
+        "You are the on-call engineer for a data platform. Work only from the errors you are shown, and reply in four "
         "sections, each starting on a new line with its heading.\n"
         f"{HEADINGS['summary']}: what failed, in one sentence.\n"
         f"{HEADINGS['error_class']}: one of {', '.join(ERROR_CLASSES)}.\n"
@@ -29,11 +29,20 @@ TRIAGE_PROMPT = Prompt(
         f"{HEADINGS['remediation']}: numbered steps that fix it."
     ),
     user=(
-        "Service: {service}\nErrors in the run: {error_lines}\nFirst error: {first_error}\n"
-        "Similar past errors were classed as: {likely_class}\n\nLog:\n{log_context}"
+        "Service: {service}\nFirst error: {first_error}\nLast fatal error: {last_fatal}\n"
+        "Similar past errors were classed as: {likely_class}\n\nAll errors of the run, after their counts:\n{patterns}"
     ),
 )
 
+# What the on-call engineer does first and second for each class of error.
+RUNBOOKS = {
+    "Infrastructure": ("Check the nodes, disks and links that the error names.", "Restore or replace what is faulty."),
+    "Application": ("Reproduce the failing step with the same input.", "Fix the code and add a test for this input."),
+    "Configuration": ("Compare the settings and rights with those of a good run.", "Correct the one the error names."),
+}
+
+_RUN_FACTS = ("run_id", "service", "first_error_at", "error_lines", "fatal_lines", "decisive_line_no")
+
 
 def train_error_classifier(logs: DataFrame) -> Classifier:
     """Learn the error classes from the text of the hand-labelled error lines that are not held out."""
@@ -54,17 +63,59 @@ def report_in(reply: Column) -> dict[str, Column]:
     return sections | {"error_class": first_label(sections["error_class"], ERROR_CLASSES, whole_words=False)}
 
 
-def triage_runs(logs: DataFrame, classifier: Classifier, client: ChatClient) -> DataFrame:
-    """One report per failed run. The chat model sees the log around the first error and the classifier's opinion."""
-    incidents = classifier.classify(first_error_context(logs), word_terms("first_error"), "likely_class")
-    reports = client.ask(incidents, TRIAGE_PROMPT, temperature=0).withColumns(report_in(F.col("answer")))
-    return reports.select(
-        "run_id",
-        "service",
-        "first_error_at",
-        "error_lines",
-        call_status().alias("status"),
-        *HEADINGS,
-        F.lit(client.model.name).alias("model_name"),
-        "error",
+def failed_runs(logs: DataFrame, classifier: Classifier) -> DataFrame:
+    """What all the error lines of each run add up to.
+
+    The *decisive* error is the last fatal one or, if there is none, the last of the most frequent pattern. Its class is
+    the run's ``likely_class``.
+    """
+    patterns = classifier.classify(run_patterns(logs), word_terms("pattern"), "error_class")
+    fatal, first = F.col("pattern").startswith("FATAL "), F.min("first")
+    rank = F.when(fatal, F.col("last.line_no")).alias("fatal_line_no"), "occurrences", "last"
+    decisive, commonest = F.max(F.struct(*rank, "error_class")), F.max(F.struct("occurrences", "last", "pattern"))
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("occurrences")).otherwise(0))
+
+    by_class = (F.format_string(f"%d {name}", lines_where(F.col("error_class") == name)) for name in ERROR_CLASSES)
+    return patterns.groupBy("run_id").agg(
+        first["service"].alias("service"),
+        first["logged_at"].alias("first_error_at"),
+        first["line"].alias("first_error"),
+        F.sum("occurrences").alias("error_lines"),
+        lines_where(fatal).alias("fatal_lines"),
+        F.max(F.when(fatal, F.col("last")))["line"].alias("last_fatal"),
+        decisive["last"]["line_no"].alias("decisive_line_no"),
+        decisive["last"]["line"].alias("decisive_error"),
+        decisive["error_class"].alias("likely_class"),
+        commonest["pattern"].alias("commonest_error"),
+        commonest["occurrences"].alias("commonest_count"),
+        F.concat_ws(", ", *by_class).alias("lines_by_class"),
+        pattern_list().alias("patterns"),
     )
+
+
+def triage_by_runbook(logs: DataFrame, classifier: Classifier) -> DataFrame:
+    """One report per failed run, without a chat model: the run's figures in words, and the runbook for its class."""
+    runs = failed_runs(logs, classifier)
+    ending = F.when(F.isnull("last_fatal"), "None was fatal.").otherwise(
+        fill("The last fatal error, in line {decisive_line_no}, was '{last_fatal}'.", runs.columns)
+    )
+    steps = (F.when(F.col("likely_class") == name, f"1. {one}\n2. {two}") for name, (one, two) in RUNBOOKS.items())
+    runs = runs.withColumns({"ending": ending, "steps": F.coalesce(*steps)})
+    sections = {
+        "summary": "{service} failed with '{decisive_error}'. Error lines: {error_lines} ({lines_by_class}).",
+        "error_class": "{likely_class}",
+        "root_cause": "The errors began with '{first_error}'. The most frequent, {commonest_count} of {error_lines}, "
+        "was '{commonest_error}'. {ending}",
+        "remediation": "{steps}\n3. Start {service} again and watch for the same error.",
+    }
+    written = (fill(text, runs.columns).alias(name) for name, text in sections.items())
+    return runs.select(*_RUN_FACTS, *written, "patterns")
+
+
+def triage_runs(logs: DataFrame, classifier: Classifier, client: ChatClient) -> DataFrame:
+    """One report per failed run by a chat model, which sees all error patterns and the classifier's opinion."""
+    answered = client.ask(failed_runs(logs, classifier), TRIAGE_PROMPT, temperature=0)
+    reports = answered.withColumns(report_in(F.col("answer")))
+    return reports.select(*_RUN_FACTS, call_status().alias("status"), *HEADINGS, "error")

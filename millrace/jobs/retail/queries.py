@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.retail import aggregates
-from millrace.jobs.retail.offline import ANALYST
 from millrace.jobs.retail.questions import answer_questions, run_sql
 from millrace.models.chat import ChatClient
 from millrace.models.endpoints import ChatModel
@@ -12,7 +11,7 @@ from millrace.plans.sql_gate import SqlGate
 from millrace.sources.connections import Connection, Connections
 from millrace.sources.folders import read_table, table_path, temporary_table
 from millrace.tables.warehouse import Warehouse, scratch_table
-from millrace.workspace import scratch_folder, unique_name
+from millrace.workspace import scratch_folder
 
 RETAIL_TABLES = ("lineitem", "orders", "customer", "part", "nation", "region")
 
@@ -47,17 +46,17 @@ def sql_answer(
     return run_sql(retail_gate(spark, data_dir), sql, show_sql)
 
 
-def question_answers(spark: SparkSession, data_dir: str, model: ChatModel = ANALYST) -> DataFrame:
-    """Every retail question answered in words, with the SQL behind the answer."""
+def question_answers(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
+    """Every retail question answered in words, with the SQL behind it. Without a model, only known forms are."""
     questions = read_table(spark, data_dir, "questions").where("subject = 'retail'")
-    client = ChatClient.scratch(spark, model)
-    return answer_questions(questions, retail_gate(spark, data_dir), client, scratch_folder(spark, "results"))
+    client = model and ChatClient.scratch(spark, model)
+    return answer_questions(questions, retail_gate(spark, data_dir), scratch_folder(spark, "results"), client)
 
 
 def cached_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per status and priority, served from a cached catalog table."""
+    """Orders per status and priority, served from a cached catalog table that each run replaces."""
     summary = aggregates.orders_by_status(read_table(spark, data_dir, "orders"))
-    return aggregates.serve_cached(summary, unique_name("orders_by_status"), scratch_folder(spark, "aggregate"))
+    return aggregates.serve_cached(summary, "millrace_orders_by_status", scratch_folder(spark, "aggregate"))
 
 
 def refreshed_customer_totals(spark: SparkSession, data_dir: str, new_from: str = "2001-01-01") -> DataFrame:
@@ -92,11 +91,11 @@ def database_customers(
     """Load the customers into a relational database, and read them back in ranges through the view ``crm_customer``.
 
     Without a JDBC ``address`` an embedded Derby database is used, which only one process can open. That suits local
-    mode; a cluster needs the address of a database server.
+    mode; a cluster needs the address of a database server. Each run replaces the table ``millrace_customer``.
     """
     address = address or f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true"
     connections = Connections(spark, [Connection("crm", "database", address, credentials)])
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name", "c_nationkey", "c_mktsegment")
-    connections.load_database_table("crm.customer", customers)
-    connections.read_in_ranges("crm.customer", "c_custkey").createOrReplaceTempView("crm_customer")
+    connections.load_database_table("crm.millrace_customer", customers, mode="overwrite")
+    connections.read_in_ranges("crm.millrace_customer", "c_custkey").createOrReplaceTempView("crm_customer")
     return spark.table("crm_customer")

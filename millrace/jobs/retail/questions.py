@@ -1,34 +1,37 @@
-"""Answering business questions: a model writes SQL, Spark checks and runs it, and the model words the result."""
+"""Answering business questions: SQL is written, Spark checks and runs it, and the result is put into words."""
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import sql_text
-from millrace.functions.json_text import compact_json, to_object
+from millrace.functions.aggregates import joined_in_order
+from millrace.functions.json_text import to_object
 from millrace.functions.prompts import Prompt, literal
 from millrace.functions.text import is_blank
-from millrace.models.chat import ChatClient
+from millrace.jobs.retail import forms
+from millrace.models.chat import ChatClient, call_status
+from millrace.operators.ordered import with_rank
 from millrace.operators.reports import report_frame
 from millrace.plans.sql_gate import RefusedQueryError, SqlGate, first_line
-from millrace.workspace import materialize, store
+from millrace.sources import paths
+from millrace.sources.folders import land
+from millrace.workspace import materialize, unique_name
 
 WRITE_SQL = "Write one Spark SQL query that answers the question."
-WORD_RESULT = "Answer the question in plain words from the query's result, which has one JSON object per line."
+WORD_RESULT = "Answer the question in plain words from these rows of the query's result, one JSON object per line."
 
-# A result with more rows than this is stored whole and referred to, instead of being put into a prompt.
-MAX_WORDED_ROWS = 50
-
-# Every different statement becomes a Spark query of its own, so a run with more than this many is refused outright.
-MAX_STATEMENTS = 10_000
 CONCURRENT_QUERIES = 8
 
+# Statements are fetched for planning this many at a time.
+STATEMENTS_PER_FETCH = 512
+
 
 def run_sql(gate: SqlGate, sql: str, show_sql: bool = False) -> DataFrame:
     """The whole result of a checked query. With ``show_sql``, each row carries the statement as ``sql_text``."""
@@ -36,63 +39,94 @@ def run_sql(gate: SqlGate, sql: str, show_sql: bool = False) -> DataFrame:
     return result.withColumn("sql_text", F.lit(sql)) if show_sql else result
 
 
-def answer_questions(questions: DataFrame, gate: SqlGate, client: ChatClient, results_folder: str) -> DataFrame:
-    """One row per question with its ``sql_text``, its result and an ``answer`` in words, or else an ``error``.
+def answer_questions(
+    questions: DataFrame, gate: SqlGate, results_folder: str, client: ChatClient | None = None, part_rows: int = 200
+) -> DataFrame:
+    """Each question with its ``sql_text``, its whole ``result`` and an ``answer`` in words, or else an ``error``.
 
-    ``status`` is ``ok``, ``blank``, ``refused`` for anything but one read-only query on the gate's tables, or
-    ``failed``. Each different statement runs once, as a Spark query of its own, so one that fails stops no other.
+    A chat model writes the SQL and the words. Without a ``client``, only questions of a known form (``forms``) are
+    answered and all others are ``declined``. Otherwise ``status`` is ``ok``, ``blank``, ``failed``, or ``refused`` for
+    anything but one read-only query on the gate's tables. Each different statement runs once, and one that fails stops
+    no other. A result comes in as many rows, numbered by ``part_no``, as it needs at ``part_rows`` each.
     """
-    tables = literal(gate.describe())
-    write_prompt = Prompt(f"{WRITE_SQL}\nQuestion: {{question}}", system=f"You may read only these tables:\n{tables}")
-    asked = questions.select("question_id", "question")
-    written = client.ask(asked, write_prompt, only=~is_blank("question"), temperature=0)
-    statements = written.withColumn("statement", sql_text.statement_in(F.col("answer"))).drop("answer")
-    screened = materialize(sql_text.with_verdict(statements).withColumnRenamed("error", "writing_error"), "statements")
-
-    accepted = screened.where("verdict = 'ok'").select("statement").distinct()
-    ran = screened.join(_run_all(gate, accepted, results_folder), "statement", "left")
-    word_prompt = Prompt(f"{WORD_RESULT}\nQuestion: {{question}}\nResult:\n{{result}}")
-    worded = client.ask(ran, word_prompt, only=F.isnotnull("result"), temperature=0)
+    written = _with_statement(questions.select("question_id", "question"), gate, client)
+    screened = sql_text.with_verdict(materialize(written, "statements"))
+    screened = screened.withColumn("statement_id", F.concat(F.lit("s"), F.sha2("statement", 256)))
+    accepted = screened.where("verdict = 'ok'").select("statement_id", "statement").distinct()
+    outcomes, rows = _run_all(gate, accepted, f"{results_folder.rstrip('/')}/{unique_name('run')}")
+
+    part_no = F.ceil(F.col("row_no") / part_rows).alias("part_no")
+    parts = rows.groupBy("statement_id", part_no).agg(joined_in_order("line", "row_no", "\n").alias("result"))
+    sizes = rows.groupBy("statement_id").agg(F.count("*").alias("result_rows"))
+    results = parts.join(sizes, "statement_id")
+    ran = screened.join(outcomes, "statement_id", "left").join(results, "statement_id", "left")
+    when_empty = {"result": "", "result_rows": 0, "part_no": 1}
+    has_run = F.col("outcome") == "ok"
+    ran = ran.withColumns({name: F.when(has_run, F.coalesce(name, F.lit(value))) for name, value in when_empty.items()})
 
     status = (
         F.when(is_blank("question"), "blank")
-        .when(F.isnotnull("writing_error") | F.isnotnull("error"), "failed")
+        .when(F.isnotnull("writing_error") | F.isnotnull("wording_error"), "failed")
+        .when(F.isnull("statement"), "declined")
         .otherwise(F.coalesce("outcome", F.lit("refused")))
     )
-    screening_error = F.when(status == "refused", F.concat(F.lit("The statement was turned away as: "), "verdict"))
-    return worded.select(
+    turned_away = F.when(status == "declined", "The question was not wholly understood.").when(
+        status == "refused", F.concat(F.lit("The statement was turned away as: "), "verdict")
+    )
+    return _with_answer(ran, client).select(
         "question_id",
         "question",
         status.alias("status"),
         F.col("statement").alias("sql_text"),
-        "result_rows",
-        "result",
-        "answer",
-        F.lit(client.model.name).alias("model_name"),
-        F.coalesce("writing_error", "query_error", "error", screening_error).alias("error"),
+        *("result_rows", "part_no", "result", "answer"),
+        F.lit(client.model.name if client else "known forms").alias("written_by"),
+        F.coalesce("writing_error", "query_error", "wording_error", turned_away).alias("error"),
     )
 
 
-def _run_all(gate: SqlGate, statements: DataFrame, results_folder: str) -> DataFrame:
-    if (count := statements.count()) > MAX_STATEMENTS:
-        raise ValueError(f"The questions need {count} different queries. Ask them in runs of {MAX_STATEMENTS}.")
-    run = inheritable_thread_target(gate.spark)(partial(_run_one, gate, results_folder))
+def _call_error() -> Column:
+    return F.coalesce("error", F.when(call_status() == "cut", "The model's reply was cut short."))
+
+
+def _with_statement(questions: DataFrame, gate: SqlGate, client: ChatClient | None) -> DataFrame:
+    """SQL that was cut short may still be valid, but would answer another question, so it is never run."""
+    if client is None:
+        return forms.with_statement(questions).withColumn("writing_error", F.lit(None).cast("string"))
+    tables = literal(gate.describe())
+    prompt = Prompt(f"{WRITE_SQL}\nQuestion: {{question}}", system=f"You may read only these tables:\n{tables}")
+    statement = F.when(call_status() == "ok", sql_text.statement_in(F.col("answer")))
+    replies = client.ask(questions, prompt, only=~is_blank("question"), temperature=0)
+    return replies.select(*questions.columns, statement.alias("statement"), _call_error().alias("writing_error"))
+
+
+def _with_answer(results: DataFrame, client: ChatClient | None) -> DataFrame:
+    if client is None:
+        return results.withColumns({"answer": forms.in_words(F.col("result")), "wording_error": F.lit(None)})
+    prompt = Prompt(WORD_RESULT + "\nQuestion: {question}\nRows in all: {result_rows}\nPart {part_no}:\n{result}")
+    worded = client.ask(results, prompt, only=F.isnotnull("result"), temperature=0)
+    return worded.withColumn("wording_error", _call_error())
+
+
+def _run_all(gate: SqlGate, statements: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each statement's ``outcome``, and the numbered rows of all results. No result passes through this process."""
+    spark, columns = gate.spark, "statement_id string, outcome string, query_error string"
+    for name in ("outcomes", "rows"):
+        paths.make_folder(spark, f"{folder}/{name}")
+    run, waiting = inheritable_thread_target(spark)(partial(_run_one, gate, folder)), statements.toLocalIterator()
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
-        outcomes = list(pool.map(run, (sql for (sql,) in statements.collect())))
-    columns = "statement string, outcome string, result_rows bigint, result string, query_error string"
-    return report_frame(gate.spark, outcomes, columns)
+        while fetched := list(islice(waiting, STATEMENTS_PER_FETCH)):
+            land(report_frame(spark, list(pool.map(run, *zip(*fetched))), columns), f"{folder}/outcomes")
+    rows = spark.read.schema("place bigint, line string, statement_id string").parquet(f"{folder}/rows")
+    outcomes = spark.read.schema(columns).parquet(f"{folder}/outcomes")
+    return outcomes, with_rank(rows, ["statement_id"], ["place"], "row_no")
 
 
-def _run_one(gate: SqlGate, results_folder: str, sql: str) -> tuple:
+def _run_one(gate: SqlGate, folder: str, statement_id: str, sql: str) -> tuple:
     try:
-        result = gate.query(sql)
-        lines = [line for (line,) in result.limit(MAX_WORDED_ROWS + 1).select(to_object("*")).collect()]
-        if len(lines) <= MAX_WORDED_ROWS:
-            return sql, "ok", len(lines), "\n".join(lines), None
-        folder = f"{results_folder.rstrip('/')}/{hashlib.sha256(sql.encode()).hexdigest()}"
-        rows = store(result, folder).count()
-        return sql, "ok", rows, compact_json({"rows_in_result": rows, "stored_in": folder}), None
+        lines = gate.query(sql).select(F.monotonically_increasing_id().alias("place"), to_object("*").alias("line"))
+        land(lines, f"{folder}/rows/statement_id={statement_id}")
+        return statement_id, "ok", None
     except RefusedQueryError as refusal:
-        return sql, "refused", None, None, str(refusal)
+        return statement_id, "refused", str(refusal)
     except (PySparkException, Py4JJavaError) as error:
-        return sql, "failed", None, None, first_line(error)
+        return statement_id, "failed", first_line(error)

@@ -1,39 +1,31 @@
-"""Having a chat model answer, explain, translate and recommend. Each job reports ``status`` and ``error`` per row."""
+"""Having a chat model answer, explain and translate. Each job reports ``status`` and ``error`` per row.
 
-from collections.abc import Mapping
+A reply that ran into its token limit has the status ``cut``, never ``ok``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.labels import first_label, section, without_emphasis
+from millrace.functions.labels import section, without_emphasis
 from millrace.functions.prompts import Prompt, literal
-from millrace.functions.text import is_blank, trimmed, words
+from millrace.functions.text import is_blank, words
 from millrace.jobs.support.labelling import TEXT
-from millrace.jobs.support.prompts import STYLES, with_context
-from millrace.models.chat import ChatClient, call_status
+from millrace.jobs.support.prompts import STYLES, fill_requests, with_context
+from millrace.models.chat import OUTCOME, ChatClient, call_status, request_body
+from millrace.models.responses import read_any_json, read_streams, streamed_pieces
 
 HELP_DESK_SYSTEM_TEXT = "You answer the customers of a phone company briefly and politely."
 ANSWER_TOKENS = 1024
 ADVICE_TOKENS = 500
 
-# The plans on offer, each with a use that it suits. They are the worked examples of the recommendation prompt.
-PLAN_EXAMPLES = {
-    "Basic 5": "I mainly call and text, use little data and want a smaller, cheaper bundle.",
-    "Flex Prepaid": "I travel abroad, use the phone now and then, and top up as I go to stay under a budget.",
-    "Family 40": "My partner and children share a bundle with me and need several lines.",
-    "Max 200": "I stream music and video every day, play games and need more data.",
-    "Office Share": "I work remotely, join meetings and upload large files and photos for clients.",
-}
 
-# The words by which a sentence is taken to describe how the customer uses, or wants to use, the phone.
-_DESCRIBES_USE = (
-    r"(?i)\b(?:stream|video|music|gam(?:e|ing)|upload|meeting|remotely|travel|abroad|family|children|bundle|tariff)"
-)
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select("message_id", TEXT).distinct()
 
 
 def _reported(answered: DataFrame, client: ChatClient, *results: Column | str) -> DataFrame:
-    model_name = F.lit(client.model.name).alias("model_name")
-    return answered.select("message_id", call_status().alias("status"), *results, model_name, "error")
+    written_by = F.lit(client.model.name).alias("written_by")
+    return answered.select("message_id", call_status().alias("status"), *results, written_by, "error")
 
 
 def _sections(**headings: str) -> list[Column]:
@@ -44,19 +36,55 @@ def _sections(**headings: str) -> list[Column]:
 def answer_messages(messages: DataFrame, client: ChatClient, system: str | None = HELP_DESK_SYSTEM_TEXT) -> DataFrame:
     """Send each message's text unchanged, after an optional system text, and keep the first choice or the error."""
     prompt = Prompt(f"{{{TEXT}}}", system and literal(system))
-    distinct = messages.select("message_id", TEXT).distinct()
-    answered = client.ask(distinct, prompt, only=~is_blank(TEXT), max_tokens=ANSWER_TOKENS)
+    answered = client.ask(_texts(messages), prompt, only=~is_blank(TEXT), max_tokens=ANSWER_TOKENS)
     return answered.select("message_id", call_status().alias("status"), "answer", "error")
 
 
+def stream_answers(messages: DataFrame, client: ChatClient) -> DataFrame:
+    """Send each message's text as a streamed call to a ``Streamed`` endpoint, and keep whatever text arrives.
+
+    ``status`` is ``ok``, ``cut`` at the token limit, ``blank``, or ``broken``: then the text is that of the last try.
+    """
+    body = request_body(client.model.name, Prompt(f"{{{TEXT}}}").messages([TEXT]), stream=True)
+    answered = client.send(_texts(messages), F.when(~is_blank(TEXT), body), read_streams, [*OUTCOME, "body"])
+    ending = F.col("finish_reason")
+    status = F.when(is_blank(TEXT), "blank").when(ending == "stop", "ok").when(ending == "length", "cut")
+    return answered.select(
+        "message_id",
+        status.otherwise("broken").alias("status"),
+        F.col("answer").alias("reply_text"),
+        F.when(~is_blank(TEXT), F.size(streamed_pieces())).alias("pieces"),
+        "finish_reason",
+        "error",
+    )
+
+
+def call_with_template(messages: DataFrame, client: ChatClient, template: str, answer_path: str) -> DataFrame:
+    """Send each message in the caller's own JSON template, and keep the whole response, whatever its shape.
+
+    ``answer`` is the value at a path such as ``result.text``. ``status`` is ``ok``, ``no_prompt``, ``invalid_json`` for
+    a filled template that was therefore not sent, ``timeout``, ``http_error``, or ``unreadable`` for anything but JSON.
+    """
+    requests = fill_requests(_texts(messages), TEXT, {"own": template}).select("message_id", "status", "request_body")
+    answered = client.send(requests, F.col("request_body"), read_any_json, ["http_status", "answer", "error"])
+    not_sent = F.when(F.col("status") == "invalid_json", "The filled template is not JSON.")
+    return answered.select(
+        "message_id",
+        F.coalesce(F.substring_index("error", " ", 1), "status").alias("status"),
+        "http_status",
+        F.col("answer").alias("response_body"),
+        F.get_json_object("answer", f"${'' if answer_path.startswith('[') else '.'}{answer_path}").alias("answer"),
+        F.coalesce("error", not_sent).alias("error"),
+    )
+
+
 def translate_messages(messages: DataFrame, client: ChatClient) -> DataFrame:
     """Each message in French. No limit is set on the answer, since that would cut long messages short.
 
     ``unchanged_share`` is the share of the message's different words that the translation still has. A high one marks
     a text that the model did not really translate.
     """
-    distinct = messages.select("message_id", TEXT).distinct()
-    answered = client.ask(distinct, STYLES["system"].prompt, only=~is_blank(TEXT), temperature=0)
+    answered = client.ask(_texts(messages), STYLES["system"].prompt, only=~is_blank(TEXT), temperature=0)
     before, after = (F.array_distinct(words(column)) for column in (TEXT, "answer"))
     unchanged = F.try_divide(F.array_size(F.array_intersect(before, after)), F.array_size(before))
     return _reported(answered, client, TEXT, F.col("answer").alias("translation"), unchanged.alias("unchanged_share"))
@@ -74,31 +102,3 @@ def explain_problems(messages: DataFrame, client: ChatClient) -> DataFrame:
     prompt = STYLES["step_by_step"].prompt
     answered = client.ask(with_context(messages), prompt, only=~is_blank(TEXT), max_tokens=ADVICE_TOKENS)
     return _reported(answered, client, *_sections(explanation="Explanation", reasoning="Reasoning"))
-
-
-def recommend_plans(messages: DataFrame, client: ChatClient, plans: Mapping[str, str] = PLAN_EXAMPLES) -> DataFrame:
-    """One row per customer: one of ``plans``, chosen from their newest message that describes their use.
-
-    A customer who never described any has the status ``no_use_described`` and is not sent to the model.
-    """
-    describes_use = F.col(TEXT).rlike(_DESCRIBES_USE).eqNullSafe(True).alias("describes_use")
-    newest = F.max(F.struct(describes_use, "sent_at", "message_id", "plan_name", TEXT))
-    chosen = messages.dropna(subset="customer_id").groupBy("customer_id").agg(newest.alias("chosen"))
-    sentences = F.transform(F.split(f"chosen.{TEXT}", r"(?<=[.!?\n])"), lambda sentence: trimmed(sentence))
-    use = F.array_join(F.array_distinct(F.filter(sentences, lambda sentence: sentence.rlike(_DESCRIBES_USE))), " ")
-    customers = chosen.select(
-        "customer_id",
-        "chosen.message_id",
-        F.col("chosen.plan_name").alias("current_plan"),
-        F.when(F.col("chosen.describes_use"), use).alias("described_use"),
-    )
-    examples = "".join(f"Use: {example}\nPlan: {plan}\n\n" for plan, example in plans.items())
-    prompt = Prompt(f"Name the plan that suits the last use best.\n\n{literal(examples)}Use: {{described_use}}\nPlan:")
-    answered = client.ask(customers, prompt, only=F.isnotnull("described_use"), max_tokens=ADVICE_TOKENS, temperature=0)
-    return answered.select(
-        *customers.columns,
-        F.when(F.isnull("described_use"), "no_use_described").otherwise(call_status()).alias("status"),
-        first_label(F.col("answer"), list(plans)).alias("recommended_plan"),
-        F.lit(client.model.name).alias("model_name"),
-        "error",
-    )

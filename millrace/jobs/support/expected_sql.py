@@ -50,3 +50,27 @@ ECHOED_ANSWERS = f"""
            CASE WHEN status = 'ok' THEN 'Re: ' || customer_message END AS answer
     FROM support_messages
 """
+
+STREAMED_ANSWERS = f"""
+    SELECT message_id, status,
+           CASE status WHEN 'ok' THEN reply WHEN 'cut' THEN left(reply, 1600) WHEN 'broken' THEN left(reply, 16) END
+               AS reply_text,
+           ceil(length(reply_text) / 16)::int AS pieces,
+           CASE status WHEN 'ok' THEN 'stop' WHEN 'cut' THEN 'length' END AS finish_reason
+    FROM (
+        SELECT DISTINCT message_id, 'Re: ' || customer_message AS reply,
+               CASE WHEN NOT {filled("customer_message")} THEN 'blank' WHEN length(reply) > 1600 THEN 'cut'
+                    WHEN contains(reply, '$') THEN 'broken' ELSE 'ok' END AS status
+        FROM support_messages
+    )
+"""
+
+TEMPLATED_REPLIES = """
+    SELECT DISTINCT message_id,
+           CASE WHEN coalesce(customer_message, '') = '' THEN 'no_prompt'
+                WHEN length(customer_message) > 2000 THEN 'http_error'
+                WHEN contains(customer_message, '$') THEN 'unreadable' ELSE 'ok' END AS status,
+           CASE status WHEN 'no_prompt' THEN NULL WHEN 'http_error' THEN 413 ELSE 200 END AS http_status,
+           CASE WHEN status = 'ok' THEN customer_message END AS answer
+    FROM support_messages
+"""

@@ -63,7 +63,7 @@ class Labelling:
         task = literal(f"{self.question} Answer with exactly one of: {', '.join(self.labels)}.")
         prompt = Prompt(f"{task}\n\nMessage: {{{TEXT}}}", system="You label messages to a phone company's help desk.")
         distinct = messages.select("message_id", TEXT).distinct()
-        answered = client.ask(distinct, prompt, only=~is_blank(TEXT), max_tokens=20, temperature=0)
+        answered = client.ask(distinct, prompt, only=~is_blank(TEXT), temperature=0)
         label = first_label(F.col("answer"), self.labels)
         return answered.select("message_id", call_status().alias("status"), label.alias(self.name), "error")
 

@@ -1,6 +1,7 @@
 """The help-desk jobs on the tables ``support_messages`` and ``account_actions`` of a data folder.
 
-Those that need a chat model use an offline stand-in unless they are given another.
+Those that rehearse calls to a model use a stand-in unless they are given another. Translation needs a real model, so it
+is not among these; see ``assistance.translate_messages``.
 """
 
 from collections.abc import Mapping
@@ -8,11 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.support import assistance, labelling, offline, prompts, risk
+from millrace.jobs.support import assistance, labelling, plan_advice, playbook, prompts, risk
 from millrace.jobs.support.labelling import TEXT, TONE, TOPIC
 from millrace.jobs.support.routing import start_routing
 from millrace.models.chat import ChatClient
-from millrace.models.endpoints import ECHO_MODEL, ChatModel
+from millrace.models.endpoints import ChatModel
+from millrace.models.stand_ins import ECHO_MODEL, RESULT_ECHO_MODEL, STREAMING_ECHO_MODEL
 from millrace.sources.folders import read_table, stream_table
 from millrace.streaming.batches import UNTIL_DRAINED
 from millrace.tables.warehouse import keep_in_table, scratch_table
@@ -90,21 +92,35 @@ def chat_answers(spark: SparkSession, data_dir: str, model: ChatModel = ECHO_MOD
     return assistance.answer_messages(_messages(spark, data_dir), ChatClient.scratch(spark, model))
 
 
-def reply_drafts(spark: SparkSession, data_dir: str, model: ChatModel = offline.REPLY_WRITER) -> DataFrame:
-    """A three-part draft reply to every message."""
-    return assistance.draft_replies(_messages(spark, data_dir), ChatClient.scratch(spark, model))
+def streamed_answers(spark: SparkSession, data_dir: str, model: ChatModel = STREAMING_ECHO_MODEL) -> DataFrame:
+    """The text of a streamed call for every message, and whether it is whole, cut or broken."""
+    return assistance.stream_answers(_messages(spark, data_dir), ChatClient.scratch(spark, model)).drop("error")
 
 
-def problem_explanations(spark: SparkSession, data_dir: str, model: ChatModel = offline.EXPLAINER) -> DataFrame:
-    """A plain explanation of every customer's problem, with the reasoning behind it."""
-    return assistance.explain_problems(_messages(spark, data_dir), ChatClient.scratch(spark, model))
+def templated_replies(
+    spark: SparkSession,
+    data_dir: str,
+    template: str = REQUEST_TEMPLATES["chat"],
+    answer_path: str = "result.text",
+    model: ChatModel = RESULT_ECHO_MODEL,
+) -> DataFrame:
+    """The whole response, or the error, for every message sent in the caller's own request template."""
+    client = ChatClient.scratch(spark, model)
+    return assistance.call_with_template(_messages(spark, data_dir), client, template, answer_path)
+
+
+def reply_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A three-part draft reply to every message, from the playbook for its topic and the customer's context."""
+    messages = _messages(spark, data_dir)
+    return playbook.draft_replies(messages, TOPIC.train(messages))
 
 
-def translations(spark: SparkSession, data_dir: str, model: ChatModel = offline.TRANSLATOR) -> DataFrame:
-    """Every message in French."""
-    return assistance.translate_messages(_messages(spark, data_dir), ChatClient.scratch(spark, model))
+def problem_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain explanation of every customer's problem from the playbook, with the reasoning behind it."""
+    messages = _messages(spark, data_dir)
+    return playbook.explain_problems(messages, TOPIC.train(messages))
 
 
-def plan_recommendations(spark: SparkSession, data_dir: str, model: ChatModel = offline.PLAN_ADVISER) -> DataFrame:
-    """A plan for every customer who has described their use."""
-    return assistance.recommend_plans(_messages(spark, data_dir), ChatClient.scratch(spark, model))
+def plan_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer, the plan whose worked example is most like what they have written."""
+    return plan_advice.recommend_by_likeness(_messages(spark, data_dir))

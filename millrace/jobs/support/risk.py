@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.labels import exact_label, labelled_value, without_emphasis
 from millrace.functions.prompts import Prompt, fact_lines, fill
 from millrace.functions.text import is_blank, mask_numbers, or_unknown, shortened, trimmed
-from millrace.models.chat import ChatClient
+from millrace.models.chat import ChatClient, call_status
 from millrace.models.classifier import Classifier, is_held_out, logistic_regression
 
 RISK_LEVELS = ("Low", "Medium", "High")
@@ -54,7 +54,8 @@ def rating_in(reply: Column) -> dict[str, Column]:
 def ask_for_risk(actions: DataFrame, client: ChatClient) -> DataFrame:
     """Each request's ``risk`` and ``reason`` according to a chat model."""
     answered = client.ask(render_risk_prompts(actions).select("action_id", "prompt"), Prompt("{prompt}"), temperature=0)
-    return answered.withColumns(rating_in(F.col("answer"))).select("action_id", "risk", "reason", "error")
+    rated = answered.withColumns(rating_in(F.col("answer")))
+    return rated.select("action_id", call_status().alias("status"), "risk", "reason", "error")
 
 
 def assess_risk(actions: DataFrame) -> DataFrame:

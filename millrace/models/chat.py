@@ -1,16 +1,11 @@
 """Asking a chat model about every row of a table.
 
 Spark builds the requests and reads the responses; Python only carries them. Calls are slow and cost money, so equal
-requests are sent once, and replies are committed to a table in slices: a job that is started again sends only what
-has no answer yet.
+requests are sent once and every response is saved as it arrives. A job that is stopped at any moment and started again
+repeats only the calls that were under way or had failed.
 """
 
-import math
-import random
-import time
-import uuid
-from collections.abc import Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,20 +13,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.prompts import Prompt
+from millrace.models.calls import ARRIVAL_COLUMNS, call_all
 from millrace.models.endpoints import ChatModel
-from millrace.models.responses import with_first_choice
+from millrace.models.responses import read_completions
 from millrace.operators.tasks import map_records
+from millrace.sources import paths
+from millrace.sources.stores import locate
+from millrace.tables.base import Batch
 from millrace.tables.versioned import VersionedTable
 from millrace.tables.warehouse import scratch_table
 from millrace.workspace import materialize
 
-REPLY_COLUMNS = "request_id string, run_id string, tries int, http_status int, body string, answer string, error string"
-
-# Besides server errors, these statuses are worth another try: request timeout and too many requests.
-RETRY_STATUSES = (408, 429)
+OUTCOME = ("answer", "finish_reason", "error")
+REPLY_COLUMNS = f"{ARRIVAL_COLUMNS}, run_no int, answer string, finish_reason string, error string"
 
 CALLS_PER_TASK = 16
 
+# Adds the OUTCOME columns to responses. One that has an error is sent again by the next run.
+Reader = Callable[[DataFrame], DataFrame]
+
 
 def request_body(model_name: str, messages: Column, **settings: float) -> Column:
     """A chat-completions request as JSON text. ``settings`` are its other fields, such as ``max_tokens``."""
@@ -45,7 +45,6 @@ class ChatClient:
 
     model: ChatModel
     replies: VersionedTable
-    requests_per_commit: int = 1_000_000
 
     @classmethod
     def scratch(cls, spark: SparkSession, model: ChatModel) -> "ChatClient":
@@ -53,71 +52,58 @@ class ChatClient:
         return cls(model, scratch_table(spark, "replies"))
 
     def ask(self, rows: DataFrame, prompt: Prompt, only: Column | None = None, **settings: float) -> DataFrame:
-        """Add ``answer`` and ``error`` to each row. Rows that do not meet ``only`` are not sent and get neither."""
+        """Add the ``OUTCOME`` columns to each row. Rows that do not meet ``only`` are not sent and get nulls."""
         body = request_body(self.model.name, prompt.messages(rows.columns), **settings)
         return self.send(rows, body if only is None else F.when(only, body))
 
-    def send(self, rows: DataFrame, body: Column) -> DataFrame:
-        """Like ``ask``, for request bodies that the caller built. Rows with a null body are not sent."""
-        identified = rows.withColumn("_request", body).withColumn("request_id", F.sha2("_request", 256))
-        requests = materialize(identified, "requests")
-        run_id = uuid.uuid4().hex
+    def send(
+        self, rows: DataFrame, body: Column, read: Reader = read_completions, added: Sequence[str] = OUTCOME
+    ) -> DataFrame:
+        """Like ``ask``, for the caller's own bodies, adding any of the ``REPLY_COLUMNS``. A null body is not sent."""
+        identified = rows.withColumn("_request", body).withColumn("_request_id", F.sha2("_request", 256))
+        requests = materialize(identified.drop(*added), "requests")
         self.replies.create_if_missing(REPLY_COLUMNS)
-        for pending in self._pending_slices(requests):
-            self.replies.append(self._call(pending).withColumn("run_id", F.lit(run_id)))
-        outcomes = self.replies.read().where(F.isnotnull("answer") | (F.col("run_id") == run_id))
-        sent = requests.join(outcomes.select("request_id", "answer", "error"), "request_id")
-        unsent = requests.where("request_id IS NULL")
-        return sent.unionByName(unsent, allowMissingColumns=True).select(*rows.columns, "answer", "error")
-
-    def _pending_slices(self, requests: DataFrame) -> list[DataFrame]:
-        answered = self.replies.read().where("answer IS NOT NULL").select("request_id")
-        different = requests.select("request_id", "_request").dropna().distinct()
-        pending = different.join(answered, "request_id", "left_anti")
-        slices = math.ceil(requests.count() / self.requests_per_commit)
-        if slices <= 1:
-            return [pending]
-        numbered = pending.withColumn("slice", F.pmod(F.xxhash64("request_id"), F.lit(slices)))
-        staged = materialize(numbered.hint("rebalance", "slice"), "pending", partition_by=["slice"])
-        filled = sorted(number for (number,) in staged.select("slice").distinct().collect())
-        return [staged.where(F.col("slice") == number).drop("slice") for number in filled]
-
-    def _call(self, requests: DataFrame) -> DataFrame:
+        if paths.exists(self.replies.spark, self._arrivals_folder()):
+            self._commit_arrivals(read)
+        run_no = self._next_run_no()
+        self._call_unanswered(requests.selectExpr("_request_id AS request_id", "_request AS request"), read)
+
+        current = self.replies.read().where(F.isnull("error") | (F.col("run_no") == run_no))
+        sent = requests.join(current.select(F.col("request_id").alias("_request_id"), *added), "_request_id")
+        unsent = requests.where("_request_id IS NULL")
+        return sent.unionByName(unsent, allowMissingColumns=True).drop("_request", "_request_id")
+
+    def _next_run_no(self) -> int:
+        return self.replies.head().batches.get("calls", 0) + 1
+
+    def _arrivals_folder(self) -> str:
+        """It exists before the next run only if the last one was stopped."""
+        return f"{self.replies.folder}/arrivals/{self._next_run_no()}"
+
+    def _call_unanswered(self, requests: DataFrame, read: Reader) -> None:
+        spark, folder = self.replies.spark, self._arrivals_folder()
+        answered = self.replies.read().where("error IS NULL")
+        pending = requests.dropna().distinct().join(answered, "request_id", "left_anti")
         threads = min(CALLS_PER_TASK, self.model.max_concurrent_calls)
-        tasks = min(self.model.max_concurrent_calls // threads, requests.sparkSession.sparkContext.defaultParallelism)
-        schema = "request_id string, tries int, http_status int, body string"
-        responses = map_records(requests.repartition(tasks), partial(_call_all, self.model, threads), schema)
-        problem = F.concat_ws(" ", "status", F.col("http_status").cast("string"), "body")
-        return with_first_choice(responses).select(
-            *responses.columns, F.col("content").alias("answer"), F.when(F.isnull("content"), problem).alias("error")
-        )
+        tasks = min(self.model.max_concurrent_calls // threads, spark.sparkContext.defaultParallelism)
+        paths.make_folder(spark, folder)
+        call = partial(call_all, self.model, threads, locate(spark, folder))
+        calls = map_records(pending.repartition(tasks, F.xxhash64("request_id")), call, "request_id string")
+        calls.write.format("noop").mode("overwrite").save()
+        self._commit_arrivals(read)
+        paths.remove_own_folder(spark, folder)
+
+    def _commit_arrivals(self, read: Reader) -> None:
+        """Two attempts at a task may overlap and both note a request; the one that got through counts."""
+        noted = self.replies.spark.read.json(self._arrivals_folder(), ARRIVAL_COLUMNS, recursiveFileLookup=True)
+        best = F.max(F.struct((F.col("http_status") < 300).alias("got_through"), "http_status", "body", "tries"))
+        once = noted.where("tries IS NOT NULL").groupBy("request_id").agg(best.alias("best"))
+        responses, run_no = once.select("request_id", "best.*").drop("got_through"), self._next_run_no()
+        self.replies.append(read(responses).withColumn("run_no", F.lit(run_no)), Batch("calls", run_no))
 
 
 def call_status() -> Column:
-    """For the result of ``ask``: ``ok``, ``failed``, or ``blank`` for a row that was not sent."""
-    return F.when(F.isnotnull("answer"), "ok").when(F.isnotnull("error"), "failed").otherwise("blank")
-
-
-def _call_all(model: ChatModel, threads: int, requests: Iterator[dict]) -> Iterator[tuple]:
-    """Keeps every thread busy, and reads only a little ahead of them."""
-    with ThreadPoolExecutor(threads) as pool:
-        under_way = set()
-        for request in requests:
-            under_way.add(pool.submit(_call_one, model, request["request_id"], request["_request"]))
-            if len(under_way) >= 16 * threads:
-                finished, under_way = wait(under_way, return_when=FIRST_COMPLETED)
-                yield from (call.result() for call in finished)
-        yield from (call.result() for call in under_way)
-
-
-def _call_one(model: ChatModel, request_id: str, request: str) -> tuple:
-    """Try one request, with growing pauses. Whatever goes wrong becomes this row's outcome and stops no other."""
-    for attempt in range(1, model.tries + 1):
-        try:
-            status, body = model.endpoint(request)
-        except Exception as error:
-            status, body = None, f"{type(error).__name__}: {error}"
-        if attempt == model.tries or (status is not None and status < 500 and status not in RETRY_STATUSES):
-            return request_id, attempt, status, body
-        time.sleep(model.first_wait_seconds * 2 ** (attempt - 1) * random.uniform(1, 1.5))
-    raise ValueError("A model needs at least one try.")
+    """For the result of ``ask``: ``ok``, ``cut`` if the reply was ended early, ``failed``, or ``blank`` if not sent."""
+    ended_early = F.col("finish_reason").isin("length", "content_filter")
+    status = F.when(F.isnotnull("error"), "failed").when(ended_early, "cut")
+    return status.when(F.isnotnull("answer"), "ok").otherwise("blank")

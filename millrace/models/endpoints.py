@@ -1,10 +1,10 @@
-"""Where chat requests go: an HTTP service that speaks the chat-completions format, or an offline stand-in."""
+"""Where chat requests go: an HTTP service that answers at once or as a stream."""
 
 import json
 import os
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -31,55 +31,68 @@ class HttpEndpoint:
     headers: dict[str, str] = field(default_factory=dict)
 
     def __call__(self, body: str) -> Response:
-        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json", **self.headers})
-        if token := os.environ.get(self.token_variable):
-            request.add_unredirected_header("Authorization", f"Bearer {token.strip()}")
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            with self._post(body) as response:
                 return Response(response.status, response.read().decode(errors="replace"))
         except urllib.error.HTTPError as refusal:
-            with refusal:
-                return Response(refusal.code, refusal.read().decode(errors="replace"))
-
+            return _refused(refusal)
+
+    def events(self, body: str) -> Iterator[str]:
+        """The data of each server-sent event, as it arrives. Wrap it in ``Streamed`` to make an endpoint of it."""
+        with self._post(body) as response:
+            data = []
+            for line in response:
+                if line.startswith(b"data:"):
+                    data.append(line.removeprefix(b"data:").strip().decode(errors="replace"))
+                elif data and not line.strip():
+                    yield "\n".join(data)
+                    data.clear()
+            if data:
+                yield "\n".join(data)
+
+    def _post(self, body: str):
+        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json", **self.headers})
+        if token := os.environ.get(self.token_variable):
+            request.add_unredirected_header("Authorization", f"Bearer {token.strip()}")
+        return urllib.request.urlopen(request, timeout=self.timeout_seconds)
 
-def completion(model: str, content: str) -> Response:
-    """A successful response with one choice."""
-    choice = {"index": 0, "message": {"role": "assistant", "content": content}, "finish_reason": "stop"}
-    return Response(200, json.dumps({"model": model, "choices": [choice]}))
 
+def _refused(refusal: urllib.error.HTTPError) -> Response:
+    with refusal:
+        return Response(refusal.code, refusal.read().decode(errors="replace"))
 
-@dataclass(frozen=True)
-class RuleEndpoint:
-    """An offline stand-in that answers the last message by a rule, so that a job can run without a hosted model."""
 
-    answer: Callable[[str], str]
+class BrokenReplyError(ConnectionError):
+    """A reply broke off. The call is worth another try, and if there is none, what was ``received`` is kept."""
 
-    def __call__(self, body: str) -> Response:
-        request = json.loads(body)
-        return completion(request["model"], self.answer(request["messages"][-1]["content"]))
+    def __init__(self, received: Response):
+        super().__init__("The reply broke off.")
+        self.received = received
 
 
-@dataclass
-class EchoEndpoint:
-    """An offline stand-in for rehearsing error handling.
-
-    It answers ``Re:`` and the user's text, refuses over-long texts, and fails once on any that holds ``flaky_on``.
-    """
+@dataclass(frozen=True)
+class Streamed:
+    """Makes an endpoint of a source of streamed chunks. The response's body is the JSON list of those received."""
 
-    max_characters: int = 2000
-    flaky_on: str = "$"
-    _failed_once: set[str] = field(default_factory=set, repr=False)
+    events: Callable[[str], Iterable[str]]
 
     def __call__(self, body: str) -> Response:
-        request = json.loads(body)
-        text = request["messages"][-1]["content"]
-        if len(text) > self.max_characters:
-            return Response(400, json.dumps({"error": f"The text has more than {self.max_characters} characters."}))
-        if self.flaky_on in text and body not in self._failed_once:
-            self._failed_once.add(body)
-            return Response(503, json.dumps({"error": "Busy, try again."}))
-        self._failed_once.discard(body)
-        return completion(request["model"], f"Re: {text}")
+        chunks, finished = [], False
+        try:
+            for event in self.events(body):
+                if event == "[DONE]":
+                    break
+                chunk = json.loads(event)
+                finished |= any(choice.get("finish_reason") for choice in chunk.get("choices") or [])
+                chunks.append(chunk)
+        except urllib.error.HTTPError as refusal:
+            return _refused(refusal)
+        except Exception:
+            if not chunks:
+                raise
+        if not finished:
+            raise BrokenReplyError(Response(200, json.dumps(chunks)))
+        return Response(200, json.dumps(chunks))
 
 
 @dataclass(frozen=True)
@@ -91,11 +104,3 @@ class ChatModel:
     max_concurrent_calls: int = 64
     tries: int = 3
     first_wait_seconds: float = 1.0
-
-
-def offline_model(name: str, endpoint: Endpoint) -> ChatModel:
-    """A stand-in as a model. It runs inside the tasks, so it needs neither a limit on calls nor pauses."""
-    return ChatModel(endpoint, f"offline-{name}", max_concurrent_calls=1_000_000, first_wait_seconds=0)
-
-
-ECHO_MODEL = offline_model("echo", EchoEndpoint())

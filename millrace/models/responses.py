@@ -10,6 +10,7 @@ _RESPONSE_FIELDS = """
     choices array<struct<message struct<content string>, finish_reason string>>,
     usage struct<prompt_tokens bigint, completion_tokens bigint>
 """
+_CHUNKS = "array<struct<choices array<struct<delta struct<content string>, finish_reason string>>>>"
 
 
 def with_response(responses: DataFrame, fields: str) -> DataFrame:
@@ -38,3 +39,43 @@ def with_first_choice(responses: DataFrame) -> DataFrame:
         F.col("response.model").alias("model_name"),
         "response.usage.*",
     )
+
+
+def _with_outcome(responses: DataFrame, answer: Column, finish_reason: Column, problem: Column) -> DataFrame:
+    """The ``error`` is the problem's name, then the status and the body."""
+    error = F.when(problem.isNotNull(), F.concat_ws(" ", problem, F.col("http_status").cast("string"), "body"))
+    return responses.withColumns({"answer": answer, "finish_reason": finish_reason, "error": error})
+
+
+def read_completions(responses: DataFrame) -> DataFrame:
+    """Add the first choice as ``answer`` with its ``finish_reason``, or an ``error``."""
+    problem = F.nullif("status", F.lit("ok"))
+    read = _with_outcome(with_first_choice(responses), F.col("content"), F.col("finish_reason"), problem)
+    return read.select(*responses.columns, "answer", "finish_reason", "error")
+
+
+def read_any_json(responses: DataFrame) -> DataFrame:
+    """Like ``read_completions`` for a service of unknown shape: the ``answer`` is the whole body, if that is JSON."""
+    # A parser stops after one value and ignores what follows. Only one whole value fits in both an object and a list.
+    checked = with_object(responses, "_member", F.concat(F.lit('{"value":'), "body", F.lit("}")), "unused string")
+    is_json = F.isnotnull("_member") & F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).eqNullSafe(1)
+    problem = F.when(F.isnull("http_status"), "timeout").when(F.col("http_status") >= 400, "http_error")
+    problem = problem.when(~is_json, "unreadable")
+    answer = F.when(problem.isNull(), F.col("body"))
+    return _with_outcome(checked, answer, F.lit(None).cast("string"), problem).drop("_member")
+
+
+def _streamed_choices() -> Column:
+    return F.transform(F.coalesce(F.from_json("body", _CHUNKS), F.array()), lambda chunk: F.get(chunk["choices"], 0))
+
+
+def streamed_pieces() -> Column:
+    """The pieces of text in the ``body`` that a ``Streamed`` endpoint gave, in order."""
+    return F.filter(_streamed_choices()["delta"]["content"], lambda piece: piece != "")
+
+
+def read_streams(responses: DataFrame) -> DataFrame:
+    """Like ``read_completions`` for a ``Streamed`` endpoint. A broken stream has an error and a partial ``answer``."""
+    finish_reason = F.get(F.array_compact(_streamed_choices()["finish_reason"]), 0)
+    problem = F.coalesce(transport_failure(), F.when(finish_reason.isNull(), "broken"))
+    return _with_outcome(responses, F.array_join(streamed_pieces(), ""), finish_reason, problem)

@@ -124,6 +124,10 @@ INVOICE = (
     "Note: see Invoice number: 22222\r\n INVOICE NUMBER:  11111 \r\nShipping method: {}\r\nShipping method: other\r\n"
     "A | a b | 007 | | 1,234.5 | 5% | 1.234\r\nB|b|x|m|1|2|3\n|| 1 ||||\nC|c|1|m|1|2|3|4\nD|d|1234567890|m|1|2|3"
 )
+SUMMED_INVOICE = (
+    "INVOICE NUMBER:\t4 \r\nSupplier:\r\nSupplier: second\nbill to: A: B\nDate: 2024-02-29\r\nTotal: 1,001.5\n"
+    "|||||| 1,000 \r\n||||||1.50\n||||||-3\n|||||||9\n|||||9"
+)
 
 TABLES = {
     "flow_lines": [("a.csv", number, line) for number, line in enumerate(FLOW_LINES, 1)] + [
@@ -174,6 +178,9 @@ TABLES = {
         ("invoices", "not text", at(2), INVOICE.format("Air").encode() + b"\xff", [0.0, 0.0]),
         ("invoices", "no method", at(), "﻿Invoice number: 33333\nShipping method:".encode(), [NAN, 1.0]),
         ("backup", "new b", at(3), INVOICE.format("Ship").encode(), [1.0, 0.0]),
+        ("invoices", "sum a", at(), b"Invoice number: 4\nDate: 2025-3-1\nTotal: 1.234", None),
+        ("invoices", "sum b", at(), SUMMED_INVOICE.encode(), None),
+        ("invoices", "bare", at(), b"Invoice number:5\nDate: 2025-02-30\nTotal: 1.234\n Supplier: indented", None),
         ("invoices", "lost", at(), None, [1.0]),
     ],
     "questions": [

@@ -27,19 +27,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the data folders of all sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request) -> str:
+def data_dir(request, data_root) -> str:
     """The ordinary tables, and a copy of them with nulls, repeated rows and repeated keys."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    folder = data_root / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("There is no odd copy of the tables.")
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def small_dir(data_root) -> str:
     """The smallest set of ordinary tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")

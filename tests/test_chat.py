@@ -2,29 +2,33 @@
 
 import io
 import json
+import os
 import time
 import urllib.error
 import urllib.request
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.prompts import Prompt
-from millrace.jobs.expected_sql import filled
-from millrace.jobs.logs.queries import triage_reports
-from millrace.jobs.logs.triage import ERROR_CLASSES
-from millrace.jobs.support import queries
-from millrace.jobs.support.assistance import recommend_plans
+from millrace.jobs.invoices.open_questions import answer_open_questions
+from millrace.jobs.invoices.queries import open_answers
+from millrace.jobs.support import assistance, queries
 from millrace.jobs.support.labelling import TOPIC
-from millrace.jobs.support.offline import PLAN_ADVISER, gloss_in_french
 from millrace.jobs.support.prompts import Style, fill_requests, render_prompts
 from millrace.jobs.support.risk import ask_for_risk
+from millrace.models import calls
 from millrace.models.chat import ChatClient
-from millrace.models.endpoints import ChatModel, HttpEndpoint, Response, RuleEndpoint, completion, offline_model
+from millrace.models.endpoints import ChatModel, HttpEndpoint, Response, Streamed
+from millrace.models.stand_ins import RuleEndpoint, completion, digest, echo_in_chunks, offline_model
 from millrace.sources.folders import read_table
+from millrace.sources.stores import Location
 from millrace.tables.versioned import VersionedTable
-from tests.helpers import bag, duck, frame, records
+from tests.helpers import bag, frame, records
+
+MESSAGE_COLUMNS = "message_id bigint, customer_message string"
 
 
 def recording_model(folder, **options) -> ChatModel:
@@ -55,7 +59,7 @@ def texts(spark, values):
 def test_failures_stay_with_their_row_and_only_passing_ones_are_tried_again(spark, tmp_path):
     client = ChatClient.scratch(spark, recording_model(tmp_path))
     rows = texts(spark, ["a", "a", None, "400", "429", "503", "hang", "garble"])
-    answered = client.ask(rows, Prompt("{text}"), only=F.isnotnull("text"))
+    answered = client.ask(rows, Prompt("{text}"), only=F.isnotnull("text")).drop("finish_reason")
     assert bag(answered) == bag(answered) == bag(
         [
             ("a", "A", None),
@@ -72,26 +76,94 @@ def test_failures_stay_with_their_row_and_only_passing_ones_are_tried_again(spar
     assert bag([text for text, *_ in calls_in(tmp_path)]) == {text: 2 * n for text, n in tries.items()} | {"a": 1}
 
 
-def test_a_job_stopped_midway_does_not_send_answered_requests_again(spark, tmp_path):
-    class StoppingTable(VersionedTable):
-        def append(self, rows, batch=None):
-            super().append(rows, batch)
-            raise RuntimeError("stop staged by the test")
+def test_a_job_killed_midway_resends_only_the_calls_under_way(spark, tmp_path):
+    model, replies = recording_model(tmp_path / "calls", max_concurrent_calls=4), str(tmp_path / "replies")
+
+    def die_after_150(body: str) -> Response:
+        if len(os.listdir(tmp_path / "calls")) >= 150:
+            os._exit(1)
+        return model.endpoint(body)
+
+    rows = texts(spark, [f"text {n}" for n in range(200)])
+    with pytest.raises(Exception, match="worker"):
+        ChatClient(ChatModel(die_after_150, "m", 4), VersionedTable(spark, replies)).ask(rows, Prompt("{text}"))
+    assert 150 <= len(os.listdir(tmp_path / "calls")) < 160
+    answered = ChatClient(model, VersionedTable(spark, replies)).ask(rows, Prompt("{text}"))
+    assert answered.where("answer = upper(text)").count() == answered.count() == 200
+    assert len(os.listdir(tmp_path / "calls")) <= 204
+
+
+def test_a_repeated_task_skips_what_it_has_sent_and_ignores_a_torn_line(tmp_path, monkeypatch):
+    monkeypatch.setattr(calls.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 7))
+    model, folder = offline_model("mirror", lambda body: Response(200, body)), Location(f"file:{tmp_path}")
+    requests = [{"request_id": name, "request": "{}"} for name in "abc"]
+    assert sorted(calls.call_all(model, 2, folder, requests[:2])) == [("a",), ("b",)]
+    (tmp_path / "task-7/torn.json").write_text('{"request_id": "c", "http_st')
+    assert list(calls.call_all(model, 2, folder, requests)) == [("c",)]
+
+
+def test_a_reply_that_ran_into_its_limit_is_never_ok(spark, small_dir):
+    client = ChatClient.scratch(spark, offline_model("short", lambda body: completion("m", "Expla", "length")))
+    messages, questions, objects = (
+        read_table(spark, small_dir, name) for name in ("support_messages", "questions", "stored_objects")
+    )
+    results = [job(messages, client) for job in (assistance.answer_messages, assistance.draft_replies)]
+    for result in (*results, answer_open_questions(questions, objects, client)):
+        assert {status for (status,) in records(result.select("status"))} - {"blank", "no_context"} == {"cut"}
+    assert records(client.replies.read().select("finish_reason").distinct()) == [("length",)]
+
+
+def test_a_restart_streams_only_the_broken_replies_again(spark, tmp_path):
+    def events(body: str):
+        (tmp_path / uuid.uuid4().hex).write_text(body)
+        return echo_in_chunks(body)
+
+    client = ChatClient.scratch(spark, offline_model("streams", Streamed(events)))
+    for _ in range(2):
+        answered = assistance.stream_answers(frame(spark, [(1, "whole"), (2, "$" * 20)], MESSAGE_COLUMNS), client)
+        assert sorted(records(answered.drop("error"))) == [
+            (1, "ok", "Re: whole", 1, "stop"),
+            (2, "broken", "Re: " + "$" * 12, 1, None),
+        ]
+    assert all(request["stream"] is True for request in calls_in(tmp_path))
+    assert bag([request["messages"][0]["content"][0] for request in calls_in(tmp_path)]) == {"w": 1, "$": 6}
+
+
+def test_server_sent_events_are_read_up_to_their_end_mark(monkeypatch):
+    events = b': keep-alive\n\ndata: {"choices":\r\ndata: []}\r\n\r\n'
+    events += b'data:{"choices": [{"finish_reason": "stop"}]}\n\ndata: [DONE]\n\ndata: never read\n\n'
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: io.BytesIO(events))
+    status, body = Streamed(HttpEndpoint("https://models.example").events)("{}")
+    assert (status, json.loads(body)) == (200, [{"choices": []}, {"choices": [{"finish_reason": "stop"}]}])
+
+
+def test_a_templated_call_keeps_a_response_of_any_shape(spark):
+    bodies = {'[{"text": "é\\n"}]': ("ok", "é\n"), "{}": ("ok", None), " 7": ("ok", None), "null": ("ok", None)}
+    bodies |= {body: ("unreadable", None) for body in ("{} more", '{"a": ', " ", "{'a': 1}", '1, "b": 2')}
+    client = ChatClient.scratch(spark, offline_model("mirror", lambda body: Response(201, json.loads(body)["say"])))
+    messages = frame(spark, list(enumerate(bodies)), MESSAGE_COLUMNS)
+    replies = assistance.call_with_template(messages, client, '{"say": "<prompt>"}', "[0].text").orderBy("message_id")
+    assert records(replies.select("status", "answer", "response_body", F.isnull("error"))) == [
+        (status, answer, body if status == "ok" else None, status == "ok") for body, (status, answer) in bodies.items()
+    ]
+    unsent = assistance.call_with_template(messages, client, '{"say": "<prompt>"', "text")
+    assert records(unsent.select("status", "http_status").distinct()) == [("invalid_json", None)]
+
 
-    model, replies = recording_model(tmp_path / "calls"), str(tmp_path / "replies")
-    rows = texts(spark, [f"text {n}" for n in range(30)])
-    with pytest.raises(RuntimeError):
-        ChatClient(model, StoppingTable(spark, replies), requests_per_commit=10).ask(rows, Prompt("{text}"))
-    assert 0 < len(calls_in(tmp_path / "calls")) < 30
-    answered = ChatClient(model, VersionedTable(spark, replies), requests_per_commit=10).ask(rows, Prompt("{text}"))
-    assert answered.where("answer = upper(text)").count() == len(calls_in(tmp_path / "calls")) == 30
+def test_an_open_question_is_sent_after_its_sources_in_constant_wording(spark, data_dir):
+    answers = open_answers(spark, data_dir).collect()
+    sent = [row for row in answers if row.status == "ok"]
+    questions = dict(records(read_table(spark, data_dir, "questions").select("question_id", "question")))
+    assert all(row.answer == digest(row.prompt) and row.prompt.endswith(questions[row.question_id]) for row in sent)
+    assert len({row.prompt.removesuffix(questions[row.question_id]).replace(row.context_text, "") for row in sent}) == 1
+    assert all(row.prompt is row.answer is None for row in answers if row.status != "ok")
 
 
 def test_concurrent_calls_are_limited(spark, tmp_path):
     client = ChatClient.scratch(spark, recording_model(tmp_path, max_concurrent_calls=3))
     client.ask(texts(spark, [f"text {n}" for n in range(60)]).repartition(8), Prompt("{text}"))
-    calls = calls_in(tmp_path)
-    assert 1 < max(sum(start <= moment < end for _, start, end in calls) for _, moment, _ in calls) <= 3
+    made = calls_in(tmp_path)
+    assert 1 < max(sum(start <= moment < end for _, start, end in made) for _, moment, _ in made) <= 3
 
 
 def test_http_requests_carry_the_token_and_a_timeout(monkeypatch):
@@ -151,48 +223,14 @@ def test_labels_and_ratings_are_read_from_a_chat_models_answers(spark, data_dir)
         [(1, "ok", "Roaming", None), (2, "blank", None, None)]
     )
     ratings = ask_for_risk(read_table(spark, data_dir, "account_actions"), client("**Risk:** high\nReason: New SIM."))
-    assert records(ratings.drop("action_id").distinct()) == [("High", "New SIM.", None)]
-
-
-@pytest.mark.parametrize(
-    ("query", "parts"),
-    [
-        (queries.reply_drafts, ["acknowledgement", "explanation", "next_step"]),
-        (queries.problem_explanations, ["explanation", "reasoning"]),
-        (queries.translations, ["translation"]),
-    ],
-)
-def test_every_message_with_text_gets_every_part(spark, data_dir, query, parts):
-    has_text = f"SELECT DISTINCT message_id, {filled('customer_message')} FROM support_messages"
-    complete = " AND ".join(["status = 'ok'", *(f"{part} IS NOT NULL" for part in parts)])
-    assert bag(query(spark, data_dir).selectExpr("message_id", complete)) == bag(duck(has_text, data_dir))
-
-
-def test_the_glossary_prefers_phrases_and_keeps_what_it_lacks():
-    assert gloss_in_french("Hello. There is no zzz,\n7 days") == "Bonjour. Il n'y a pas de zzz,\n7 jours"
-
-
-def test_a_plan_follows_the_newest_described_use(spark):
-    rows = [
-        (1, 1, 1, "Basic 5", "I want a smaller bundle."),
-        (2, 1, 2, "Basic 5", "Hello.\nI stream music daily! Bye."),
-        (3, 1, 3, "Basic 5", "My bill is wrong."),
-        (4, 2, 1, None, None),
-        (5, None, 1, None, "I travel."),
-    ]
-    messages = frame(
-        spark, rows, "message_id int, customer_id int, sent_at int, plan_name string, customer_message string"
-    )
-    advice = recommend_plans(messages, ChatClient.scratch(spark, PLAN_ADVISER))
-    assert bag(advice.select("customer_id", "described_use", "status", "recommended_plan")) == bag(
-        [(1, "I stream music daily!", "ok", "Max 200"), (2, None, "no_use_described", None)]
-    )
+    assert records(ratings.drop("action_id").distinct()) == [("ok", "High", "New SIM.", None)]
 
 
-def test_every_failed_run_gets_a_whole_report(spark, data_dir):
-    reports = triage_reports(spark, data_dir).collect()
-    failed = duck("SELECT DISTINCT run_id FROM service_logs WHERE regexp_matches(line, '^(ERROR|FATAL) ')", data_dir)
-    assert bag([(row.run_id,) for row in reports]) == bag(failed)
-    for row in reports:
-        assert row.status == "ok" and row.error_class in ERROR_CLASSES
-        assert row.service in row.summary and row.root_cause and row.remediation.startswith("1. ")
+def test_the_parts_of_a_chat_models_advice_are_read(spark, small_dir):
+    reply = "**Acknowledgement:** a\nExplanation: b\nNext Step: c"
+    client = ChatClient.scratch(spark, offline_model("fixed", RuleEndpoint(lambda prompt: reply)))
+    messages = read_table(spark, small_dir, "support_messages")
+    drafts = assistance.draft_replies(messages, client).where("status = 'ok'")
+    assert records(drafts.select("acknowledgement", "explanation", "next_step").distinct()) == [("a", "b", "c")]
+    assert assistance.translate_messages(messages, client).where("status = 'ok'").first().translation == reply
+    assert assistance.explain_problems(messages, client).where("status = 'ok'").first().explanation.startswith("b")

@@ -72,6 +72,14 @@ def test_fraud_ratings_are_accurate_cautious_and_explained(spark, data_dir):
     assert all(0 < len(row.reason) < 140 and "\n" not in row.reason for row in ratings)
 
 
+def test_fraud_ratings_improve_with_thousands_of_examples(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    predicted = dict(records(queries.fraud_risks(spark, data_dir).select("action_id", "risk")))
+    labelled = records(duck("SELECT action_id, risk_label FROM account_actions WHERE risk_label IS NOT NULL", data_dir))
+    assert sum(action_id % 5 != 0 for action_id, _ in labelled) >= 5000
+    assert held_out_accuracy(predicted, [row for row in labelled if row[0] % 5 == 0], RISK_LEVELS) >= 0.72
+
+
 def test_error_classes(spark, data_dir):
     predicted = {(row.run_id, row.line_no): row.error_class for row in error_classes(spark, data_dir).collect()}
     errors = "SELECT DISTINCT run_id, line_no, cause_label FROM service_logs WHERE line[:6] IN ('ERROR ', 'FATAL ')"

@@ -4,7 +4,7 @@ import pytest
 
 from millrace.cli import COMMANDS, main, models
 from millrace.cli.locations import open_table, open_topic
-from millrace.models.endpoints import EchoEndpoint
+from millrace.models.stand_ins import EchoEndpoint
 from millrace.sources.topics import KafkaTopic
 from millrace.tables.iceberg import IcebergTable
 from tests.helpers import write_files
@@ -39,6 +39,7 @@ def test_flows_from_generator_to_store(run, spark, tmp_path):
     assert "decimal(20,0)" in run("profile --path @parquet")
     assert "copied" in run("upload-tree --source @parquet --target @store --prefix raw/flows")
     assert "flows/_SUCCESS" in run("list-objects --root @store --show 100")
+    assert "added" in run("sync-stores --source @store --target @mirror")
 
 
 def test_payments_from_producer_to_flagged_table(run, spark, tmp_path):
@@ -76,6 +77,8 @@ def test_the_route_and_the_commands_that_look_at_it(run, small_dir):
     assert "high_offset" in run(f"show-offsets {topic}")
     assert "new_messages" in run(f"consume-payments {topic} --landing-folder @landing --state-folder @state")
     run(f"compact-table {warehouse} --table payments.ingest")
+    assert "stored_bytes" in run(f"maintain-table {warehouse} --table payments.flagged --keep-snapshots 1")
+    assert "/" in run(f"show-unused {warehouse} --table payments.flagged")
     run(f"follow-payments --view figures {topic} {warehouse} --table figures --checkpoint @second --drain")
     assert " 800|" in run(f"read-view --view figures {warehouse} --table figures")
 
@@ -88,6 +91,7 @@ def test_chat_keeps_its_replies(run, spark, small_dir, tmp_path, monkeypatch):
     assert "NEGATIVE" in run(f"score-sentiment --messages {small_dir}/support_messages.parquet")
     options += f" --questions {small_dir}/questions.parquet"
     assert "source_key" in run(f"ask-invoices --documents {small_dir}/stored_objects.parquet {options}")
+    assert "context_text" in run(f"ask-documents --documents {small_dir}/stored_objects.parquet {options}")
     assert "refused" in run(f"ask-retail --data-dir {small_dir} {options}")
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from millrace.jobs.retail.aggregates import serve_cached
+from millrace.jobs.retail.queries import cached_order_summary, database_customers
 from millrace.sources.connections import Connection, Connections, UnknownConnectionError, object_store_settings
 from millrace.workspace import scratch_folder, unique_name
 from tests.helpers import bag, frame, plan_of, records, write_files
@@ -15,13 +16,23 @@ def test_ranges_never_change_what_a_database_table_gives(spark):
     connections = Connections(
         spark, [Connection("db", "database", f"jdbc:derby:memory:{unique_name('t')};create=true")]
     )
-    connections.load_database_table("db.things", frame(spark, rows, "k bigint, v string"))
+    for load in (rows[:1], rows):
+        connections.load_database_table("db.things", frame(spark, load, "k bigint, v string"), mode="overwrite")
     assert bag(connections.read("db.things")) == bag(rows)
     for ranges, bounds in ((None, None), (1, None), (3, (0, 30)), (4, (100, 200))):
         assert bag(connections.read_in_ranges("db.things", "k", ranges, bounds)) == bag(rows)
     assert connections.read_in_ranges("db.things", "k", 4).rdd.getNumPartitions() == 4
 
 
+def test_queries_that_leave_a_table_can_run_again_and_leave_only_one(spark, small_dir):
+    address = f"jdbc:derby:memory:{unique_name('t')};create=true"
+    assert bag(database_customers(spark, small_dir, address)) == bag(database_customers(spark, small_dir, address))
+    first = cached_order_summary(spark, small_dir)
+    tables = len(spark.catalog.listTables())
+    assert cached_order_summary(spark, small_dir).count() == first.count() > 0
+    assert len(spark.catalog.listTables()) == tables
+
+
 def test_names_must_lead_somewhere(spark, tmp_path):
     connections = Connections(spark, [Connection("drop", "csv", write_files(tmp_path, {"eu/sales/a.csv": "n\n1\n"}))])
     assert records(connections.read("drop.eu.sales")) == [(1,)]

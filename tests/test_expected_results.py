@@ -58,6 +58,8 @@ WHOLE_RESULTS = {
     lifecycle.with_added_column: lifecycle_sql.WITH_ADDED_COLUMN,
     lifecycle.with_renamed_column: lifecycle_sql.WITH_RENAMED_COLUMN,
     lifecycle.snapshot_changes: lifecycle_sql.SNAPSHOT_CHANGES,
+    lifecycle.compacted_and_expired: lifecycle_sql.COMPACTED_AND_EXPIRED,
+    support.streamed_answers: support_sql.STREAMED_ANSWERS,
     retail.sql_answer: retail_sql.REVENUE_BY_REGION,
     retail.cached_order_summary: retail_sql.ORDERS_BY_STATUS,
     retail.refreshed_customer_totals: retail_sql.CUSTOMER_TOTALS,
@@ -67,6 +69,8 @@ WHOLE_RESULTS = {
     logs.error_patterns: logs_sql.ERROR_PATTERNS,
     logs.first_error_contexts: logs_sql.FIRST_ERROR_CONTEXTS,
     logs.streamed_incidents: logs_sql.INCIDENTS,
+    logs.followup_chats: logs_sql.FOLLOWUP_CHATS,
+    invoices.invoice_register: invoices_sql.INVOICE_REGISTER,
     invoices.invoice_items: invoices_sql.INVOICE_ITEMS,
     invoices.asked_invoice_items: invoices_sql.ASKED_INVOICE_ITEMS,
     invoices.shipping_answers: invoices_sql.SHIPPING_ANSWERS,
@@ -90,6 +94,8 @@ PARTIAL_RESULTS = {
     support.styled_prompts: support_sql.FILLED_TEXTS,
     support.templated_requests: support_sql.REQUEST_STATUSES,
     support.chat_answers: support_sql.ECHOED_ANSWERS,
+    support.templated_replies: support_sql.TEMPLATED_REPLIES,
+    invoices.open_answers: invoices_sql.OPEN_QUESTION_CONTEXTS,
 }
 
 

@@ -4,15 +4,16 @@ import json
 
 import pytest
 
-from millrace.jobs.retail import offline
 from millrace.jobs.retail.queries import question_answers
 from millrace.jobs.retail.questions import WORD_RESULT, answer_questions, run_sql
 from millrace.models.chat import ChatClient
-from millrace.models.endpoints import RuleEndpoint, offline_model
+from millrace.models.stand_ins import RuleEndpoint, completion, offline_model
 from millrace.plans.sql_gate import RefusedQueryError, SqlGate
 from millrace.sources.folders import temporary_table
 from tests.helpers import duck, frame, records
 
+QUESTION_COLUMNS = "question_id bigint, question string"
+
 
 @pytest.fixture(scope="module")
 def gate(spark):
@@ -110,15 +111,34 @@ def test_each_question_has_its_own_outcome(spark, gate, tmp_path):
         "DELETE FROM orders": ("refused", None),
         " ": ("blank", None),
     }
-    questions = frame(spark, list(enumerate(outcomes)), "question_id bigint, question string")
+    questions = frame(spark, list(enumerate(outcomes)), QUESTION_COLUMNS)
     client = ChatClient.scratch(spark, offline_model("repeat", RuleEndpoint(repeat)))
-    answers = {row.question: row for row in answer_questions(questions, gate, client, str(tmp_path)).collect()}
+    answers = {row.question: row for row in answer_questions(questions, gate, str(tmp_path), client).collect()}
     assert {question: (row.status, row.result_rows) for question, row in answers.items()} == outcomes
     for row in answers.values():
         assert (row.answer is not None, row.error is not None) == (
             row.status == "ok", row.status in ("failed", "refused")
         )
-    assert spark.read.parquet(json.loads(answers["SELECT id FROM orders"].result)["stored_in"]).count() == 100
+    assert len(answers["SELECT id FROM orders"].result.splitlines()) == 100
+
+
+@pytest.mark.parametrize(("part_rows", "parts"), [(200, 1), (50, 3)])
+def test_a_long_result_is_delivered_whole_and_in_order(spark, tmp_path, part_rows, parts):
+    def reply(prompt: str) -> str:
+        return prompt.partition(":\n")[2] if prompt.startswith(WORD_RESULT) else "SELECT id FROM t ORDER BY id DESC"
+
+    client = ChatClient.scratch(spark, offline_model("fixed", RuleEndpoint(reply)))
+    questions, gate = frame(spark, [(1, "All?")], QUESTION_COLUMNS), SqlGate(spark, {"t": spark.range(117)})
+    answers = answer_questions(questions, gate, str(tmp_path), client, part_rows).orderBy("part_no").collect()
+    assert [(row.status, row.result_rows, row.part_no) for row in answers] == [("ok", 117, n + 1) for n in range(parts)]
+    assert [json.loads(line)["id"] for row in answers for line in row.answer.splitlines()] == list(range(116, -1, -1))
+
+
+def test_sql_that_was_cut_short_is_not_run(spark, gate, tmp_path):
+    cutting = offline_model("cut", lambda body: completion("m", "SELECT id FROM orders", "length"))
+    client = ChatClient.scratch(spark, cutting)
+    answer = answer_questions(frame(spark, [(1, "Some?")], QUESTION_COLUMNS), gate, str(tmp_path), client).first()
+    assert (answer.status, answer.result) == ("failed", None)
 
 
 def test_retail_answers_agree_with_duckdb(spark, data_dir):
@@ -126,7 +146,7 @@ def test_retail_answers_agree_with_duckdb(spark, data_dir):
     assert len(answers) == duck("SELECT * FROM questions WHERE subject = 'retail'", data_dir).num_rows
     for row in answers:
         question = (row.question or "").strip()
-        assert row.status == ("refused" if "remove" in question else "ok" if question else "blank")
+        assert row.status == ("declined" if "remove" in question else "ok" if question else "blank")
         if row.status == "ok":
             expected = records(duck(row.sql_text.replace("TIMESTAMP_NTZ", "TIMESTAMP"), data_dir))
             results = [tuple(json.loads(line).values()) for line in row.result.splitlines()]
@@ -136,10 +156,51 @@ def test_retail_answers_agree_with_duckdb(spark, data_dir):
             )
 
 
-def test_the_offline_analyst_reads_measure_group_year_and_count():
-    sql = offline.write_sql("Name the five customers who spent most in 1999.")
-    assert all(
-        part in sql for part in ("sum(o_totalprice)", "JOIN customer", ">= TIMESTAMP_NTZ '1999", "'2000", "LIMIT 5")
-    )
-    assert "lineitem" not in sql
-    assert "SELECT" not in offline.write_sql("Will it rain?")
+def test_known_forms_give_the_figures_worked_out_by_hand(spark, tmp_path):
+    orders = [(1, 1, 100.0, "1995-01-01"), (2, 1, 50.0, "1995-12-31"), (3, 2, 400.0, "1996-01-01")]
+    orders += [(4, 3, 10.0, "1997-12-31"), (5, 2, 20.0, "1998-01-01")]
+    lines = [(1, 100.0, 0.5, "R"), (2, 30.0, 0.0, "N"), (2, 20.0, 0.0, "N"), (2, 5.0, 0.0, "A"), (3, 400.0, 0.25, "R")]
+    tables = {
+        "orders": frame(spark, orders, "o_orderkey int, o_custkey int, o_totalprice double, day string").selectExpr(
+            "*", "CAST(day AS timestamp_ntz) AS o_orderdate"
+        ),
+        "lineitem": frame(
+            spark, lines, "l_orderkey int, l_extendedprice double, l_discount double, l_returnflag string"
+        ),
+        "customer": frame(
+            spark,
+            [(1, "A", 1, "CARS"), (2, "B", 2, "CARS"), (3, "C", 2, "TOYS")],
+            "c_custkey int, c_name string, c_nationkey int, c_mktsegment string",
+        ),
+        "nation": frame(spark, [(1, "PERU", 1), (2, "JAPAN", 2)], "n_nationkey int, n_name string, n_regionkey int"),
+        "region": frame(spark, [(1, "AMERICA"), (2, "ASIA")], "r_regionkey int, r_name string"),
+    }
+    expected = {
+        "How many orders came in during 1995?": [(2,)],
+        "How many orders were placed between 1995 and 1997?": [(4,)],
+        "number of orders before 1996": [(2,)],
+        "How many orders came in after 1996?": [(2,)],
+        " HOW MANY  customers ordered since 1996": [(2,)],
+        "What was the total revenue in 1995?": [(105,)],
+        "What share of order lines came back in 1995?": [(25,)],
+        "average order value per market segment, 1995": [("CARS", 75)],
+        "Number of orders per year": [(1995, 2), (1996, 1), (1997, 1), (1998, 1)],
+        "Which region brought the most revenue?": [("ASIA", 300)],
+        "Which nation brought the least revenue?": [("PERU", 105)],
+        "Which segments placed the fewest orders?": [("TOYS", 1), ("CARS", 4)],
+        "Name the two customers who spent least.": [(3, "C", 10), (1, "A", 150)],
+        "the 20 customers who spent most": [(2, "B", 420), (1, "A", 150), (3, "C", 10)],
+        "Which region brought the most revenue in 2020?": [],
+        "How many orders came from Germany in 1997?": None,
+        "How many orders came in during March 1995?": None,
+        "How many orders came in during 1995 and 1997?": None,
+        "Please remove every order older than 1995.": None,
+    }
+    questions = frame(spark, list(enumerate(expected)), QUESTION_COLUMNS)
+    answered = answer_questions(questions, SqlGate(spark, tables), str(tmp_path))
+    answers = {row.question: row for row in answered.collect()}
+    for question, figures in expected.items():
+        assert answers[question].status == ("declined" if figures is None else "ok"), question
+        rows = (answers[question].result or "").splitlines()
+        assert [tuple(json.loads(line).values()) for line in rows] == (figures or []), question
+    assert answers["Which region brought the most revenue?"].answer == "The region is ASIA and the revenue is 300.00."

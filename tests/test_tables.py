@@ -2,21 +2,26 @@
 
 import random
 import re
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.jobs.invoices.register import load_register
 from millrace.jobs.lifecycle.queries import replacement_history, snapshot_list
 from millrace.jobs.payments import high_value
 from millrace.jobs.payments.messages import UNLIMITED_COLUMNS
 from millrace.jobs.retail.aggregates import CustomerTotals
 from millrace.plans import migration
+from millrace.sources.folders import read_table
 from millrace.tables.base import Batch, UnknownSnapshotError
+from millrace.tables.commits import Layout
 from millrace.tables.iceberg import IcebergTable, catalog_settings
 from millrace.tables.loading import GuardedTable
 from millrace.tables.lookback import changes_between, read_versions
-from millrace.tables.merging import MergedTable, compact
+from millrace.tables.maintenance import compact, maintain
+from millrace.tables.merging import MergedTable
 from millrace.tables.versioned import VersionedTable
 from millrace.tables.warehouse import Warehouse
 from tests.helpers import bag, frame, read_files, records
@@ -70,12 +75,12 @@ def test_mistakes_are_errors_and_change_nothing(spark, table):
 
 
 def test_an_update_sees_old_values_and_rewrites_only_what_matches(spark, table):
-    table.create_if_missing("a int, b int, time timestamp_ntz", day_column="time")
+    table.create_if_missing("a int, b int, time timestamp_ntz", Layout("time"))
     table.append(frame(spark, [(1, 2, at()), (None, 5, at()), (0, 0, None)], "a int, b int, time timestamp_ntz"))
     before = table.head()
     table.update({"a": "b", "b": "a"}, "a > 0")
     assert bag(table.read().drop("time")) == bag([(2, 1), (None, 5), (0, 0)])
-    assert [segment.day for segment in set(before.segments) & set(table.head().segments)] == ["undated"]
+    assert [segment.partition for segment in set(before.segments) & set(table.head().segments)] == ["none"]
     changes = changes_between(table, before.number, table.snapshot_id()).drop("time")
     assert bag(changes) == bag([(1, 2, "removed", 1), (2, 1, "added", 1)])
 
@@ -158,23 +163,74 @@ def test_over_long_rows_are_set_aside_whole(spark, tmp_path):
         warehouse.table("../elsewhere")
 
 
-def test_small_upserts_leave_a_large_table_in_place(spark, table):
-    merged = MergedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), tiny_rows=0)
-    merged.upsert(spark.range(1000).withColumn("n", F.lit(1)))
-    (large,) = table.head().segments
-    for key in range(8):
-        merged.upsert(frame(spark, [(key, 1), (-1, 1)], "id bigint, n int"))
-    assert large in table.head().segments
-    assert len(table.head().segments) <= 4
-    assert dict(records(merged.read().groupBy("n").count())) == {1: 992, 2: 8, 8: 1}
+def test_invoices_that_cannot_be_registered_are_set_aside_with_the_reason(spark, awkward_dir, tmp_path):
+    register, quarantine = map(Warehouse(spark, str(tmp_path)).table, ["register", "quarantine"])
+    load_register(read_table(spark, awkward_dir, "stored_objects"), register, quarantine)
+    current = register.read().select("invoice_number", "source_key", "document_count", "totals_agree")
+    assert sorted(records(current)) == [("4", "sum b", 2, True), ("5", "bare", 1, False)]
+    assert bag(quarantine.read().select("reason")) == {("unreadable",): 1, ("not_utf8",): 1, ("no_invoice_number",): 4}
+
+
+def test_corrections_and_their_replay_leave_one_stored_row_per_key(spark, table):
+    merged = MergedTable(table, lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")), Layout("id", buckets=32))
+    merged.upsert(spark.range(120_000).withColumn("n", F.lit(1)))
+    before = set(table.head().segments)
+    for _ in range(2):
+        merged.upsert(frame(spark, [(key, 2) for key in range(10)], "id int, n int"))
+        assert dict(records(VersionedTable(spark, table.folder).read().groupBy("n").count())) == {1: 119_990, 2: 10}
+    assert records(table.snapshots().select("total_records")) == [(120_000,)] * 3
+    assert len(before & set(table.head().segments)) >= 22
+
+
+def test_a_large_day_is_merged_like_a_small_one(spark, table):
+    merged = MergedTable(table, lambda rows: rows.groupBy("id", "time").agg(F.max("n").alias("n")), Layout("time"))
+    for count, value in ((120_000, 1), (10, 2), (10, 2)):
+        merged.upsert(spark.range(count).selectExpr("id", "TIMESTAMP_NTZ '2025-03-01 08:00' AS time", f"{value} AS n"))
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (120_000, 120_010)
+
+
+@pytest.mark.parametrize("layout", [None, Layout("id", buckets=2)])
+def test_maintenance_frees_only_what_expired_snapshots_used(spark, table, layout):
+    table.create_if_missing("id bigint", layout)
+    for _ in range(3):
+        table.append(spark.range(100, numPartitions=4))
+    first, second, third = sorted(snapshot_id for (snapshot_id,) in records(table.snapshots().select("snapshot_id")))
+    before, after = maintain(table, keep_snapshots=2).storage.collect()
+    assert after.current_files <= 2 < before.current_files
+    assert after.stored_files == before.stored_files + after.current_files
+    assert bag(table.read()) == bag(table.read(third)) == bag([(number,) for number in range(100)] * 3)
+    for expired in (first, second):
+        with pytest.raises(UnknownSnapshotError, match="expired"):
+            VersionedTable(spark, table.folder).read(expired)
+
+    table.expire_snapshots(1)
+    assert len(list(Path(table.folder).rglob("*.parquet"))) == after.current_files
+    assert table.read().count() == 300 and table.snapshots().count() == 1
+
+
+def test_folders_from_an_earlier_run_are_listed_and_not_deleted(spark, table):
+    table.replace(spark.range(10, numPartitions=3))
+    (old,) = table.head().segments
+    unused = maintain(VersionedTable(spark, table.folder), keep_snapshots=1).unused
+    assert records(unused.select("path", "files")) == [(f"{table.folder}/{old.folder}", 3)]
+
+
+def test_compaction_aims_at_the_target_size_and_leaves_large_files(spark, table):
+    table.replace(spark.range(40_000, numPartitions=8))
+    stored_bytes = table.files().agg(F.sum("bytes")).first()[0]
+    compact(table, stored_bytes // 2 + 1)
+    compacted = table.head().segments
+    assert table.files(compacted).count() == 2
+    compact(table, stored_bytes // 2)
+    assert table.head().segments == compacted
 
 
 def test_an_upsert_rewrites_only_its_own_days(spark, table):
-    merged = MergedTable(table, lambda rows: rows.groupBy("time").agg(F.max("n").alias("n")), day_column="time")
+    merged = MergedTable(table, lambda rows: rows.groupBy("time").agg(F.max("n").alias("n")), Layout("time"))
     merged.upsert(frame(spark, [(at(), 1), (at(days=1), 1)], "time timestamp_ntz, n int"))
     before = set(table.head().segments)
     merged.upsert(frame(spark, [(at(days=1), 2), (at(days=2), 3)], "time timestamp_ntz, n int"))
-    assert [segment.day for segment in before & set(table.head().segments)] == ["2025-03-09"]
+    assert [segment.partition for segment in before & set(table.head().segments)] == ["2025-03-09"]
     assert bag(table.read()) == bag([(at(), 1), (at(days=1), 2), (at(days=2), 3)])
 
 
