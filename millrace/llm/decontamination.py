@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.columns import let, sliding, words
 from millrace.llm.documents import join_keys, row_key, text_or_empty
+from millrace.llm.sieve import with_possible_match
 from millrace.operators.joins import join_summary
 from millrace.workspace import materialize
 
@@ -22,9 +23,6 @@ from millrace.workspace import materialize
 SEGMENT_WORDS = 2048
 PLACE_BITS = 12
 
-# The Bloom filter of the benchmark's fingerprints has at most this many rows of 64 bits, which bounds its broadcast.
-SIEVE_SLOTS = 1 << 21
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_word_in: int = 20) -> DataFrame:
     """Compare documents with a ``benchmark`` (``item_id``, ``text``).
@@ -130,18 +128,15 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _sift(docs: DataFrame, items: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
     """The ``suspect`` fingerprints, which pass the benchmark's Bloom filter, and a row that ``opens`` each text."""
-    slot = F.shiftrightunsigned("fingerprint", 12) % SIEVE_SLOTS
-    bits = F.expr("shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int((fingerprint >>> 6) & 63))")
-    sieve = items.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
-    suspect, opens = F.col("set_bits").bitwiseAND(bits) == bits, F.expr("offset = 0 AND coalesce(mark_no, 0) = 0")
-    return (
+    fingerprints = (
         _segments(docs, row_key(docs), window)
         .withColumn("marks", F.concat(*(winnow(F.col("segment"), length) for length in guarantees)))
         .select("*", F.posexplode_outer("marks").alias("mark_no", "mark"))
         .withColumn("fingerprint", _fingerprint())
-        .withColumn("slot", slot)
-        .join(F.broadcast(sieve), "slot", "left")
-        .withColumns({"suspect": suspect, "opens": opens})
+    )
+    return (
+        with_possible_match(fingerprints, items, "fingerprint", "suspect")
+        .withColumn("opens", F.expr("offset = 0 AND coalesce(mark_no, 0) = 0"))
         .where("suspect OR opens")
         .select(
             *("key", "n_words", "suspect", "opens", "fingerprint"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.columns import let, running_totals
 from millrace.llm.documents import text_or_empty
+from millrace.llm.sieve import with_possible_match
 from millrace.operators.joins import join_summary
 from millrace.sources import paths
 from millrace.sources.folders import land
@@ -88,8 +89,12 @@ def scan_secrets(
     places = materialize(addressed.drop("text"), "places")
     current = F.array(*(F.lit(rule.version).cast("bigint") for rule in rules))
 
-    unseen = materialize(_unseen(places, read_ledger(spark, ledger_folder), current), "unseen")
+    ledger = read_ledger(spark, ledger_folder)
+    unseen = materialize(_unseen(places, ledger, current), "unseen")
     if not unseen.isEmpty():
+        if not ledger.isEmpty():
+            # Most texts are known from earlier runs, and need not even be shuffled to find that out.
+            addressed = with_possible_match(addressed, unseen, "holder", "may_be_due").where("may_be_due")
         # One holder stands for each blob. Joining on it as well spreads the copies of a common blob over all tasks.
         found = F.concat(*(_findings(rule) for rule in rules)).alias("findings")
         scans = addressed.join(unseen, ["blob", "holder"]).select("blob", "scanned", found)
