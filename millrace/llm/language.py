@@ -4,6 +4,7 @@ Training counts n-grams in tasks and sums them with one aggregation, over all la
 log-probabilities, languages by hash buckets. It is broadcast, and a batch of texts is scored as a sparse matrix.
 """
 
+import io
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm.documents import over_texts, text_or_empty, text_slices
 from millrace.session import ship_package
-from millrace.workspace import materialize, unique_name
+from millrace.sources import paths
+from millrace.workspace import unique_name
 
 UNDETERMINED = "und"
 
@@ -60,6 +62,18 @@ class LanguageModel:
             for text, best, score in zip(texts, joint.argmax(axis=0), scores.tolist())
         ]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file."""
+        content = io.BytesIO()
+        np.savez_compressed(content, np.array(self.languages, str), self.log_priors, self.log_likelihoods)
+        paths.write_new_file(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """A model that ``save`` stored."""
+        languages, log_priors, log_likelihoods = np.load(io.BytesIO(paths.read_file(spark, path))).values()
+        return cls(tuple(languages.tolist()), log_priors, log_likelihoods)
+
 
 def _sparse_rows(texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The texts' n-grams in compressed sparse row form, slab by slab: the rows, where each starts, and the buckets.
@@ -100,15 +114,16 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.5, max_langua
 
     ``max_languages`` bounds the model at 256 KB a language. More labels than that raise ``ValueError``.
     """
+    labelled = labelled.where(F.isnotnull("lang"))
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"The rows have over {max_languages} different labels. Raise max_languages.")
     ship_package(labelled.sparkSession)
-    examples = labelled.where(F.isnotnull("lang") & F.isnotnull("text")).select("lang", text_or_empty())
+    examples = labelled.where(F.isnotnull("text")).select("lang", text_or_empty())
     by_task = examples.mapInArrow(_count_ngrams, "lang string, bucket bigint, count bigint")
-    summed = materialize(by_task.groupBy("lang", "bucket").agg(F.sum("count").alias("count")), "ngrams")
-    languages = sorted(row.lang for row in summed.where("bucket = 0").limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
-        raise ValueError(f"The rows have over {max_languages} different labels. Raise max_languages.")
+    cells = by_task.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
-    cells, counts = summed.toArrow(), np.zeros((len(languages), BUCKETS))
+    languages = sorted(cells["lang"].unique().to_pylist())
+    counts = np.zeros((len(languages), BUCKETS))
     language_numbers = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[language_numbers, cells["bucket"].to_numpy()] = cells["count"].to_numpy()
     documents = counts[:, 0].copy()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import language, queries
-from millrace.llm.language import identify_languages, keep_identified, train_language_model
+from millrace.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model
 from millrace.sources.folders import read_table
 from tests.helpers import bag, records
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
@@ -75,6 +75,12 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert twins.classify(["same words"]) == [("a", 0.5)]
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "languages.npz"))
+    texts = [text for _, text, *_ in LESSONS]
+    assert LanguageModel.load(spark, str(tmp_path / "languages.npz")).classify(texts) == model.classify(texts)
+
+
 def test_the_model_is_bounded(spark):
     with pytest.raises(ValueError, match="max_languages"):
         train_language_model(documents(spark, LESSONS), max_languages=1)
