@@ -147,8 +147,9 @@ def write_token_store(
     manifest = Manifest(file.name, *hashes, id_type, end_id)
     paths.write_new_file(spark, f"{folder}/dictionary.zstd", dictionary)
 
-    keyed = docs.select(row_key(docs).alias("key"), text_or_empty())
-    ordered = keyed.repartitionByRange("key").sortWithinPartitions("key").select("key.doc_id", "text")
+    # Equal rows have no order among themselves, so a much repeated one may be split over shards by where it came from.
+    keyed = docs.select(row_key(docs).alias("key"), F.spark_partition_id().alias("origin"), text_or_empty())
+    ordered = keyed.repartitionByRange("key", "origin").sortWithinPartitions("key").select("key.doc_id", "text")
     columns = {"doc_id": ordered.schema["doc_id"].dataType.simpleString()} | _PLACEMENT
     entries = ordered.mapInArrow(
         lambda batches: _write_shard(batches, folder, manifest, dictionary, serialize),
