@@ -2,14 +2,19 @@
 
 Each stage takes a session, the documents that the last stage kept, and the data folder. All but the last return the
 columns of the documents. ``run`` keeps every stage's result in shared storage, so a lost executor costs little.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.language import keep_identified
 from millrace.llm.queries import standard_language_model, standard_mix, store_and_verify
 from millrace.llm.simhash import drop_near_duplicates
+from millrace.session import start_session
 from millrace.sources.folders import read_table
 from millrace.workspace import materialize, scratch_folder
 
@@ -34,9 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).documents
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Write a token store, and return each document's place and checksum as read back from the files."""
-    return store_and_verify(docs, scratch_folder(spark, "tokens"))
+    return store_and_verify(docs, token_folder or scratch_folder(spark, "tokens"))
 
 
 STAGES = [
@@ -48,9 +53,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder. The token store goes to working storage by default."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    name, last_stage = STAGES[-1]
+    return materialize(last_stage(spark, docs, sf_dir, token_folder), name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder for the token store")
+    options = parser.parse_args()
+    stored = run(start_session("corpus-pipeline"), options.data_folder, options.token_folder)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
