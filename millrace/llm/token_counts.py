@@ -1,17 +1,18 @@
 """Exact token counts, with huge documents shared out over tasks by overlap resynchronisation.
 
-A huge text is cut into overlapping chunks, and each chunk is encoded with offsets on its own. A chunk that starts in
-the middle of a word is wrong at first, but from any *stable boundary* on (``encoders``) its tokens depend on nothing
-earlier. The first chunk is right from its start. So where two neighbours both have a stable boundary at the same place,
-it is a boundary of the whole text and the second chunk is right from there: they are spliced at it. A text with a seam
-that has no common boundary is cut again with a wider overlap, at worst until one chunk holds it all.
+A huge text is cut into chunks, each of which overlaps the start of the next, and these are encoded with offsets. A
+chunk that starts in the middle of a word is wrong at first, but from any *stable boundary* on (``encoders``) its tokens
+depend on nothing earlier. So where two neighbours have a stable boundary at the same place, they would agree from there
+to the end of the text, and can be spliced at it. The first chunk is right from its start, and hence so is the whole.
+
+Where neighbours have no boundary in common, their overlap alone is widened, at worst until it reaches the text's end.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.documents import over_texts, text_or_empty
@@ -25,58 +26,67 @@ WIDENING = 8
 def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 1 << 16, overlap: int = 512) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``, as the tokenizer's library gives them for each whole text.
 
-    ``n_chunks`` and ``overlap`` say how the text was cut in the end; neither changes a count. Null and empty texts have
-    no bytes and no tokens.
+    ``n_chunks`` and the widest ``overlap`` say how the text was cut in the end; neither changes a count. Null and empty
+    texts have no bytes and no tokens. Every row is counted by itself, also where rows or ids repeat or an id is null.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < overlap <= chunk_chars:
-        raise ValueError("The overlap must be positive and no longer than a chunk.")
+    if min(chunk_chars, overlap) < 1:
+        raise ValueError("Chunks and overlaps must have at least one character.")
     file = TokenizerFile.read(tokenizer_path)
     texts = docs.select("doc_id", text_or_empty()).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
 
     whole = over_texts(docs.sparkSession, lambda part: np.diff(encoder_for(file).encode(part).bounds), "bigint")
     in_one_chunk = {"n_tokens": whole, "n_chunks": F.lit(1).cast("bigint"), "overlap": F.lit(0)}
-    counted = [texts.where(F.col("n_bytes") <= chunk_chars).withColumns(in_one_chunk).drop("text")]
-
+    short = texts.where(F.col("n_bytes") <= chunk_chars).withColumns(in_one_chunk).drop("text")
     huge = texts.where(F.col("n_bytes") > chunk_chars).withColumn("row_no", F.monotonically_increasing_id())
-    pending = huge = materialize(huge, "huge")
-    while not pending.isEmpty():
-        chunks = _encoded_chunks(pending.select("row_no", "text"), file, max(chunk_chars, overlap), overlap)
-        spliced = materialize(_splice(chunks).withColumn("overlap", F.lit(overlap)), "spliced")
-        counted.append(huge.join(spliced.where("aligned"), "row_no").select(counted[0].columns))
-        pending, overlap = huge.join(spliced.where("NOT aligned"), "row_no", "left_semi"), overlap * WIDENING
-    return reduce(DataFrame.union, counted)
+    huge = materialize(huge, "huge")
+    if huge.isEmpty():
+        return short
+    return short.union(huge.join(_spliced_counts(huge, file, chunk_chars, overlap), "row_no").select(short.columns))
+
+
+def _spliced_counts(huge: DataFrame, file: TokenizerFile, chunk_chars: int, overlap: int) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars)).cast("array<bigint>")
+    pending = huge.withColumns({"starts": starts, "next_starts": F.transform(starts, lambda at: at + chunk_chars)})
+    attempts = []
+    while True:
+        attempts.append(materialize(_shares(pending, file, overlap).withColumn("overlap", F.lit(overlap)), "shares"))
+        unaligned = attempts[-1].where("share IS NULL")
+        if unaligned.isEmpty():
+            break
+        # Unaligned chunks in a row become one, so that a long stretch without boundaries is not encoded many times.
+        opening, closing = (F.sort_array(F.collect_list(name)) for name in ("start", "next_start"))
+        stretches = unaligned.groupBy("row_no").agg(
+            F.array_except(opening, closing).alias("starts"), F.array_except(closing, opening).alias("next_starts")
+        )
+        pending, overlap = huge.join(stretches, "row_no"), overlap * WIDENING
+    totals = F.sum("share").alias("n_tokens"), F.count("share").alias("n_chunks"), F.max("overlap").alias("overlap")
+    return reduce(DataFrame.union, attempts).groupBy("row_no").agg(*totals)
 
 
-def _encoded_chunks(texts: DataFrame, file: TokenizerFile, stride: int, overlap: int) -> DataFrame:
-    """Each chunk's tokens, and for its ``head`` and ``tail`` the tokens before each stable place of the text."""
+def _shares(texts: DataFrame, file: TokenizerFile, overlap: int) -> DataFrame:
+    """Cut out the chunks from each of ``starts`` to the next start and beyond, and find their shares in parallel."""
 
     def cut(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            for start in range(0, max(len(row["text"]) - overlap, 1), stride):
-                yield row["row_no"], start, row["text"][start : start + stride + overlap]
+            for start, next_start in zip(row["starts"], row["next_starts"]):
+                yield row["row_no"], start, next_start, row["text"][start : next_start + overlap]
 
     def encode(chunks: Iterator[dict]) -> Iterator[tuple]:
-        for chunk in chunks:
-            n_tokens, boundaries = encoder_for(file).stable_boundaries(chunk["text"])
-            head = [(chunk["start"] + place, before) for place, before in boundaries.items() if place < overlap]
-            tail = [(chunk["start"] + place, before) for place, before in boundaries.items() if place >= stride]
-            yield chunk["row_no"], chunk["start"], n_tokens, head, tail
-
-    chunks = map_records(texts, cut, "row_no bigint, start int, text string").repartition("row_no", "start")
-    return map_records(chunks, encode, "row_no bigint, start int, n_tokens int, head map<int, int>, tail map<int, int>")
-
-
-def _splice(chunks: DataFrame) -> DataFrame:
-    """A chunk counts up to its seam, less what the next chunk has before that seam. The last chunk counts whole."""
-    seam = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("next_head")))
-    up_to_seam = F.element_at("tail", seam) - F.element_at("next_head", seam)
-    return (
-        chunks.withColumn("next_head", F.lead("head").over(Window.partitionBy("row_no").orderBy("start")))
-        .withColumn("share", F.when(F.isnull("next_head"), F.col("n_tokens")).otherwise(up_to_seam))
-        .groupBy("row_no")
-        .agg(
-            F.sum("share").alias("n_tokens"),
-            F.count("*").alias("n_chunks"),
-            F.every(F.isnotnull("share")).alias("aligned"),
-        )
-    )
+        for row_no, start, next_start, text in map(dict.values, chunks):
+            yield row_no, start, next_start, _share(file, text, next_start - start, overlap)
+
+    place = "row_no bigint, start bigint, next_start bigint"
+    chunks = map_records(texts.select("row_no", "starts", "next_starts", "text"), cut, f"{place}, text string")
+    return map_records(chunks.repartition("row_no", "start"), encode, f"{place}, share bigint")
+
+
+def _share(file: TokenizerFile, chunk: str, next_start: int, overlap: int) -> int | None:
+    """A chunk's tokens up to the splice, less those that the next chunk has before it. Null if there is no splice."""
+    n_tokens, boundaries = encoder_for(file).stable_boundaries(chunk)
+    next_tokens, next_boundaries = encoder_for(file).stable_boundaries(chunk[next_start:])
+    for place, before in next_boundaries.items():
+        if next_start + place in boundaries:
+            return boundaries[next_start + place] - before
+    ends_the_text = len(chunk) < next_start + overlap
+    return n_tokens - next_tokens if ends_the_text else None
