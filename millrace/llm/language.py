@@ -145,7 +145,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1), from each whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with the score 0, as is any text under a model without languages.
-    A tie goes to the language that sorts first.
+    A tie goes to the language that sorts first, and a long text is scored slab by slab.
+    Every row gets a result of its own, also where rows or ids repeat or an id is null. Other columns are ignored, and
+    an empty table gives no rows.
     """
     return docs.select("doc_id", _prediction(docs.sparkSession, model).alias("found")).select("doc_id", "found.*")
 
@@ -153,7 +155,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows identified with at least ``min_score`` as one of ``languages``, by default as any of the model's."""
+    """The rows identified with at least ``min_score`` as one of ``languages``, by default as any of the model's.
+
+    Texts that are null or have no letter always go. A model without languages cannot judge the others, and keeps them.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = unique_name("language")
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     accepted = F.col(found)["lang_pred"].isin(wanted) & (F.col(found)["score"] >= min_score)

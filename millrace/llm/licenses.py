@@ -71,7 +71,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     exclusive ``end`` in the text's code points. Of overlapping matches of one phrase, that with the fewest edits wins,
     then the leftmost. The score is 1 less the edits per character of the phrase, or 0 without a match.
 
-    Null and empty texts have no words and no notices.
+    Null and empty texts have no words and no notices, and long ones take time in proportion to their length.
+    Every row gets a result of its own, also where rows or ids repeat or an id is null. Other columns are ignored, and
+    an empty table gives no rows.
     """
     notices = tuple(notices)
     if not notices or any(not 0 <= notice.max_edits < len(notice.phrase) for notice in notices):

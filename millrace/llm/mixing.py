@@ -62,7 +62,8 @@ def mix_sources(
 
     Null is a source like any other; a null array is no membership. Null, empty and negatively sized texts have size 0.
     Rows of a pattern that share an id, or have none, are drawn together. The result depends on the seed and the rows,
-    not on their order or partitioning. An empty table gives empty results.
+    not on their order or partitioning. A long document is taken whole or not at all. Other columns pass through
+    ``documents`` untouched, whatever their names, and an empty table gives empty results.
 
     The flow is solved in one process on one total per pattern; more than ``max_patterns`` of them raise ``ValueError``.
     """

@@ -153,7 +153,10 @@ def find_personal_data(
 
     Each kind takes its leftmost non-overlapping matches; one that fails its check is dropped and not tried again.
     Different kinds may overlap. Positions count code points, and the order is by kind as listed, then by start.
-    Null and empty texts have no findings.
+
+    Null and empty texts have no findings, and long ones take time in proportion to their length.
+    Every row gets a result of its own, also where rows or ids repeat or an id is null. Other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def scan(texts: pa.Array) -> list[list[tuple]]:

@@ -130,10 +130,12 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and write the documents to a new folder in ascending id order.
 
-    A null or empty text is stored as the end id alone. Repeated rows are each stored; rows that share an id follow the
-    hash of their text, and null ids come last. An empty table gives an empty store. The dictionary is trained
-    on at most ``sample_documents`` short texts. Each shard appears whole or not at all, and a repeated task writes the
-    same bytes again.
+    A null or empty text is stored as the end id alone, and a text of any length as one frame. Repeated rows are each
+    stored; rows that share an id follow the hash of their text, and null ids come last. Other columns are ignored, and
+    an empty table gives an empty store.
+
+    The dictionary is trained on at most ``sample_documents`` short texts. Each shard appears whole or not at all, and a
+    repeated task writes the same bytes again.
     """
     spark, file = docs.sparkSession, TokenizerFile.read(tokenizer_path)
     folder = paths.qualify(spark, folder)

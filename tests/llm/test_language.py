@@ -68,6 +68,7 @@ def test_without_examples_every_text_is_undetermined(spark):
     untaught = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), untaught).isEmpty()
     assert set(records(identify_languages(documents(spark, LESSONS), untaught).drop("doc_id"))) == {("und", 0.0)}
+    assert keep_identified(documents(spark, [*LESSONS, *ODD_ROWS[:3]]), untaught).count() == len(LESSONS)
 
 
 def test_a_tie_goes_to_the_first_language(spark):

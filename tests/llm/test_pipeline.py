@@ -1,5 +1,7 @@
 """The pipeline, stage by stage and as a whole."""
 
+import pytest
+
 import corpus_pipeline
 from millrace.sources.folders import read_table
 from millrace.workspace import materialize
@@ -33,3 +35,20 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))) == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, stage):
+    data_dir = data_folder(spark, tmp_path, ODD_ROWS, [(1, prose(4, 30)), (None, None)])
+    docs = read_table(spark, data_dir, "documents")
+    given, kept = bag(docs.select("doc_id")), bag(stage(spark, docs, data_dir).select("doc_id"))
+    dropped = {
+        "language_id": [900, 901, 902, 904, None],
+        "simhash_near_dedup": [901, 902, 905, None],
+        "decontamination": [906],
+        "token_output": [],
+    }
+    if name in dropped:
+        assert kept == given - bag([(doc_id,) for doc_id in dropped[name]])
+    else:
+        assert kept and kept <= given + given
