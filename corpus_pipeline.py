@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the last stage kept, and the data folder. All but the last return the
 columns of the documents. ``run`` keeps every stage's result in shared storage, so a lost executor costs little.
 
+Every stage reads texts whole, however long, and gives no rows for an empty table. Extra columns pass through untouched,
+whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
 """
 
@@ -11,36 +14,55 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
-from millrace.llm.language import keep_identified
-from millrace.llm.queries import standard_language_model, standard_mix, store_and_verify
+from millrace.llm.language import keep_identified, train_language_model
+from millrace.llm.queries import standard_mix, store_and_verify
 from millrace.llm.simhash import drop_near_duplicates
 from millrace.session import start_session
+from millrace.sources import paths
 from millrace.sources.folders import read_table
-from millrace.workspace import materialize, scratch_folder
+from millrace.workspace import scratch_folder, store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that a model of the corpus's labels cannot place with confidence."""
-    return keep_identified(docs, standard_language_model(docs))
+    """Drop the documents that have no letter, or that a model of the corpus's labels cannot place with confidence.
+
+    Null and empty texts go. A row without a label is judged like any other; if no row has one, all with a letter stay.
+    Repeated rows stay or go together.
+    """
+    return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of near copies."""
+    """Keep the document with the least id in each group of near copies.
+
+    Of repeated rows one stays, a tie of ids goes to the lesser hash of the text, and null ids come last. Null and empty
+    texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a twentieth or more of their words with the benchmark."""
+    """Drop the documents that share a twentieth or more of their words with the benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, also where ids repeat or are null.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is drawn twice comes as two rows with the same id."""
+    """Bring the sources to their weights. A document that is drawn twice comes as two rows with the same id.
+
+    Null is a source of its own, and null and empty texts weigh nothing. Rows of a source that share an id or have
+    none are drawn together.
+    """
     return standard_mix(docs).documents
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Write a token store, and return each document's place and checksum as read back from the files."""
+    """Write a token store, and return each document's place and checksum as read back from the files.
+
+    A null or empty text is the end id alone. Every copy of a repeated row is stored, and null ids come last.
+    """
     return store_and_verify(docs, token_folder or scratch_folder(spark, "tokens"))
 
 
@@ -54,18 +76,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. The token store goes to working storage by default."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    name, last_stage = STAGES[-1]
-    return materialize(last_stage(spark, docs, sf_dir, token_folder), name)
-
-
-if __name__ == "__main__":
+    """Apply all stages to the ``documents`` of a data folder. The token store goes to working storage by default.
+
+    A stage's copy of the corpus is removed once the next is complete, so no more than two exist at a time.
+    """
+    docs, earlier_folder = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        options = {"token_folder": token_folder} if stage is write_token_ids else {}
+        folder = scratch_folder(spark, name)
+        docs = store(stage(spark, docs, sf_dir, **options), folder)
+        if earlier_folder:
+            paths.remove_own_folder(spark, earlier_folder)
+        earlier_folder = folder
+    return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("token_folder", help="a new folder for the token store")
     options = parser.parse_args()
     stored = run(start_session("corpus-pipeline"), options.data_folder, options.token_folder)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
