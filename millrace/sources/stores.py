@@ -3,6 +3,7 @@
 import hashlib
 import os
 import posixpath
+import stat
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,8 @@ DRAFT_FOLDER = "_drafts"
 class Entry(NamedTuple):
     """A file or folder. A file whose size cannot be read, such as a broken link, has no size.
 
-    A folder may stand for a range of its keys only: those after ``after``, up to and including ``until``.
+    A folder is whatever still has to be listed. That may be a range of its keys only: those after ``after``, up to
+    and including ``until``. With ``until`` alone, it is a single file that has been named but not yet examined.
     """
 
     key: str
@@ -91,10 +93,10 @@ class Store:
     def children(self, folder: Entry, enough: int) -> Iterator[Entry]:
         """Entries that together stand for all of a folder, hidden and empty files included.
 
-        A store that can list by key range stops after ``enough`` files, and gives the rest as ranges.
+        After ``enough`` files, the rest may come as entries that still have to be listed, for other tasks to share.
         """
         if isinstance(self.files, fs.LocalFileSystem):
-            yield from self._mounted_children(folder.key)
+            yield from self._examined(folder.key) if folder.until else self._mounted_children(folder.key, enough)
             return
         for info in self.files.get_file_info(fs.FileSelector(self.path(folder.key))):
             modified = info.mtime_ns and info.mtime_ns // 1000
@@ -110,17 +112,27 @@ class Store:
                 else:
                     yield entry
 
-    def _mounted_children(self, folder: str) -> Iterator[Entry]:
-        """Streams the folder instead of loading it, and does not follow links to folders, which could loop."""
+    def _mounted_children(self, folder: str, enough: int) -> Iterator[Entry]:
+        """Streams the folder instead of loading it, and does not follow links to folders, which could loop.
+
+        Names come in bulk, but every size takes a request of its own.
+        """
         with os.scandir(self.path(folder)) as found:
-            for item in found:
+            for seen, item in enumerate(found):
                 key = posixpath.join(folder, item.name)
                 if item.is_dir(follow_symlinks=False):
                     yield Entry(key, True)
-                elif not os.path.exists(item.path):
-                    yield Entry(key, False)
-                elif item.is_file():
-                    yield Entry(key, False, item.stat().st_size, item.stat().st_mtime_ns // 1000)
+                elif seen >= enough:
+                    yield Entry(key, True, until=item.name)
+                else:
+                    yield from self._examined(key)
+
+    def _examined(self, key: str) -> list[Entry]:
+        try:
+            facts = os.stat(self.path(key))
+        except OSError:
+            return [Entry(key, False)]
+        return [Entry(key, False, facts.st_size, facts.st_mtime_ns // 1000)] if stat.S_ISREG(facts.st_mode) else []
 
     def read(self, key: str, compression: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
         """A file's content in chunks, decompressed only if a codec is named."""

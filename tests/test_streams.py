@@ -19,6 +19,7 @@ from millrace.jobs.support.labelling import TOPIC
 from millrace.jobs.support.routing import start_routing
 from millrace.jobs.telemetry import expected_sql as telemetry_sql
 from millrace.jobs.telemetry import upkeep
+from millrace.sources import folders
 from millrace.sources.folders import read_table, stream_folder
 from millrace.sources.topics import MESSAGE_COLUMNS, FileTopic, KafkaTopic, from_kafka
 from millrace.streaming import sinks
@@ -212,3 +213,24 @@ def test_broker_options_and_columns(spark, monkeypatch):
         spark, [], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     )
     assert from_kafka(connector_rows).dtypes == frame(spark, [], MESSAGE_COLUMNS).dtypes
+
+
+def test_offsets_continue_from_the_journal_and_after_a_publisher_that_stopped(spark, tmp_path, monkeypatch):
+    topic = FileTopic(spark, str(tmp_path), "t", partitions=3)
+    values = spark.range(7).selectExpr("CAST(string(id) AS binary) AS msg_value")
+    topic.publish(values)
+    land = folders.land
+
+    def land_and_stop(*arguments):
+        land(*arguments)
+        raise RuntimeError("stop staged by the test")
+
+    with monkeypatch.context() as patch:
+        patch.delattr(FileTopic, "read")
+        topic.publish(values)
+        patch.setattr(folders, "land", land_and_stop)
+        with pytest.raises(RuntimeError):
+            topic.publish(values)
+    topic.publish(values)
+    expected = [(partition, offset) for partition, size in enumerate([12, 8, 8]) for offset in range(size)]
+    assert bag(topic.read().select("partition_no", "offset_no")) == bag(expected)
