@@ -26,15 +26,20 @@ from millrace.workspace import materialize
 MAX_PIVOTS = 2048
 MAX_PIVOT_WIDTH = 4096
 
-# Rows per matrix product.
+# A block of a tile holds about this many vectors, or this many values if that is fewer vectors.
+BLOCK_ROWS = 1 << 14
+BLOCK_VALUES = 1 << 21
+
+# Vectors are placed in cells this many at a time, and compared in matrices of this many cosines.
 STRIP_ROWS = 256
+STRIP_PAIRS = 1 << 21
 
 # Widens the boundaries by more than rounding can move them.
 SLACK = 1e-6
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.93, cell_rows: int = 1024, block_rows: int = 2048
+    vectors: DataFrame, min_cosine: float = 0.93, pivot_density: float = 1 / 16, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Group the rows (``vec_id``, ``embedding``, ``label``) that have equal labels and at least ``min_cosine``.
 
@@ -43,6 +48,8 @@ def near_duplicate_vectors(
     A row links with nothing if its label is null, or its vector null, empty, zero or partly null or non-finite.
     Vectors of different widths never link. Repeated rows are copies and link with each other. A row with a null id
     links like any other but is never kept. Other columns are ignored, and an empty table gives no rows.
+
+    A label with n different vectors gets about ``pivot_density`` times the square root of n pivots, and one more.
     """
     if not -1 <= min_cosine < 1:
         raise ValueError("min_cosine must be at least -1 and below 1.")
@@ -56,8 +63,9 @@ def near_duplicate_vectors(
     distinct = named.dropna(subset="node").groupBy("node", "space", "embedding").agg(F.count("*").alias("copies"))
     distinct = materialize(distinct, "vectors")
 
-    placed = _place_in_cells(distinct, _choose_pivots(distinct, cell_rows), math.sqrt(2 - 2 * min_cosine))
-    tiles = spread_over_tiles(placed, ["space", "cell"], block_rows, F.col("visitor")).groupBy("space", "cell", *TILE)
+    placed = _place_in_cells(distinct, _choose_pivots(distinct, pivot_density), math.sqrt(2 - 2 * min_cosine))
+    fitting = F.least(F.ceil(BLOCK_VALUES / F.size("embedding")), F.lit(block_rows))
+    tiles = spread_over_tiles(placed, ["space", "cell"], fitting, F.col("visitor")).groupBy("space", "cell", *TILE)
     found = tiles.applyInArrow(lambda tile: _join_tile(tile, min_cosine), "node string, root string, n_links bigint")
     found = materialize(found, "found")
 
@@ -96,10 +104,12 @@ def _rows_by_space(spaces: pa.Array) -> dict[str, list[int]]:
     return rows
 
 
-def _choose_pivots(distinct: DataFrame, cell_rows: int) -> dict[str, np.ndarray]:
-    """A seeded sample of one in ``cell_rows`` vectors, so that dense regions get more cells."""
-    drawn = (F.pmod(F.xxhash64("node"), F.lit(cell_rows)) == 0) & (F.size("embedding") <= MAX_PIVOT_WIDTH)
-    sample = distinct.where(drawn).orderBy("node").limit(MAX_PIVOTS).toArrow()
+def _choose_pivots(distinct: DataFrame, density: float) -> dict[str, np.ndarray]:
+    """A seeded sample of each space, so that dense regions get more cells."""
+    chances = distinct.groupBy("space").agg(((1 + density * F.sqrt(F.count("*"))) / F.count("*")).alias("chance"))
+    lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2**53
+    drawn = join_summary(distinct, chances, ["space"]).where(lot < F.col("chance"))
+    sample = drawn.where(F.size("embedding") <= MAX_PIVOT_WIDTH).orderBy(lot, "node").limit(MAX_PIVOTS).toArrow()
     embeddings = sample["embedding"].combine_chunks()
     return {space: _unit_rows(embeddings.take(rows)) for space, rows in _rows_by_space(sample["space"]).items()}
 
@@ -153,14 +163,18 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     points, copies = _unit_rows(tile["embedding"].combine_chunks()), tile["copies"].to_numpy()
     left_rows = len(tile) - int(tile["on_right"].to_numpy().sum())
     on_diagonal = tile["left_block"][0] == tile["right_block"][0]
-    forest, n_links = Forest(len(tile)), np.zeros(len(tile), np.int64)
-    for start in range(0, left_rows, STRIP_ROWS):
+    forest, n_links, step = Forest(len(tile)), np.zeros(len(tile), np.int64), max(STRIP_PAIRS // len(tile), 1)
+    for start in range(0, left_rows, step):
         others = start if on_diagonal else left_rows
-        near = points[start : min(start + STRIP_ROWS, left_rows)] @ points[others:].T >= min_cosine
-        first, second = np.nonzero(np.triu(near, 1) if on_diagonal else near)
-        first, second = first + start, second + others
-        np.add.at(n_links, first, copies[second])
-        np.add.at(n_links, second, copies[first])
-        forest.link(first, second)
+        near = points[start : min(start + step, left_rows)] @ points[others:].T >= min_cosine
+        if on_diagonal:
+            near[:, : len(near)] = np.triu(near[:, : len(near)], 1)
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        near, rows, columns = near[rows][:, columns], rows + start, columns + others
+        n_links[rows] += near @ copies[columns]
+        n_links[columns] += copies[rows] @ near
+        # In a dense group nearly all pairs are connected already, and are never listed.
+        first, second = np.nonzero(near & (forest.roots[rows, None] != forest.roots[columns]))
+        forest.link(rows[first], columns[second])
     nodes = tile["node"]
     return pa.table({"node": nodes, "root": nodes.take(forest.roots), "n_links": n_links}).filter(n_links > 0)

@@ -87,7 +87,7 @@ def fingerprint_links(nodes: DataFrame, ring: Ring, block_rows: int = 512) -> Da
     buckets = F.array(*(F.col("node").bitwiseAND(F.lit(mask)) for mask in ring.masks.view(np.int64).tolist()))
     probed = nodes.select("node", F.posexplode(buckets).alias("probe", "bucket"))
     return (
-        spread_over_tiles(probed, ["probe", "bucket"], block_rows, visitor=F.lit(False))
+        spread_over_tiles(probed, ["probe", "bucket"], F.lit(block_rows), visitor=F.lit(False))
         .repartition(*_MEETING_PLACE)
         .sortWithinPartitions(*_MEETING_PLACE, "on_right")
         .mapInArrow(lambda batches: (_link(tiles, ring) for tiles in _whole_tiles(batches)), "node bigint, root bigint")
@@ -158,7 +158,8 @@ def near_duplicates(
 
     Null texts and texts without words have the fingerprint zero and link like any other. Null ids come last, so they
     name a group only if it has no other. Rows that share an id are grouped each by its own text; where they tie for a
-    group, one of the texts is kept. Texts of any length are read whole.
+    group, one of the texts is kept. Repeated rows get the same result each, and texts of any length are read whole.
+    Other columns are ignored, and an empty table gives no rows.
 
     ``segments`` changes only the cost: more give longer keys and more probes. By default there are 10 keys of 25 or 26
     bits; 8 segments give 24 keys of 32 bits.

@@ -10,23 +10,27 @@ from millrace.operators.joins import join_summary
 TILE = ("left_block", "right_block")
 
 
-def spread_over_tiles(rows: DataFrame, group: Sequence[str], block_rows: int, visitor: Column) -> DataFrame:
+def spread_over_tiles(rows: DataFrame, group: Sequence[str], block_rows: Column, visitor: Column) -> DataFrame:
     """Copy each row, named by its ``node``, to the tiles that need it, adding the ``TILE`` columns and ``on_right``.
 
     In a tile, compare the left rows with the right ones and, where its two block numbers are equal, the left rows with
     each other. Every pair of a group then meets exactly once, except pairs of two visitors, which never meet.
 
-    A group of up to ``block_rows`` is one tile. A larger one is hashed into blocks of about that size.
+    A group of up to ``block_rows`` is one tile. A larger one is hashed into blocks of about that size, which must be
+    the same for all rows of a group.
     """
+
+    def blocks_of(members: Column) -> Column:
+        return F.ceil(F.count_if(members) / F.max(block_rows)).cast("int")
+
     crowded = (
         rows.groupBy(*group)
-        .agg(F.count_if(~visitor).alias("residents"), F.count_if(visitor).alias("visitors"))
-        .where(F.col("residents") + F.col("visitors") > block_rows)
-        .select(
-            *group,
-            F.greatest(F.ceil(F.col("residents") / block_rows), F.lit(1)).cast("int").alias("resident_blocks"),
-            F.ceil(F.col("visitors") / block_rows).cast("int").alias("visitor_blocks"),
+        .agg(
+            F.greatest(blocks_of(~visitor), F.lit(1)).alias("resident_blocks"),
+            blocks_of(visitor).alias("visitor_blocks"),
+            (F.count("*") > F.max(block_rows)).alias("crowded"),
         )
+        .where("crowded")
     )
     resident_blocks, visitor_blocks = F.col("resident_blocks"), F.col("visitor_blocks")
     whole, draw = resident_blocks.isNull(), F.hash("node")

@@ -41,14 +41,23 @@ def test_whole_table(spark, data_dir):
     assert bag(queries.embedding_duplicates(spark, data_dir)) == bag(compared_one_by_one(rows, 0.93))
 
 
-@pytest.mark.parametrize(("cell_rows", "block_rows"), [(8, 1000), (60, 16)])
-def test_links_across_cells_and_tiles(spark, cell_rows, block_rows):
+@pytest.mark.parametrize(("pivot_density", "block_rows"), [(3, 1000), (0.4, 16)])
+def test_links_across_cells_and_tiles(spark, pivot_density, block_rows):
     crowd = np.float32(1 + 0.25 * scattered(300, 16))
     vectors = [*scattered(300, 5).tolist(), *crowd.tolist(), *[crowd[0].tolist()] * 200]
     rows = [(number * 7 % 809, vector, int(number % 7 == 0)) for number, vector in enumerate(vectors)]
     expected = compared_one_by_one(rows, 0.93)
     assert 50 < sum(kept for *_, kept in expected) < 400
-    assert bag(near_duplicate_vectors(frame(spark, rows, COLUMNS), 0.93, cell_rows, block_rows)) == bag(expected)
+    assert bag(near_duplicate_vectors(frame(spark, rows, COLUMNS), 0.93, pivot_density, block_rows)) == bag(expected)
+
+
+def test_a_dense_group_that_takes_several_strips(spark):
+    crowd = np.float32(1 + 0.2 * scattered(3000, 32))
+    points = crowd / np.linalg.norm(crowd.astype(float), axis=1, keepdims=True)
+    rows = frame(spark, [(number, vector, 1) for number, vector in enumerate(crowd.tolist())], COLUMNS)
+    found = near_duplicate_vectors(rows, pivot_density=0).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == ((points @ points.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert {row.component_id for row in found} == {0}
 
 
 def test_odd_rows(spark):
@@ -58,7 +67,7 @@ def test_odd_rows(spark):
     rows += [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1.0, -0.0], 1), (32, [2.0**120, 0.0], 1)]
     rows += [(33, [2.0**-140, 0.0], 1), (None, [4.0, 0.5], 1), (None, [-1.0, 0.0], 1), (31, [0.0, 1.0], 1)]
     clashing = {name: F.lit("extra") for name in ("node", "space", "cell", "n_links", "component_id", "copies")}
-    found = near_duplicate_vectors(frame(spark, rows, COLUMNS).withColumns(clashing), cell_rows=1)
+    found = near_duplicate_vectors(frame(spark, rows, COLUMNS).withColumns(clashing), pivot_density=9)
     assert bag(found) == bag(compared_one_by_one(rows, 0.93))
 
 
