@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # In text without capitals A-Z: a run of ASCII letters, digits and any characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 # A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -29,7 +29,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One value for every ``width`` consecutive elements of an array that has at least that many.
+    """For each element, one value for the ``width`` elements from it on. Those past the end count as null.
 
     Windows are combined from two shorter, possibly overlapping ones, so the passes number log2(width).
     """
@@ -38,8 +38,7 @@ def sliding(values: Column, width: int, combine: Callable[[Column, Column], Colu
     shift = width // 2
 
     def widen(halves: Column) -> Column:
-        count = F.size(halves) - shift
-        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: combine(a, b))
+        return F.transform(halves, lambda half, place: combine(half, F.get(halves, place + shift)))
 
     return let(sliding(values, width - shift, combine), widen)
 

@@ -34,6 +34,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     Null and empty texts have no words. Rows with repeated or null ids are judged each by its own text. Items that share
     an id are listed once, and an item without an id hits words but is not listed. An empty benchmark hits nothing.
+    Long texts are winnowed whole, in segments. Other columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(docs, benchmark, window, one_word_in)
     return judged.select("key.doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated")
@@ -73,8 +74,8 @@ def winnow(segment: Column, guarantee: int) -> Column:
     gram_words = math.ceil(guarantee * 3 / 5)
     grams = sliding(segment, gram_words, F.xxhash64)
     marks = F.transform(grams, lambda gram, place: F.shiftleft(F.xxhash64(gram), PLACE_BITS).bitwiseOR(place))
-    least = F.array_distinct(sliding(marks, guarantee - gram_words + 1, F.least))
-    return F.when(F.size(segment) >= guarantee, least).otherwise(F.array())
+    whole_windows = F.greatest(F.size(segment) - guarantee + 1, F.lit(0))
+    return F.array_distinct(F.slice(sliding(marks, guarantee - gram_words + 1, F.least), 1, whole_windows))
 
 
 def _segments(texts: DataFrame, owner: Column, window: int) -> DataFrame:
