@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm import queries
 from millrace.llm.decontamination import SEGMENT_WORDS, drop_contaminated, find_contamination, winnow
-from tests.helpers import bag, frame, records, settings
+from millrace.llm.expected_sql import BENCHMARK_CONTAMINATION
+from tests.helpers import assert_same, bag, duck, frame, records, settings
 from tests.llm.corpus import data_folder, documents, prose, stored_rows, with_odd_rows
 
 ITEM_COLUMNS = "item_id bigint, text string"
@@ -44,7 +45,9 @@ def test_whole_table(spark, data_dir):
     items = stored_rows(data_dir, "benchmark", "item_id", "text")
     expected = every_window(rows, items)
     assert any(row[-1] for row in expected)
-    assert bag(queries.benchmark_contamination(spark, data_dir)) == bag(expected)
+    found = queries.benchmark_contamination(spark, data_dir).toArrow()
+    assert bag(found) == bag(expected)
+    assert_same(found, duck(BENCHMARK_CONTAMINATION, data_dir))
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
