@@ -12,9 +12,11 @@ from pyspark.sql.types import DataType
 
 from millrace.session import ship_package
 
-# Python works on this much text at a time. A longer text is worked on alone.
+# Python works on about this much text at a time.
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Up to this many row keys, about 100 bytes each, are broadcast so that the texts stay where they are.
 BROADCAST_KEYS = 500_000
 
@@ -37,19 +39,29 @@ def join_keys(docs: DataFrame, listed: DataFrame, how: str, broadcast_keys: int
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows that each hold at most ``slice_bytes`` of text, or a single text."""
+    """Consecutive runs of rows, each ending with the text that fills ``slice_bytes``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         limit = (ends[start - 1] if start else 0) + slice_bytes
-        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
+        stop = min(int(np.searchsorted(ends, limit)) + 1, len(texts))
         yield slice(start, stop)
         start = stop
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, have texts travel to Python in small batches.
+
+    Each batch is held several times outside the JVM's heap, where an executor has little room.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
+
 def over_texts(spark: SparkSession, work: Callable[[pa.Array], Sequence], result_type: str) -> Column:
     """What ``work`` makes of the ``text`` column. It gets the texts in bounded slices and gives one value for each."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:

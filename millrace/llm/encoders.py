@@ -6,25 +6,26 @@ treated as the library treats them by default.
 
 import json
 import os
-from array import array
 from functools import cached_property, lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # A worker remembers the ids of this many different words, each of at most this many bytes.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
 REMEMBERED_WORD_BYTES = 48
 
 # Words go to the library in lists of this length, since each result takes several hundred bytes.
 WORDS_PER_CALL = 4096
 
 _CLOSING_MARKS = ",.\n"
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
 
 
 class Encoded(NamedTuple):
@@ -81,7 +82,7 @@ class JsonEncoder:
         self._word_openers = _byte_set(bytes(byte for byte in range(0x21, 0x100) if byte not in doubtful))
         self._letters = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
         self._closers = _byte_set(_CLOSING_MARKS.encode())
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _WORD_IDS.empty_table()
 
     def _has_plain_byte_level_split(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -99,9 +100,9 @@ class JsonEncoder:
         parts = texts.cast(pa.large_binary()).to_pylist()
         data, text_bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
         cuts = self._certain_cuts(data, text_bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
         return Encoded(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
     def _certain_cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
@@ -118,20 +119,24 @@ class JsonEncoder:
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
-    def _word_ids(self, words: list[bytes]) -> pa.LargeListArray:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # Frequent words tend to be met first.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
-        packed = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of different words. Held as Arrow columns, known words take a quarter of the memory of a dict."""
+        places = pc.index_in(self._remembered["word"], words)
+        parts, known = self._remembered["ids"].filter(places.is_valid()).chunks, places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
         for start in range(0, len(new), WORDS_PER_CALL):
-            places = new[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._library_ids([words[place].decode() for place in places])):
-                packed[place] = array("I", ids).tobytes()
-                if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                    self._remembered[words[place]] = packed[place]
-        bounds = np.fromiter(chain([0], map(len, packed)), np.int64).cumsum() // 4
-        return pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.uint32))
+            some = words.take(new[start : start + WORDS_PER_CALL])
+            fresh = pa.table([some, self._library_ids(some.cast(pa.string()).to_pylist())], schema=_WORD_IDS)
+            parts += fresh["ids"].chunks
+            self._remember(fresh.filter(pc.less_equal(pc.binary_length(some), REMEMBERED_WORD_BYTES)))
+        together = pa.chunked_array(parts, _WORD_IDS.field("ids").type).combine_chunks()
+        return together.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, fresh: pa.Table) -> None:
+        """When full, this forgets the latest quarter, since frequent words tend to be met first."""
+        if len(self._remembered) > REMEMBERED_WORDS:
+            self._remembered = self._remembered.slice(0, REMEMBERED_WORDS * 3 // 4)
+        self._remembered = pa.concat_tables([self._remembered, fresh])
 
     def stable_boundaries(self, chunk: str) -> tuple[int, dict[int, int]]:
         """A chunk's number of tokens, and the tokens before each place at which a pre-token begins.

@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import over_texts, text_or_empty, text_slices
-from millrace.session import ship_package
+from millrace.llm.documents import over_texts, prepare_for_texts, text_or_empty, text_slices
 from millrace.sources import paths
 from millrace.workspace import unique_name
 
@@ -117,7 +116,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.5, max_langua
     labelled = labelled.where(F.isnotnull("lang"))
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The rows have over {max_languages} different labels. Raise max_languages.")
-    ship_package(labelled.sparkSession)
+    prepare_for_texts(labelled.sparkSession)
     examples = labelled.where(F.isnotnull("text")).select("lang", text_or_empty())
     by_task = examples.mapInArrow(_count_ngrams, "lang string, bucket bigint, count bigint")
     cells = by_task.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()

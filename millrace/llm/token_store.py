@@ -26,10 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.documents import row_key, text_or_empty, text_slices
+from millrace.llm.documents import prepare_for_texts, row_key, text_or_empty, text_slices
 from millrace.llm.encoders import TokenizerFile, encoder_for
 from millrace.operators.tasks import map_records
-from millrace.session import ship_package
 from millrace.sources import paths
 from millrace.sources.stores import Store
 from millrace.workspace import store
@@ -141,7 +140,7 @@ def write_token_store(
     folder = paths.qualify(spark, folder)
     if paths.exists(spark, folder):
         raise FileExistsError(f"{folder} exists. A token store is written to a new folder.")
-    ship_package(spark)
+    prepare_for_texts(spark)
     id_type = "<u2" if max(encoder_for(file).id_limit - 1, end_id) < 1 << 16 else "<u4"
     serialize = _Serializer(file, id_type, end_id)
     dictionary = _train_dictionary(docs, serialize, sample_documents)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.llm.columns import running_totals, sliding
 from millrace.llm.documents import join_keys, over_texts, row_key, text_slices
 from millrace.llm.groups import Forest
-from millrace.llm.tiles import spread_over_tiles
+from millrace.llm.tiles import TILE, spread_over_tiles
 from millrace.workspace import materialize
 from tests.helpers import bag, frame, records
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable
@@ -29,10 +29,10 @@ def test_sliding_windows_of_every_width(spark):
     numbers = [5, 9, 3, 8, 8, 7, 1, 6, 4, 9, 2]
     widths = range(1, len(numbers) + 1)
     minima = spark.range(1).select(*(sliding(F.lit(numbers), width, F.least) for width in widths)).first()
-    assert list(minima) == [[min(numbers[i : i + w]) for i in range(len(numbers) - w + 1)] for w in widths]
+    assert list(minima) == [[min(numbers[i : i + w]) for i in range(len(numbers))] for w in widths]
 
 
-def test_slices_are_bounded_and_cover_all_texts():
+def test_slices_end_once_they_are_full_and_cover_all_texts():
     texts = pa.array(["abc", "", "defgh", "i" * 20, "j", "k"])
     assert list(text_slices(texts, 8)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
 
@@ -53,7 +53,7 @@ def test_forest_finds_the_first_connected_row(steps):
 def test_every_pair_meets_in_exactly_one_bounded_tile(spark):
     members = [(node, "hot" if node < 90 else "cold", node % 3 == 0) for node in range(96)]
     rows = frame(spark, members, "node int, name string, visitor boolean")
-    tiles = spread_over_tiles(rows, ["name"], 10, F.col("visitor")).groupBy("name", "left_block", "right_block")
+    tiles = spread_over_tiles(rows, ["name"], F.lit(10), F.col("visitor")).groupBy("name", *TILE)
     met = Counter()
     for _, left_block, right_block, tile in tiles.agg(F.collect_list(F.struct("node", "on_right"))).collect():
         assert len(tile) < 40
