@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import ship_package
-from millrace.sources import paths
-from millrace.sources.stores import Store
+from millrace.sources.stores import Location, locate
 
 # The inputs that such models may take, and the attribute of a tokenizer's encoding that holds each.
 _INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
@@ -36,7 +35,7 @@ class PretrainedClassifier:
     def classify(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``label`` and ``confidence``, or the ``error`` that a text caused. A null text gets none of them."""
         ship_package(rows.sparkSession)
-        folder = paths.qualify(rows.sparkSession, self.folder)
+        folder = locate(rows.sparkSession, self.folder)
 
         @F.pandas_udf("label string, confidence double, error string")
         def outcome(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -61,11 +60,11 @@ class PretrainedClassifier:
 
 
 class _LoadedModel:
-    def __init__(self, folder: str, window_tokens: int):
+    def __init__(self, folder: Location, window_tokens: int):
         import onnxruntime
         import tokenizers
 
-        store = Store(folder)
+        store = folder.open()
         self._tokenizer = tokenizers.Tokenizer.from_buffer(b"".join(store.read("tokenizer.json")))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -101,6 +100,6 @@ class _LoadedModel:
 
 
 @cache
-def _load(folder: str, window_tokens: int) -> _LoadedModel:
+def _load(folder: Location, window_tokens: int) -> _LoadedModel:
     """Each Python worker loads a model once and keeps it for all its tasks."""
     return _LoadedModel(folder, window_tokens)
