@@ -47,6 +47,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
         stop = min(int(np.searchsorted(ends, limit)) + 1, len(texts))
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and would otherwise keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def prepare_for_texts(spark: SparkSession) -> None:
@@ -56,7 +58,7 @@ def prepare_for_texts(spark: SparkSession) -> None:
     """
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
 
 
 def over_texts(spark: SparkSession, work: Callable[[pa.Array], Sequence], result_type: str) -> Column:

@@ -4,8 +4,8 @@ Texts are encoded without begin, end or padding tokens and without truncation. S
 treated as the library treats them by default.
 """
 
-import json
 import os
+import string
 from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -16,13 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 # A worker remembers the ids of this many different words, each of at most this many bytes.
 REMEMBERED_WORDS = 1 << 20
 REMEMBERED_WORD_BYTES = 48
 
-# Words go to the library in lists of this length, since each result takes several hundred bytes.
-WORDS_PER_CALL = 4096
+# New words go to the library in texts of at most this many.
+WORDS_PER_TEXT = 128
 
 _CLOSING_MARKS = ",.\n"
 _WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
@@ -58,6 +60,19 @@ def _byte_set(members: bytes) -> bytes:
     return bytes(byte in members for byte in range(256))
 
 
+_LETTERS, _CLOSERS = _byte_set(string.ascii_letters.encode()), _byte_set(_CLOSING_MARKS.encode())
+
+
+def _among(data: bytes, byte_set: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(byte_set), bool)
+
+
+def _end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of texts that are not null, and where each starts and the last ends."""
+    listed = pa.LargeListArray.from_arrays([0, len(texts)], texts.cast(pa.binary()))
+    return pc.binary_join(listed, b"")[0].as_py(), np.r_[0, pc.binary_length(texts).to_numpy().cumsum()]
+
+
 class JsonEncoder:
     """A tokenizer that cuts text into pre-tokens by a local rule and encodes each by itself."""
 
@@ -69,26 +84,37 @@ class JsonEncoder:
         self._tokenizer.no_padding()
         # With no special tokens to add, all it could do is trim offsets.
         self._tokenizer.post_processor = None
-        self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_limit = max(vocabulary.values()) + 1
 
         added = list(self._tokenizer.get_added_tokens_decoder().values())
         self._reach = 8 + max((len(token.content) for token in added), default=0)
-        self._splits_at_words = self._has_plain_byte_level_split() and not any(
+        self._splits_at_words = self._is_plain_byte_level() and not any(
             token.lstrip or token.rstrip or token.single_word or set(token.content) & set(f" {_CLOSING_MARKS}")
             for token in added
         )
         # Bytes that can begin neither white space nor an added token.
         doubtful = b"\xc2\xe1\xe2\xe3" + bytes(token.content.encode()[0] for token in added)
         self._word_openers = _byte_set(bytes(byte for byte in range(0x21, 0x100) if byte not in doubtful))
-        self._letters = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
-        self._closers = _byte_set(_CLOSING_MARKS.encode())
         self._remembered = _WORD_IDS.empty_table()
-
-    def _has_plain_byte_level_split(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        return self._tokenizer.normalizer is None and plain.items() <= settings.items()
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        self._token_bytes = np.zeros(self.id_limit, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in added:
+            self._token_bytes[vocabulary[token.content]] = len(token.content.encode())
+
+    def _is_plain_byte_level(self) -> bool:
+        """Whether texts are split by the standard byte-level rule, and their tokens spell out exactly their bytes."""
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
+        return (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and isinstance(model, BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, ByteLevel.alphabet())
+        )
 
     def _library_ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -97,25 +123,25 @@ class JsonEncoder:
         """The library's ids. Where words are known to be encoded apart, each different word is encoded only once."""
         if not self._splits_at_words:
             return _joined(self._library_ids(texts.to_pylist()))
-        parts = texts.cast(pa.large_binary()).to_pylist()
-        data, text_bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
+        data, text_bounds = _end_to_end(texts)
         cuts = self._certain_cuts(data, text_bounds)
         buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
         ids = self._word_ids(words.dictionary).take(words.indices)
         return Encoded(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
+    def _opens_word(self, data: bytes) -> np.ndarray:
+        """For each place up to the end, whether a space stands there with the start of a word after it."""
+        opens = np.zeros(len(data) + 1, bool)
+        opens[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & _among(data, self._word_openers)[1:]
+        return opens
+
     def _certain_cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
         """Places where the byte-level rule always splits: before the space that opens a word, and after a word."""
-
-        def among(table: bytes) -> np.ndarray:
-            return np.frombuffer(data.translate(table), bool)
-
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & among(self._word_openers)[1:]
+        cuts = self._opens_word(data)
         # A space that ends a text does not open the next text's first word.
         cuts[text_bounds - 1] = False
-        cuts[1:-1] |= among(self._letters)[:-1] & among(self._closers)[1:]
+        cuts[1:-1] |= _among(data, _LETTERS)[:-1] & _among(data, _CLOSERS)[1:]
         cuts[text_bounds] = True
         return np.flatnonzero(cuts)
 
@@ -124,14 +150,23 @@ class JsonEncoder:
         places = pc.index_in(self._remembered["word"], words)
         parts, known = self._remembered["ids"].filter(places.is_valid()).chunks, places.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = words.take(new[start : start + WORDS_PER_CALL])
-            fresh = pa.table([some, self._library_ids(some.cast(pa.string()).to_pylist())], schema=_WORD_IDS)
-            parts += fresh["ids"].chunks
-            self._remember(fresh.filter(pc.less_equal(pc.binary_length(some), REMEMBERED_WORD_BYTES)))
-        together = pa.chunked_array(parts, _WORD_IDS.field("ids").type).combine_chunks()
+        unknown = words.take(new)
+        fresh = pa.table([unknown, self._first_encoding(unknown)], schema=_WORD_IDS)
+        self._remember(fresh.filter(pc.less_equal(pc.binary_length(unknown), REMEMBERED_WORD_BYTES)))
+        together = pa.chunked_array(parts + fresh["ids"].chunks, _WORD_IDS.field("ids").type).combine_chunks()
         return together.take(np.argsort(np.concatenate([known, new])))
 
+    def _first_encoding(self, words: pa.Array) -> pa.ListArray:
+        """The library takes one long text faster than many short ones, so words are joined where it will cut again."""
+        data, word_bounds = _end_to_end(words)
+        starts = word_bounds[:-1]
+        joinable = self._opens_word(data)[starts] & (np.diff(word_bounds) > 1)
+        joinable[::WORDS_PER_TEXT] = False
+        texts = (data[start:stop].decode() for start, stop in pairwise([*starts[~joinable].tolist(), len(data)]))
+        ids = np.fromiter(chain.from_iterable(self._library_ids([text])[0] for text in texts), np.uint32)
+        bounds = np.searchsorted(self._token_bytes[ids].cumsum(), word_bounds, "right")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
     def _remember(self, fresh: pa.Table) -> None:
         """When full, this forgets the latest quarter, since frequent words tend to be met first."""
         if len(self._remembered) > REMEMBERED_WORDS:

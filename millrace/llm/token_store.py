@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -30,7 +31,7 @@ from millrace.llm.documents import prepare_for_texts, row_key, text_or_empty, te
 from millrace.llm.encoders import TokenizerFile, encoder_for
 from millrace.operators.tasks import map_records
 from millrace.sources import paths
-from millrace.sources.stores import Store
+from millrace.sources.stores import Location, locate
 from millrace.workspace import store
 
 MAGIC = b"MRTOKEN1"
@@ -104,14 +105,14 @@ class TokenStore:
 
         Only the frames whose row of the ``index`` meets ``where`` are read. A damaged frame fails its checksum.
         """
-        folder, manifest, dictionary = self.folder, self.manifest, self.dictionary
+        folder, manifest, dictionary = locate(self.spark, self.folder), self.manifest, self.dictionary
 
         def fetch(entries: Iterator[dict]) -> Iterator[tuple]:
-            files, decompressor = Store(folder), zstandard.ZstdDecompressor(_dictionary(dictionary))
+            files, decompressor = folder.open(), zstandard.ZstdDecompressor(_dictionary(dictionary))
             for shard, wanted in groupby(entries, itemgetter("shard")):
                 with files.files.open_input_file(files.path(_shard_key(shard))) as frames:
                     if frames.read(len(manifest.shard_header)) != manifest.shard_header:
-                        raise ValueError(f"Shard {shard} of {folder} was written with another dictionary.")
+                        raise ValueError(f"Shard {shard} of {folder.root} was written with another dictionary.")
                     for entry in wanted:
                         raw = decompressor.decompress(frames.read_at(entry["byte_length"], entry["byte_offset"]))
                         ids = np.frombuffer(raw, manifest.id_type).astype("<u4")
@@ -153,7 +154,7 @@ def write_token_store(
     ordered = keyed.repartitionByRange("key", "origin").sortWithinPartitions("key").select("key.doc_id", "text")
     columns = {"doc_id": ordered.schema["doc_id"].dataType.simpleString()} | _PLACEMENT
     entries = ordered.mapInArrow(
-        lambda batches: _write_shard(batches, folder, manifest, dictionary, serialize),
+        partial(_write_shard, locate(spark, folder), manifest, dictionary, serialize),
         ", ".join(f"{name} {kind}" for name, kind in columns.items()),
     )
     shards = store(entries, f"{folder}/index").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -177,7 +178,7 @@ def _train_dictionary(docs: DataFrame, serialize: _Serializer, sample_documents:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest, dictionary: bytes, serialize: _Serializer
+    folder: Location, manifest: Manifest, dictionary: bytes, serialize: _Serializer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream one task's documents into its shard, and give their rows of the index."""
     if (first := next(batches, None)) is None:
@@ -198,7 +199,7 @@ def _write_shard(
                 yield frame
             batch = next(batches, None)
 
-    Store(folder).write(_shard_key(shard), content(first))
+    folder.open().write(_shard_key(shard), content(first))
     lengths, n_tokens = np.array(frame_sizes), np.array(raw_sizes) // np.dtype(manifest.id_type).itemsize
     offsets = len(manifest.shard_header) + lengths.cumsum() - lengths
     placement = [np.full(len(lengths), shard, np.int32), offsets, lengths, n_tokens, n_tokens.cumsum() - n_tokens]
