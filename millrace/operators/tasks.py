@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from millrace.session import ship_package
 
 BATCH_ROWS = 10_000
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
 
 
 def map_records(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
