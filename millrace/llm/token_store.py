@@ -4,10 +4,10 @@ Short documents compress poorly alone and cannot be read alone when compressed t
 serialized id arrays gives them the shared context, so any document takes one seek and one small frame. A store is:
 
 - ``dictionary.zstd``
-- ``shards/NNNNNNN.bin``: ``MAGIC``, the dictionary's SHA-256, then one frame of little-endian ids per document.
-  Documents ascend by id within each shard and from shard to shard.
+- ``shards/<task>-<part>.bin``: ``MAGIC``, the dictionary's SHA-256, then one frame of little-endian ids per document.
+  Documents ascend by id within each shard, and from shard to shard in the order of their names.
 - ``index/``: Parquet, per document its shard, byte offset and length, its tokens and those before it in the shard
-- ``shard_starts/``: Parquet, per shard the tokens of all earlier shards
+- ``shard_starts/``: Parquet, per shard its number and the tokens of all earlier shards
 - ``manifest.json``, written last: the dictionary's and the tokenizer's hashes, the type of an id and the end id
 """
 
@@ -16,9 +16,9 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.llm.documents import prepare_for_texts, row_key, text_or_empty, text_slices
 from millrace.llm.encoders import TokenizerFile, encoder_for
@@ -41,7 +43,14 @@ COMPRESSION_LEVEL = 3
 # The dictionary is trained on the documents that need it: those of at most this many bytes.
 SHORT_TEXT_BYTES = 8192
 
-_PLACEMENT = {"shard": "int"} | dict.fromkeys(["byte_offset", "byte_length", "n_tokens", "before"], "bigint")
+_PLACEMENT = "shard string, byte_offset bigint, byte_length bigint, n_tokens bigint, before bigint"
+
+
+class ShardLimits(NamedTuple):
+    """A shard ends with the document that reaches either limit, and the next document begins a new one."""
+
+    documents: int = 100_000
+    size_bytes: int = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -75,8 +84,8 @@ class _Serializer:
             yield from (ids[start:stop].tobytes() + ending for start, stop in pairwise(bounds.tolist()))
 
 
-def _shard_key(shard: int) -> str:
-    return f"shards/{shard:07d}.bin"
+def _shard_key(shard: str) -> str:
+    return f"shards/{shard}.bin"
 
 
 def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:
@@ -97,7 +106,7 @@ class TokenStore:
         """``doc_id``, ``start`` (the ids of all earlier documents), ``n_tokens``, and where each frame lies."""
         entries, starts = (self.spark.read.parquet(f"{self.folder}/{name}") for name in ("index", "shard_starts"))
         return entries.join(starts, "shard").selectExpr(
-            "doc_id", "shard_start + before AS start", "n_tokens", "shard", "byte_offset", "byte_length"
+            "doc_id", "shard_start + before AS start", "n_tokens", "shard", "shard_no", "byte_offset", "byte_length"
         )
 
     def read(self, where: Column | str = "true") -> DataFrame:
@@ -120,13 +129,19 @@ class TokenStore:
 
         # The index is tiny beside the frames, so its own size must not decide the number of tasks.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        entries = self.index().where(where).repartitionById(tasks, "shard").sortWithinPartitions("shard", "byte_offset")
+        chosen = self.index().where(where)
+        entries = chosen.repartitionById(tasks, "shard_no").sortWithinPartitions("shard_no", "byte_offset")
         id_type = entries.schema["doc_id"].dataType.simpleString()
         return map_records(entries, fetch, f"doc_id {id_type}, start bigint, ids binary")
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, sample_documents: int = 1000
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    sample_documents: int = 1000,
+    limits: ShardLimits = ShardLimits(),
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and write the documents to a new folder in ascending id order.
 
@@ -135,7 +150,7 @@ def write_token_store(
     an empty table gives an empty store.
 
     The dictionary is trained on at most ``sample_documents`` short texts. Each shard appears whole or not at all, and a
-    repeated task writes the same bytes again.
+    repeated task writes the same bytes again. ``limits`` bound a shard and a task's memory, and change no result.
     """
     spark, file = docs.sparkSession, TokenizerFile.read(tokenizer_path)
     folder = paths.qualify(spark, folder)
@@ -152,18 +167,20 @@ def write_token_store(
     # Equal rows have no order among themselves, so a much repeated one may be split over shards by where it came from.
     keyed = docs.select(row_key(docs).alias("key"), F.spark_partition_id().alias("origin"), text_or_empty())
     ordered = keyed.repartitionByRange("key", "origin").sortWithinPartitions("key").select("key.doc_id", "text")
-    columns = {"doc_id": ordered.schema["doc_id"].dataType.simpleString()} | _PLACEMENT
-    entries = ordered.mapInArrow(
-        partial(_write_shard, locate(spark, folder), manifest, dictionary, serialize),
-        ", ".join(f"{name} {kind}" for name, kind in columns.items()),
-    )
-    shards = store(entries, f"{folder}/index").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    shard_start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    store(shards.select("shard", shard_start.alias("shard_start")), f"{folder}/shard_starts")
+    columns = StructType.fromDDL(f"doc_id {ordered.schema['doc_id'].dataType.simpleString()}, {_PLACEMENT}")
+    write = _ShardWriter(locate(spark, folder), manifest, dictionary, serialize, limits, to_arrow_schema(columns))
+    entries = store(ordered.mapInArrow(write, columns), f"{folder}/index")
+    store(_shard_starts(entries), f"{folder}/shard_starts")
     paths.write_new_file(spark, f"{folder}/manifest.json", json.dumps(asdict(manifest), indent=2).encode())
     return TokenStore(spark, folder)
 
 
+def _shard_starts(entries: DataFrame) -> DataFrame:
+    shards, in_order = entries.groupBy("shard").agg(F.sum("n_tokens").alias("size")), Window.orderBy("shard")
+    start = F.sum("size").over(in_order) - F.col("size")
+    return shards.select("shard", F.row_number().over(in_order).alias("shard_no"), start.alias("shard_start"))
+
+
 def _train_dictionary(docs: DataFrame, serialize: _Serializer, sample_documents: int) -> bytes:
     """Where there is too little to train on, the samples themselves serve as the dictionary."""
     one_in = max(math.ceil(docs.count() / sample_documents), 1)
@@ -177,30 +194,39 @@ def _train_dictionary(docs: DataFrame, serialize: _Serializer, sample_documents:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def _write_shard(
-    folder: Location, manifest: Manifest, dictionary: bytes, serialize: _Serializer, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Stream one task's documents into its shard, and give their rows of the index."""
-    if (first := next(batches, None)) is None:
-        return
-    shard = TaskContext.get().partitionId()
-    compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, _dictionary(dictionary), write_checksum=True)
-    doc_ids, raw_sizes, frame_sizes = [], [], []
-
-    def content(batch: pa.RecordBatch | None) -> Iterator[bytes]:
-        yield manifest.shard_header
-        while batch is not None:
-            # A copy, so that the ids do not keep the batch's texts in memory.
-            doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
-            for raw in serialize(batch["text"]):
-                frame = compressor.compress(raw)
-                raw_sizes.append(len(raw))
-                frame_sizes.append(len(frame))
-                yield frame
-            batch = next(batches, None)
-
-    folder.open().write(_shard_key(shard), content(first))
-    lengths, n_tokens = np.array(frame_sizes), np.array(raw_sizes) // np.dtype(manifest.id_type).itemsize
-    offsets = len(manifest.shard_header) + lengths.cumsum() - lengths
-    placement = [np.full(len(lengths), shard, np.int32), offsets, lengths, n_tokens, n_tokens.cumsum() - n_tokens]
-    yield pa.record_batch([pa.concat_arrays(doc_ids), *placement], ["doc_id", *_PLACEMENT])
+@dataclass(frozen=True)
+class _ShardWriter:
+    """Streams a task's documents into as many shards as they need, holding the index of only one at a time."""
+
+    folder: Location
+    manifest: Manifest
+    dictionary: bytes
+    serialize: _Serializer
+    limits: ShardLimits
+    index_schema: pa.Schema
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, frames, task = self.folder.open(), self._frames(batches), TaskContext.get().partitionId()
+        for part, first in enumerate(frames):
+            shard, entries = f"{task:07d}-{part:07d}", []
+            files.write(_shard_key(shard), self._fill(shard, chain([first], frames), entries))
+            yield pa.record_batch([list(column) for column in zip(*entries)], schema=self.index_schema)
+
+    def _frames(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each document's id, number of tokens and compressed ids."""
+        compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, _dictionary(self.dictionary), write_checksum=True)
+        id_bytes = np.dtype(self.manifest.id_type).itemsize
+        for batch in batches:
+            for raw, doc_id in zip(self.serialize(batch["text"]), batch["doc_id"].to_pylist(), strict=True):
+                yield doc_id, len(raw) // id_bytes, compressor.compress(raw)
+
+    def _fill(self, shard: str, frames: Iterator[tuple], entries: list[tuple]) -> Iterator[bytes]:
+        """The bytes of one shard. Takes frames until it is full, and adds their rows of the index to ``entries``."""
+        yield self.manifest.shard_header
+        offset, before = len(self.manifest.shard_header), 0
+        for doc_id, n_tokens, frame in frames:
+            yield frame
+            entries.append((doc_id, shard, offset, len(frame), n_tokens, before))
+            offset, before = offset + len(frame), before + n_tokens
+            if len(entries) >= self.limits.documents or offset >= self.limits.size_bytes:
+                return

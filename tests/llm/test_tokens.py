@@ -13,14 +13,16 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from millrace.llm import encoders, queries
 from millrace.llm.encoders import TokenizerFile, encoder_for
 from millrace.llm.token_counts import count_tokens
-from millrace.llm.token_store import MAGIC, TokenStore, write_token_store
-from tests.helpers import bag, records
+from millrace.llm.token_store import MAGIC, ShardLimits, TokenStore, write_token_store
+from tests import helpers
+from tests.helpers import bag, read_files, records
 from tests.llm.corpus import ODD_ROWS, documents, nulls_last, prose, stored_rows, with_odd_rows
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -106,6 +108,23 @@ def test_stores_with_too_little_to_train_on(spark, tmp_path, tokenizer_dir, rows
     assert records(store.read().select("doc_id", "start")) == [(1, 0)] * len(rows)
 
 
+def test_a_task_fills_bounded_shards_alike_however_its_rows_are_batched(spark, tmp_path, tokenizer_dir, ids_of):
+    texts = [prose(number, 3000 if number == 70 else 2 if number < 50 else 60) for number in range(120)]
+    docs = documents(spark, [(number, text, None, None) for number, text in enumerate(texts)])
+    limits = ShardLimits(documents=16, size_bytes=2000)
+    for batch_rows in ("7", "1000"):
+        one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+        with helpers.settings(spark, one_task):
+            store = write_token_store(docs, str(tmp_path / batch_rows), str(tokenizer_dir / BYTE_LEVEL), 2, 10, limits)
+    assert read_files(tmp_path / "7/shards") == read_files(tmp_path / "1000/shards")
+
+    _, counts, last_offsets = zip(*records(store.index().groupBy("shard").agg(F.count("*"), F.max("byte_offset"))))
+    assert len(counts) > 10 and max(counts) == limits.documents and max(last_offsets) < limits.size_bytes
+    expected = [np.array([*ids_of(text), 2], "<u4") for text in texts]
+    starts = np.cumsum([0, *map(len, expected)]).tolist()
+    assert bag(store.read()) == bag([(number, starts[number], ids.tobytes()) for number, ids in enumerate(expected)])
+
+
 def test_one_document_takes_one_frame_and_damage_shows(spark, tmp_path, tokenizer_dir, ids_of):
     texts = [f"{prose(0, 25)} {prose(number, 5)}" for number in range(400)]
     docs, folder = documents(spark, with_odd_rows(texts)), tmp_path / "store"
@@ -114,7 +133,7 @@ def test_one_document_takes_one_frame_and_damage_shows(spark, tmp_path, tokenize
         write_token_store(docs, str(folder), str(tokenizer_dir / BYTE_LEVEL), 2)
 
     entry, dictionary = store.index().where("doc_id = 123").first(), (folder / "dictionary.zstd").read_bytes()
-    shard = folder / f"shards/{entry.shard:07d}.bin"
+    shard = folder / f"shards/{entry.shard}.bin"
     content = bytearray(shard.read_bytes())
     assert content.startswith(MAGIC + hashlib.sha256(dictionary).digest())
     frame = content[entry.byte_offset : entry.byte_offset + entry.byte_length]
