@@ -15,6 +15,10 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A text whose strings are all closed and hold neither control characters nor unknown escapes.
 _SOUND_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
 
+# The parser gives up on a whole text at a number of 1,000 digits. A run of this many already fits no numeric type.
+_KEPT_DIGITS = 320
+_STRING_OR_LONG_RUN = rf'(?s)("(?:[^"\\]++|\\.)*+"?)|(\d{{{_KEPT_DIGITS}}})\d++'
+
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the ``fields`` of a JSON object as a struct, which is null unless the text is exactly one complete object.
@@ -24,7 +28,7 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFr
     is parsed once, however many fields and filters use it.
     """
     mark = F.xxhash64("_json")
-    listed = F.concat(F.lit("["), "_json", F.lit(',{"__end":'), mark.cast("string"), F.lit("}]"))
+    listed = F.concat(F.lit("["), _with_short_numbers("_json"), F.lit(',{"__end":'), mark.cast("string"), F.lit("}]"))
     items = F.from_json(listed, f"array<struct<{fields}, __end bigint>>", _STANDARD_JSON)
     found = F.get("_items", 0)
     # A damaged string only nulls its field, and parsing goes on. So wherever a null may hide, the strings are checked.
@@ -34,6 +38,13 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFr
     return parsed.select("*", computed_once(**{name: checked})).drop("_json", "_items")
 
 
+def _with_short_numbers(name: str) -> Column:
+    """The JSON text with over-long runs of digits outside its strings cut, so that they null only their own field."""
+    text = F.col(name)
+    may_have_one = (F.octet_length(text) > 1000) & text.rlike(rf"\d{{{_KEPT_DIGITS + 1}}}")
+    return F.when(may_have_one, F.regexp_replace(text, _STRING_OR_LONG_RUN, "$1$2")).otherwise(text)
+
+
 def _has_no_nulls(struct: Column, schema: StructType) -> Column:
     """True only for a flat struct whose fields all have values."""
     if any(not isinstance(field.dataType, AtomicType) for field in schema):

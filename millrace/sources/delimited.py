@@ -1,6 +1,6 @@
 """CSV files: reading by position, finding names and types, and exports that read back intact."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,23 +66,30 @@ def _cells(reader_for: Callable, path: str, names: Sequence[str], extra: Sequenc
     return parsed.unionByName(skipped, allowMissingColumns=True)
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of the first file, by path, that has one."""
+def header_names(spark: SparkSession, path: str) -> dict[str, str]:
+    """The header of the first file, by path, that has one: a column name for each cell, and the cell as it is written.
+
+    The two differ where Spark could not tell the cells apart, as with ``a,A``. An empty cell takes the column's name.
+    """
     for file in sorted({unquote(uri) for uri in read_cells(spark, path, ["first"]).inputFiles()}):
         literal_path = "".join(f"\\{char}" if char in "\\[]{}*?" else char for char in file)
         if names := spark.read.options(**_ONE_RECORD_PER_LINE).csv(literal_path).columns:
-            return names
-    return []
+            written = spark.read.schema(text_schema(names)).options(**DIALECT).csv(literal_path).first()
+            return {name: cell or name for name, cell in zip(names, written)}
+    return {}
 
 
-def describe_cells(cells: DataFrame) -> DataFrame:
-    """One row per text column: the narrowest type that holds all its values, its counts and its extremes."""
-    columns = [_describe_column(number, name) for number, name in enumerate(cells.columns, start=1)]
+def describe_cells(cells: DataFrame, titles: Iterable[str] | None = None) -> DataFrame:
+    """One row per text column: the narrowest type that holds all its values, its counts and its extremes.
+
+    The columns are reported under their ``titles``, by default under their names.
+    """
+    titled = enumerate(zip(cells.columns, titles or cells.columns, strict=True), start=1)
+    columns = [_describe_column(number, F.col(quoted(name)), title) for number, (name, title) in titled]
     return cells.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _describe_column(number: int, name: str) -> Column:
-    cell = F.col(quoted(name))
+def _describe_column(number: int, cell: Column, title: str) -> Column:
     value = to_double(cell)
     narrowest = (
         F.when(to_integer(cell, "int").isNotNull(), 0)
@@ -93,7 +100,7 @@ def _describe_column(number: int, name: str) -> Column:
     inferred = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(narrowest)), F.lit("string"))
     return F.struct(
         F.lit(number).alias("column_no"),
-        F.lit(name).alias("column_name"),
+        F.lit(title).alias("column_name"),
         inferred.alias("inferred_type"),
         F.count("*").alias("row_count"),
         F.count(cell).alias("non_null_count"),
@@ -118,13 +125,14 @@ def read_inferred(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
 
     Types are judged on every cell of every file, in the same single pass that gathers the description.
     """
-    names = header_names(spark, path)
-    if not names:
+    header = header_names(spark, path)
+    if not header:
         nothing = read_cells(spark, path, ["first"])
         return nothing.select(), describe_cells(nothing).limit(0)
+    names = list(header)
     cells = read_cells(spark, path, names)
-    description = materialize(describe_cells(cells), "csv_columns")
-    types = {column.column_name: column.inferred_type for column in description.collect()}
+    description = materialize(describe_cells(cells, header.values()), "csv_columns")
+    types = {names[column.column_no - 1]: column.inferred_type for column in description.collect()}
     return apply_types(cells, types), description
 
 

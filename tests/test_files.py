@@ -241,6 +241,12 @@ def test_types_are_judged_on_all_cells_of_all_files(spark, tmp_path, capsys):
     assert "2147483648" in capsys.readouterr().out
 
 
+def test_header_cells_that_clash_are_reported_as_written(spark, tmp_path):
+    found = inspect_csv(spark, write_files(tmp_path, {"a.csv": ' \na,A,,"b,c",a\n1,x,2.5,3,\n'}))
+    expected = [("a", "int"), ("A", "string"), ("_c2", "double"), ("b,c", "int"), ("a", "string")]
+    assert records(found.orderBy("column_no").select("column_name", "inferred_type")) == expected
+
+
 def test_transfer_keeps_every_line_and_leaves_the_source(spark, tmp_path):
     files = {"a.csv": b"h\n1,2.5,n/a\n,,,,,,,\n\n1,2,3,4,5,6,7,8,9\n"}
     moved = transfer_closes(spark, write_files(tmp_path / "in", files), str(tmp_path / "parquet"))

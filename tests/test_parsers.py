@@ -174,3 +174,11 @@ def test_damaged_messages(spark):
     }
     decoded = decode(frame(spark, [(value,) for value in values], "msg_value binary")).drop("name", "address")
     assert {value: tuple(rest) for value, *rest in records(decoded)} == {value: by_hand(value) for value in values}
+
+
+def test_a_number_of_any_length_nulls_only_its_own_field(spark):
+    digits = "7" * 1200
+    numbers = [digits, f"-{digits}", f"0.{digits}", f"{digits}.{digits}e{digits}"]
+    values = [(rf'{{"id":1,"name":"\"{digits}","amount":{number},"address":"x"}}'.encode(),) for number in numbers]
+    decoded = decode(frame(spark, [*values, (values[0][0][:-3],)], "msg_value binary")).drop("msg_value")
+    assert records(decoded) == [(1, f'"{digits}', "x", None, True)] * len(numbers) + [(None, None, None, None, False)]
