@@ -10,29 +10,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cli import files, messages, models, tables
 from millrace.session import start_session
+from millrace.sources import paths
 from millrace.workspace import store
 
 COMMANDS = (*files.COMMANDS, *messages.COMMANDS, *tables.COMMANDS, *models.COMMANDS)
 
+# The type of an option that names data to read. A result is never saved in, over or around such a path.
+InputPath = typing.NewType("InputPath", str)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the library's ``COMMANDS``."""
+    run_command(build_parser("millrace", "Load, check and enrich lakehouse tables on Spark.", COMMANDS), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
     """Run one command. Rows that it returns are shown and can be saved; a stream runs until it ends."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     command, save_to, shown_rows = options.pop("command"), options.pop("save", None), options.pop("show", 0)
-    result = command(start_session(), **options)
+    spark = start_session()
+    for name, annotation in inspect.get_annotations(command).items():
+        if save_to and annotation is InputPath:
+            paths.require_apart(spark, options[name], save_to)
+    result = command(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        (store(result, save_to) if save_to else result).show(shown_rows, truncate=60)
+        if save_to:
+            paths.require_not_read(result, save_to)
+            result = store(result, save_to)
+        result.show(shown_rows, truncate=60)
     elif result is not None:
         print(result)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="millrace", description="Load, check and enrich lakehouse tables on Spark.")
+def build_parser(program: str, purpose: str, commands: Sequence[Callable]) -> argparse.ArgumentParser:
+    """The parser for a set of commands."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         name, summary = command.__name__.replace("_", "-"), description.partition("\n")[0]
         _add_options(subparsers.add_parser(name, help=summary, description=description), command)

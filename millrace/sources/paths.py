@@ -2,8 +2,9 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What a job leaves in its output folder: data files, partition folders, checksums and markers.
 _OUTPUT_NAME = re.compile(r"(?s)part-.+|\w+=.*|\..+\.crc|_SUCCESS|_temporary|_drafts|\.spark-staging-.+|__magic.*")
@@ -75,6 +76,14 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The output {target} overlaps the input {source}.")
 
 
+def require_not_read(rows: DataFrame, target: str) -> None:
+    """Refuse a target that holds a file which ``rows`` read. Spark would empty the target first, and lose both."""
+    folder = qualify(rows.sparkSession, target)
+    for uri in rows.inputFiles():
+        if overlap(unquote(uri).replace(":///", ":/", 1), folder):
+            raise ValueError(f"The output {target} overlaps the input {uri}.")
+
+
 def require_replaceable(spark: SparkSession, target: str) -> None:
     """Refuse a target that holds anything but a job's earlier output, so that a mistyped path cannot cost data."""
     file_system, location = _resolve(spark, target)

@@ -105,3 +105,12 @@ def test_ready_made_queries_by_name(run, small_dir):
 def test_addresses_choose_the_kind_of_topic_and_table(spark):
     assert open_topic(spark, "kafka://broker.example:9092", "t") == KafkaTopic(spark, "broker.example:9092", "t")
     assert open_table(spark, "iceberg://lake", "sales.t") == IcebergTable(spark, "lake.sales.t")
+
+
+def test_a_result_is_not_saved_over_the_files_that_it_reads(spark, run, tmp_path):
+    table = tmp_path / "100%" / "telemetry.parquet"
+    spark.range(5).write.parquet(str(table))
+    with pytest.raises(ValueError, match="overlaps"):
+        run("query --name telemetry.row_count --data-dir @100% --save @100%/telemetry.parquet")
+    run("query --name telemetry.row_count --data-dir @100% --save @100%/report")
+    assert spark.read.parquet(str(table)).count() == spark.read.parquet(str(table.parent / "report")).first()[0] == 5
