@@ -1,12 +1,13 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the last stage kept, and the data folder. All but the last return the
-columns of the documents. ``run`` keeps every stage's result in shared storage, so a lost executor costs little.
+columns of the documents. ``run`` keeps every stage's result in shared storage, so a lost executor costs little, and
+``run_resumably`` also goes on after the whole application has stopped.
 
 Every stage reads texts whole, however long, and gives no rows for an empty table. Extra columns pass through untouched,
 whatever their names.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER [--stage-folder FOLDER]
 """
 
 import argparse
@@ -20,7 +21,8 @@ from millrace.llm.simhash import drop_near_duplicates
 from millrace.session import start_session
 from millrace.sources import paths
 from millrace.sources.folders import read_table
-from millrace.workspace import scratch_folder, store
+from millrace.sources.journal import Journal
+from millrace.workspace import scratch_folder, store, unique_name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,13 +93,36 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, token_folder: str, stage_folder: str) -> DataFrame:
+    """Like ``run``, but a later call with the same ``stage_folder`` skips the stages that an earlier one finished.
+
+    Every stage's documents stay in that folder, for inspection too, and nothing in it is replaced or removed. The
+    tables must not change between the calls, and a folder that was begun on another data folder is refused. The token
+    store is always written, to a new folder.
+    """
+    finished, source = Journal(spark, f"{stage_folder}/finished"), paths.qualify(spark, sf_dir)
+    docs, done = read_table(spark, sf_dir, "documents"), finished.last_number()
+    if done:
+        last = finished.read(done)
+        if last["source"] != source:
+            raise ValueError(f"{stage_folder} holds the stages of {last['source']}, not those of {source}.")
+        docs = spark.read.parquet(f"{stage_folder}/{last['result']}")
+    for number, (name, stage) in enumerate(STAGES[done:-1], start=done + 1):
+        result = unique_name(name)
+        docs = store(stage(spark, docs, sf_dir), f"{stage_folder}/{result}")
+        finished.write(number, {"source": source, "result": result})
+    return write_token_ids(spark, docs, sf_dir, token_folder)
+
+
 def main() -> None:
     """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("token_folder", help="a new folder for the token store")
+    parser.add_argument("--stage-folder", help="keep each stage's documents here, and go on from the last one found")
     options = parser.parse_args()
-    stored = run(start_session("corpus-pipeline"), options.data_folder, options.token_folder)
+    given = start_session("corpus-pipeline"), options.data_folder, options.token_folder
+    stored = run_resumably(*given, options.stage_folder) if options.stage_folder else run(*given)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 

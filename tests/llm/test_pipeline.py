@@ -33,6 +33,25 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, data_dir)) == bag(tables[-1])
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, small_dir):
+    def stop(*_):
+        raise InterruptedError
+
+    def attempt(*failing: str):
+        stages = [(name, stop if name in failing else stage) for name, stage in corpus_pipeline.STAGES]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(corpus_pipeline, "STAGES", stages)
+            return corpus_pipeline.run_resumably(spark, data_dir, str(tmp_path / "tokens"), stage_folder)
+
+    data_dir = data_folder(spark, tmp_path / "data", CLEAN + PLANTED, [(1, prose(51, 20))])
+    stage_folder = str(tmp_path / "stages")
+    with pytest.raises(InterruptedError):
+        attempt("decontamination")
+    assert bag(attempt("language_id", "simhash_near_dedup")) == bag(corpus_pipeline.run(spark, data_dir))
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, small_dir, str(tmp_path / "other tokens"), stage_folder)
+
+
 def test_empty_tables(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))) == []
 
