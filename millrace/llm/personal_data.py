@@ -18,7 +18,29 @@ CONTEXT_WEIGHT = 0.25
 
 MIN_SCORE = 0.4
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 _DIGIT_GROUPS = r"[0-9](?:[\x20-]?[0-9]++)++"
+_FOUR_GROUPS = r"[2-6][0-9]{3}(?:[\x20-]?[0-9]{4}){3}"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -65,6 +87,16 @@ def _is_iban(span: str) -> bool:
     return 15 <= len(account := span.replace(" ", "")) <= 34 and passes_mod_97(account)
 
 
+def _iban_pattern() -> str:
+    """An account ends at its country's length, or an amount after it would spoil the check. Others end by shape."""
+    listed = [
+        rf"(?:{'|'.join(countries.split())})(?: ?[A-Z0-9]){{{length - 2}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    other = r"[A-Z0-9]{4}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*listed, other])})\b"
+
+
 def _is_short_card(span: str) -> bool:
     return 13 <= len(digits := _digits(span)) <= 15 and passes_luhn(digits)
 
@@ -106,13 +138,16 @@ CORE_RECOGNISERS = (
 
 # Those that score below MIN_SCORE look like many harmless numbers, and count only with a word in their favour.
 RECOGNISERS = CORE_RECOGNISERS + (
+    Recogniser("iban", "[0-9]", _iban_pattern(), _is_iban, 0.8, "iban account bank transfer"),
+    # A card beside another number, such as its expiry date: taken as one run, the two would fail the check.
     Recogniser(
-        "iban",
+        "joined_card",
         "[0-9]",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
-        _is_iban,
-        0.8,
-        "iban account bank transfer",
+        rf"(?<![0-9]){_FOUR_GROUPS}(?=[\x20-][0-9])|(?<=[0-9][\x20-]){_FOUR_GROUPS}(?![0-9])",
+        _is_card,
+        0.3,
+        "card credit debit visa cvc cvv exp expires expiry",
+        "order tracking serial",
     ),
     Recogniser("short_card", "[0-9]", _DIGIT_GROUPS, _is_short_card, 0.3, "card credit amex", "imei"),
     Recogniser("routing", "[0-9]", r"\b[0-9]{9}\b", _is_routing_number, 0.25, "routing aba bank"),

@@ -70,7 +70,7 @@ def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("run", ["a", "1", "1.", "a@", "a.", "1 ", "+1", "(", "0"])
+@pytest.mark.parametrize("run", ["a", "1", "1.", "a@", "a.", "1 ", "+1", "(", "0", "4 ", "BE68 "])
 def test_long_runs_take_linear_time(run):
     started = time.process_time()
     spans_in(f"x@ +1{run * 200_000} {run * 10_000}.1.1.1")
@@ -83,6 +83,11 @@ def test_long_runs_take_linear_time(run):
         ("GB82 WEST 1234 5698 7654 32", ["iban"]),
         ("GB82WEST12345698765433", []),
         ("4111-1111-1111-1112", []),
+        ("card 4111 1111 1111 1111.", ["card"]),
+        ("card 4111 1111 1111 1111 12/29", ["joined_card"]),
+        ("card 2 4111-1111-1111-1111", ["joined_card"]),
+        ("card 4111 1111 1111 1112 12/29", []),
+        ("rows 4111 1111 1111 1111 12", []),
         ("my card 378282246310005", ["short_card"]),
         ("ticket 378282246310005", []),
         ("SSN: 123-45-6789", ["ssn"]),
@@ -96,6 +101,21 @@ def test_checks_and_context_decide(text, kinds):
     assert [kind for kind, *_ in spans_in(text)] == kinds
 
 
+@pytest.mark.parametrize("after", ["", ".", " 100 EUR", " 2025", " SEPA"])
+@pytest.mark.parametrize(
+    "account",
+    ["BE68 5390 0754 7034", "BE68539007547034", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
+)
+def test_an_account_number_ends_at_the_length_of_its_country(account, after):
+    text = f"pay {account}{after}"
+    assert [text[start:end] for kind, start, end, _ in spans_in(text) if kind == "iban"] == [account]
+
+
+def test_an_account_of_an_unlisted_country_is_known_by_its_check_digits():
+    accounts = [f"ZZ{check:02d} ABCD 1234 5678 90" for check in range(2, 99)]
+    assert [kind for account in accounts for kind, *_ in spans_in(account)] == ["iban"]
+
+
 def test_context_moves_the_score_both_ways():
     lowered, plain, raised = (spans_in(f"{word} 192.0.2.1")[0][3] for word in ("Version", "see", "client"))
     assert lowered < plain < raised
@@ -106,3 +126,8 @@ def test_masking(spark):
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns
     assert bag(masked.select("doc_id", "text")) == bag([(0, "𝒳 <EMAIL> or <PHONE>."), *(row[:2] for row in ODD_ROWS)])
+
+
+def test_a_card_is_masked_beside_its_expiry_date(spark):
+    docs = documents(spark, with_odd_rows(["Visa 4111 1111 1111 1111 12/29"]))
+    assert mask_personal_data(docs).where("doc_id = 0").first().text == "Visa <JOINED_CARD> 12/29"
