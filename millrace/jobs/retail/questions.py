@@ -1,5 +1,6 @@
 """Answering business questions: SQL is written, Spark checks and runs it, and the result is put into words."""
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import islice
@@ -17,6 +18,7 @@ from millrace.functions.prompts import Prompt, literal
 from millrace.functions.text import is_blank
 from millrace.jobs.retail import forms
 from millrace.models.chat import ChatClient, call_status
+from millrace.operators.bucketing import bucket_alike
 from millrace.operators.ordered import with_rank
 from millrace.operators.reports import report_frame
 from millrace.plans.sql_gate import RefusedQueryError, SqlGate, first_line
@@ -32,6 +34,9 @@ CONCURRENT_QUERIES = 8
 # Statements are fetched for planning this many at a time.
 STATEMENTS_PER_FETCH = 512
 
+# The two large tables, and the key that joins them.
+ORDER_KEYS = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
+
 
 def run_sql(gate: SqlGate, sql: str, show_sql: bool = False) -> DataFrame:
     """The whole result of a checked query. With ``show_sql``, each row carries the statement as ``sql_text``."""
@@ -53,7 +58,8 @@ def answer_questions(
     screened = sql_text.with_verdict(materialize(written, "statements"))
     screened = screened.withColumn("statement_id", F.concat(F.lit("s"), F.sha2("statement", 256)))
     accepted = screened.where("verdict = 'ok'").select("statement_id", "statement").distinct()
-    outcomes, rows = _run_all(gate, accepted, f"{results_folder.rstrip('/')}/{unique_name('run')}")
+    shared = _with_shared_shuffle(gate, accepted, all_columns=client is not None)
+    outcomes, rows = _run_all(shared, accepted, f"{results_folder.rstrip('/')}/{unique_name('run')}")
 
     part_no = F.ceil(F.col("row_no") / part_rows).alias("part_no")
     parts = rows.groupBy("statement_id", part_no).agg(joined_in_order("line", "row_no", "\n").alias("result"))
@@ -107,6 +113,31 @@ def _with_answer(results: DataFrame, client: ChatClient | None) -> DataFrame:
     return worded.withColumn("wording_error", _call_error())
 
 
+def _with_shared_shuffle(gate: SqlGate, statements: DataFrame, all_columns: bool) -> SqlGate:
+    """A gate on the same rows, where orders and their lines are shuffled once and not by each statement joining them.
+
+    SQL of a known form names every column it reads. A model's SQL may not, as in ``SELECT *``, so needs them all.
+    """
+    if not all(name in gate.tables and key in gate.tables[name].columns for name, key in ORDER_KEYS.items()):
+        return gate
+    columns = [column for name in ORDER_KEYS for column in gate.tables[name].columns]
+    sql = F.lower("statement")
+    joins = (sql.contains(ORDER_KEYS["orders"]) & sql.contains(ORDER_KEYS["lineitem"])).cast("int")
+    # How many of these joins would shuffle each column; null if no statement names it.
+    shuffles = statements.agg(*(F.sum(F.when(sql.contains(column.lower()), joins)) for column in columns)).first()
+    unread = [] if all_columns else [column for column, times in zip(columns, shuffles) if times is None]
+    # Bucketing moves each column twice, in a shuffle and a write, which a few joins do not repay.
+    if sum(filter(None, shuffles)) <= 2 * (len(columns) - len(unread)):
+        return gate
+    try:
+        copies = bucket_alike({name: gate.tables[name].drop(*unread) for name in ORDER_KEYS}, ORDER_KEYS)
+    except (PySparkException, Py4JJavaError) as error:
+        # An unreadable table must fail only the statements that read it.
+        warnings.warn(f"Orders and their lines could not be bucketed: {first_line(error)}", stacklevel=3)
+        return gate
+    return SqlGate(gate.spark, gate.tables | copies)
+
+
 def _run_all(gate: SqlGate, statements: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Each statement's ``outcome``, and the numbered rows of all results. No result passes through this process."""
     spark, columns = gate.spark, "statement_id string, outcome string, query_error string"
