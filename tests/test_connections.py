@@ -8,7 +8,7 @@ from millrace.jobs.retail.aggregates import serve_cached
 from millrace.jobs.retail.queries import cached_order_summary, database_customers
 from millrace.sources.connections import Connection, Connections, UnknownConnectionError, object_store_settings
 from millrace.workspace import scratch_folder, unique_name
-from tests.helpers import bag, frame, plan_of, records, write_files
+from tests.helpers import bag, frame, plan_of, records, write_files, write_table
 
 
 def test_ranges_never_change_what_a_database_table_gives(spark):
@@ -33,6 +33,17 @@ def test_queries_that_leave_a_table_can_run_again_and_leave_only_one(spark, smal
     assert len(spark.catalog.listTables()) == tables
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_the_embedded_database_opens_however_its_folder_is_spelled(spark, tmp_path, monkeypatch, scheme):
+    # The customers are made up for the test.
+    rows = [(-5, "", 1, None), (3, " padded ", None, "é"), (2**40, None, 2, "x")]
+    columns = "c_custkey bigint, c_name string, c_nationkey int, c_mktsegment string"
+    folder = tmp_path / "shared folder" / "database"
+    monkeypatch.setattr("millrace.jobs.retail.queries.scratch_folder", lambda spark, label: f"{scheme}{folder}")
+    assert bag(database_customers(spark, write_table(spark, tmp_path, "customer", rows, columns))) == bag(rows)
+    assert folder.is_dir()
+
+
 def test_names_must_lead_somewhere(spark, tmp_path):
     connections = Connections(spark, [Connection("drop", "csv", write_files(tmp_path, {"eu/sales/a.csv": "n\n1\n"}))])
     assert records(connections.read("drop.eu.sales")) == [(1,)]
